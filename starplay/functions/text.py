@@ -43,9 +43,15 @@ def parse_boolean(text: Column) -> Column:
     return F.when(matches(text, "(?i)true|false"), text.try_cast("boolean"))
 
 
+def extract_integer(text: Column, pattern: str, group: int = 1) -> Column:
+    """The 32-bit integer that a group of the pattern captures; null without a match."""
+    # A failed try_cast costs a JVM exception, so the common miss is turned into null before it.
+    return empty_to_null(F.regexp_extract(text, pattern, group)).try_cast("int")
+
+
 def parse_integer(text: Column) -> Column:
     """Read a 32-bit integer. ``12.0`` counts, since exports write nullable integers that way."""
-    return F.regexp_extract(text, r"\A([+-]?[0-9]+)(?:\.0)?\z", 1).try_cast("int")
+    return extract_integer(text, r"\A([+-]?[0-9]+)(?:\.0)?\z")
 
 
 def parse_date(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starplay.functions.game_codes import code_date, home_tricode, visitor_tricode
 from starplay.functions.plays import MISSED, NOBODY, full_name, is_known, is_made, points, says
-from starplay.functions.text import NULL_WORD, first_reason
+from starplay.functions.text import NULL_WORD, extract_integer, first_reason
 from starplay.operators.combine import union_all, with_key_in
 from starplay.schemas import DIMENSIONS, GAME, GAME_SCHEDULE, PLAY_BY_PLAY, PLAYERS, TEAMS
 from starplay.session import checkpoint
@@ -75,7 +75,7 @@ def audit_game_codes(schedule: DataFrame, teams: DataFrame) -> DataFrame:
 
 def reconcile_scores(plays: DataFrame) -> DataFrame:
     """Per game and team, the points that its plays add up to and the highest total they announce."""
-    announced = F.regexp_extract("description", _ANNOUNCED_SCORE, 1).try_cast("bigint")
+    announced = extract_integer(F.col("description"), _ANNOUNCED_SCORE).cast("bigint")
     teams = (
         plays.where(is_known("team_id"))
         .groupBy(*GAME, "team_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starplay.functions import plays as play
-from starplay.functions.text import first_reason
+from starplay.functions.text import first_reason, matches
 from starplay.operators.flatten import flatten_path
 from starplay.sources.documents import PLAY_KEYS, newest_with_plays
 
@@ -33,11 +33,8 @@ _COLUMNS = [
 
 def seconds_left(clock: Column) -> Column:
     """Read a period clock written mm:ss; null for anything else."""
-    minutes, seconds = (
-        F.regexp_extract(clock, r"\A([0-9]{2}):([0-5][0-9])\z", group).try_cast("int")
-        for group in (1, 2)
-    )
-    return 60 * minutes + seconds
+    seconds = 60 * clock.substr(1, 2).try_cast("int") + clock.substr(4, 2).try_cast("int")
+    return F.when(matches(clock, "[0-9]{2}:[0-5][0-9]"), seconds)
 
 
 def in_period() -> WindowSpec:
