@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,21 +28,36 @@ def _words() -> Column:
     return F.array_union(words, F.lit([_ANY_PLAY]))
 
 
+def _mean_examples(uses: DataFrame, codes: list[str], vocabulary: list[str]) -> DataFrame:
+    """Each code's mean play, weighted by its ``plays``; naive Bayes needs to see nothing more."""
+    words = F.split(F.lit(" ".join(vocabulary)), " ")
+    known = uses.where(F.array_contains(words, F.col("word"))).groupBy("event_type")
+    counts = known.agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("uses"))
+    plays = F.col("uses")[_ANY_PLAY]
+    shares = F.transform(words, lambda word: F.coalesce(F.col("uses")[word], F.lit(0)) / plays)
+    return counts.select(
+        (F.array_position(F.lit(codes), F.col("event_type")) - 1).alias("label"),
+        array_to_vector(shares).alias("features"),
+        plays.alias("plays"),
+    )
+
+
 def fit_event_model(labelled: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes to the words of plays with a sound code; None if there is no such play."""
-    worded = labelled.select("event_type", _words().alias("words"))
-    uses = worded.select("event_type", F.explode("words").alias("word"))
+    uses = labelled.select("event_type", F.explode(_words()).alias("word"))
     uses = checkpoint(uses.groupBy("event_type", "word").count())
     codes = sorted(row.event_type for row in uses.where(F.col("word") == _ANY_PLAY).collect())
     if not codes:
         return None
     common = uses.groupBy("word").agg(F.sum("count").alias("uses")).orderBy(F.desc("uses"), "word")
     vocabulary = [row.word for row in common.take(VOCABULARY_SIZE)]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    label = F.array_position(F.lit(codes), F.col("event_type")) - 1
-    classifier = NaiveBayes(smoothing=0.1).fit(vectorizer.transform(worded).withColumn("label", label))
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=codes)
-    return PipelineModel([vectorizer, classifier, decoder])
+    learner = NaiveBayes(smoothing=0.1, weightCol="plays", probabilityCol="", rawPredictionCol="")
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
+        learner.fit(_mean_examples(uses, codes, vocabulary)),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=codes),
+    ]
+    return PipelineModel(stages)
 
 
 def predict_event_types(model: PipelineModel, plays: DataFrame) -> DataFrame:
@@ -58,7 +74,8 @@ def event_type_repair(
     is_example = has_event_code() & (F.col("game_date") < F.lit(holdout_from).cast("date"))
     model = fit_event_model(plays.where(is_example))
     if model is None:
-        return plays.select("pk_id", "event_type", F.lit(None).cast("string").alias("predicted_type"))
+        unknown = F.lit(None).cast("string").alias("predicted_type")
+        return plays.select("pk_id", "event_type", unknown)
     folder = f"{Warehouse.at(spark, out_dir).root}/models/event_type"
     model.write().overwrite().save(folder)
     return predict_event_types(PipelineModel.load(folder), plays.where(~is_example))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starplay.functions.plays import distance_in_feet, is_known, is_made, is_on_court, is_shot
+from starplay.operators.joins import look_up
 from starplay.reports.games import score_games, team_games
 from starplay.reports.shooting import count_shots
 from starplay.schemas import GAME, PLAY_BY_PLAY, Table
@@ -116,9 +117,9 @@ class ShotModel:
         shots = plays.where(is_shot() & is_on_court()).select(
             "pk_id", "player_id", is_made().alias("made"), _half_feet()
         )
-        located = self.curve.transform(shots.withColumn("features", _distance_features()))
+        shots = look_up(shots, self.effects, "player_id", "left")
+        scored = self.curve.transform(shots.withColumn("features", _distance_features()))
         log_odds = F.col("log_odds") + F.coalesce("effect", F.lit(0.0))
-        scored = located.join(self.effects, "player_id", "left")
         return scored.select("pk_id", "made", _chance(log_odds).alias("probability"))
 
 

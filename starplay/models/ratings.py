@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starplay.functions.plays import is_known
-from starplay.operators.graph import Graph, iterate
+from starplay.functions.plays import is_known, is_made, is_shot
+from starplay.operators.graph import iterate
+from starplay.operators.joins import look_up
 from starplay.operators.ridge import fit_ridge
-from starplay.reports.games import score_games, team_games
+from starplay.reports.games import score_games, team_games, two_sides
 from starplay.reports.lineups import find_spells
-from starplay.reports.shooting import count_shots
 from starplay.reports.timeline import GAME_MINUTES
 from starplay.schemas import GAME, PBP_DOCS, PLAY_BY_PLAY
 from starplay.session import checkpoint
@@ -36,33 +36,42 @@ def rate_teams(games: DataFrame, iterations: int = 20, prior_games: int = PRIOR_
         F.sum("meetings").alias("games"), (F.sum("margin") / F.sum("meetings")).alias("mean_margin")
     )
     divisor = F.col("games") + prior_games
-    edges = meetings.join(teams, "target").select(
+    edges = look_up(meetings, teams, "target").select(
         "source",
         "target",
         (F.col("meetings") / divisor).alias("weight"),
         (F.col("margin") / divisor).alias("bias"),
     )
-    ratings = iterate([Graph.build(edges)], iterations).toDF("target", "rating")
+    ratings = iterate(edges, iterations).toDF("target", "rating")
     return teams.join(ratings, "target").select("target.*", "games", "mean_margin", "rating")
 
 
 def _shots_by_defender(plays: DataFrame) -> DataFrame:
-    shooters = plays.where(is_known("player_id") & is_known("team_id"))
+    """The ``shots`` and ``made`` of each ``player`` against each ``team``, from one scan."""
+    tallies = checkpoint(
+        plays.where(is_known("team_id"))
+        .groupBy(*GAME, "team_id", "player_id")
+        .agg(F.count_if(is_shot()).alias("shots"), F.count_if(is_made()).alias("made"))
+    )
+    games = two_sides(tallies.withColumn("points", F.lit(0))).select(*GAME, "team_a", "team_b")
+    shooters = tallies.where(is_known("player_id") & (F.col("shots") > 0))
     by_a = F.col("team_id") == F.col("team_a")
     defender = F.when(by_a, F.col("team_b")).otherwise(F.col("team_a"))
 
-    def node(is_player: bool, identifier: Column) -> Column:
-        return F.struct(F.lit(is_player).alias("is_player"), identifier.alias("id"))
+    def node(name: str, identifier: Column) -> Column:
+        is_player = F.lit(name == "player").alias("is_player")
+        return F.struct(is_player, identifier.alias("id")).alias(name)
 
     return (
-        count_shots(shooters, *GAME, "team_id", "player_id")
-        .join(score_games(plays), GAME)
-        .groupBy(node(True, F.col("player_id")).alias("player"), node(False, defender).alias("team"))
+        look_up(shooters, games, GAME)
+        .groupBy(node("player", F.col("player_id")), node("team", defender))
         .agg(F.sum("shots").alias("shots"), F.sum("made").alias("made"))
     )
 
 
-def rate_shooters(plays: DataFrame, iterations: int = 10, prior_shots: int = PRIOR_SHOTS) -> DataFrame:
+def rate_shooters(
+    plays: DataFrame, iterations: int = 10, prior_shots: int = PRIOR_SHOTS
+) -> DataFrame:
     """Explain shots by a base rate, a shooter's effect and a defence's, fitting the two in turn."""
     duels = checkpoint(_shots_by_defender(plays))
     base = F.lit(duels.agg(F.sum("made") / F.sum("shots")).first()[0]).cast("double")
@@ -73,17 +82,15 @@ def rate_shooters(plays: DataFrame, iterations: int = 10, prior_shots: int = PRI
         F.sum("shots").alias("total"), (F.sum("made") / F.sum("shots")).alias("raw_pct")
     )
     divisor = F.col("total") + prior_shots
-    graph = Graph.build(
-        both_ways.join(totals, "target").select(
-            "source",
-            "target",
-            (-F.col("shots") / divisor).alias("weight"),
-            ((F.col("made") - base * F.col("shots")) / divisor).alias("bias"),
-        )
+    edges = look_up(both_ways, totals, "target").select(
+        "source",
+        "target",
+        (-F.col("shots") / divisor).alias("weight"),
+        ((F.col("made") - base * F.col("shots")) / divisor).alias("bias"),
     )
     to_player = F.col("target.is_player")
     # The last iteration's update of the defences would change no shooter, so it is left out.
-    effects = iterate([graph.where(to_player), graph.where(~to_player)], 2 * iterations - 1)
+    effects = iterate(edges, 2 * iterations - 1, turns=[to_player, ~to_player])
     return totals.join(effects.toDF("target", "effect"), "target").select(
         F.col("target.id").alias("player_id"),
         F.col("total").alias("shots"),

@@ -1,4 +1,4 @@
-"""Combining tables: unions, key filters and merges."""
+"""Combining tables: unions and merges."""
 
 from __future__ import annotations
 
@@ -8,28 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PUSHED_KEYS = 1_000
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def with_key_in(
-    rows: DataFrame, keys: DataFrame, column: str, max_pushed: int = MAX_PUSHED_KEYS
-) -> DataFrame:
-    """Keep the rows whose ``column`` occurs in ``keys``.
-
-    Up to ``max_pushed`` keys become a filter that reaches the Parquet scan, which then skips the
-    row groups without them. More keys are matched by a semi join, with the same result.
-    """
-    wanted = keys.select(column).distinct()
-    head = wanted.take(max_pushed + 1)
-    if len(head) > max_pushed:
-        return rows.join(wanted, column, "left_semi")
-    return rows.where(F.col(column).isin([row[0] for row in head]))
-
-
 def upsert(stored: DataFrame, staged: DataFrame, key: str) -> DataFrame:
     """Merge ``staged`` into ``stored``, leaving one row per non-null key and its ``outcome``.
 

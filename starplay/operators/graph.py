@@ -2,85 +2,104 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starplay.operators.combine import union_all
-from starplay.session import checkpoint
+from starplay.operators.joins import look_up
+from starplay.session import checkpoint, rows_per_task
 
-EDGES_PER_TASK = 100_000
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 5
 
 
-@dataclass(frozen=True)
-class Graph:
-    """Edges along which a target becomes the sum of ``bias + weight * value of the source``.
+def _with_salted_hubs(edges: DataFrame) -> DataFrame:
+    """Give each edge a ``salt`` among its source's portions, and its target's ``portions``."""
+    portions = F.ceil(F.count("*") / rows_per_task(edges.sparkSession)).alias("portions")
+    hubs = checkpoint(edges.groupBy("source").agg(portions).where(F.col("portions") > 1))
+    if hubs.isEmpty():
+        return edges.withColumns({"salt": F.lit(0), "portions": F.lit(1)})
+    marked = look_up(edges, hubs.toDF("source", "source_portions"), "source", "left")
+    marked = look_up(marked, hubs.toDF("target", "portions"), "target", "left")
+    salt = F.pmod(F.xxhash64("target"), "source_portions")
+    return marked.fillna(1, ["source_portions", "portions"]).withColumn("salt", salt)
 
-    The edges of a node with very many of them are salted into several portions, and that node's
-    value is sent once per portion, so a hub does not hold up one task in every step.
-    """
 
-    edges: DataFrame
-
-    @classmethod
-    def build(cls, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Graph:
-        """Prepare rows of ``source``, ``target``, ``weight`` and ``bias`` for repeated use."""
-        edges = checkpoint(edges)
-        hubs = edges.groupBy("source").agg(F.ceil(F.count("*") / edges_per_task).alias("portions"))
-        hubs = hubs.where(F.col("portions") > 1)
-        salted = (
-            edges.join(hubs.toDF("source", "source_portions"), "source", "left")
-            .join(hubs.toDF("target", "portions"), "target", "left")
-            .fillna(1, ["source_portions", "portions"])
-            .withColumn("salt", F.pmod(F.xxhash64("target"), "source_portions"))
-        )
-        return cls(checkpoint(salted.drop("source_portions")))
+def _step(edges: DataFrame, values: DataFrame | None) -> DataFrame:
+    """The next ``value`` of each target ``node``, given an earlier result or else all zeros."""
+    messages = edges.withColumn("value", F.lit(0.0))
+    if values is not None:
+        salts = F.explode(F.sequence(F.lit(0), F.col("portions") - 1)).alias("salt")
+        sent = values.select(F.col("node").alias("source"), "value", salts)
+        messages = edges.join(sent.hint("shuffle_hash"), ["source", "salt"])
+    total = F.sum(F.col("bias") + F.col("weight") * F.col("value"))
+    return messages.groupBy(F.col("target").alias("node"), "portions").agg(total.alias("value"))
 
-    def where(self, condition: Column) -> Graph:
-        return Graph(self.edges.where(condition))
 
-    def step(self, values: DataFrame | None = None) -> DataFrame:
-        """The next ``value`` of each target ``node``, given an earlier result or else all zeros."""
-        messages = self.edges.withColumn("value", F.lit(0.0))
-        if values is not None:
-            salts = F.explode(F.sequence(F.lit(0), F.col("portions") - 1)).alias("salt")
-            sent = values.select(F.col("node").alias("source"), "value", salts)
-            messages = self.edges.join(sent, ["source", "salt"])
-        total = F.sum(F.col("bias") + F.col("weight") * F.col("value"))
-        return messages.groupBy(F.col("target").alias("node"), "portions").agg(total.alias("value"))
+def iterate(edges: DataFrame, steps: int, turns: Sequence[Column] = ()) -> DataFrame:
+    """Pass values, at first zero, along rows of ``source``, ``target``, ``weight`` and ``bias``.
 
+    In each step a target becomes the sum of ``bias + weight * value of the source``, so every
+    source must be a target too. With ``turns``, the steps use the edges that meet those conditions,
+    one after another. Returns ``node`` and ``value`` of the last step's targets.
 
-def iterate(graphs: Sequence[Graph], steps: int) -> DataFrame:
-    """Start from zero and take ``steps`` steps, using the graphs in turn; return node and value."""
-    values = None
-    for index in range(steps):
-        if index and index % STEPS_PER_CHECKPOINT == 0:
-            values = checkpoint(values)
-        values = graphs[index % len(graphs)].step(values)
-    return values.select("node", "value")
+    The edges are partitioned once and stay in place; only values are shuffled. Those of a hub are
+    cut into portions that each get its value, so that it does not hold up one task in every step.
+    """
+    spark, edges = edges.sparkSession, checkpoint(edges)
+    tasks = math.ceil(edges.count() / rows_per_task(spark))
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    placed = _with_salted_hubs(edges).repartition(tasks, "source", "salt").persist()
+    try:
+        values = None
+        for number in range(1, steps + 1):
+            active = placed.where(turns[(number - 1) % len(turns)]) if turns else placed
+            values = _step(active, values)
+            if number % STEPS_PER_CHECKPOINT == 0 or number == steps:
+                values = checkpoint(values)
+        return values.select("node", "value")
+    finally:
+        placed.unpersist()
 
 
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` of rows ``source``, ``target``, ``count``; scores add up to 1.
+    """The ``score`` of each ``node`` of the rows ``source``, ``target``, ``count``; they add to 1.
 
-    A node hands its score on in proportion to the counts; one without links spreads it evenly.
+    A node hands its score on in proportion to the counts. What does not travel along a link, being
+    damped or stranded, is shared evenly. That even share is kept as one more node, so a score is
+    the node's value plus that one's, and no step has to wait for a total.
     """
     totals = links.groupBy("source").agg(F.sum("count").alias("total"))
     weight = damping * F.col("count") / F.col("total")
-    edges = links.join(totals, "source").select("source", "target", weight.alias("weight"))
-    # Weightless loops keep the nodes that no link points to.
-    loops = totals.select("source", F.col("source").alias("target"), F.lit(0.0).alias("weight"))
-    graph = Graph.build(edges.union(loops).withColumn("bias", F.lit(0.0)))
-    scores = None
-    for _ in range(steps + 1):
-        handed = checkpoint(graph.step(scores))
-        # Whatever did not travel along a link, damped or stranded, is shared by all nodes.
-        share = handed.agg((1 - F.sum("value")) / F.count("*")).scalar()
-        scores = handed.withColumn("value", F.col("value") + share)
-    return scores.select("node", F.col("value").alias("score"))
+    weighted = look_up(links, totals, "source").withColumn("weight", weight)
+    ends = weighted.unpivot("weight", ["source", "target"], "end", "node")
+    nodes = checkpoint(
+        ends.groupBy("node").agg(
+            F.sum(F.when(F.col("end") == "target", F.col("weight")).otherwise(0)).alias("inflow"),
+            F.max(F.when(F.col("end") == "source", damping).otherwise(0)).alias("outflow"),
+        )
+    )
+    size, outflow = nodes.agg(F.count("*"), F.sum("outflow")).first()
+    if not size:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    def box(identifier: Column) -> Column:
+        return F.struct(identifier.alias("id"))
+
+    node, share = box(F.col("node")), box(F.lit(None).cast(nodes.schema["node"].dataType))
+    flows = [
+        weighted.select(box(F.col("source")), box(F.col("target")), "weight", F.lit(0.0)),
+        nodes.select(share, node, "inflow", F.lit(0.0)),
+        nodes.select(node, share, -F.col("outflow") / size, F.lit(0.0)),
+        nodes.sparkSession.range(1).select(share, share, F.lit(-outflow / size), F.lit(1 / size)),
+    ]
+    edges = union_all(flow.toDF("source", "target", "weight", "bias") for flow in flows)
+    # The first step only sets up the even start.
+    values = iterate(edges, steps + 1).select(F.col("node.id").alias("node"), "value")
+    even_share = values.where(F.col("node").isNull()).first().value
+    return values.dropna().select("node", (F.col("value") + even_share).alias("score"))
 
 
 def hops_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
@@ -94,9 +113,12 @@ def hops_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     frontier = checkpoint(everyone.join(starts, "member", "left_semi"))
     levels = [frontier]
     while not frontier.isEmpty():
-        groups = remaining.join(frontier, "member", "left_semi").select("group").distinct()
-        remaining = checkpoint(remaining.join(frontier, "member", "left_anti"))
-        frontier = checkpoint(remaining.join(groups, "group", "left_semi").select("member").distinct())
+        flagged = frontier.withColumn("reached", F.lit(True))
+        marked = checkpoint(look_up(remaining, flagged, "member", "left"))
+        groups = marked.where("reached").select("group").distinct()
+        remaining = marked.where(F.col("reached").isNull()).drop("reached")
+        mates = look_up(remaining, groups, "group", "left_semi")
+        frontier = checkpoint(mates.select("member").distinct())
         levels.append(frontier)
     reached = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
     return everyone.join(reached, "member", "left")

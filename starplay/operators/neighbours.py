@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starplay.operators.joins import look_up
 from starplay.operators.ranking import top_per_group
 from starplay.session import checkpoint
 
@@ -37,10 +38,11 @@ def _search_discs(locations: DataFrame, wanted: int) -> DataFrame:
         *(F.min(axis).alias(f"low_{axis}") for axis in "xy"),
         *(F.max(axis).alias(f"high_{axis}") for axis in "xy"),
     )
-    full = boxes.where((F.col("points") >= wanted) | (F.col("level") == 0))
+    full = checkpoint(boxes.where((F.col("points") >= wanted) | (F.col("level") == 0)))
     reach = (F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in "xy")
-    discs = placed.join(full, cell).groupBy("x", "y")
-    return discs.agg(F.max("level").alias("level"), (F.min(F.hypot(*reach)) + _SLACK).alias("radius"))
+    radius = F.min(F.hypot(*reach)) + _SLACK
+    discs = look_up(placed, full, cell).groupBy("x", "y")
+    return discs.agg(F.max("level").alias("level"), radius.alias("radius"))
 
 
 def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
@@ -68,6 +70,6 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
         .select("x", "y", F.col("other.id").alias("neighbour_id"), distance.alias("distance"))
     )
     order = ["distance", "neighbour_id"]
-    nearest = top_per_group(within_reach, ["x", "y"], order, wanted).drop("place")
-    others = points.join(nearest, ["x", "y"]).where(F.col("id") != F.col("neighbour_id"))
+    nearest = checkpoint(top_per_group(within_reach, ["x", "y"], order, wanted).drop("place"))
+    others = look_up(points, nearest, ["x", "y"]).where(F.col("id") != F.col("neighbour_id"))
     return top_per_group(others, ["id"], order, count).select("id", "place", *reversed(order))

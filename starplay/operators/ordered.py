@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starplay.session import checkpoint
+from starplay.session import checkpoint, rows_per_task
 
 _BLOCK = "_block"
 
@@ -96,7 +96,7 @@ def collapse_runs(
     """Return one row per longest run of consecutive rows with an equal ``value`` (null included).
 
     Beside the keys and the value come ``run_no`` (from 1), ``length``, and structs of the order
-    columns: ``first``, ``last`` and ``next``, where the group's next run begins (null for its last).
+    columns: ``first``, ``last`` and ``next``, where the group's next run begins, if it has one.
     """
     position, boxed = F.struct(*order), F.struct(value)
     numbered = (
@@ -119,13 +119,12 @@ def with_trailing(
     position: str,
     length: int,
     aggregates: dict[str, Column],
-    chunk_rows: int = 10_000,
 ) -> DataFrame:
     """Add aggregates over the last ``length`` rows of a group numbered 1, 2, 3 in ``position``.
 
-    Groups are cut into chunks of consecutive rows, and each chunk borrows the end of the one before.
+    Groups are cut into chunks of consecutive rows, each of which borrows the end of the one before.
     """
-    size = max(chunk_rows, length)
+    size = max(rows_per_task(rows.sparkSession), length)
     own = F.floor(F.col(position) / size)
     reached = F.sequence(own, F.floor((F.col(position) + length - 1) / size))
     frame = Window.partitionBy(*keys, "_chunk").orderBy(position).rowsBetween(1 - length, 0)

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starplay.operators.joins import look_up
 from starplay.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ _STATE = ["diagonal", "coefficient", "residual", "direction"]
 def _with_product(design: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
     """Add ``product``: the penalized Gram matrix times the search direction."""
     fitted = F.sum(F.col("value") * F.col("direction")).over(Window.partitionBy("observation"))
-    terms = design.join(state.select("feature", "direction"), "feature").select(
+    terms = look_up(design, state.select("feature", "direction"), "feature").select(
         "feature", (F.col("weight") * F.col("value") * fitted).alias("product")
     )
     penalties = state.select("feature", *_STATE, (penalty * F.col("direction")).alias("product"))
@@ -39,7 +40,7 @@ def fit_ridge(
     observation's ``weight`` and ``outcome`` (weight times target). An observation must have few
     cells. The design is read in every step, so it should be a stored or checkpointed table.
     """
-    residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
+    diagonal, coefficient, residual, direction, product = map(F.col, [*_STATE, "product"])
     state = (
         design.groupBy("feature")
         .agg(
@@ -65,7 +66,7 @@ def fit_ridge(
         next_residual = residual - stride * product
         state = state.withColumns(
             {
-                "coefficient": F.col("coefficient") + stride * direction,
+                "coefficient": coefficient + stride * direction,
                 "residual": next_residual,
                 "direction": next_residual / diagonal + next_error / error * direction,
             }

@@ -1,76 +1,68 @@
-"""Bulk copy of delivered CSV files into the typed staging tables."""
+"""Bulk copy of delivered CSV files into the typed staging tables.
+
+The files come from the data folder's table ``csv_objects`` or, with ``csv_dir``, from a folder that
+holds them under PlayByPlay, Schedule, Players and Teams.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starplay.schemas import (
-    CSV_OBJECTS,
-    STAGING_PBP,
-    STAGING_PLAYERS,
-    STAGING_SCHEDULE,
-    STAGING_TEAMS,
-    Table,
-)
-from starplay.session import side_by_side
-from starplay.sources.csv_files import check_objects
-from starplay.sources.tables import read_bodies
+from starplay.schemas import STAGING_PBP, STAGING_PLAYERS, STAGING_SCHEDULE, STAGING_TEAMS, Table
+from starplay.sources.csv_files import parse_records
+from starplay.sources.landing import read_csv_objects
 from starplay.sources.warehouse import Warehouse
 
 
+def find_rejected_files(objects: DataFrame, table: Table) -> DataFrame:
+    """The files with a bad record: the first such record, its fault, and how many there are."""
+    bad = parse_records(objects, table).dropna(subset="fault")
+    return bad.groupBy("object_key").agg(
+        F.min("record_no").alias("record_no"),
+        F.min_by("fault", "record_no").alias("reason"),
+        F.count("*").alias("bad_records"),
+    )
+
+
 def copy_objects(warehouse: Warehouse, objects: DataFrame, table: Table) -> DataFrame:
     """Replace a staging table by the records of all files under its prefix, and return it.
 
-    A file loads whole or not at all. Files with a bad record are listed in
-    ``<table>_rejected_files`` with the first such record, its fault and the number of faults.
+    A file loads whole or not at all. Those that do not are listed in ``<table>_rejected_files``.
     """
-    checked = check_objects(objects, table)
-    faults = F.array_compact("records.fault")
-    is_bad = F.transform("records.fault", lambda fault: fault.isNotNull())
-    rows = checked.where(F.size(faults) == 0).select(F.inline("records.row"))
-    rejected = checked.where(F.size(faults) > 0).select(
-        "object_key",
-        F.array_position(is_bad, True).cast("int").alias("record_no"),
-        faults[0].alias("reason"),
-        F.size(faults).alias("bad_records"),
-    )
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.overwrite(table, rows),
-        lambda: warehouse.save(f"{table.name}_rejected_files", rejected),
-    )
+    rejected = warehouse.save(f"{table.name}_rejected_files", find_rejected_files(objects, table))
+    sound = objects.join(rejected, "object_key", "left_anti")
+    warehouse.overwrite(table, parse_records(sound, table))
     return warehouse.read(table)
 
 
-def _copy(spark: SparkSession, data_dir: str, out_dir: str | None, table: Table) -> DataFrame:
-    objects = read_bodies(spark, data_dir, CSV_OBJECTS)
-    return copy_objects(Warehouse.at(spark, out_dir), objects, table)
-
-
 def copy_plays_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Stage the play files by column position; coordinates must be integers."""
-    return _copy(spark, data_dir, out_dir, STAGING_PBP)
+    objects = read_csv_objects(spark, data_dir, csv_dir)
+    return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_PBP)
 
 
 def copy_schedule_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Stage the schedule files by column position; dates must be real."""
-    return _copy(spark, data_dir, out_dir, STAGING_SCHEDULE)
+    objects = read_csv_objects(spark, data_dir, csv_dir)
+    return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_SCHEDULE)
 
 
 def copy_players_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Stage the player files by column position, with every column as unchecked text."""
-    return _copy(spark, data_dir, out_dir, STAGING_PLAYERS)
+    objects = read_csv_objects(spark, data_dir, csv_dir)
+    return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_PLAYERS)
 
 
 def copy_teams_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Stage the team files by column position, checking the franchise flag and the tricode."""
-    return _copy(spark, data_dir, out_dir, STAGING_TEAMS)
+    objects = read_csv_objects(spark, data_dir, csv_dir)
+    return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_TEAMS)

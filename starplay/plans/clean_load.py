@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.functions.plays import is_known
 from starplay.functions.text import first_reason
+from starplay.operators.joins import look_up
 from starplay.schemas import (
     DIMENSIONS,
     GAME,
@@ -37,31 +38,27 @@ def judge_dimension(staged: DataFrame, table: Table) -> DataFrame:
     complete = rows.where(first_reason(incomplete).isNull())
     conflicts = complete.groupBy(table.key).count().where(F.col("count") > 1)
     reason = first_reason(incomplete | {"conflicting_rows": F.col("count").isNotNull()})
-    return rows.join(conflicts, table.key, "left").select(*table.columns, reason.alias("reason"))
+    judged = look_up(rows, conflicts, table.key, "left")
+    return judged.select(*table.columns, reason.alias("reason"))
 
 
 def judge_plays(
     staged: DataFrame, schedule: DataFrame, players: DataFrame, teams: DataFrame
 ) -> DataFrame:
     """Date the plays from clean dimensions, and give each the first ``reason`` not to load it."""
-
-    def unlisted(dimension: DataFrame, key: str) -> DataFrame:
-        # Broken ids are far fewer than listed ones, so this side is usually small enough to broadcast.
+    plays = staged.withColumn(ARRIVAL, F.monotonically_increasing_id())
+    plays = look_up(plays, schedule.select(*GAME), "game_code", "left")
+    for key, dimension in {"player_id": players, "team_id": teams}.items():
+        # Broken ids are far fewer than listed ones, so looking them up seldom needs a shuffle.
         used = staged.where(is_known(key)).select(key).distinct()
-        return used.join(dimension, key, "left_anti").withColumn(f"bad_{key}", F.lit(True))
-
-    reasons: dict[str, Column] = {
+        unlisted = used.join(dimension, key, "left_anti").withColumn(f"bad_{key}", F.lit(True))
+        plays = look_up(plays, checkpoint(unlisted), key, "left")
+    reasons = {
         "no_game": F.col("game_date").isNull(),
         "no_player": F.col("bad_player_id"),
         "no_team": F.col("bad_team_id"),
     }
-    return (
-        staged.withColumn(ARRIVAL, F.monotonically_increasing_id())
-        .join(schedule.select(*GAME), "game_code", "left")
-        .join(unlisted(players, "player_id"), "player_id", "left")
-        .join(unlisted(teams, "team_id"), "team_id", "left")
-        .select(*GAME, *PLAY_COLUMNS, ARRIVAL, first_reason(reasons).alias("reason"))
-    )
+    return plays.select(*GAME, *PLAY_COLUMNS, ARRIVAL, first_reason(reasons).alias("reason"))
 
 
 def _load_or_quarantine(warehouse: Warehouse, table: Table, judged: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ DOCUMENT_PLAYS = Table(
     },
     partition="season",
     order=("game_id", "period_no", "play_no"),
+    few_partitions=True,
 )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starplay.functions.text import first_reason
 from starplay.operators.combine import upsert
+from starplay.operators.joins import look_up, within_range_of
 from starplay.plans.load import date_plays, set_aside_keyless
 from starplay.schemas import (
     DIMENSIONS,
@@ -45,14 +46,19 @@ def delivered_games(staged: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def _set_aside_undated(warehouse: Warehouse, staged: DataFrame, games: DataFrame) -> None:
-    warehouse.save("undated_plays", staged.join(games, "game_code", "left_anti"))
+    warehouse.save("undated_plays", look_up(staged, games, "game_code", "left_anti"))
+
+
+def _loaded_codes(plays: DataFrame, games: DataFrame) -> DataFrame:
+    # A code begins with its date, so the range of a delivery's codes rules out most stored files.
+    return within_range_of(plays, games, "game_code").select("game_code").distinct()
 
 
 def append_games(warehouse: Warehouse, staged: DataFrame, games: DataFrame) -> int:
-    """Append the plays of those ``games`` that the fact lacks; return the lowest possible new key."""
-    loaded = warehouse.read_for_update(PLAY_BY_PLAY).select("game_code").distinct()
-    new_games = games.join(loaded, "game_code", "left_anti")
-    return warehouse.append_keyed(PLAY_BY_PLAY, date_plays(staged, new_games))
+    """Append the plays of those ``games`` that the fact lacks; return the first free key."""
+    stored = warehouse.read_for_update(PLAY_BY_PLAY)
+    new_games = checkpoint(games.join(_loaded_codes(stored, games), "game_code", "left_anti"))
+    return warehouse.append_keyed(PLAY_BY_PLAY, date_plays(staged, new_games), stored)
 
 
 def append_delivery(warehouse: Warehouse, staged: DataFrame, schedule: DataFrame) -> int:
@@ -80,17 +86,14 @@ def merge_delivery(warehouse: Warehouse, staged: DataFrame, schedule: DataFrame)
 
     Only the days on which such a game was or is now played are rewritten.
     """
-    loaded = warehouse.read_for_update(PLAY_BY_PLAY).select("game_code").distinct()
-    games = checkpoint(
-        delivered_games(staged, schedule)
-        .join(loaded.withColumn("origin", F.lit("replaced")), "game_code", "left")
-        .fillna({"origin": "new"})
-    )
+    stored = warehouse.read_for_update(PLAY_BY_PLAY)
+    loaded = _loaded_codes(stored, staged).withColumn("origin", F.lit("replaced"))
+    games = delivered_games(staged, schedule).join(loaded, "game_code", "left")
+    games = checkpoint(games.fillna({"origin": "new"}))
+    plays = date_plays(staged, games)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace_by(
-            PLAY_BY_PLAY, date_plays(staged, games), games.select("game_code")
-        ),
+        lambda: warehouse.replace_by(PLAY_BY_PLAY, plays, stored, games, "game_code"),
         lambda: _set_aside_undated(warehouse, staged, games),
     )
     return games
@@ -162,7 +165,7 @@ def replace_redelivered_games(
     """Merge the delivery game by game and return the fact, each row kept, replaced or new."""
     warehouse, staged, schedule = _open_delivery(spark, data_dir, out_dir)
     origins = merge_delivery(warehouse, staged, schedule)
-    plays = warehouse.read(PLAY_BY_PLAY).join(origins, GAME, "left")
+    plays = look_up(warehouse.read(PLAY_BY_PLAY), origins, GAME, "left")
     return plays.select(*PLAY_BY_PLAY.columns, F.coalesce("origin", F.lit("kept")).alias("origin"))
 
 
@@ -178,7 +181,7 @@ def upsert_players(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def upsert_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the staged team list into the teams table; unlisted teams stay, as old plays name them."""
+    """Merge the staged team list into the teams table; unlisted teams stay for their old plays."""
     return _upsert(spark, data_dir, out_dir, TEAMS)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.operators.combine import union_all
+from starplay.operators.joins import look_up
 from starplay.schemas import DIMENSIONS, PLAY_BY_PLAY, STAGING_PBP, STAGING_SCHEDULE, STAR, Table
 from starplay.session import side_by_side
 from starplay.sources.tables import read_table
@@ -22,18 +23,18 @@ def date_plays(staged: DataFrame, schedule: DataFrame) -> DataFrame:
     """
     dates = schedule.where(F.col("game_date").isNotNull()).select("game_code", "game_date")
     coded = staged.where(F.col("game_code").isNotNull())
-    return coded.withColumn(ARRIVAL, F.monotonically_increasing_id()).join(dates, "game_code")
+    return look_up(coded.withColumn(ARRIVAL, F.monotonically_increasing_id()), dates, "game_code")
 
 
 def fill_fact(warehouse: Warehouse, staging_dir: str) -> None:
-    """Replace the fact by the staged plays; those scheduled without a date go to ``undated_plays``."""
+    """Replace the fact by the staged plays; those whose game has no date go to undated_plays."""
     staged = read_table(warehouse.spark, staging_dir, STAGING_PBP)
     schedule = read_table(warehouse.spark, staging_dir, STAGING_SCHEDULE)
     undated = schedule.where(F.col("game_date").isNull()).select("game_id", "game_code")
     side_by_side(
         warehouse.spark,
         lambda: warehouse.overwrite(PLAY_BY_PLAY, date_plays(staged, schedule)),
-        lambda: warehouse.save("undated_plays", staged.join(undated, "game_code")),
+        lambda: warehouse.save("undated_plays", look_up(staged, undated, "game_code")),
     )
 
 
@@ -69,7 +70,7 @@ def column_census(name: str, rows: DataFrame) -> DataFrame:
 
 
 def load_play_by_play(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the fact table from staging, dated, keyed and with one folder per day, and return it."""
+    """Build the fact from staging, dated, keyed and with one folder per day, and return it."""
     warehouse = Warehouse.at(spark, out_dir)
     fill_fact(warehouse, data_dir)
     return warehouse.read(PLAY_BY_PLAY)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starplay.operators.joins import look_up
 from starplay.operators.ordered import OrderedGroups
 from starplay.schemas import GAME, PLAY_BY_PLAY, PLAY_COLUMNS, Table
 from starplay.session import checkpoint
@@ -44,32 +45,39 @@ def _copies(groups: DataFrame) -> DataFrame:
     )
 
 
-def find_repeated_loads(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return each game's ``rows_before``, and the surplus rows; the lowest keys are not surplus."""
-    play = F.struct(*PLAY_COLUMNS).alias("play")
-    # The number of copies also divides the size of any union of groups. Counting a few hash buckets
-    # per game therefore clears nearly all sound games, without shuffling their plays.
-    bucket = F.pmod(F.xxhash64(play), F.lit(_SCREENING_BUCKETS))
-    screened = checkpoint(_copies(plays.groupBy(*GAME, bucket).count()))
-    suspects = screened.where(F.col("copies") > 1)
-    rows = plays.join(suspects, GAME, "left_semi").select("pk_id", *GAME, play)
-    ordered = OrderedGroups.split(rows, [*GAME, "play"], ["pk_id"])
-    groups = ordered.rows.groupBy(*GAME, "play").count()
-    surplus = (
-        ordered.running_sums(copy_no=F.lit(1))
-        .rows.join(groups.join(_copies(groups), GAME), [*GAME, "play"])
-        .where(F.col("copy_no") > F.expr("count div copies"))
-    )
-    return screened.drop("copies"), checkpoint(surplus.select("pk_id", *GAME, "play.*"))
+def screen_games(plays: DataFrame) -> DataFrame:
+    """Each game's ``rows_before``, and as ``copies`` a multiple of how often it was loaded.
+
+    That number also divides the size of any union of groups of equal plays. Counting a few hash
+    buckets per game therefore clears nearly all sound games, without shuffling their plays.
+    """
+    bucket = F.pmod(F.xxhash64(*PLAY_COLUMNS), F.lit(_SCREENING_BUCKETS))
+    return _copies(plays.groupBy(*GAME, bucket).count())
+
+
+def find_surplus(plays: DataFrame) -> DataFrame:
+    """The rows that repeated loads have added; of equal plays, the lowest keys are not surplus."""
+    group = [*GAME, "play"]
+    rows = plays.select("pk_id", *GAME, F.struct(*PLAY_COLUMNS).alias("play"))
+    ordered = OrderedGroups.split(rows, group, ["pk_id"])
+    sizes = ordered.rows.groupBy(*group).count()
+    quotas = look_up(sizes, checkpoint(_copies(sizes)), GAME).where(F.col("copies") > 1)
+    quotas = quotas.select(*group, F.expr("count div copies").alias("quota"))
+    numbered = look_up(ordered.running_sums(copy_no=F.lit(1)).rows, checkpoint(quotas), group)
+    return numbered.where(F.col("copy_no") > F.col("quota")).select("pk_id", *GAME, "play.*")
 
 
 def repair_fact(warehouse: Warehouse) -> DataFrame:
     """Move the surplus rows from the fact to ``removed_plays``, and report on every game."""
     stored = warehouse.read_for_update(PLAY_BY_PLAY)
-    before, surplus = find_repeated_loads(stored)
+    before = checkpoint(screen_games(stored))
+    suspects = before.where(F.col("copies") > 1).select(*GAME)
+    suspect_days = in_partitions(PLAY_BY_PLAY, stored, partitions_of(PLAY_BY_PLAY, suspects))
+    surplus = checkpoint(find_surplus(look_up(suspect_days, suspects, GAME, "left_semi")))
     warehouse.append(REMOVED_PLAYS, surplus.subtract(warehouse.read_for_update(REMOVED_PLAYS)))
     days = partitions_of(PLAY_BY_PLAY, surplus)
-    kept = in_partitions(PLAY_BY_PLAY, stored, days).join(surplus, "pk_id", "left_anti")
+    touched = in_partitions(PLAY_BY_PLAY, stored, days)
+    kept = look_up(touched, surplus.select("pk_id"), "pk_id", "left_anti")
     warehouse.rewrite(PLAY_BY_PLAY, kept, days)
     after = warehouse.read(PLAY_BY_PLAY).groupBy(*GAME)
     after = after.agg(F.count("*").alias("rows_after"), F.max("pk_id").alias("last_pk_id"))
@@ -80,7 +88,7 @@ def repair_fact(warehouse: Warehouse) -> DataFrame:
 def remove_repeated_loads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Reduce games that were loaded several times to one load, keeping plays that rightly repeat."""
+    """Reduce games that were loaded several times to one load; plays that rightly repeat stay."""
     warehouse = Warehouse.at(spark, out_dir)
     warehouse.start_from(data_dir, [PLAY_BY_PLAY])
     return repair_fact(warehouse)

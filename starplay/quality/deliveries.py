@@ -6,37 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.operators.combine import union_all
-from starplay.schemas import CSV_OBJECTS, STAGING, STAGING_PBP
+from starplay.operators.joins import look_up
+from starplay.schemas import STAGING, STAGING_PBP
 from starplay.session import checkpoint
-from starplay.sources.csv_files import check_objects, fields, first_record, objects_for
-from starplay.sources.tables import read_bodies, read_table
+from starplay.sources.csv_files import fields, first_record, objects_for, parse_records
+from starplay.sources.landing import read_csv_objects
 from starplay.sources.warehouse import Warehouse
 
 
 def find_bad_records(objects: DataFrame) -> DataFrame:
     """One row per record that would keep its file from loading, with the first reason."""
+    reason = F.col("fault").alias("reason")
     records = union_all(
-        check_objects(objects, table).select(
-            "object_key", F.posexplode("records.fault").alias("index", "reason")
-        )
-        for table in STAGING
+        parse_records(objects, table).select("object_key", "record_no", reason) for table in STAGING
     )
-    bad = records.dropna(subset="reason")
-    return bad.select("object_key", (F.col("index") + 1).alias("record_no"), "reason")
+    return records.dropna(subset="reason")
 
 
 def find_stale_objects(objects: DataFrame) -> DataFrame:
     """The play files of a game other than its latest. Bodies are compared by their SHA-256."""
-    code_position = list(STAGING_PBP.columns).index("game_code")
-    heads = objects_for(objects, STAGING_PBP).withColumn("record", first_record(F.col("body")))
-    summaries = heads.select(
-        F.get(fields(F.col("record")), code_position).alias("game_code"),
+    summaries = objects_for(objects, STAGING_PBP).select(
+        fields(first_record(F.col("body")), STAGING_PBP)["game_code"].alias("game_code"),
         F.struct("written_at", "object_key", F.sha2("body", 256).alias("digest")).alias("file"),
     )
     coded = checkpoint(summaries).where(F.col("game_code") != "")
-    latest = coded.groupBy("game_code").agg(F.max("file").alias("current"))
-    stale = coded.join(latest, "game_code").where(F.col("file") != F.col("current"))
-    return stale.select(
+    games = coded.groupBy("game_code").agg(F.max("file").alias("current"), F.count("*").alias("n"))
+    copies = look_up(coded, games.where(F.col("n") > 1), "game_code")
+    return copies.where(F.col("file") != F.col("current")).select(
         "file.object_key",
         "game_code",
         F.col("current.object_key").alias("current_key"),
@@ -44,12 +40,14 @@ def find_stale_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def csv_load_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_load_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Store and return every CSV record that would make the bulk copy reject its file."""
-    errors = find_bad_records(read_bodies(spark, data_dir, CSV_OBJECTS))
+    errors = find_bad_records(read_csv_objects(spark, data_dir, csv_dir))
     return Warehouse.at(spark, out_dir).save("csv_load_errors", errors)
 
 
-def stale_csv_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_csv_objects(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Find leftover play files that would load a game twice. No file is deleted."""
-    return find_stale_objects(read_table(spark, data_dir, CSV_OBJECTS))
+    return find_stale_objects(read_csv_objects(spark, data_dir, csv_dir))

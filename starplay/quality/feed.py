@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
+from starplay.operators.joins import look_up
 from starplay.plans.extract import scheduled_games
 from starplay.schemas import PBP_DOCS, PLAY_COLUMNS, SCHEDULE_DOCS
 from starplay.session import checkpoint
@@ -23,11 +24,9 @@ def find_faulty_documents(fetches: DataFrame) -> DataFrame:
     judged = judged.withColumn("body", F.when(is_faulty, F.col("body")))
     judged = checkpoint(judged.select(*fetches.columns, "reason"))
     covered = judged.where(~is_faulty).select("game_id").distinct()
-    return (
-        judged.where(is_faulty)
-        .join(covered.withColumn("has_good_copy", F.lit(True)), "game_id", "left")
-        .fillna({"has_good_copy": False})
-    )
+    covered = covered.withColumn("has_good_copy", F.lit(True))
+    faulty = look_up(judged.where(is_faulty), covered, "game_id", "left")
+    return faulty.fillna({"has_good_copy": False})
 
 
 def find_incomplete_games(schedule_fetches: DataFrame, play_fetches: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starplay.functions.game_codes import code_date, home_tricode, visitor_tricode
 from starplay.functions.plays import MISSED, NOBODY, full_name, is_known, is_made, points, says
 from starplay.functions.text import NULL_WORD, extract_integer, first_reason
-from starplay.operators.combine import union_all, with_key_in
+from starplay.operators.combine import union_all
+from starplay.operators.joins import look_up, with_key_in
 from starplay.schemas import DIMENSIONS, GAME, GAME_SCHEDULE, PLAY_BY_PLAY, PLAYERS, TEAMS
 from starplay.session import checkpoint
 from starplay.sources.tables import read_table
@@ -121,7 +122,7 @@ def find_namesakes(players: DataFrame, plays: DataFrame) -> DataFrame:
         F.count("*").alias("plays"), F.max("game_date").alias("last_game_date")
     )
     return (
-        named.join(shared.where(F.col("ids_sharing") > 1), "full_name")
+        look_up(named, shared.where(F.col("ids_sharing") > 1), "full_name")
         .join(activity, "player_id", "left")
         .fillna({"plays": 0})
         .select("full_name", "player_id", "ids_sharing", "plays", "last_game_date")

@@ -13,7 +13,7 @@ from starplay.functions.plays import (
     is_known,
     month_start,
 )
-from starplay.operators.combine import with_key_in
+from starplay.operators.joins import with_key_in
 from starplay.schemas import PLAY_BY_PLAY, PLAYERS, TEAMS
 from starplay.sources.tables import read_table
 from starplay.sources.warehouse import Warehouse

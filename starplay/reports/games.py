@@ -12,14 +12,11 @@ from starplay.functions.plays import is_known, points, season
 from starplay.functions.text import empty_to_null
 from starplay.operators.ordered import OrderedGroups
 from starplay.schemas import GAME, PLAY_BY_PLAY, TEAMS
-from starplay.session import checkpoint
+from starplay.session import checkpoint, rows_per_task
 from starplay.sources.tables import read_table
 
-# Keys are unique, so a stretch of this many key values holds at most this many plays.
-STRETCH_KEYS = 250_000
 
-
-def _two_sides(scores: DataFrame) -> DataFrame:
+def two_sides(scores: DataFrame) -> DataFrame:
     """Reduce rows of game, ``team_id`` and ``points`` to one row per game of two teams."""
     side = F.struct("team_id", "points")
     teams = scores.groupBy(*GAME, "team_id").agg(F.sum("points").alias("points"))
@@ -37,7 +34,7 @@ def _two_sides(scores: DataFrame) -> DataFrame:
 
 def score_games(plays: DataFrame) -> DataFrame:
     """One row per game: ``team_a`` (the smaller id), ``team_b``, their points and the winner."""
-    games = _two_sides(plays.where(is_known("team_id")).withColumn("points", points()))
+    games = two_sides(plays.where(is_known("team_id")).withColumn("points", points()))
     lead = F.col("points_a") - F.col("points_b")
     winner = F.when(lead > 0, F.col("team_a")).when(lead < 0, F.col("team_b"))
     return games.withColumn("winner_id", winner)
@@ -90,27 +87,18 @@ def build_standings(plays: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def trace_flow(plays: DataFrame, stretch_keys: int = STRETCH_KEYS) -> DataFrame:
-    """Lead changes, largest lead, longest run and the winner's comeback, per game.
+def _by_team_a() -> Column:
+    return F.col("team_id") == F.col("team_a")
 
-    A game is followed in stretches of consecutive keys, each starting from the score that the
-    earlier stretches add up to, so even a game of a billion rows is never sorted by one task.
-    """
-    team_plays = plays.where(is_known("team_id")).select(
-        *GAME,
-        F.expr(f"pk_id div {int(stretch_keys)}").alias("stretch"),
-        "pk_id",
-        "team_id",
-        points().alias("points"),
-    )
-    tallies = team_plays.groupBy(*GAME, "stretch", "team_id").agg(F.sum("points").alias("points"))
-    tallies = checkpoint(tallies)
-    games = _two_sides(tallies)
 
-    by_a = F.col("team_id") == F.col("team_a")
+def _with_scores(scoring: DataFrame, tallies: DataFrame, games: DataFrame) -> DataFrame:
+    """Add both teams' scores after each play, ``a`` and ``b``.
+
+    Each stretch starts from the score that the ``tallies`` of the earlier ones add up to.
+    """
     gains = {
-        "a": F.when(by_a, F.col("points")).otherwise(0),
-        "b": F.when(by_a, 0).otherwise(F.col("points")),
+        "a": F.when(_by_team_a(), F.col("points")).otherwise(0),
+        "b": F.when(_by_team_a(), 0).otherwise(F.col("points")),
     }
     so_far = Window.partitionBy(*GAME).orderBy("stretch")
     openings = (
@@ -120,28 +108,50 @@ def trace_flow(plays: DataFrame, stretch_keys: int = STRETCH_KEYS) -> DataFrame:
         .withColumns({side: F.sum(side).over(so_far) - F.col(side) for side in gains})
     )
     in_stretch = Window.partitionBy(*GAME, "stretch").orderBy("pk_id")
-    scores = (
-        team_plays.where(F.col("points") > 0)
-        .join(openings, [*GAME, "stretch"])
-        .withColumns({side: F.col(side) + F.sum(gain).over(in_stretch) for side, gain in gains.items()})
-    )
+    scores = {side: F.col(side) + F.sum(gain).over(in_stretch) for side, gain in gains.items()}
+    return scoring.join(openings, [*GAME, "stretch"]).withColumns(scores)
+
 
-    # The opponent's score stands still during a run, and so identifies it. The lead changes hands
-    # just when a run starts behind and ends ahead: whoever only draws level is not next to score.
-    own = F.when(by_a, F.col("a")).otherwise(F.col("b"))
+def _summarize_runs(scores: DataFrame) -> DataFrame:
+    """Per game: ``lead_changes``, ``longest_run`` and the largest leads, ``lead_a`` and ``lead_b``.
+
+    The opponent's score stands still during a run, and so identifies it. The lead changes hands
+    just when a run starts behind and ends ahead: whoever only draws level is not next to score.
+    """
+    own = F.when(_by_team_a(), F.col("a")).otherwise(F.col("b"))
     other = F.col("a") + F.col("b") - own
-    runs = scores.groupBy(*GAME, by_a.alias("by_a"), other).agg(
+    runs = scores.groupBy(*GAME, _by_team_a().alias("by_a"), other).agg(
         F.sum("points").alias("run"), F.max(own - other).alias("lead")
     )
     lead = F.col("lead")
-    flows = runs.groupBy(*GAME).agg(
+    return runs.groupBy(*GAME).agg(
         F.count_if((lead > 0) & (lead < F.col("run"))).alias("lead_changes"),
         F.max("run").alias("longest_run"),
         F.max(F.when(F.col("by_a") & (lead > 0), lead)).alias("lead_a"),
         F.max(F.when(~F.col("by_a") & (lead > 0), lead)).alias("lead_b"),
     )
+
+
+def trace_flow(plays: DataFrame) -> DataFrame:
+    """Lead changes, largest lead, longest run and the winner's comeback, per game.
+
+    A game is followed in stretches of consecutive keys. Keys are unique, so a stretch has a bounded
+    number of plays, and even a game of a billion rows is never sorted by one task.
+    """
+    team_plays = plays.where(is_known("team_id")).select(
+        *GAME,
+        F.expr(f"pk_id div {rows_per_task(plays.sparkSession)}").alias("stretch"),
+        "pk_id",
+        "team_id",
+        points().alias("points"),
+    )
+    stretches = team_plays.groupBy(*GAME, "stretch", "team_id")
+    tallies = checkpoint(stretches.agg(F.sum("points").alias("points")))
+    games = two_sides(tallies)
+    flows = _summarize_runs(_with_scores(team_plays.where(F.col("points") > 0), tallies, games))
     result = F.col("points_a") - F.col("points_b")
-    return games.join(flows, GAME, "left").fillna(0).select(
+    summaries = games.join(flows, GAME, "left").fillna(0)
+    return summaries.select(
         *GAME,
         "lead_changes",
         F.greatest("lead_a", "lead_b").alias("largest_lead"),

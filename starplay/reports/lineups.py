@@ -16,45 +16,57 @@ from starplay.sources.tables import read_bodies
 
 LINEUP_SIZE = 5
 
+_TOTALS = ("seconds", "points_a", "points_b")
 
-def _sightings(events: DataFrame) -> DataFrame:
-    """One row per player whom a play names, with the ``role`` enters, leaves or plays."""
+
+def _with_sightings(events: DataFrame) -> DataFrame:
+    """Keep each play, with a null ``player``, and add a row for each player whom it names.
+
+    A named player's ``role`` is enters, leaves or plays.
+    """
     is_substitution = F.col("event_type") == SUBSTITUTION_EVENT
     is_basket = F.col("event_type") == MADE_SHOT_EVENT
     roles = {
         "player_id": F.when(is_substitution, "leaves").otherwise("plays"),
         "other_player_id": F.when(is_substitution, "enters").when(is_basket, "plays"),
     }
-    named = (F.struct(F.col(who).alias("player"), role.alias("role")) for who, role in roles.items())
-    sightings = events.where(is_known("team_id")).select("*", F.inline(F.array(*named)))
-    return sightings.where(is_known("player") & (F.col("player") != "") & F.col("role").isNotNull())
 
+    def row(player: Column, role: Column) -> Column:
+        return F.struct(player.alias("player"), role.alias("role"))
+
+    def sighting(who: str) -> Column:
+        is_named = is_known("team_id") & is_known(who) & (F.col(who) != "")
+        return F.when(is_named & roles[who].isNotNull(), row(F.col(who), roles[who]))
 
-def _lineups(events: DataFrame) -> DataFrame:
-    """Each side's five players per spell; null where the plays show fewer or more."""
+    itself = row(F.lit(None).cast("string"), F.lit("none"))
+    rows = events.select("*", F.inline(F.array(itself, *map(sighting, roles))))
+    return rows.dropna(subset="role")
+
+
+def _spread_over_spells(sightings: DataFrame) -> DataFrame:
+    """Repeat each sighting for all the spells in which it shows the player to be on court."""
     own = Window.partitionBy(*PERIOD, "team_id", "player").orderBy("play_no", F.desc("role"))
     spell, role, next_role = F.col("spell_no"), F.col("role"), F.lead("role").over(own)
-    since = F.when(role == "enters", spell + 1).when(F.row_number().over(own) == 1, 0).otherwise(spell)
+    is_first = F.col("player").isNotNull() & (F.row_number().over(own) == 1)
+    since = F.when(role == "enters", spell + 1).when(is_first, 0).otherwise(spell)
     until = (
-        F.when((role == "leaves") | (next_role == "enters"), spell)
+        F.when(F.col("player").isNull() | (role == "leaves") | (next_role == "enters"), spell)
         .when(next_role.isNull(), F.col("last_spell_no"))
         .otherwise(F.lead(spell).over(own))
     )
-    presences = (
-        _sightings(events)
-        .withColumns({"since": since, "until": until})
-        .withColumn("spell_no", F.explode(F.sequence("since", F.greatest("since", "until"))))
-    )
+    spans = sightings.withColumns({"since": since, "until": until})
+    spells = F.sequence("since", F.greatest("since", "until"))
+    return spans.withColumn("spell_no", F.explode(spells))
 
-    def lineup(side: str) -> Column:
-        players = F.collect_set(F.when(F.col("team_id") == F.col(f"team_{side}"), F.col("player")))
-        return F.when(F.size(players) == LINEUP_SIZE, F.sort_array(players)).alias(f"lineup_{side}")
 
-    return presences.groupBy(*PERIOD, "spell_no").agg(*map(lineup, SIDES))
+def _lineup(side: str) -> Column:
+    """The side's five players in a spell; null where the plays show fewer or more."""
+    players = F.collect_set(F.when(F.col("team_id") == F.col(f"team_{side}"), F.col("player")))
+    return F.when(F.size(players) == LINEUP_SIZE, F.sort_array(players)).alias(f"lineup_{side}")
 
 
 def find_spells(fetches: DataFrame) -> DataFrame:
-    """One row per spell between substitutions: both teams, lineups and points, and its ``seconds``."""
+    """One row per spell between substitutions: its ``seconds``, both teams, lineups and points."""
     ends_spell = F.col("event_type") == SUBSTITUTION_EVENT
     earlier = in_period().rowsBetween(Window.unboundedPreceding, -1)
     whole = in_period().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -64,12 +76,15 @@ def find_spells(fetches: DataFrame) -> DataFrame:
             "last_spell_no": F.count_if(ends_spell).over(whole),
         }
     )
-    spells = events.groupBy(*PERIOD, "spell_no", "team_a", "team_b").agg(
-        *(F.sum(name).alias(name) for name in ("seconds", "points_a", "points_b"))
+    totals = (F.sum(F.when(F.col("player").isNull(), F.col(name))).alias(name) for name in _TOTALS)
+    spells = (
+        _spread_over_spells(_with_sightings(events))
+        .groupBy(*PERIOD, "spell_no", "team_a", "team_b")
+        .agg(*totals, *map(_lineup, SIDES))
     )
     # Several substitutions at one whistle leave spells in which nothing happened.
-    eventful = (F.col("seconds") > 0) | (F.col("points_a") != 0) | (F.col("points_b") != 0)
-    return spells.where(eventful).join(_lineups(events), [*PERIOD, "spell_no"], "left")
+    scored = (F.col("points_a") != 0) | (F.col("points_b") != 0)
+    return spells.where((F.col("seconds") > 0) | scored)
 
 
 def total_lineups(spells: DataFrame) -> DataFrame:

@@ -93,17 +93,19 @@ def chart_shots(plays: DataFrame, cell_feet: int = CHART_CELL_FEET) -> DataFrame
 
 def split_home_away(plays: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's shooting at home and away, as told by its tricode's place in the game code."""
-    code, tricode = F.col("game_code"), F.col("tricode")
-    games = count_shots(plays, season().alias("season"), "team_id", "game_code")
+    code = F.col("game_code")
+    home, away = home_tricode(code), F.nullif(visitor_tricode(code), home_tricode(code))
+    sides = F.explode(F.create_map(F.lit("home"), home, F.lit("away"), away))
+    # Shots are counted for both readings first, so a team that plays everywhere is no hot key.
+    readings = plays.where(has_code_shape(code)).select("*", sides.alias("side", "tricode"))
+    totals = count_shots(readings, season().alias("season"), "team_id", "side", "tricode")
     tricodes = teams.groupBy("team_id").agg(F.min("tricode").alias("tricode"))
-    side = F.when(home_tricode(code) == tricode, "home").when(visitor_tricode(code) == tricode, "away")
-    sided = games.join(tricodes, "team_id").withColumn("side", F.when(has_code_shape(code), side))
 
     def on(name: str, figure: str) -> Column:
         return F.when(F.col("side") == name, F.col(figure)).otherwise(0)
 
     return (
-        sided.dropna(subset="side")
+        totals.join(tricodes, ["team_id", "tricode"])
         .groupBy("season", "team_id")
         .agg(
             F.sum(on("home", "shots")).alias("home_shots"),

@@ -11,7 +11,8 @@ class Table:
     """Name, typed columns and physical layout of a stored table.
 
     ``key`` is declared but not enforced; the data tests check it. ``partition`` names the column
-    that gets one folder per value, and ``order`` the sort order inside each file.
+    that gets one folder per value, and ``order`` the sort order inside each file. Rows are shuffled
+    to their partition before a write, unless there are ``few_partitions`` for each task to fill.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     key: str | None = None
     partition: str | None = None
     order: tuple[str, ...] = ()
+    few_partitions: bool = False
 
     @property
     def ddl(self) -> str:
@@ -111,5 +113,6 @@ TRICODE_LENGTH = 3
 
 # Each dimension with the staging table that feeds it.
 DIMENSIONS = {GAME_SCHEDULE: STAGING_SCHEDULE, PLAYERS: STAGING_PLAYERS, TEAMS: STAGING_TEAMS}
+DOCUMENTS = (SCHEDULE_DOCS, PBP_DOCS, ROSTER_DOCS)
 STAR = (PLAY_BY_PLAY, *DIMENSIONS)
 STAGING = (STAGING_PBP, *DIMENSIONS.values())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Results do not depend on these settings, only speed does.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,21 +21,38 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A play document has about 80 KB, so the default batch of 4096 rows would take 300 MB per task.
+    # A play document has about 80 KB, so the default batch of 4096 rows would take 300 MB.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The fact has a folder per day, and one task per folder costs more than listing it does.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The library's own session settings, each a whole number, and their defaults.
+ROWS_PER_TASK = "spark.starplay.rowsPerTask"
+MAX_BROADCAST_BYTES = "spark.starplay.maxBroadcastBytes"
+_DEFAULTS = {ROWS_PER_TASK: 250_000, MAX_BROADCAST_BYTES: 128 * 2**20}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings; without ``master``, spark-submit's applies."""
+    """Return a session with the recommended settings, by default on spark-submit's master."""
     builder = SparkSession.builder.appName("starplay").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a task may get before that key is split."""
+    return int(spark.conf.get(ROWS_PER_TASK, None) or _DEFAULTS[ROWS_PER_TASK])
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The greatest measured size at which a table is still sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, None) or _DEFAULTS[MAX_BROADCAST_BYTES])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

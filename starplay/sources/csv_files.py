@@ -4,23 +4,18 @@ A file has one header line. Fields may be double-quoted, with inner quotes doubl
 an ordinary character, nothing is trimmed, and an empty field is null.
 
 ``read_csv`` streams files of any size through Spark's reader and fails on a bad record.
-``check_objects`` is for deliveries of many small files, such as one per game: it judges every
-record, so that one bad file can be rejected while the others load.
+``parse_records`` is for deliveries of many small files, such as one per game: it numbers and judges
+every record, so that one bad file can be rejected while the others load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starplay.functions.text import (
-    capitalized_boolean,
-    empty_to_null,
-    matches,
-    parse_as,
-)
+from starplay.functions.text import capitalized_boolean, empty_to_null, matches, parse_as
 from starplay.schemas import (
     STAGING_PBP,
     STAGING_PLAYERS,
@@ -38,24 +33,26 @@ FOLDERS = {
     STAGING_TEAMS: "Teams",
 }
 
-_DIALECT = {
-    "header": True,
+_FIELD_OPTIONS = {
     "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+_FILE_OPTIONS = {**_FIELD_OPTIONS, "header": "true", "lineSep": "\n"}
 
 # A quote opens a field only at the field's start. All loops are possessive, so matching takes
 # linear time and no stack, however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?|"|\r(?!\n))++'
-_FIELD_AND_COMMA = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*),\z'
+_OPENED_FIELD = r'"(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_OPENED_FIELD}"?|"|\r(?!\n))++'
+_CLOSED_FIELD = rf'(?:{_OPENED_FIELD}"|(?!"))[^,]*+'
 
 _TYPE_FAULTS = {"int": "integer", "date": "date", "boolean": "boolean"}
 
 
+def _as_text(columns: Iterable[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in columns)
+
+
 def write_csv(rows: DataFrame, folder: str, apart_by: Sequence[str] = ()) -> None:
     """Replace the folder's files by ``rows``. The ``apart_by`` columns go into the paths."""
 
@@ -65,7 +62,7 @@ def write_csv(rows: DataFrame, folder: str, apart_by: Sequence[str] = ()) -> Non
 
     fields = {name: as_field(name, kind) for name, kind in rows.dtypes if name not in apart_by}
     writer = rows.withColumns(fields).write.partitionBy(*apart_by)
-    writer.option("partitionOverwriteMode", "static").csv(folder, mode="overwrite", **_DIALECT)
+    writer.options(partitionOverwriteMode="static", **_FILE_OPTIONS).csv(folder, mode="overwrite")
 
 
 def read_csv(
@@ -82,15 +79,17 @@ def read_csv(
 
     def typed(name: str, kind: str) -> Column:
         text = F.col(name)
+        if kind == "string":
+            return text
         value = parse_as(text, kind)
-        if kind != "string" and name not in lenient:
+        if name not in lenient:
             complaint = F.concat(F.lit(f"Column {name} needs type {kind}, but got: "), text)
             value = F.coalesce(value, F.when(text != "", F.raise_error(complaint)))
         return value.alias(name)
 
-    as_text = ", ".join(f"`{name}` string" for name in columns)
-    reader = spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT)
-    return reader.csv(folder, as_text).select(*(typed(*column) for column in columns.items()))
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", **_FILE_OPTIONS)
+    texts = reader.csv(folder, _as_text(columns))
+    return texts.select(*(typed(name, kind) for name, kind in columns.items()))
 
 
 def objects_for(objects: DataFrame, table: Table) -> DataFrame:
@@ -102,58 +101,46 @@ def _after_header(body: Column) -> Column:
     return F.coalesce(F.get(F.split(body, "\n", 2), 1), F.lit(""))
 
 
-def records(body: Column) -> Column:
-    """The records of a file as text, without the header line and without empty lines."""
-    return F.regexp_extract_all(_after_header(body), F.lit(_RECORD), 0)
-
-
 def first_record(body: Column) -> Column:
-    """The first of ``records``; empty if there is none."""
+    """The text of a file's first record after its header line; empty if there is none."""
     return F.regexp_extract(_after_header(body), _RECORD, 0)
 
 
-def fields(record: Column) -> Column:
-    """The unquoted fields of a record, up to an unclosed quote if it has one."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-        quoted = F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))
-        return F.when(field.startswith('"'), quoted).otherwise(F.substring_index(field, ",", 1))
+def fields(record: Column, table: Table) -> Column:
+    """A record's fields as text. With too few or too many of them, ``misfit`` is not null."""
+    options = {**_FIELD_OPTIONS, "columnNameOfCorruptRecord": "misfit"}
+    return F.from_csv(record, _as_text([*table.columns, "misfit"]), options)
 
-    found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G{_FIELD_AND_COMMA}"), 0)
-    return F.when(record.contains('"'), F.transform(found, unquoted)).otherwise(F.split(record, ","))
 
-
-def _has_unclosed_quote(record: Column) -> Column:
-    closed = matches(F.concat(record, F.lit(",")), f"(?:{_FIELD_AND_COMMA})++")
-    return record.contains('"') & ~closed
-
-
-def _judged(texts: Column, table: Table) -> Column:
-    """One record's typed ``row`` and the first ``fault`` found in it."""
-    values = []
-    faults = [F.when(~F.array_size(texts).eqNullSafe(len(table.columns)), "field_count")]
-    for position, (name, kind) in enumerate(table.columns.items()):
-        text = F.get(texts, position)
-        value = parse_as(text, kind)
-        values.append(value.alias(name))
+def _fault(table: Table) -> Column:
+    record, texts = F.col("record"), F.col("texts")
+    unclosed = record.contains('"') & ~matches(record, f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
+    faults = [F.when(texts["misfit"].isNotNull() | unclosed, "field_count")]
+    for name, kind in table.columns.items():
         if kind in _TYPE_FAULTS:
-            faults.append(F.when((text != "") & value.isNull(), _TYPE_FAULTS[kind]))
+            is_lost = (texts[name] != "") & parse_as(texts[name], kind).isNull()
+            faults.append(F.when(is_lost, _TYPE_FAULTS[kind]))
         if name == "tricode":
-            faults.append(F.when(F.length(text) > TRICODE_LENGTH, "length"))
-    return F.struct(F.struct(*values).alias("row"), F.coalesce(*faults).alias("fault"))
+            faults.append(F.when(F.length(texts[name]) > TRICODE_LENGTH, "length"))
+    return F.coalesce(*faults)
 
 
-def check_objects(objects: DataFrame, table: Table) -> DataFrame:
-    """Parse the files of one staging table, each in the row that holds it, without a shuffle.
+def parse_records(objects: DataFrame, table: Table) -> DataFrame:
+    """One row per record in the files of a staging table, without a shuffle.
 
-    Returns ``object_key`` and ``records``: per record, the typed ``row`` and its ``fault``, which
-    is null or one of field_count, integer, date, boolean and length.
+    Beside the table's typed columns come ``object_key``, ``record_no`` (from 1; empty lines do not
+    count) and ``fault``, which is null or one of field_count, integer, date, boolean and length.
     """
-    split = F.transform(
-        records(F.col("body")), lambda record: F.when(~_has_unclosed_quote(record), fields(record))
+    texts = F.regexp_extract_all(_after_header(F.col("body")), F.lit(_RECORD), 0)
+    records = objects_for(objects, table).select(
+        "object_key", F.posexplode(texts).alias("index", "record")
     )
-    judged = F.transform(split, lambda texts: _judged(texts, table))
     # Behind a generator, the parse is not copied into each filter that tests its result.
-    parsed = F.inline(F.array(F.struct(judged.alias("records"))))
-    return objects_for(objects, table).select("object_key", parsed)
+    split = records.withColumn("texts", F.explode(F.array(fields(F.col("record"), table))))
+    values = (parse_as(F.col("texts")[name], kind) for name, kind in table.columns.items())
+    return split.select(
+        "object_key",
+        (F.col("index") + 1).alias("record_no"),
+        *(value.alias(name) for name, value in zip(table.columns, values)),
+        _fault(table).alias("fault"),
+    )

@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from starplay.operators.joins import look_up, within_range_of
 from starplay.schemas import Table
 from starplay.session import new_run_folder, side_by_side
 from starplay.sources import files
@@ -32,7 +33,7 @@ def _lacks_key(table: Table, rows: DataFrame) -> bool:
 
 def _laid_out(table: Table, rows: DataFrame, first_key: int | None = None) -> DataFrame:
     """Arrange rows for the table's layout, and key those that lack a key from ``first_key`` on."""
-    if table.partition:
+    if table.partition and not table.few_partitions:
         # Unlike a repartition, a rebalance splits a value that holds too many rows for one task.
         rows = rows.hint("rebalance", table.partition)
     order = [name for name in (table.partition, *table.order, ARRIVAL) if name in rows.columns]
@@ -58,9 +59,8 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
 
 
 def in_partitions(table: Table, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
-    """Filter on typed partition values, so that only those folders are read."""
-    kind = table.columns[table.partition]
-    return rows.where(F.col(table.partition).isin([F.lit(value).cast(kind) for value in partitions]))
+    """Filter on partition values, so that only those folders are read."""
+    return rows.where(F.col(table.partition).cast("string").isin(list(partitions)))
 
 
 @dataclass(frozen=True)
@@ -126,14 +126,17 @@ class Warehouse:
         self.settle(table)
         self._write(table, rows, "append")
 
-    def append_keyed(self, table: Table, rows: DataFrame, receipt: str | None = None) -> int:
+    def append_keyed(
+        self, table: Table, rows: DataFrame, stored: DataFrame, receipt: str | None = None
+    ) -> int:
         """Add rows, all or none, under new surrogate keys; return the lowest key they may have.
 
-        The append counts once the marker ``receipt`` exists. A caller that may repeat itself, such
-        as a stream, names that marker and checks for it first.
+        ``stored`` is the table as ``read_for_update`` gave it. The append counts once the marker
+        ``receipt`` exists. A caller that may repeat itself, such as a stream, names that marker
+        and checks for it first.
         """
         receipt = receipt or f"_journal/receipts/{uuid.uuid4().hex}"
-        first_key = self._next_key(table, self.read_for_update(table))
+        first_key = self._next_key(table, stored)
         self._note(table, first_key=first_key, receipt=receipt)
         self._write(table, rows, "append", first_key)
         self.mark(receipt)
@@ -154,21 +157,23 @@ class Warehouse:
             self._note(table, copy=copy.removeprefix(f"{self.root}/"), partitions=partitions)
             self.settle(table)
 
-    def replace_by(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
-        """Remove the stored rows that match a row of ``keys`` and insert ``rows``.
+    def replace_by(
+        self, table: Table, rows: DataFrame, stored: DataFrame, keys: DataFrame, column: str
+    ) -> None:
+        """Remove the ``stored`` rows whose ``column`` occurs in ``keys``, and insert ``rows``.
 
-        Only the partitions that lose or gain a row are rewritten. Rows that come without the
+        For a partitioned table, ``keys`` also says in which partition each key's new rows lie, and
+        only the partitions that lose or gain a row are rewritten. Rows that come without the
         table's key get new surrogate keys, and the others keep theirs.
         """
-        stored = self.read_for_update(table)
         first_key = self._next_key(table, stored) if _lacks_key(table, rows) else None
         partitions = None
         if table.partition:
-            leaving = stored.select(*keys.columns, table.partition).distinct()
-            leaving = leaving.join(keys, keys.columns, "left_semi").select(table.partition)
-            partitions = partitions_of(table, leaving.union(rows.select(table.partition)))
+            placed = within_range_of(stored, keys, column).select(column, table.partition)
+            leaving = placed.distinct().join(keys, column, "left_semi")
+            partitions = partitions_of(table, leaving.union(keys.select(*leaving.columns)))
             stored = in_partitions(table, stored, partitions)
-        kept = stored.join(keys, keys.columns, "left_anti")
+        kept = look_up(stored, keys.select(column), column, "left_anti")
         self.rewrite(table, kept.unionByName(rows, allowMissingColumns=True), partitions, first_key)
 
     def settle(self, table: Table) -> None:
@@ -188,7 +193,9 @@ class Warehouse:
     def is_marked(self, name: str) -> bool:
         return files.exists(self.spark, f"{self.root}/{name}")
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, first_key: int | None = None) -> None:
+    def _write(
+        self, table: Table, rows: DataFrame, mode: str, first_key: int | None = None
+    ) -> None:
         _writer(table, _laid_out(table, rows, first_key)).parquet(self.path(table), mode=mode)
 
     def _next_key(self, table: Table, stored: DataFrame) -> int:

@@ -102,9 +102,10 @@ def score_lines(fetches: DataFrame) -> DataFrame:
 def update_scoreboard(warehouse: Warehouse, fetches: DataFrame) -> None:
     """Keep each game's newest row, stored or arriving. Repeating a batch changes nothing."""
     arrived = checkpoint(newest(score_lines(spread(fetches, "doc_id")), "game_id"))
-    games = arrived.select("game_id")
-    rivals = warehouse.read_for_update(SCOREBOARD).join(games, "game_id", "left_semi")
-    warehouse.replace_by(SCOREBOARD, newest(arrived.unionByName(rivals), "game_id"), games)
+    stored = warehouse.read_for_update(SCOREBOARD)
+    rivals = stored.join(arrived, "game_id", "left_semi")
+    current = checkpoint(newest(arrived.unionByName(rivals), "game_id"))
+    warehouse.replace_by(SCOREBOARD, current, stored, current, "game_id")
 
 
 def count_fetches(fetches: DataFrame) -> DataFrame:
@@ -155,8 +156,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def store(changed: DataFrame, _: int) -> None:
         # The state yields totals, not increments, so a repeated batch stores the same rows again.
-        days = checkpoint(changed)
-        warehouse.replace_by(FEED_HEALTH, days, days.select("fetch_date"))
+        days, stored = checkpoint(changed), warehouse.read_for_update(FEED_HEALTH)
+        warehouse.replace_by(FEED_HEALTH, days, stored, days, "fetch_date")
 
     counts = count_fetches(stream_table(spark, data_dir, PBP_DOCS))
     drain(warehouse, feed_health=counts.writeStream.outputMode("update").foreachBatch(store))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.functions.plays import attempted, converted, is_known, season
+from starplay.operators.joins import look_up
 from starplay.operators.ranking import top_per_group
 from starplay.plans.incremental import game_dates
 from starplay.plans.load import date_plays
@@ -41,9 +42,10 @@ def load_batch(warehouse: Warehouse, staged: DataFrame, games: DataFrame, batch_
 
     def append() -> None:
         if not warehouse.is_marked(receipt):
-            warehouse.append_keyed(PLAY_BY_PLAY, date_plays(staged, games), receipt)
+            stored = warehouse.read_for_update(PLAY_BY_PLAY)
+            warehouse.append_keyed(PLAY_BY_PLAY, date_plays(staged, games), stored, receipt)
 
-    undated = staged.join(games, "game_code", "left_anti")
+    undated = look_up(staged, games, "game_code", "left_anti")
     side_by_side(warehouse.spark, append, lambda: undated.write.parquet(aside, mode="overwrite"))
 
 

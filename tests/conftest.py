@@ -1,14 +1,15 @@
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starplay.session import build_session
+from starplay.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 from tests.builders import write_table
-from tests.support import INPUT_TABLES, sample_data
+from tests.support import INPUT_TABLES, as_if_large, sample_data
 
 
 @pytest.fixture(scope="session")
@@ -17,44 +18,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+def large(spark: SparkSession) -> SparkSession:
+    return as_if_large(spark)
 
 
 @pytest.fixture
-def as_on_a_cluster(configure: Callable[[dict[str, str]], None]) -> None:
-    """Keep small data in many partitions and away from broadcasts, as large data would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
-    )
+def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
+    return Warehouse.at(spark, tmp_path / "warehouse")
 
 
 @pytest.fixture(scope="session")

@@ -8,18 +8,24 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starplay import schemas
+from starplay.catalog import Job, result_sql
+from starplay.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 
-INPUT_TABLES = [
-    schemas.SCHEDULE_DOCS,
-    schemas.PBP_DOCS,
-    schemas.ROSTER_DOCS,
-    schemas.CSV_OBJECTS,
-    *schemas.STAGING,
-    *schemas.STAR,
-]
+INPUT_TABLES = [*schemas.DOCUMENTS, schemas.CSV_OBJECTS, *schemas.STAGING, *schemas.STAR]
+
+# Generated keys differ from run to run, so for some jobs SQL states all columns but pk_id.
+_WITHOUT_KEYS = "_without_keys"
+
+_LARGE_DATA_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    MAX_BROADCAST_BYTES: "0",
+    ROWS_PER_TASK: "3",
+}
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -33,6 +39,14 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session that treats small data as large: many partitions, hot keys and no broadcasts."""
+    session = spark.newSession()
+    for name, value in _LARGE_DATA_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in an in-process DuckDB that sees the folder's tables as views."""
     connection = duckdb.connect()
@@ -74,7 +88,26 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL's."""
     answer = run_sql(sql, data_dir)
     columns = [
-        (name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in answer.description
+        (name, _SPARK_TYPES.get(str(kind), str(kind).lower()))
+        for name, kind, *_ in answer.description
     ]
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_rows(result, answer.fetchall())
+
+
+def is_stated(job: Job) -> bool:
+    return bool(result_sql(job) or result_sql(job, _WITHOUT_KEYS))
+
+
+def assert_unique_keys(plays: DataFrame) -> None:
+    keys = [row.pk_id for row in plays.select("pk_id").collect()]
+    assert None not in keys and len(set(keys)) == len(keys), "keys are null or repeated"
+
+
+def assert_as_stated(result: DataFrame, job: Job, data_dir: str) -> None:
+    """The result is what the job's SQL gives for the folder's tables."""
+    if sql := result_sql(job):
+        assert_matches_sql(result, sql, data_dir)
+    else:
+        assert_matches_sql(result.drop("pk_id"), result_sql(job, _WITHOUT_KEYS), data_dir)
+        assert_unique_keys(result)

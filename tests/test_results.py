@@ -2,47 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from starplay.catalog import jobs, result_sql
-from tests.support import assert_matches_sql
+from starplay.catalog import jobs
+from tests.support import as_if_large, assert_as_stated, is_stated
 
 JOBS = jobs()
+STATED = [name for name, job in JOBS.items() if is_stated(job)]
 
-# Generated keys differ from run to run, so for these jobs SQL states all columns but pk_id.
-WITHOUT_KEYS = "_without_keys"
-
-STATED = [name for name, job in JOBS.items() if result_sql(job) or result_sql(job, WITHOUT_KEYS)]
-UNSTATED = [name for name in JOBS if name not in STATED]
-
+# On tables this small a job spends its time on planning, so several are checked at once.
+AT_ONCE = 5
 
-def check(spark, name, data_dir):
-    job = JOBS[name]
-    result = job(spark, data_dir)
-    if sql := result_sql(job):
-        assert_matches_sql(result, sql, data_dir)
-        return
-    assert_matches_sql(result.drop("pk_id"), result_sql(job, WITHOUT_KEYS), data_dir)
-    keys = [row.pk_id for row in result.select("pk_id").collect()]
-    assert None not in keys and len(set(keys)) == len(keys)
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def check(spark, name: str, tables: str, data_dir: str) -> None:
+    session = as_if_large(spark) if tables == "awkward" else spark.newSession()
+    result = JOBS[name](session, data_dir)
+    if name in STATED:
+        assert_as_stated(result, JOBS[name], data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """Start the checks of all selected tests; each test then waits for its own."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(AT_ONCE)
+    yield {case: pool.submit(check, spark, *case, folders[case[1]]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_result_is_as_stated(checks, name, tables):
+    checks[name, tables].result()
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_no_input_gives_no_output(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+@pytest.mark.parametrize("tables", ["empty"])
+def test_no_input_gives_no_output(checks, name, tables):
+    checks[name, tables].result()
