@@ -1,7 +1,7 @@
 """Finding jobs by name.
 
 A job is a public function of ``(spark, data_dir, ...)`` that returns a DataFrame. Where SQL can
-state its result, ``sql/<job>.sql`` beside its module does so for DuckDB, and the tests compare both.
+state its result, ``sql/<job>.sql`` beside its module does so for DuckDB; the tests compare both.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def jobs() -> dict[str, Job]:
 
 
 def result_sql(job: Job, suffix: str = "") -> str | None:
-    """The SQL that states a job's result, or with ``suffix`` a part of it; None if there is none."""
+    """The SQL that states a job's result, or with ``suffix`` a part of it, if there is any."""
     package = job.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{job.__name__}{suffix}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

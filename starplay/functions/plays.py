@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starplay.functions.text import matches
+
 # The wording of the feed's play descriptions.
 JUMP_SHOT = "Jump shot"
 THREE_POINTER = "3pt Shot"
@@ -68,7 +70,8 @@ def converted(kind: str) -> Column:
 
 def points() -> Column:
     """The points that the play scored: 3, 2, 1 or 0."""
-    return F.when(converted("3pt"), 3).when(is_made(), 2).when(converted("free_throw"), 1).otherwise(0)
+    field_goal = F.when(converted("3pt"), 3).when(is_made(), 2)
+    return field_goal.when(converted("free_throw"), 1).otherwise(0)
 
 
 def has_event_code() -> Column:
@@ -105,6 +108,12 @@ def month_start() -> Column:
     return F.trunc("game_date", "month")
 
 
+def seconds_left(clock: Column) -> Column:
+    """Read a period clock written mm:ss; null for anything else."""
+    seconds = 60 * clock.substr(1, 2).try_cast("int") + clock.substr(4, 2).try_cast("int")
+    return F.when(matches(clock, "[0-9]{2}:[0-5][0-9]"), seconds)
+
+
 def full_name() -> Column:
     """First and last name with one space between them; null if either is."""
     return F.concat("first_name", F.lit(" "), "last_name")

@@ -51,7 +51,9 @@ def _fit_logistic(
     One even trial at each of the ``anchors`` keeps the fit finite for few or one-sided examples.
     """
     prior = counts.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(anchors)).alias("x"), F.lit(1).alias("trials"), F.lit(0.5).alias("successes")
+        F.explode(F.lit(anchors)).alias("x"),
+        F.lit(1).alias("trials"),
+        F.lit(0.5).alias("successes"),
     )
     bins = counts.select(*prior.columns).union(prior).groupBy("x")
     bins = bins.agg(
@@ -161,7 +163,7 @@ def forecast_games(games: DataFrame, holdout_from: str = HOLDOUT_FROM) -> DataFr
 def shot_make_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout_from: str = HOLDOUT_FROM
 ) -> DataFrame:
-    """Learn the chance of a make from earlier shots, save the model, and score later shots by it."""
+    """Learn the chance of a make from earlier shots, save the model, and score later shots."""
     plays = read_table(spark, data_dir, PLAY_BY_PLAY)
     is_later = F.col("game_date") >= F.lit(holdout_from).cast("date")
     folder = f"{Warehouse.at(spark, out_dir).root}/models/shot_make"

@@ -11,14 +11,14 @@ from starplay.operators.graph import hops_from, page_rank
 from starplay.reports.dashboard import FEATURED_PLAYER, players_named
 from starplay.schemas import GAME, PBP_DOCS, PLAY_BY_PLAY, PLAYERS
 from starplay.session import checkpoint
-from starplay.sources.documents import PLAY_KEYS, newest_with_plays
+from starplay.sources.documents import newest_with_plays, play_keys
 from starplay.sources.tables import read_bodies, read_table
 
 DAMPING = 0.85
 
 
 def count_teammate_links(plays: DataFrame, stars: DataFrame) -> DataFrame:
-    """The fewest links from any of the ``stars`` to each player; teammates shared a side in a game."""
+    """The fewest links from any of the ``stars`` to each player; teammates shared a game's side."""
     squads = plays.where(is_known("player_id") & is_known("team_id"))
     squads = squads.select("player_id", *GAME, "team_id").distinct()
     member = F.col("player_id").alias("member")
@@ -28,7 +28,7 @@ def count_teammate_links(plays: DataFrame, stars: DataFrame) -> DataFrame:
 
 def count_assists(fetches: DataFrame) -> DataFrame:
     """The ``count`` of baskets per scorer (``source``) and passer (``target``)."""
-    keys = {name: PLAY_KEYS[name] for name in ("event_type", "player_id", "other_player_id")}
+    keys = play_keys(["event_type", "player_id", "other_player_id"])
     plays = flatten_path(newest_with_plays(fetches, keys), ["plays"], keys)
     scorer, passer = F.col("player_id"), F.col("other_player_id")
     two_players = (scorer != passer) & ~scorer.isin("", NOBODY) & ~passer.isin("", NOBODY)
@@ -40,15 +40,17 @@ def rank_playmakers(assists: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank in which scorers pass their weight on to the players who assisted them."""
     assists = checkpoint(assists)
     ends = assists.unpivot("count", ["source", "target"], "end", "node")
+    given = F.sum(F.when(F.col("end") == "target", F.col("count")).otherwise(0))
     totals = ends.groupBy("node").agg(
-        F.sum(F.when(F.col("end") == "target", F.col("count")).otherwise(0)).alias("assists_given"),
-        F.sum(F.when(F.col("end") == "source", F.col("count")).otherwise(0)).alias("assists_received"),
+        given.alias("assists_given"), (F.sum("count") - given).alias("assists_received")
     )
     ranked = totals.join(page_rank(assists, iterations, DAMPING), "node")
     return ranked.withColumnRenamed("node", "player_id")
 
 
-def teammate_separation(spark: SparkSession, data_dir: str, name: str = FEATURED_PLAYER) -> DataFrame:
+def teammate_separation(
+    spark: SparkSession, data_dir: str, name: str = FEATURED_PLAYER
+) -> DataFrame:
     """Count how many teammate links separate every player from the players with this full name."""
     stars = players_named(read_table(spark, data_dir, PLAYERS), name)
     return count_teammate_links(read_table(spark, data_dir, PLAY_BY_PLAY), stars)

@@ -141,10 +141,10 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opponent_adjusted_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each player's shooting after allowing for the defences faced and for few attempts."""
+    """Estimate each player's shooting, allowing for the defences faced and for few attempts."""
     return rate_shooters(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def adjusted_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each player's effect on the margin, allowing for the teammates and opponents on court."""
+    """Learn each player's effect on the margin, allowing for the other nine on court."""
     return rate_players(find_spells(read_bodies(spark, data_dir, PBP_DOCS)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -22,7 +23,7 @@ FAR_RANGE = 225
 
 SHARES = ["near_share", "mid_share", "far_share"]
 
-# Types are learnt from a grid of this many steps per share: some 20,000 cells, however many players.
+# Types are learnt from a grid of this many steps per share, which has about 20,000 cells.
 _GRID_STEPS = 200
 _STARTS = 4
 
@@ -50,27 +51,27 @@ def find_similar(profiles: DataFrame, count: int = 5) -> DataFrame:
     return neighbours.withColumnsRenamed({"id": "player_id", "neighbour_id": "similar_id"})
 
 
+def _profile_grid(profiles: DataFrame) -> DataFrame:
+    """The mean profile and the number of ``players`` in each cell of the grid."""
+    cell = [F.floor(F.col(name) * _GRID_STEPS).alias(f"{name}_step") for name in SHARES[:2]]
+    cells = profiles.groupBy(*cell).agg(
+        F.count("*").alias("players"), *(F.avg(name).alias(name) for name in SHARES)
+    )
+    # In one sorted partition, the bounded grid gives the same clusters on any cluster size.
+    return checkpoint(cells.repartition(1).sortWithinPartitions(*cells.columns[:2]))
+
+
 def assign_archetypes(profiles: DataFrame, types: int = 4) -> DataFrame:
     """Cluster the profiles by k-means. Types are numbered from the rim outwards."""
     profiles = checkpoint(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("archetype", F.lit(0))
     features = array_to_vector(F.array(*SHARES))
-    cells = profiles.groupBy(*(F.floor(F.col(name) * _GRID_STEPS) for name in SHARES[:2])).agg(
-        F.count("*").alias("players"), *(F.avg(name).alias(name) for name in SHARES)
-    )
-    # In one sorted partition, the bounded grid gives the same clusters on any cluster size.
-    grid = checkpoint(cells.repartition(1).sortWithinPartitions(*cells.columns[:2]))
-    grid = grid.withColumn("features", features)
-    fits = side_by_side(
-        profiles.sparkSession,
-        *(
-            lambda seed=seed: KMeans(k=types, seed=seed, weightCol="players", tol=1e-3).fit(grid)
-            for seed in range(_STARTS)
-        ),
-    )
+    grid = _profile_grid(profiles).withColumn("features", features)
+    if grid.count() < 2:
+        return profiles.withColumn("archetype", F.lit(0))
+    starts = (KMeans(k=types, seed=seed, weightCol="players", tol=1e-3) for seed in range(_STARTS))
+    fits = side_by_side(profiles.sparkSession, *(partial(start.fit, grid) for start in starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    ranges = [centre[2] - centre[0] for centre in model.clusterCenters()]
+    ranges = [far - near for near, _, far in model.clusterCenters()]
     outwards = sorted(range(len(ranges)), key=ranges.__getitem__)
     archetype = F.array_position(F.lit(outwards), F.col("prediction")).cast("int") - 1
     clustered = model.transform(profiles.withColumn("features", features))

@@ -1 +1 @@
-"""Jobs that move data: extracts, bulk copies, full and incremental loads, repair and publication."""
+"""Jobs that move data: intake, extracts, bulk copies, loads, repair and publication."""

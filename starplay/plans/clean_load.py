@@ -26,7 +26,7 @@ from starplay.sources.tables import read_table
 from starplay.sources.warehouse import ARRIVAL, Warehouse
 
 
-def judge_dimension(staged: DataFrame, table: Table) -> DataFrame:
+def vet_dimension(staged: DataFrame, table: Table) -> DataFrame:
     """Collapse equal rows and give each a ``reason`` not to load it; null means it is clean.
 
     Of rows that disagree about one key, none is trusted.
@@ -38,11 +38,11 @@ def judge_dimension(staged: DataFrame, table: Table) -> DataFrame:
     complete = rows.where(first_reason(incomplete).isNull())
     conflicts = complete.groupBy(table.key).count().where(F.col("count") > 1)
     reason = first_reason(incomplete | {"conflicting_rows": F.col("count").isNotNull()})
-    judged = look_up(rows, conflicts, table.key, "left")
-    return judged.select(*table.columns, reason.alias("reason"))
+    checked = look_up(rows, conflicts, table.key, "left")
+    return checked.select(*table.columns, reason.alias("reason"))
 
 
-def judge_plays(
+def vet_plays(
     staged: DataFrame, schedule: DataFrame, players: DataFrame, teams: DataFrame
 ) -> DataFrame:
     """Date the plays from clean dimensions, and give each the first ``reason`` not to load it."""
@@ -61,14 +61,14 @@ def judge_plays(
     return plays.select(*GAME, *PLAY_COLUMNS, ARRIVAL, first_reason(reasons).alias("reason"))
 
 
-def _load_or_quarantine(warehouse: Warehouse, table: Table, judged: DataFrame) -> DataFrame:
+def _load_or_quarantine(warehouse: Warehouse, table: Table, checked: DataFrame) -> DataFrame:
     """Write the clean rows to the table, and return the others from ``quarantined_<table>``."""
-    judged = checkpoint(judged)
+    checked = checkpoint(checked)
     is_clean = F.col("reason").isNull()
     _, quarantined = side_by_side(
         warehouse.spark,
-        lambda: warehouse.overwrite(table, judged.where(is_clean)),
-        lambda: warehouse.save(f"quarantined_{table.name}", judged.where(~is_clean).drop(ARRIVAL)),
+        lambda: warehouse.overwrite(table, checked.where(is_clean)),
+        lambda: warehouse.save(f"quarantined_{table.name}", checked.where(~is_clean).drop(ARRIVAL)),
     )
     return quarantined
 
@@ -79,15 +79,15 @@ def clean_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     def load_dimension(table: Table) -> None:
         staged = read_table(spark, data_dir, DIMENSIONS[table])
-        _load_or_quarantine(warehouse, table, judge_dimension(staged, table))
+        _load_or_quarantine(warehouse, table, vet_dimension(staged, table))
 
     side_by_side(spark, *(partial(load_dimension, table) for table in DIMENSIONS))
-    judged = judge_plays(
+    checked = vet_plays(
         read_table(spark, data_dir, STAGING_PBP),
         warehouse.read(GAME_SCHEDULE),
         warehouse.read(PLAYERS),
         warehouse.read(TEAMS),
     )
-    quarantined = _load_or_quarantine(warehouse, PLAY_BY_PLAY, judged)
+    quarantined = _load_or_quarantine(warehouse, PLAY_BY_PLAY, checked)
     loaded = warehouse.read(PLAY_BY_PLAY).drop("pk_id").withColumn("outcome", F.lit("loaded"))
     return loaded.unionByName(quarantined.withColumnRenamed("reason", "outcome"))

@@ -34,8 +34,6 @@ from starplay.sources.warehouse import Warehouse
 
 LEAGUE_SEASON = ["league", "season"]
 
-_LOADED_PLAY_KEYS = {name: documents.PLAY_KEYS[name] for name in PLAY_COLUMNS}
-
 DOCUMENT_PLAYS = Table(
     "document_plays",
     {
@@ -117,18 +115,18 @@ def write_list(
 
 
 def scheduled_games(schedule_fetches: DataFrame) -> DataFrame:
-    """``league``, ``season`` and ``game_id`` of every entry with an id in the current schedules."""
+    """League, season, id and unchecked date of every entry with an id in the current schedules."""
     entries = SCHEDULE_LIST.rows(SCHEDULE_LIST.parse(schedule_fetches))
-    return entries.where(F.col("game_id") != "").select(*LEAGUE_SEASON, "game_id")
+    return entries.where(F.col("game_id") != "").select(*LEAGUE_SEASON, "game_id", "game_date")
 
 
 def choose_documents(schedule_fetches: DataFrame, play_fetches: DataFrame) -> DataFrame:
     """One row per scheduled game: the document to extract, or else the ``skip_reason``."""
-    judged = documents.parse_games(play_fetches, documents.play_type([])).select(
+    checked = documents.parse_games(play_fetches, documents.play_type([])).select(
         "game_id", "season", "doc_id", "fetched_at", "game_code", "fault"
     )
     best_first = [F.col("fault").isNotNull(), *(F.desc(name) for name in documents.FETCH_ORDER)]
-    best = top_per_group(judged, ["game_id"], best_first, 1)
+    best = top_per_group(checked, ["game_id"], best_first, 1)
     games = scheduled_games(schedule_fetches).select("game_id").distinct()
     skip_reason = F.when(F.col("doc_id").isNull(), "never_fetched").otherwise(F.col("fault"))
     return games.join(best, "game_id", "left").select(
@@ -163,10 +161,11 @@ def write_plays(
     chosen = documents.parse_games(play_fetches.join(games.select("doc_id", "bundle"), "doc_id"))
     folders = ["season", "bundle"]
     plays = flatten_path(
-        chosen, ["plays"], _LOADED_PLAY_KEYS, [*folders, "doc_id", "game_code"], ["play_no"]
+        chosen, ["plays"], documents.play_keys(), [*folders, "doc_id", "game_code"], ["play_no"]
     )
     rows = plays.sortWithinPartitions(*folders, "doc_id", "play_no")
-    write_csv(rows.select(*STAGING_PBP.columns, *folders), csv_folder(warehouse, STAGING_PBP), folders)
+    rows = rows.select(*STAGING_PBP.columns, *folders)
+    write_csv(rows, csv_folder(warehouse, STAGING_PBP), folders)
     return games
 
 
@@ -188,7 +187,7 @@ def extract_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def extract_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the players and their draft details as CSV, blanks as the word null, and return them."""
+    """Write the players with their draft details as CSV, blanks as the word null; return them."""
     return _extract_list(spark, data_dir, out_dir, PLAYER_LIST)
 
 
@@ -228,12 +227,12 @@ def documents_to_parquet(
     plays = flatten_path(
         documents.newest(usable, "game_id"),
         ["periods", "pla"],
-        _LOADED_PLAY_KEYS,
+        documents.play_keys(),
         keep=["game_id", "season", "doc_id", "is_partial", "game_code"],
         positions=["period_no", "play_no"],
     )
-    judged = documents.parse_games(fetches, documents.play_type([]))
-    useless = judged.select(*PBP_DOCS.columns, documents.lenient_fault().alias("reason"))
+    checked = documents.parse_games(fetches, documents.play_type([]))
+    useless = checked.select(*PBP_DOCS.columns, documents.lenient_fault().alias("reason"))
     side_by_side(
         spark,
         lambda: warehouse.overwrite(DOCUMENT_PLAYS, plays),

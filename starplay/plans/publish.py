@@ -50,7 +50,7 @@ class Releases:
 
 
 def build_candidate(candidate: Warehouse, staging_dir: str) -> None:
-    """Load a star from staging alone, with every staged dimension row, so the gate sees them all."""
+    """Load a star from staging alone, with every staged dimension row for the gate to see."""
     dimensions = (
         partial(candidate.overwrite, table, read_table(candidate.spark, staging_dir, staging))
         for table, staging in DIMENSIONS.items()

@@ -37,7 +37,7 @@ TASKS = ("extract", "create", "copy", "insert_fact", "insert_dimensions", "test"
 
 @dataclass(frozen=True)
 class SeasonRefresh:
-    """The tasks of a refresh. A scheduler may also call them one by one, in the order of ``TASKS``."""
+    """The tasks of a refresh. A scheduler may also call them one by one, in the order of TASKS."""
 
     season: int
     input_dir: str
@@ -90,7 +90,8 @@ class SeasonRefresh:
 
     def _record(self, resume: bool) -> str:
         """The folder of this run's markers. Only the warehouse's latest run can be resumed."""
-        latest = max(files.list_names(self.warehouse.spark, f"{self.warehouse.root}/_runs"), default="0")
+        runs = files.list_names(self.warehouse.spark, f"{self.warehouse.root}/_runs")
+        latest = max(runs, default="0")
         number, _, season = latest.partition("-season-")
         is_open = not self.warehouse.is_marked(f"_runs/{latest}/{TASKS[-1]}")
         if resume and is_open and season == str(self.season):

@@ -11,7 +11,8 @@ WITH files AS (
                lambda text: nullif(if(text[1] = '"', replace(text[2:-2], '""', '"'), text), '')
            ) AS f
     FROM (
-        SELECT object_key, unnest(lines) AS line, generate_subscripts(lines, 1) AS record_no FROM files
+        SELECT object_key, unnest(lines) AS line, generate_subscripts(lines, 1) AS record_no
+        FROM files
     )
 ), rejected AS (
     SELECT object_key FROM records

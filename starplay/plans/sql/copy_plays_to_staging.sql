@@ -11,13 +11,16 @@ WITH files AS (
                lambda text: nullif(if(text[1] = '"', replace(text[2:-2], '""', '"'), text), '')
            ) AS f
     FROM (
-        SELECT object_key, unnest(lines) AS line, generate_subscripts(lines, 1) AS record_no FROM files
+        SELECT object_key, unnest(lines) AS line, generate_subscripts(lines, 1) AS record_no
+        FROM files
     )
 ), rejected AS (
     SELECT object_key FROM records
     WHERE unclosed OR len(f) <> 8
-       OR f[4] IS NOT NULL AND try_cast(regexp_extract(f[4], '^([+-]?\d+)(\.0)?$', 1) AS INT) IS NULL
-       OR f[5] IS NOT NULL AND try_cast(regexp_extract(f[5], '^([+-]?\d+)(\.0)?$', 1) AS INT) IS NULL
+       OR f[4] IS NOT NULL
+           AND try_cast(regexp_extract(f[4], '^([+-]?\d+)(\.0)?$', 1) AS INT) IS NULL
+       OR f[5] IS NOT NULL
+           AND try_cast(regexp_extract(f[5], '^([+-]?\d+)(\.0)?$', 1) AS INT) IS NULL
 )
 SELECT f[1] AS description, f[2] AS game_code, f[3] AS event_type, f[4]::DOUBLE::INT AS locx,
        f[5]::DOUBLE::INT AS locy, f[6] AS make_type, f[7] AS player_id, f[8] AS team_id

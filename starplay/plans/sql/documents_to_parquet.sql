@@ -5,7 +5,8 @@ WITH fetches AS (
     SELECT *,
            nullif(doc ->> '$.g.gcode', '') AS game_code,
            json_extract(doc, '$.g.pd[*].pla[*]') AS plays,
-           len(json_extract(doc, '$.g.pd[*]')) > len(json_extract(doc, '$.g.pd[*].pla')) AS is_partial
+           len(json_extract(doc, '$.g.pd[*]')) > len(json_extract(doc, '$.g.pd[*].pla'))
+               AS is_partial
     FROM fetches
 ), newest AS (
     SELECT * FROM documents
@@ -20,8 +21,10 @@ WITH fetches AS (
 SELECT game_id, season, doc_id, period_no, play_no, is_partial, game_code,
        play ->> 'de' AS description,
        play ->> 'etype' AS event_type,
-       CASE WHEN json_type(play, 'locX') LIKE '%INT' THEN try_cast(play ->> 'locX' AS INT) END AS locx,
-       CASE WHEN json_type(play, 'locY') LIKE '%INT' THEN try_cast(play ->> 'locY' AS INT) END AS locy,
+       CASE WHEN json_type(play, 'locX') LIKE '%INT'
+           THEN try_cast(play ->> 'locX' AS INT) END AS locx,
+       CASE WHEN json_type(play, 'locY') LIKE '%INT'
+           THEN try_cast(play ->> 'locY' AS INT) END AS locy,
        play ->> 'mtype' AS make_type,
        play ->> 'pid' AS player_id,
        play ->> 'tid' AS team_id

@@ -6,7 +6,9 @@ WITH rosters AS (
     SELECT league, season, json_extract(doc, '$.league.standard[*]') AS entries
     FROM rosters
     WHERE len(entries) > 0
-    QUALIFY row_number() OVER (PARTITION BY league, season ORDER BY fetched_at DESC, doc_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY league, season ORDER BY fetched_at DESC, doc_id DESC
+    ) = 1
 ), fields AS (
     SELECT league, season,
            list_transform(

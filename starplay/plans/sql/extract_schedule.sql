@@ -5,7 +5,9 @@ WITH schedules AS (
     SELECT league, season, json_extract(doc, '$.lscd[*].mscd.g[*]') AS games
     FROM schedules
     WHERE len(games) > 0
-    QUALIFY row_number() OVER (PARTITION BY league, season ORDER BY fetched_at DESC, doc_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY league, season ORDER BY fetched_at DESC, doc_id DESC
+    ) = 1
 ), entries AS (
     SELECT league, season, unnest(games) AS entry FROM current_schedules
 )

@@ -17,7 +17,8 @@ WITH tables AS (
     SELECT 'players' AS table_name,
            ['first_name', 'last_name', 'player_id', 'team_id', 'jersey', 'isactive', 'position',
             'height_feet', 'height_inches', 'weight_pound', 'date_of_birth', 'college_name',
-            'country', 'draft_team_id', 'draft_pick_num', 'draft_round', 'draft_season_year'] AS names,
+            'country', 'draft_team_id', 'draft_pick_num', 'draft_round',
+            'draft_season_year'] AS names,
            count(*) AS row_count,
            [count(first_name), count(last_name), count(player_id), count(team_id), count(jersey),
             count(isactive), count(position), count(height_feet), count(height_inches),

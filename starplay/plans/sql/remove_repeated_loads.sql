@@ -1,7 +1,8 @@
 -- How often each game was loaded, and what remains of it after the repair.
 WITH numbered AS (
     SELECT pk_id, game_code, game_date,
-           count(*) OVER equal_plays AS size, row_number() OVER (equal_plays ORDER BY pk_id) AS copy_no
+           count(*) OVER equal_plays AS size,
+           row_number() OVER (equal_plays ORDER BY pk_id) AS copy_no
     FROM play_by_play
     WINDOW equal_plays AS (
         PARTITION BY game_code, game_date,

@@ -6,7 +6,9 @@ WITH schedules AS (
     SELECT league, season, json_extract(doc, '$.lscd[*].mscd.g[*]') AS games
     FROM schedules
     WHERE len(games) > 0
-    QUALIFY row_number() OVER (PARTITION BY league, season ORDER BY fetched_at DESC, doc_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY league, season ORDER BY fetched_at DESC, doc_id DESC
+    ) = 1
 ), entries AS (
     SELECT league, season, unnest(games) AS entry FROM current_schedules
 ), fetches AS (
@@ -16,7 +18,8 @@ WITH schedules AS (
     SELECT *,
            nullif(doc ->> '$.g.gcode', '') AS game_code,
            json_extract(doc, '$.g.pd[*].pla[*]') AS plays,
-           len(json_extract(doc, '$.g.pd[*]')) > len(json_extract(doc, '$.g.pd[*].pla')) AS is_partial
+           len(json_extract(doc, '$.g.pd[*]')) > len(json_extract(doc, '$.g.pd[*].pla'))
+               AS is_partial
     FROM fetches
 ), newest AS (
     SELECT * FROM documents

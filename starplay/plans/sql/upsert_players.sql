@@ -21,4 +21,5 @@ WITH reduced AS (
 SELECT *, 'inserted' AS outcome FROM staged ANTI JOIN stored USING (player_id)
 UNION ALL SELECT *, 'kept' FROM stored ANTI JOIN staged USING (player_id)
 UNION ALL SELECT *, 'unchanged' FROM (FROM staged INTERSECT FROM stored)
-UNION ALL SELECT *, 'updated' FROM (FROM staged EXCEPT FROM stored) SEMI JOIN stored USING (player_id)
+UNION ALL SELECT *, 'updated'
+FROM (FROM staged EXCEPT FROM stored) SEMI JOIN stored USING (player_id)

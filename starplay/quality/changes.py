@@ -11,6 +11,7 @@ from starplay.functions.text import empty_to_null, first_reason
 from starplay.operators.flatten import flatten_path
 from starplay.operators.ordered import OrderedGroups, collapse_runs
 from starplay.schemas import PBP_DOCS, ROSTER_DOCS, SCHEDULE_DOCS
+from starplay.session import checkpoint
 from starplay.sources.documents import (
     FETCH_ORDER,
     PLAYER_KEYS,
@@ -21,7 +22,6 @@ from starplay.sources.documents import (
     parse_schedules,
     play_type,
 )
-from starplay.session import checkpoint
 from starplay.sources.tables import read_bodies, read_table
 from starplay.sources.warehouse import Warehouse
 
@@ -39,15 +39,19 @@ def _comparisons(fetches: DataFrame, usable: DataFrame, address: Sequence[str])
         "earlier_id",
         F.explode(F.array("doc_id", "earlier_id")).alias("doc_id"),
     )
-    return fetches.join(sides, "doc_id").withColumn("is_later", F.col("doc_id") == F.col("later_id"))
+    is_later = F.col("doc_id") == F.col("later_id")
+    return fetches.join(sides, "doc_id").withColumn("is_later", is_later)
 
 
 def compare_schedules(fetches: DataFrame) -> DataFrame:
     """One row per game that differs between a readable schedule and the one fetched before it."""
     readable = parse_schedules(fetches).where(F.col("fault").isNull())
     sides = parse_schedules(_comparisons(fetches, readable, ["league", "season"]))
-    entries = flatten_path(sides, ["entries"], SCHEDULE_KEYS, ["later_id", "is_later"], ["entry_no"])
-    entry = F.struct("entry_no", *(empty_to_null(F.col(name)).alias(name) for name in SCHEDULE_KEYS))
+    entries = flatten_path(
+        sides, ["entries"], SCHEDULE_KEYS, keep=["later_id", "is_later"], positions=["entry_no"]
+    )
+    values = (empty_to_null(F.col(name)).alias(name) for name in SCHEDULE_KEYS)
+    entry = F.struct("entry_no", *values)
     games = (
         entries.where(F.col("game_id") != "")
         .groupBy(F.col("later_id").alias("doc_id"), "game_id")

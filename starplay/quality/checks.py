@@ -87,6 +87,6 @@ def enforce(report: DataFrame) -> None:
 
 
 def data_tests(spark: SparkSession, data_dir: str, min_plays: int = MIN_PLAYS) -> DataFrame:
-    """Test a loaded star: no repeated players, teams or games, and more than ``min_plays`` plays."""
+    """Test a loaded star: no repeated players, teams or games, and more than ten plays."""
     tables = (PLAY_BY_PLAY, GAME_SCHEDULE, PLAYERS, TEAMS)
     return check_star(*(read_table(spark, data_dir, table) for table in tables), min_plays)

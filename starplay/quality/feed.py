@@ -1,4 +1,4 @@
-"""Audits of the play feed: which fetches are broken, which games are missing, which fields drift."""
+"""Audits of the play feed: broken fetches, missing and late games, and drifting fields."""
 
 from __future__ import annotations
 
@@ -6,26 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
+from starplay.functions.text import parse_date
 from starplay.operators.joins import look_up
-from starplay.plans.extract import scheduled_games
-from starplay.schemas import PBP_DOCS, PLAY_COLUMNS, SCHEDULE_DOCS
+from starplay.plans.extract import LEAGUE_SEASON, scheduled_games
+from starplay.schemas import PBP_DOCS, SCHEDULE_DOCS
 from starplay.session import checkpoint
-from starplay.sources.documents import PLAY_KEYS, has_plays, is_finished, parse_games, play_type
+from starplay.sources.documents import has_plays, is_finished, parse_games, play_keys, play_type
 from starplay.sources.tables import read_bodies, read_table
 from starplay.sources.warehouse import Warehouse
 
-NEEDED_KEYS = [PLAY_KEYS[name] for name in PLAY_COLUMNS]
+NEEDED_KEYS = list(play_keys().values())
+
+# The hour (UTC) at which the daily load expects the games of the day before.
+DAILY_LOAD_HOUR = 7
 
 
 def find_faulty_documents(fetches: DataFrame) -> DataFrame:
     """The fetches with a fault, each with its ``reason`` and whether its game ``has_good_copy``."""
     is_faulty = F.col("reason").isNotNull()
-    judged = parse_games(fetches, play_type([])).withColumnRenamed("fault", "reason")
-    judged = judged.withColumn("body", F.when(is_faulty, F.col("body")))
-    judged = checkpoint(judged.select(*fetches.columns, "reason"))
-    covered = judged.where(~is_faulty).select("game_id").distinct()
+    checked = parse_games(fetches, play_type([])).withColumnRenamed("fault", "reason")
+    checked = checked.withColumn("body", F.when(is_faulty, F.col("body")))
+    checked = checkpoint(checked.select(*fetches.columns, "reason"))
+    covered = checked.where(~is_faulty).select("game_id").distinct()
     covered = covered.withColumn("has_good_copy", F.lit(True))
-    faulty = look_up(judged.where(is_faulty), covered, "game_id", "left")
+    faulty = look_up(checked.where(is_faulty), covered, "game_id", "left")
     return faulty.fillna({"has_good_copy": False})
 
 
@@ -46,7 +50,8 @@ def find_incomplete_games(schedule_fetches: DataFrame, play_fetches: DataFrame)
         .when(F.col("begun"), "unfinished")
         .otherwise("no_plays")
     )
-    games = scheduled_games(schedule_fetches).distinct().join(fetched, "game_id", "left")
+    scheduled = scheduled_games(schedule_fetches).drop("game_date").distinct()
+    games = scheduled.join(fetched, "game_id", "left")
     return games.where(~F.col("complete").eqNullSafe(True)).select(
         "league",
         "season",
@@ -57,6 +62,33 @@ def find_incomplete_games(schedule_fetches: DataFrame, play_fetches: DataFrame)
     )
 
 
+def measure_delays(
+    schedule_fetches: DataFrame, play_fetches: DataFrame, load_hour: int = DAILY_LOAD_HOUR
+) -> DataFrame:
+    """Per league and season: how soon after the start of its day each dated game was complete."""
+    games = (
+        scheduled_games(schedule_fetches)
+        .groupBy(*LEAGUE_SEASON, "game_id")
+        .agg(F.max(parse_date(F.col("game_date"))).cast("timestamp_ntz").alias("day_start"))
+        .dropna(subset="day_start")
+    )
+    completions = (
+        parse_games(play_fetches, play_type(["description"]))
+        .where(is_finished())
+        .groupBy("game_id")
+        .agg(F.min("fetched_at").alias("complete_at"))
+    )
+    hours = F.timestamp_diff("MICROSECOND", "day_start", "complete_at") / 3.6e9
+    leagues = games.join(completions, "game_id", "left").groupBy(*LEAGUE_SEASON)
+    return leagues.agg(
+        F.count("*").alias("games"),
+        F.count("complete_at").alias("complete"),
+        F.count_if(hours <= 24 + load_hour).alias("in_time"),
+        F.avg(hours).alias("mean_hours"),
+        F.max(hours).alias("max_hours"),
+    )
+
+
 def count_play_fields(fetches: DataFrame) -> DataFrame:
     """Per season and JSON key, the plays in which it has a value, is null or is absent."""
     plays = parse_games(fetches, MapType(StringType(), StringType())).select(
@@ -114,6 +146,12 @@ def games_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_delays(spark: SparkSession, data_dir: str, load_hour: int = DAILY_LOAD_HOUR) -> DataFrame:
+    """Show how many games are complete in time for the next morning's load, and how late."""
+    schedules = read_table(spark, data_dir, SCHEDULE_DOCS)
+    return measure_delays(schedules, read_bodies(spark, data_dir, PBP_DOCS), load_hour)
+
+
 def document_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which play fields each season delivers, to notice new, lost and patchy ones."""
     return count_play_fields(read_bodies(spark, data_dir, PBP_DOCS))

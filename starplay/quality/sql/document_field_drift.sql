@@ -4,7 +4,8 @@ WITH fetches AS (
 ), documents AS (
     SELECT *, json_extract(doc, '$.g.pd[*].pla[*]') AS plays FROM fetches
 ), objects AS (
-    SELECT * FROM (SELECT season, unnest(plays) AS play FROM documents) WHERE json_type(play) = 'OBJECT'
+    SELECT * FROM (SELECT season, unnest(plays) AS play FROM documents)
+    WHERE json_type(play) = 'OBJECT'
 ), needed AS (
     SELECT unnest(['de', 'etype', 'locX', 'locY', 'mtype', 'pid', 'tid']) AS field_name
 ), fields AS (

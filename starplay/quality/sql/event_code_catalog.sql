@@ -8,5 +8,6 @@ WITH pairs AS (
     FROM play_by_play
     GROUP BY 1, 2
 )
-SELECT * EXCLUDE (example), plays / sum(plays) OVER (PARTITION BY event_type) AS event_share, example
+SELECT * EXCLUDE (example), plays / sum(plays) OVER (PARTITION BY event_type) AS event_share,
+       example
 FROM pairs

@@ -2,11 +2,13 @@
 WITH codes AS (
     SELECT game_code FROM staging_pbp UNION SELECT game_code FROM staging_schedule
 ), fact AS (
-    SELECT game_code FROM staging_pbp JOIN staging_schedule USING (game_code) WHERE game_date IS NOT NULL
+    SELECT game_code FROM staging_pbp JOIN staging_schedule USING (game_code)
+    WHERE game_date IS NOT NULL
 ), counted AS (
     SELECT game_code,
            (SELECT count(*) FROM staging_pbp WHERE game_code = codes.game_code) AS staged_plays,
-           (SELECT count(*) FROM staging_schedule WHERE game_code = codes.game_code) AS schedule_rows,
+           (SELECT count(*) FROM staging_schedule WHERE game_code = codes.game_code)
+               AS schedule_rows,
            (SELECT count(*) FROM fact WHERE game_code = codes.game_code) AS fact_rows
     FROM codes
     WHERE game_code IS NOT NULL

@@ -11,11 +11,14 @@ WITH fetches AS (
     WINDOW fetches AS (PARTITION BY game_id ORDER BY fetched_at, doc_id)
 ), contents AS (
     SELECT doc_id, next_doc_id,
-           json_extract_string(play, ['de', 'etype', 'locX', 'locY', 'mtype', 'pid', 'tid']) AS content
+           json_extract_string(play, ['de', 'etype', 'locX', 'locY', 'mtype', 'pid', 'tid'])
+               AS content
     FROM (SELECT doc_id, next_doc_id, unnest(plays) AS play FROM usable)
 ), matched AS (
     SELECT doc_id, count(*) AS matches
-    FROM (SELECT doc_id, content FROM contents INTERSECT ALL SELECT next_doc_id, content FROM contents)
+    FROM (
+        SELECT doc_id, content FROM contents INTERSECT ALL SELECT next_doc_id, content FROM contents
+    )
     GROUP BY doc_id
 )
 SELECT doc_id, game_id, previous_doc_id, coalesce(matches, 0) AS unchanged,

@@ -3,8 +3,11 @@ WITH rosters AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM roster_docs
     WHERE kind = 'players'
 ), sightings AS (
-    SELECT entry ->> 'personId' AS player_id, fetched_at, max(nullif(entry ->> 'teamId', '')) AS team_id
-    FROM (SELECT fetched_at, unnest(json_extract(doc, '$.league.standard[*]')) AS entry FROM rosters)
+    SELECT entry ->> 'personId' AS player_id, fetched_at,
+           max(nullif(entry ->> 'teamId', '')) AS team_id
+    FROM (
+        SELECT fetched_at, unnest(json_extract(doc, '$.league.standard[*]')) AS entry FROM rosters
+    )
     WHERE player_id <> ''
     GROUP BY ALL
 ), islands AS (

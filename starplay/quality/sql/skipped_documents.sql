@@ -5,9 +5,10 @@ WITH fetches AS (
     SELECT *,
            nullif(doc ->> '$.g.gcode', '') AS game_code,
            json_extract(doc, '$.g.pd[*].pla[*]') AS plays,
-           len(json_extract(doc, '$.g.pd[*]')) > len(json_extract(doc, '$.g.pd[*].pla')) AS is_partial
+           len(json_extract(doc, '$.g.pd[*]')) > len(json_extract(doc, '$.g.pd[*].pla'))
+               AS is_partial
     FROM fetches
-), judged AS (
+), checked AS (
     SELECT doc_id, game_id,
            CASE
                WHEN body IS NULL THEN 'no_body'
@@ -18,6 +19,6 @@ WITH fetches AS (
            END AS reason
     FROM documents
 )
-SELECT *, game_id IN (SELECT game_id FROM judged WHERE reason IS NULL) AS has_good_copy
-FROM judged
+SELECT *, game_id IN (SELECT game_id FROM checked WHERE reason IS NULL) AS has_good_copy
+FROM checked
 WHERE reason IS NOT NULL

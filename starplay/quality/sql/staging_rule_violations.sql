@@ -3,7 +3,8 @@ WITH counted (rule_name, checked_rows, violations) AS (
     SELECT 'play_code_null', count(*), count(*) FILTER (game_code IS NULL)
     FROM staging_pbp
     UNION ALL
-    SELECT 'play_event_type', count(*), count(*) FILTER (NOT regexp_full_match(event_type, '[1-9]|1\d|20'))
+    SELECT 'play_event_type', count(*),
+           count(*) FILTER (NOT regexp_full_match(event_type, '[1-9]|1\d|20'))
     FROM staging_pbp
     UNION ALL
     SELECT 'play_description_length', count(*), count(*) FILTER (strlen(description) > 256)

@@ -61,7 +61,7 @@ def count_violations(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
 
 
 def profile_columns(name: str, rows: DataFrame) -> DataFrame:
-    """One row per column, viewed as text: missing values by form, distinct values, longest value."""
+    """One row per column, viewed as text: its missing, distinct and longest values."""
     as_text = rows.select(*(F.col(column).cast("string") for column in rows.columns))
     cells = as_text.unpivot([], rows.columns, "column_name", "value")
     # These weightless rows give an empty table its profile too.

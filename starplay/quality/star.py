@@ -29,7 +29,7 @@ _ANNOUNCED_SCORE = r"\A\[[A-Z]{3} ([0-9]{1,3})-[0-9]{1,3}\]"
 
 
 def find_duplicates(rows: DataFrame, key: str) -> DataFrame:
-    """Each repeated key with its rows; one distinct row means plain copies, more mean a conflict."""
+    """Each repeated key with its rows; one distinct row means copies, more mean a conflict."""
     versions = rows.dropna(subset=key).groupBy(*rows.columns).count()
     keys = versions.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
@@ -48,7 +48,7 @@ def find_orphans(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
 
 
 def audit_game_codes(schedule: DataFrame, teams: DataFrame) -> DataFrame:
-    """Split each schedule row's code into its parts, and judge it."""
+    """Split each schedule row's code into its parts, and check them."""
     code, well_formed = F.col("game_code"), F.col("code_date").isNotNull()
     games = schedule.select(*GAME, code_date(code).alias("code_date")).withColumns(
         {
@@ -58,10 +58,10 @@ def audit_game_codes(schedule: DataFrame, teams: DataFrame) -> DataFrame:
     )
     # A well-formed code can only name three capital letters: at most 17,576 rows to broadcast.
     tricodes = teams.where(F.col("tricode").rlike(r"\A[A-Z]{3}\z")).select("tricode").distinct()
-    judged = games
+    checked = games
     for side in ("visitor", "home"):
         known = tricodes.select(F.col("tricode").alias(f"{side}_tricode"), F.lit(True).alias(side))
-        judged = judged.join(F.broadcast(known), f"{side}_tricode", "left")
+        checked = checked.join(F.broadcast(known), f"{side}_tricode", "left")
     status = first_reason(
         {
             "malformed": ~well_formed,
@@ -71,11 +71,11 @@ def audit_game_codes(schedule: DataFrame, teams: DataFrame) -> DataFrame:
             "ok": F.lit(True),
         }
     )
-    return judged.select(*games.columns, status.alias("status"))
+    return checked.select(*games.columns, status.alias("status"))
 
 
 def reconcile_scores(plays: DataFrame) -> DataFrame:
-    """Per game and team, the points that its plays add up to and the highest total they announce."""
+    """Per game and team, the points of its plays and the highest total that they announce."""
     announced = extract_integer(F.col("description"), _ANNOUNCED_SCORE).cast("bigint")
     teams = (
         plays.where(is_known("team_id"))

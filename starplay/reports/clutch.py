@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starplay.functions.plays import is_known, is_made, is_shot
-from starplay.reports.timeline import seconds_left
+from starplay.functions.plays import is_known, is_made, is_shot, seconds_left
 from starplay.schemas import PBP_DOCS
 from starplay.sources.documents import newest_with_plays, play_columns
 from starplay.sources.tables import read_bodies

@@ -1,4 +1,4 @@
-"""The player dashboard: a profile and monthly shooting, looked up by name or precomputed for all."""
+"""The player dashboard: a profile and monthly shooting, by name or precomputed for everyone."""
 
 from __future__ import annotations
 
@@ -39,8 +39,9 @@ def build_profiles(plays: DataFrame, players: DataFrame, teams: DataFrame) -> Da
     spells = plays.groupBy("player_id", "team_id").agg(
         F.min("game_date").alias("first_game_date"), F.max("game_date").alias("last_game_date")
     )
-    details = players.select("player_id", full_name().alias("full_name"), "position", "college_name")
-    franchises = teams.where("isnbafranchise").select("team_id", F.col("full_name").alias("team_name"))
+    named = players.withColumn("full_name", full_name())
+    details = named.select("player_id", "full_name", "position", "college_name")
+    franchises = teams.where("isnbafranchise").selectExpr("team_id", "full_name AS team_name")
     return (
         spells.join(details.dropna(subset="full_name").distinct(), "player_id")
         .join(franchises.distinct(), "team_id")
@@ -68,7 +69,7 @@ def build_monthly_splits(plays: DataFrame) -> DataFrame:
 
 
 def look_up_splits(plays: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Monthly percentages over the ``wanted`` players rows; a play counts once per row of its id."""
+    """Monthly percentages of the ``wanted`` players rows; a play counts once per row of its id."""
     splits = build_monthly_splits(with_key_in(plays, wanted, "player_id"))
     listings = wanted.groupBy("player_id").agg(F.count("*").alias("listings"))
 

@@ -38,7 +38,9 @@ def _with_names(leaders: DataFrame, players: DataFrame) -> DataFrame:
     return leaders.join(names, "player_id", "left")
 
 
-def rank_shooters(plays: DataFrame, players: DataFrame, kind: str, places: int = PLACES) -> DataFrame:
+def rank_shooters(
+    plays: DataFrame, players: DataFrame, kind: str, places: int = PLACES
+) -> DataFrame:
     """Two lists for one kind of shot: by attempts and by makes, each breaking the other's ties."""
     totals = _totals(plays, kind).withColumn("ranking", F.explode(F.lit(["attempts", "made"])))
     measure = F.when(F.col("ranking") == "made", F.col("made")).otherwise(F.col("attempts"))
@@ -48,7 +50,7 @@ def rank_shooters(plays: DataFrame, players: DataFrame, kind: str, places: int =
 
 
 def distance_band(bands: Sequence[int] = DISTANCE_BANDS) -> Column:
-    """The first band within reach of the shot, or null. Squares are compared, so edges are exact."""
+    """The first band within reach of the shot, or null. Comparing squares keeps edges exact."""
 
     def within(feet: int) -> Column:
         nearest = max(feet - BAND_REACH_FEET, 0) * UNITS_PER_FOOT

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starplay.functions.plays import MADE_SHOT_EVENT, SUBSTITUTION_EVENT, is_known
+from starplay.operators.joins import look_up
 from starplay.reports.timeline import GAME_MINUTES, PERIOD, SIDES, game_events, in_period
 from starplay.schemas import PBP_DOCS
+from starplay.session import checkpoint
 from starplay.sources.tables import read_bodies
 
 LINEUP_SIZE = 5
@@ -117,6 +119,38 @@ def total_lineups(spells: DataFrame) -> DataFrame:
     )
 
 
+def compare_on_off(lineups: DataFrame) -> DataFrame:
+    """Per season, team and player: the team's margin per 48 minutes with and without the player.
+
+    Only the time of known lineups counts. Games that the player missed count as time off court.
+    """
+    team = ["season", "team_id"]
+    known = checkpoint(lineups.dropna(subset="lineup"))
+    teams = known.groupBy(*team).agg(
+        F.sum("minutes").alias("team_minutes"), F.sum("plus_minus").alias("team_margin")
+    )
+    players = known.withColumn("player_id", F.explode("lineup")).groupBy(*team, "player_id")
+    players = players.agg(F.sum("minutes").alias("minutes_on"), F.sum("plus_minus").alias("margin"))
+    # Minutes are whole seconds, so this removes floating-point dust and nothing else.
+    minutes_off = F.round(60 * (F.col("team_minutes") - F.col("minutes_on"))) / 60
+    on = GAME_MINUTES * F.try_divide("margin", "minutes_on")
+    off = GAME_MINUTES * F.try_divide(F.col("team_margin") - F.col("margin"), minutes_off)
+    return look_up(players, teams, team).select(
+        *team,
+        "player_id",
+        "minutes_on",
+        minutes_off.alias("minutes_off"),
+        on.alias("on_per_48"),
+        off.alias("off_per_48"),
+        (on - off).alias("swing_per_48"),
+    )
+
+
 def lineup_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five-player lineups from substitutions, and give their minutes and margins."""
     return total_lineups(find_spells(read_bodies(spark, data_dir, PBP_DOCS)))
+
+
+def player_on_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each player's minutes, and how the team fares with the player on and off the court."""
+    return compare_on_off(lineup_plus_minus(spark, data_dir))

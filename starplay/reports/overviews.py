@@ -57,7 +57,7 @@ def _team_shots(plays: DataFrame) -> DataFrame:
 
 
 def estimate_shot_distances(plays: DataFrame) -> DataFrame:
-    """The quartiles of shot distance per season and team, from summaries that merge across tasks."""
+    """The quartiles of shot distance per season and team, from summaries that tasks can merge."""
     feet = F.percentile_approx(distance_in_feet(), list(QUARTILES.values()), QUANTILE_ACCURACY)
     quartiles = (feet[index].alias(name) for index, name in enumerate(QUARTILES))
     teams = _team_shots(plays).groupBy(season().alias("season"), "team_id")
@@ -77,7 +77,7 @@ def count_phrases(plays: DataFrame, min_share: float = MIN_PHRASE_SHARE) -> Data
 
 
 def sample_shots(plays: DataFrame, per_team: int = SHOTS_PER_TEAM, seed: int = 0) -> DataFrame:
-    """Each team's shots with the lowest hash of their key: uniform, and the same in any row order."""
+    """Each team's shots with the lowest hash of their key: uniform, and repeatable."""
     shots = _team_shots(plays).select("pk_id", "team_id", "locx", "locy", is_made().alias("made"))
     lottery = [F.xxhash64("pk_id", F.lit(seed)), "pk_id"]
     return top_per_group(shots, ["team_id"], lottery, per_team).drop("place")

@@ -23,13 +23,14 @@ ATTACKING_EVENTS = [MADE_SHOT_EVENT, MISSED_SHOT_EVENT, FREE_THROW_EVENT, TURNOV
 def mark_possessions(events: DataFrame) -> DataFrame:
     """Add ``opens_possession`` on a possession's first attacking play, and ``possession_no``.
 
-    A possession ends with the period, when the other team attacks, with a turnover, or with a basket
-    and its bonus free throw. Another try after an offensive rebound belongs to the same possession.
+    A possession ends with the period, the other team's attack, a turnover, or a basket and its
+    bonus free throw. Another try after an offensive rebound belongs to the same possession.
     """
     event = F.col("event_type")
     is_attack = (event.isin(ATTACKING_EVENTS) & is_known("team_id")).eqNullSafe(True)
     earlier = in_period().rowsBetween(Window.unboundedPreceding, -1)
-    last_attack = F.last(F.when(is_attack, F.struct("team_id", event)), ignorenulls=True).over(earlier)
+    attack = F.when(is_attack, F.struct("team_id", event))
+    last_attack = F.last(attack, ignorenulls=True).over(earlier)
     before = F.col("last_attack")
     goes_on = (
         (before["team_id"] == F.col("team_id"))
@@ -47,7 +48,8 @@ def mark_possessions(events: DataFrame) -> DataFrame:
 def rate_possessions(events: DataFrame) -> DataFrame:
     """Per season and team: possessions per 48 minutes, and points for and against per hundred."""
     opened = {
-        side: F.col("opens_possession") & (F.col("team_id") == F.col(f"team_{side}")) for side in SIDES
+        side: F.col("opens_possession") & (F.col("team_id") == F.col(f"team_{side}"))
+        for side in SIDES
     }
     sides = (
         F.struct(

@@ -101,7 +101,7 @@ def rank_daily_scorers(plays: DataFrame, places: int = 3) -> DataFrame:
 
 
 def track_form(plays: DataFrame, recent_games: int = 5) -> DataFrame:
-    """Each of a player's games with the recent average, the earlier average and the career total."""
+    """Each of a player's games with the recent average, the earlier one and the career total."""
     careers = OrderedGroups.split(_game_points(plays), ["player_id"], ["game_date", "game_code"])
     games = careers.running_sums(game_no=F.lit(1), career_points=F.col("points")).rows
     games = with_trailing(

@@ -9,10 +9,12 @@ from starplay.functions.game_codes import has_code_shape, home_tricode, visitor_
 from starplay.functions.plays import (
     UNITS_PER_FOOT,
     attempted,
+    distance_in_feet,
     is_known,
     is_made,
     is_on_court,
     is_shot,
+    points,
     season,
 )
 from starplay.functions.text import empty_to_null
@@ -27,7 +29,7 @@ _LEVELS = ("team", "division", "conference", "season")
 
 
 def count_shots(plays: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per group with a shot: ``shots``, ``made``, and the ``threes`` and ``threes_made`` among them."""
+    """Per group with a shot: ``shots`` and ``made``, and of these ``threes``, ``threes_made``."""
     return (
         plays.where(is_shot())
         .groupBy(*keys)
@@ -47,7 +49,8 @@ def _share(part: str | Column, whole: str | Column) -> Column:
 def roll_up_shooting(plays: DataFrame, teams: DataFrame) -> DataFrame:
     """Team totals with subtotals by division, conference and season."""
     groups = ["conference_name", "division_name"]
-    place = (F.coalesce(empty_to_null(F.col(name)), F.lit("unknown")).alias(name) for name in groups)
+    unknown = F.lit("unknown")
+    place = (F.coalesce(empty_to_null(F.col(name)), unknown).alias(name) for name in groups)
     places = teams.groupBy("team_id").agg(F.min(F.struct(*place)).alias("place"))
     totals = (
         count_shots(plays.where(is_known("team_id")), season().alias("season"), "team_id")
@@ -91,6 +94,17 @@ def chart_shots(plays: DataFrame, cell_feet: int = CHART_CELL_FEET) -> DataFrame
     )
 
 
+def value_distances(plays: DataFrame) -> DataFrame:
+    """Per season and whole foot from the rim: how often a shot goes in, and what it brings."""
+    feet = F.floor(distance_in_feet()).cast("int").alias("feet")
+    rings = plays.where(is_shot() & is_on_court()).groupBy(season().alias("season"), feet)
+    return rings.agg(
+        F.count("*").alias("shots"),
+        F.avg(is_made().cast("int")).alias("made_pct"),
+        F.avg(points()).alias("points_per_shot"),
+    )
+
+
 def split_home_away(plays: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's shooting at home and away, as told by its tricode's place in the game code."""
     code = F.col("game_code")
@@ -148,7 +162,8 @@ def find_streaks(plays: DataFrame) -> DataFrame:
         F.col("player_id").alias("player"),
         F.col("team_id").alias("team"),
     )
-    shots = shots.unpivot([*order, "made"], ["player", "team"], *subject).where(is_known("subject_id"))
+    shots = shots.unpivot([*order, "made"], ["player", "team"], *subject)
+    shots = shots.where(is_known("subject_id"))
     made = F.col("made")
     counted = OrderedGroups.split(shots, subject, order).running_sums(
         makes=made.cast("int"), misses=(~made).cast("int")
@@ -181,6 +196,11 @@ def player_shot_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_shots(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
+def shot_value_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the points per shot from each distance: the yardstick for the distance leaderboards."""
+    return value_distances(read_table(spark, data_dir, PLAY_BY_PLAY))
+
+
 def home_away_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each team's shooting at home and away, season by season."""
     return split_home_away(

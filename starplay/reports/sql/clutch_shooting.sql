@@ -12,12 +12,13 @@ WITH fetches AS (
            generate_subscripts(json_extract(doc, '$.g.pd[*]'), 1) AS period_no
     FROM newest
 ), events AS (
-    SELECT game_id, season, period_no, p, unnest(plays) AS play, generate_subscripts(plays, 1) AS play_no
+    SELECT game_id, season, period_no, p, unnest(plays) AS play,
+           generate_subscripts(plays, 1) AS play_no
     FROM (
         SELECT *, try_cast(period ->> 'p' AS INT) AS p, json_extract(period, '$.pla[*]') AS plays
         FROM periods
     )
-), judged AS (
+), checked AS (
     SELECT season, play ->> 'pid' AS player_id, play ->> 'de' AS description,
            (
                p >= 4
@@ -31,7 +32,7 @@ SELECT season, player_id, count(*) FILTER (clutch) AS clutch_shots,
        count(*) FILTER (clutch AND description LIKE '%: Made%') AS clutch_made,
        clutch_made / clutch_shots AS clutch_pct,
        avg((description LIKE '%: Made%')::INT) FILTER (NOT clutch) AS other_pct
-FROM judged
+FROM checked
 WHERE player_id <> '0' AND (description LIKE '%: Made%' OR description LIKE '%: Missed%')
 GROUP BY season, player_id
 HAVING clutch_shots > 0

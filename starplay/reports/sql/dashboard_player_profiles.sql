@@ -1,6 +1,7 @@
 -- Every player's details beside each franchise that their plays name.
 WITH details AS (
-    SELECT player_id, first_name || ' ' || last_name AS full_name, position, college_name FROM players
+    SELECT player_id, first_name || ' ' || last_name AS full_name, position, college_name
+    FROM players
 ), franchises AS (
     SELECT team_id, full_name AS team_name FROM teams WHERE isnbafranchise
 )

@@ -1,6 +1,7 @@
 -- The five most efficient jump shooters in each distance band.
 WITH totals AS (
-    SELECT CASE WHEN reach <= 125 THEN 10 WHEN reach < 175 THEN 15 ELSE 20 END AS band_feet, player_id,
+    SELECT CASE WHEN reach <= 125 THEN 10 WHEN reach < 175 THEN 15 ELSE 20 END AS band_feet,
+           player_id,
            count(*) AS attempts, count(*) FILTER (contains(description, 'Jump shot: Made')) AS made
     FROM (SELECT *, sqrt(locx::DOUBLE * locx + locy::DOUBLE * locy) AS reach FROM play_by_play)
     WHERE player_id <> '0' AND contains(description, 'Jump shot') AND reach BETWEEN 75 AND 225

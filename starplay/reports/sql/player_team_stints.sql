@@ -10,7 +10,8 @@ WITH appearances AS (
 ), numbered AS (
     SELECT *,
            row_number() OVER (PARTITION BY player_id ORDER BY game_date, game_code) AS game_no,
-           row_number() OVER (PARTITION BY player_id, team_id ORDER BY game_date, game_code) AS team_no
+           row_number() OVER (PARTITION BY player_id, team_id ORDER BY game_date, game_code)
+               AS team_no
     FROM appearances
 )
 SELECT player_id, row_number() OVER stints::INT AS stint_no, team_id,

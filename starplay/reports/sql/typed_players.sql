@@ -1,9 +1,11 @@
 -- The player table with typed columns and real nulls.
 WITH cleaned AS (
-    SELECT player_id, nullif(nullif(COLUMNS(* EXCLUDE (player_id)), ''), 'null') AS "\0" FROM players
+    SELECT player_id, nullif(nullif(COLUMNS(* EXCLUDE (player_id)), ''), 'null') AS "\0"
+    FROM players
 ), numbers AS (
     SELECT player_id, first_name, last_name, isactive, date_of_birth, college_name, country,
-           try_cast(regexp_extract(COLUMNS('^(?:height|weight|draft)_.*'), '^[0-9]{1,4}$') AS INT) AS "\0"
+           try_cast(regexp_extract(COLUMNS('^(?:height|weight|draft)_.*'), '^[0-9]{1,4}$') AS INT)
+               AS "\0"
     FROM cleaned
 )
 SELECT player_id, coalesce(first_name || ' ' || last_name, first_name, last_name) AS full_name,

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starplay.functions import plays as play
-from starplay.functions.text import first_reason, matches
+from starplay.functions.text import first_reason
 from starplay.operators.flatten import flatten_path
-from starplay.sources.documents import PLAY_KEYS, newest_with_plays
+from starplay.sources.documents import newest_with_plays, play_keys
 
 PERIOD = ["season", "game_id", "period_no"]
 SIDES = {"a": "b", "b": "a"}
@@ -31,12 +31,6 @@ _COLUMNS = [
 ]
 
 
-def seconds_left(clock: Column) -> Column:
-    """Read a period clock written mm:ss; null for anything else."""
-    seconds = 60 * clock.substr(1, 2).try_cast("int") + clock.substr(4, 2).try_cast("int")
-    return F.when(matches(clock, "[0-9]{2}:[0-5][0-9]"), seconds)
-
-
 def in_period() -> WindowSpec:
     return Window.partitionBy(*PERIOD).orderBy("play_no")
 
@@ -56,8 +50,8 @@ def _event_type() -> Column:
 def _with_sides(events: DataFrame) -> DataFrame:
     """Name the game's two teams ``team_a`` and ``team_b``; drop games with any other number."""
     game = Window.partitionBy("season", "game_id")
-    teams = F.sort_array(F.collect_set(F.when(play.is_known("team_id"), F.col("team_id"))).over(game))
-    paired = events.withColumn("teams", teams).where(F.size("teams") == 2)
+    teams = F.collect_set(F.when(play.is_known("team_id"), F.col("team_id"))).over(game)
+    paired = events.withColumn("teams", F.sort_array(teams)).where(F.size("teams") == 2)
     return paired.withColumns({"team_a": F.get("teams", 0), "team_b": F.get("teams", 1)})
 
 
@@ -81,15 +75,15 @@ def _with_points(events: DataFrame) -> DataFrame:
 def game_events(fetches: DataFrame) -> DataFrame:
     """One row per play of each game's newest document, without the feed's echoes of a play.
 
-    Beside the play's fields come the two teams, ``points_a``, ``points_b``, and the ``seconds`` that
-    passed since the play before.
+    Beside the play's fields come the two teams, ``points_a``, ``points_b``, and the ``seconds``
+    that passed since the play before.
     """
-    keys = {name: PLAY_KEYS[name] for name in _COLUMNS}
+    keys = play_keys(_COLUMNS)
     documents = newest_with_plays(fetches, keys)
     plays = flatten_path(documents, ["periods", "pla"], keys, PERIOD[:2], ["period_no", "play_no"])
     content = F.struct(*keys)
     plays = plays.withColumn("is_echo", content.eqNullSafe(F.lag(content).over(in_period())))
-    plays = plays.where(~F.col("is_echo")).withColumn("clock", seconds_left(F.col("clock")))
+    plays = plays.where(~F.col("is_echo")).withColumn("clock", play.seconds_left(F.col("clock")))
 
     def gain(score: str) -> Column:
         return F.col(score).cast("bigint") - F.lag(score).over(in_period())

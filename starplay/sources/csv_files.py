@@ -4,7 +4,7 @@ A file has one header line. Fields may be double-quoted, with inner quotes doubl
 an ordinary character, nothing is trimmed, and an empty field is null.
 
 ``read_csv`` streams files of any size through Spark's reader and fails on a bad record.
-``parse_records`` is for deliveries of many small files, such as one per game: it numbers and judges
+``parse_records`` is for deliveries of many small files, such as one per game: it numbers and checks
 every record, so that one bad file can be rejected while the others load.
 """
 

@@ -112,9 +112,14 @@ def _entry_type(keys: Iterable[str]) -> StructType:
     return _struct(**fields)
 
 
+def play_keys(columns: Iterable[str] = PLAY_COLUMNS) -> dict[str, str]:
+    """The JSON keys behind some of a play's columns; by default, behind those that are loaded."""
+    return {name: PLAY_KEYS[name] for name in columns}
+
+
 def play_type(columns: Iterable[str] = PLAY_COLUMNS) -> StructType:
     """A play with only the keys behind ``columns``, so that the rest is skipped while parsing."""
-    return _entry_type(PLAY_KEYS[name] for name in columns)
+    return _entry_type(play_keys(columns).values())
 
 
 def play_columns(play: Column, columns: Iterable[str] = PLAY_COLUMNS) -> list[Column]:
@@ -160,7 +165,7 @@ def parse_bodies(fetches: DataFrame, shape: StructType) -> DataFrame:
     def outcome(is_json: bool, doc: Column) -> Column:
         return F.struct(F.lit(is_json).alias("is_json"), doc.alias("doc"))
 
-    def judge(envelope: Column) -> Column:
+    def unwrap(envelope: Column) -> Column:
         by_entry = _parse_entries(F.array(body), ArrayType(shape))[0]
         return (
             F.when(_holds_one_value(envelope), outcome(True, envelope["values"][0]))
@@ -169,7 +174,8 @@ def parse_bodies(fetches: DataFrame, shape: StructType) -> DataFrame:
         )
 
     # Behind a generator, the parse is not copied into each filter that tests its result.
-    return fetches.select("*", F.inline(F.transform(F.array(_parse_enclosed(body, shape)), judge)))
+    parsed = F.transform(F.array(_parse_enclosed(body, shape)), unwrap)
+    return fetches.select("*", F.inline(parsed))
 
 
 def _concatenated(lists: Column) -> Column:

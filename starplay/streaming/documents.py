@@ -13,13 +13,13 @@ from starplay.operators.flatten import flatten_path
 from starplay.schemas import PBP_DOCS, PLAY_COLUMNS, Table
 from starplay.session import checkpoint
 from starplay.sources.documents import (
-    PLAY_KEYS,
     has_plays,
     is_finished,
     lenient_fault,
     newest,
     parse_games,
     play_columns,
+    play_keys,
     play_type,
 )
 from starplay.sources.tables import spread, stream_table
@@ -28,7 +28,8 @@ from starplay.streaming.runs import append_to, drain
 
 INGESTED_PLAYS = Table(
     "ingested_plays",
-    {"doc_id": "bigint", "game_id": "string", "play_no": "int", "game_code": "string"} | PLAY_COLUMNS,
+    {"doc_id": "bigint", "game_id": "string", "play_no": "int", "game_code": "string"}
+    | PLAY_COLUMNS,
 )
 REJECTED_FETCHES = Table("rejected_fetches", {**PBP_DOCS.columns, "reason": "string"})
 PLAY_TICKER = Table("play_ticker", {"game_id": "string", "event_no": "int"} | PLAY_COLUMNS)
@@ -62,20 +63,20 @@ FEED_HEALTH = Table(
 
 def accepted_plays(fetches: DataFrame) -> DataFrame:
     """The numbered plays of every document that has a game code and a play, refetches included."""
-    keys = {name: PLAY_KEYS[name] for name in PLAY_COLUMNS}
     accepted = parse_games(fetches).where(lenient_fault().isNull())
-    return flatten_path(accepted, ["plays"], keys, ["doc_id", "game_id", "game_code"], ["play_no"])
+    document = ["doc_id", "game_id", "game_code"]
+    return flatten_path(accepted, ["plays"], play_keys(), document, ["play_no"])
 
 
 def rejected_fetches(fetches: DataFrame) -> DataFrame:
     """All other fetches, with their ``reason``."""
-    judged = parse_games(fetches, play_type([])).withColumn("reason", lenient_fault())
-    return judged.dropna(subset="reason")
+    checked = parse_games(fetches, play_type([])).withColumn("reason", lenient_fault())
+    return checked.dropna(subset="reason")
 
 
 def play_versions(fetches: DataFrame) -> DataFrame:
     """Each version of each play once, however far apart its repetitions arrive."""
-    keys = {name: PLAY_KEYS[name] for name in ("event_no", *PLAY_COLUMNS)}
+    keys = play_keys(["event_no", *PLAY_COLUMNS])
     plays = flatten_path(parse_games(fetches, play_type(keys)), ["plays"], keys, ["game_id"])
     # The state holds a 32-byte digest per version instead of its text.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*plays.columns)), 256))
@@ -110,9 +111,9 @@ def update_scoreboard(warehouse: Warehouse, fetches: DataFrame) -> None:
 
 def count_fetches(fetches: DataFrame) -> DataFrame:
     """Per day: the fetches, by what came back, and the plays in them."""
-    judged = parse_games(fetches, play_type([]))
+    checked = parse_games(fetches, play_type([]))
     answered, is_json = F.col("body").isNotNull(), F.col("is_json")
-    return judged.groupBy(F.to_date("fetched_at").alias("fetch_date")).agg(
+    return checked.groupBy(F.to_date("fetched_at").alias("fetch_date")).agg(
         F.count("*").alias("fetches"),
         F.count_if(~answered).alias("no_body"),
         F.count_if(answered & ~is_json).alias("invalid_json"),
@@ -146,7 +147,8 @@ def stream_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Keep one current row per game; an older fetch that arrives late overwrites nothing."""
     warehouse = Warehouse.at(spark, out_dir)
     fetches = stream_table(spark, data_dir, PBP_DOCS).writeStream
-    drain(warehouse, scoreboard=fetches.foreachBatch(lambda batch, _: update_scoreboard(warehouse, batch)))
+    writer = fetches.foreachBatch(lambda batch, _: update_scoreboard(warehouse, batch))
+    drain(warehouse, scoreboard=writer)
     return warehouse.read_for_update(SCOREBOARD).drop("fetch_month")
 
 

@@ -1,4 +1,4 @@
-"""Streams over arriving plays. Give the same ``out_dir`` again to go on where the last run ended."""
+"""Streams over arriving plays. With the same ``out_dir``, a run goes on where the last ended."""
 
 from __future__ import annotations
 
@@ -92,7 +92,8 @@ def stream_shooting_leaders(
 ) -> DataFrame:
     """Keep each season's top five three-point and jump shooters current as plays arrive."""
     warehouse = Warehouse.at(spark, out_dir)
-    totals = total_shots(stream_table(spark, data_dir, PLAY_BY_PLAY)).writeStream.outputMode("update")
-    writer = totals.foreachBatch(lambda changed, _: update_leaders(warehouse, changed))
+    totals = total_shots(stream_table(spark, data_dir, PLAY_BY_PLAY))
+    updates = totals.writeStream.outputMode("update")
+    writer = updates.foreachBatch(lambda changed, _: update_leaders(warehouse, changed))
     drain(warehouse, shooting_leaders=writer)
     return warehouse.read_for_update(SHOOTING_LEADERS)

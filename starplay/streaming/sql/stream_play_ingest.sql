@@ -7,8 +7,10 @@ WITH fetches AS (
 SELECT doc_id, game_id, play_no, game_code,
        play ->> 'de' AS description,
        play ->> 'etype' AS event_type,
-       CASE WHEN json_type(play, 'locX') LIKE '%INT' THEN try_cast(play ->> 'locX' AS INT) END AS locx,
-       CASE WHEN json_type(play, 'locY') LIKE '%INT' THEN try_cast(play ->> 'locY' AS INT) END AS locy,
+       CASE WHEN json_type(play, 'locX') LIKE '%INT'
+           THEN try_cast(play ->> 'locX' AS INT) END AS locx,
+       CASE WHEN json_type(play, 'locY') LIKE '%INT'
+           THEN try_cast(play ->> 'locY' AS INT) END AS locy,
        play ->> 'mtype' AS make_type,
        play ->> 'pid' AS player_id,
        play ->> 'tid' AS team_id

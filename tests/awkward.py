@@ -1,6 +1,6 @@
 """A small data folder in which everything that may go wrong does.
 
-Values are drawn from short lists of odd ones, so ties, repeats, nulls and hot keys abound. All of it,
+Values are drawn from short lists of odd ones, so ties, repeats, nulls and hot keys abound. All,
 the corrupted JSON and CSV included, is made up for the tests.
 """
 
@@ -17,14 +17,17 @@ from starplay import schemas
 from starplay.sources.documents import PLAYER_KEYS, TEAM_KEYS
 from tests.builders import csv_object, fetch, game_body, roster_body, schedule_body, write_table
 
-TEXTS = [None, "", " ", " ", "null", "Ash", "ash", " Ash ", "Zoë", "𝒜", 'a, "b"\\', "x\ny", "x\r"]
+TEXTS = [None, "", " ", "\xa0", "null", "Ash", "ash", " Ash ", "Zoë", "𝒜"]
+TEXTS += ['a, "b"\\', "x\ny", "x\r"]
 NUMBERS = [None, "", "null", "0", "6", "0011", "12345", "6.5", "-1", "7\n", "٣"]
-DATE_TEXTS = ["2020-01-05"] * 4 + ["2020-02-29", "2019-02-29", "2020-1-5", " 2020-01-05", "TBD", "", None]
+DATE_TEXTS = ["2020-01-05"] * 4 + ["2020-02-29", "2019-02-29", "2020-1-5", " 2020-01-05"]
+DATE_TEXTS += ["TBD", "", None]
 DESCRIPTIONS = [
     *["[AAA 12-10] Ash Jump shot: Made (2 PTS)", "[AAA] Ash Jump shot: Missed"] * 4,
     *["[BBB 103-9] Ash 3pt Shot: Made", "[BBB] Ash 3pt Shot: Missed"] * 2,
     *["[AAA 7-7] Ash Free Throw 1 of 2", "[AAA] Ash Free Throw 2 of 2 Missed", "Team Rebound"],
-    *["Ash Jump Shot: Made", " [AAA 200-1] Ash Dunk Shot: Made", "[AAA 1000-1] ASH JUMP SHOT: MADE"],
+    *["Ash Jump Shot: Made", " [AAA 200-1] Ash Dunk Shot: Made"],
+    "[AAA 1000-1] ASH JUMP SHOT: MADE",
     *["Free Throw after 3pt Shot and Jump shot: Made", "Jump shot: Made, not: Missed", "3pt Shot"],
     *[None, "", "Game End", 'Review: "stands",\nsee \\ ' + "é" * 130],
 ]
@@ -71,7 +74,8 @@ def _fact(rng: random.Random) -> list[dict]:
     rows = []
     for code in [*CODES[:9], *CODES[15:], CODES[0], CODES[1]]:
         teams = rng.sample(TEAM_IDS, rng.choice([2, 2, 2, 2, 2, 2, 1, 3]))
-        game = _plays(rng, rng.choice([4, 40, 150]), teams, game_code=[code], game_date=[rng.choice(DAYS)])
+        size, day = rng.choice([4, 40, 150]), rng.choice(DAYS)
+        game = _plays(rng, size, teams, game_code=[code], game_date=[day])
         rows += (game + game[:2]) * rng.choice([1, 1, 1, 2, 3])
     for code, description in [("level", "Jump shot: Made"), ("scoreless", None)]:
         game = {"game_code": code, "game_date": DAYS[0], "description": description}
@@ -125,9 +129,16 @@ def _as_fetched(rng: random.Random, body: dict) -> str | None:
     return rng.choice([*damaged, *BROKEN_BODIES]) if rng.random() < 0.25 else f" {text}\n"
 
 
-def _fetches(rng: random.Random, bodies: list[dict], first_id: int = 0, **address: list) -> list[dict]:
+def _fetches(
+    rng: random.Random, bodies: list[dict], first_id: int = 0, **address: list
+) -> list[dict]:
     addresses = _draw(
-        rng, len(bodies), league=["a/b=c", "007", ""], season=[2019, 2020], hour=[0, 1, 23, 24], **address
+        rng,
+        len(bodies),
+        league=["a/b=c", "007", ""],
+        season=[2019, 2020],
+        hour=[0, 1, 23, 24],
+        **address,
     )
     return [
         fetch(doc_id, _as_fetched(rng, body), **columns)
@@ -156,7 +167,8 @@ def _game_bodies(rng: random.Random) -> list[dict]:
     plays = [*(_sparse(rng, play) for play in plays), {"de": "Game End"}, None, 4]
     bodies = []
     for _ in range(60):
-        periods = [rng.choices(plays, k=rng.choice([0, 2, 8])) for _ in range(rng.choice([0, 2, 5, 5]))]
+        count = rng.choice([0, 2, 5, 5])
+        periods = [rng.choices(plays, k=rng.choice([0, 2, 8])) for _ in range(count)]
         body = game_body(*periods, code=rng.choice([*CODES[:3] * 3, "", None]))
         body["g"]["pd"] += rng.choice([[]] * 5 + [[{"p": 6}], [{"p": 6, "pla": None}], [None]])
         bodies.append(body)
@@ -180,19 +192,24 @@ def _schedule_bodies(rng: random.Random) -> list[dict]:
 
 def _roster_bodies(rng: random.Random, rows: list[dict], keys: dict[str, str]) -> list[dict]:
     def entry(row: dict) -> dict:
-        flat = {key: {"True": True, "False": False}.get(row[name], row[name]) for name, key in keys.items()}
+        flags = {"True": True, "False": False}
+        flat = {key: flags.get(row[name], row[name]) for name, key in keys.items()}
         draft = {key.partition(".")[2]: flat.pop(key) for key in list(flat) if "." in key}
         return _sparse(rng, flat | {"draft": rng.choice([draft, draft, None])})
 
     return [roster_body(*map(entry, rng.choices(rows, k=rng.choice([0, 4, 9])))) for _ in range(20)]
 
 
-def _csv_objects(rng: random.Random, staged: dict[str, tuple[schemas.Table, list[dict]]]) -> list[dict]:
-    bad_values = ["12.0", "12.5", "2147483648", " 1", "2019-02-29", "TRUE", "yes", "ABCD", "𝒜𝒜𝒜"]
-    objects = [csv_object("Elsewhere/file", "header\nignored\n"), csv_object("PlayByPlay/empty", "")]
+def _csv_objects(
+    rng: random.Random, staged: dict[str, tuple[schemas.Table, list[dict]]]
+) -> list[dict]:
+    bad_values = ["12.0", "12.5", "2147483648", " 1", "2019-02-29", "TRUE", "yes", "ABCD"]
+    bad_values.append("𝒜𝒜𝒜")
+    objects = [csv_object("Other/file", "header\nignored\n"), csv_object("PlayByPlay/empty", "")]
     for prefix, (table, rows) in staged.items():
         for number in range(24):
-            records = [[row[name] for name in table.columns] for row in rng.sample(rows, number % 4)]
+            chosen = rng.sample(rows, number % 4)
+            records = [[row[name] for name in table.columns] for row in chosen]
             if records and rng.random() < 0.6:
                 rng.choice(records)[rng.randint(1, 4)] = rng.choice(bad_values)
             text = io.StringIO()
@@ -208,8 +225,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     listed_players = [player for player in PLAYER_IDS if player is not None]
     schedule, players = _schedule(rng, CODES), _players(rng, listed_players)
     teams = _teams(rng, TEAM_IDS[:-1])
+    plays = _plays(rng, 200, TEAM_IDS, game_code=[*CODES[5:], None])
     staged = {
-        "PlayByPlay": (schemas.STAGING_PBP, _plays(rng, 200, TEAM_IDS, game_code=[*CODES[5:], None]) * 2),
+        "PlayByPlay": (schemas.STAGING_PBP, plays * 2),
         "Schedule": (schemas.STAGING_SCHEDULE, _schedule(rng, [*CODES[3:], None]) + schedule[:4]),
         "Players": (schemas.STAGING_PLAYERS, _players(rng, [*PLAYER_IDS, "new"]) + players[:4]),
         "Teams": (schemas.STAGING_TEAMS, _teams(rng, [*TEAM_IDS[1:], "new", None]) + teams[:2]),

@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -44,6 +45,11 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(table, rows), table.ddl)
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], **columns: str) -> DataFrame:
+    """Tuples as a DataFrame with the given column types."""
+    return frame(spark, Table("rows", columns), (dict(zip(columns, row)) for row in rows))
+
+
 def write_table(data_dir: Path, table: Table, rows: Iterable[dict]) -> None:
     """Add one file with these rows to the table's folder."""
     folder = Path(data_dir) / f"{table.name}.parquet"

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starplay import schemas
 from starplay.catalog import Job, result_sql
@@ -35,6 +38,10 @@ _SPARK_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job's death at a chosen point."""
+
+
 def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -47,6 +54,27 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     return session
 
 
+def stored(spark: SparkSession, folder: Path | str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet and CSV files under a folder, with the time at which each was written."""
+    found = (path for path in folder.rglob("*") if path.suffix in (".parquet", ".csv"))
+    return {path: path.stat().st_mtime_ns for path in found if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that a single task of the last stage yields."""
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in an in-process DuckDB that sees the folder's tables as views."""
     connection = duckdb.connect()
