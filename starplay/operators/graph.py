@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starplay.operators.combine import union_all
+from starplay.operators.hot_keys import PORTIONS, HotKeys, every_salt
 from starplay.operators.joins import look_up
 from starplay.session import checkpoint, rows_per_task
 
@@ -16,26 +17,22 @@ STEPS_PER_CHECKPOINT = 5
 
 
 def _with_salted_hubs(edges: DataFrame) -> DataFrame:
-    """Give each edge a ``salt`` among its source's portions, and its target's ``portions``."""
-    portions = F.ceil(F.count("*") / rows_per_task(edges.sparkSession)).alias("portions")
-    hubs = checkpoint(edges.groupBy("source").agg(portions).where(F.col("portions") > 1))
-    if hubs.isEmpty():
-        return edges.withColumns({"salt": F.lit(0), "portions": F.lit(1)})
-    marked = look_up(edges, hubs.toDF("source", "source_portions"), "source", "left")
-    marked = look_up(marked, hubs.toDF("target", "portions"), "target", "left")
-    salt = F.pmod(F.xxhash64("target"), "source_portions")
-    return marked.fillna(1, ["source_portions", "portions"]).withColumn("salt", salt)
+    """Give each edge a ``salt`` among its source's portions, and its target's ``PORTIONS``."""
+    hubs = HotKeys.find(edges, ["source"])
+    if hubs is None:
+        return edges.withColumns({"salt": F.lit(0), PORTIONS: F.lit(1)})
+    salted = hubs.mark(edges).withColumn("salt", F.pmod(F.xxhash64("target"), PORTIONS))
+    return hubs.mark(salted.drop(PORTIONS), ["target"])
 
 
 def _step(edges: DataFrame, values: DataFrame | None) -> DataFrame:
     """The next ``value`` of each target ``node``, given an earlier result or else all zeros."""
     messages = edges.withColumn("value", F.lit(0.0))
     if values is not None:
-        salts = F.explode(F.sequence(F.lit(0), F.col("portions") - 1)).alias("salt")
-        sent = values.select(F.col("node").alias("source"), "value", salts)
+        sent = values.select(F.col("node").alias("source"), "value", every_salt().alias("salt"))
         messages = edges.join(sent.hint("shuffle_hash"), ["source", "salt"])
     total = F.sum(F.col("bias") + F.col("weight") * F.col("value"))
-    return messages.groupBy(F.col("target").alias("node"), "portions").agg(total.alias("value"))
+    return messages.groupBy(F.col("target").alias("node"), PORTIONS).agg(total.alias("value"))
 
 
 def iterate(edges: DataFrame, steps: int, turns: Sequence[Column] = ()) -> DataFrame:

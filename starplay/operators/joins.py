@@ -11,10 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starplay.session import checkpoint, max_broadcast_bytes, rows_per_task
-
-# The hottest keys that get split. Any other key holds less than one in this many rows.
-MAX_HOT_KEYS = 100_000
+from starplay.operators.hot_keys import PORTIONS, HotKeys, every_salt
+from starplay.session import max_broadcast_bytes
 
 MAX_PUSHED_KEYS = 1_000
 
@@ -32,20 +30,16 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Join by shuffle, with each hot key's rows cut into portions that all get its table rows."""
     if how not in _SALTABLE:
         raise ValueError(f"The join type must be one of {_SALTABLE}, not {how!r}.")
-    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    portions = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))
-    sizes = rows.groupBy(digest.alias("_digest")).agg(portions.alias("_portions"))
-    hottest_first = sizes.where(F.col("_portions") > 1).orderBy(F.desc("_portions"))
-    hot = checkpoint(hottest_first.limit(MAX_HOT_KEYS))
+    hot = HotKeys.find(rows, keys)
+    if hot is None:
+        return rows.join(table, list(keys), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_digest", digest).join(F.broadcast(hot), "_digest", "left")
-        return marked.fillna({"_portions": 1}).select(*side.columns, salt.alias("_salt"))
+        return hot.mark(side).select(*side.columns, salt.alias("_salt"))
 
     # Salting by input partition also parts equal rows, and a repeated task draws the same salt.
-    many = salted(rows, F.pmod(F.spark_partition_id(), "_portions"))
-    few = salted(table, F.explode(F.sequence(F.lit(0), F.col("_portions") - 1)))
-    return many.join(few, [*keys, "_salt"], how).drop("_salt")
+    many = salted(rows, F.pmod(F.spark_partition_id(), PORTIONS))
+    return many.join(salted(table, every_salt()), [*keys, "_salt"], how).drop("_salt")
 
 
 def look_up(

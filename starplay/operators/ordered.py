@@ -1,8 +1,8 @@
 """Running sums, neighbours and runs along ordered groups of any size.
 
-A plain window sends a whole group to one task. Here the rows are range-partitioned by group and
-order, which cuts a hot group into as many blocks as its size calls for. Windows run inside blocks,
-and the little that one block owes to the next is computed from block totals and joined back.
+A plain window sends a whole group to one task. Here the rows of hot groups are range-partitioned by
+group and order, which cuts each into as many blocks as its size calls for. Windows run inside
+blocks, and the little that one block owes to the next is computed from totals and joined back.
 """
 
 from __future__ import annotations
@@ -13,10 +13,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starplay.operators.hot_keys import PORTIONS, HotKeys
 from starplay.session import checkpoint, rows_per_task
 
 _BLOCK = "_block"
 
+# The block of all groups that are small enough to stay in one piece.
+_UNCUT = -1
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -30,11 +34,17 @@ class OrderedGroups:
     def split(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int | None = None
     ) -> OrderedGroups:
-        """Cut the rows into blocks of about equal size; by default, one per shuffle partition."""
-        by = [*keys, *order]
-        ranged = rows.repartitionByRange(blocks, *by) if blocks else rows.repartitionByRange(*by)
+        """Cut hot groups into blocks of about equal size; by default, one per shuffle partition."""
+        rows = checkpoint(rows)
+        hot = HotKeys.find(rows, keys)
+        if hot is None:
+            return cls(rows.withColumn(_BLOCK, F.lit(_UNCUT)), keys, order)
+        marked, is_hot, by = hot.mark(rows), F.col(PORTIONS) > 1, [*keys, *order]
+        ranged = marked.where(is_hot).repartitionByRange(*([blocks] if blocks else []), *by)
         # Range bounds come from a sample, so they are fixed once for everything that reads them.
-        return cls(checkpoint(ranged.withColumn(_BLOCK, F.spark_partition_id())), keys, order)
+        cut = checkpoint(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+        uncut = marked.where(~is_hot).withColumn(_BLOCK, F.lit(_UNCUT))
+        return cls(cut.unionByName(uncut).drop(PORTIONS), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,7 +88,8 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys).orderBy(_BLOCK)
 
     def _per_block(self, *aggregates: Column) -> DataFrame:
-        return self.placed.groupBy(*self.keys, _BLOCK).agg(*aggregates)
+        cut = self.placed.where(F.col(_BLOCK) != _UNCUT)
+        return cut.groupBy(*self.keys, _BLOCK).agg(*aggregates)
 
     def _with_columns(
         self, per_block: DataFrame, carry: Column, columns: dict[str, Column]

@@ -11,7 +11,6 @@ from starplay.functions.text import empty_to_null, first_reason
 from starplay.operators.flatten import flatten_path
 from starplay.operators.ordered import OrderedGroups, collapse_runs
 from starplay.schemas import PBP_DOCS, ROSTER_DOCS, SCHEDULE_DOCS
-from starplay.session import checkpoint
 from starplay.sources.documents import (
     FETCH_ORDER,
     PLAYER_KEYS,
@@ -32,7 +31,7 @@ def _comparisons(fetches: DataFrame, usable: DataFrame, address: Sequence[str])
     Both rows carry ``later_id`` and ``earlier_id``; ``is_later`` says whose columns the row has.
     Only ids are sorted, and the bodies are joined by their unique id, so no address is a hot spot.
     """
-    ids = checkpoint(usable.select(*address, *FETCH_ORDER))
+    ids = usable.select(*address, *FETCH_ORDER)
     ordered = OrderedGroups.split(ids, address, FETCH_ORDER).previous("earlier_id", F.col("doc_id"))
     sides = ordered.rows.dropna(subset="earlier_id").select(
         F.col("doc_id").alias("later_id"),
