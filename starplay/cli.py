@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from starplay.catalog import Job, jobs
 from starplay.plans.incremental import PERIOD_DAYS, append_delivery, append_period
 from starplay.plans.intake import take_in
+from starplay.plans.publish import Releases
 from starplay.plans.refresh import TASKS, SeasonRefresh
 from starplay.quality.checks import MIN_PLAYS, TEST_REPORT, DataTestError, data_tests, enforce
 from starplay.schemas import STAGING_PBP, STAGING_SCHEDULE
@@ -91,6 +92,14 @@ def _test(args: argparse.Namespace) -> None:
     _report_tests(data_tests(build_session(args.master), args.data, args.min_plays))
 
 
+def _published(args: argparse.Namespace) -> None:
+    """Print the folder of the star that gated_publish has last let through."""
+    release = Releases(Warehouse.at(build_session(args.master), args.data)).current()
+    if release is None:
+        raise UsageError(f"nothing has been published in {args.data}")
+    print(release.root)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run any job by name, and show or save its result."""
     if args.job not in jobs():
@@ -143,6 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
     test = command(_test, "the star")
     test.add_argument("--min-plays", type=int, default=MIN_PLAYS, help="the fact needs more rows")
 
+    command(_published, "the releases")
+
     run = command(_run, "the job's input tables")
     run.add_argument("job")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job option")

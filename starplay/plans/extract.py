@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starplay.functions.text import blank_to, capitalized_boolean
 from starplay.operators.flatten import flatten_path
+from starplay.operators.joins import look_up
 from starplay.operators.ranking import top_per_group
 from starplay.schemas import (
     PBP_DOCS,
@@ -158,7 +159,8 @@ def write_plays(
     """
     choices = warehouse.save("game_extracts", choose_documents(schedule_fetches, play_fetches))
     games = _bundled(choices, file_per_game)
-    chosen = documents.parse_games(play_fetches.join(games.select("doc_id", "bundle"), "doc_id"))
+    wanted = look_up(play_fetches, games.select("doc_id", "bundle"), "doc_id")
+    chosen = documents.parse_games(wanted)
     folders = ["season", "bundle"]
     plays = flatten_path(
         chosen, ["plays"], documents.play_keys(), [*folders, "doc_id", "game_code"], ["play_no"]

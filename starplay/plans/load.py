@@ -94,7 +94,6 @@ def load_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def rebuild_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop, recreate and refill the star so that no old row survives; return a census of it."""
     warehouse = Warehouse.at(spark, out_dir)
-    warehouse.start_from(data_dir, STAR)
     warehouse.recreate(STAR)
     side_by_side(
         spark,

@@ -32,7 +32,7 @@ SETTINGS = {
 # The library's own session settings, each a whole number, and their defaults.
 ROWS_PER_TASK = "spark.starplay.rowsPerTask"
 MAX_BROADCAST_BYTES = "spark.starplay.maxBroadcastBytes"
-_DEFAULTS = {ROWS_PER_TASK: 250_000, MAX_BROADCAST_BYTES: 128 * 2**20}
+_DEFAULTS = {ROWS_PER_TASK: 250_000, MAX_BROADCAST_BYTES: 64 * 2**20}
 
 
 def build_session(

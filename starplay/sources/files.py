@@ -1,4 +1,4 @@
-"""Small marker files on whatever file system Spark is configured for."""
+"""Paths and small marker files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether the path, or some match of it if it is a glob, is a file rather than a folder."""
+    file_system, location = _resolve(spark, pattern)
+    return any(status.isFile() for status in file_system.globStatus(location) or ())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.schemas import STAR, Table
+from starplay.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,11 +35,13 @@ def read_bodies(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Read the files of a table as they arrive. A backlog is worked off in bounded batches."""
-    # The braces make the path a glob, which lets the table be a single file as well as a folder.
-    pattern = table_path(data_dir, f"{{{table.name}}}")
+    """Read the files of an append-only table as they arrive, a backlog in bounded batches."""
+    path = table_path(data_dir, table.name)
+    if files.is_file(spark, path):
+        # A stream accepts a single file only as the match of a glob, hence the braces.
+        path = table_path(data_dir, f"{{{table.name}}}")
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return reader.parquet(path)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

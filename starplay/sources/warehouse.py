@@ -49,6 +49,8 @@ def _laid_out(table: Table, rows: DataFrame, first_key: int | None = None) -> Da
 
 def _writer(table: Table, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
     writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    # Under the default attempt number, Hadoop would also commit the tasks that a killed job left.
+    writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
     return writer.partitionBy(table.partition) if table.partition else writer
 
 
@@ -86,6 +88,8 @@ class Warehouse:
 
     def read_for_update(self, table: Table) -> DataFrame:
         """Read a table after settling what a stopped job left; a missing table reads as empty."""
+        if table.partition:
+            self._require_folders(table)
         self.settle(table)
         return self.read(table) if self.exists(table) else empty_table(self.spark, table)
 
@@ -198,6 +202,12 @@ class Warehouse:
     ) -> None:
         _writer(table, _laid_out(table, rows, first_key)).parquet(self.path(table), mode=mode)
 
+    def _require_folders(self, table: Table) -> None:
+        """Once a partition folder lay beside them, Spark would pass over loose files unnoticed."""
+        path = self.path(table)
+        if files.is_file(self.spark, path) or files.is_file(self.spark, f"{path}/*.parquet"):
+            raise ValueError(f"{path} has no folder per {table.partition}; give a new out_dir.")
+
     def _next_key(self, table: Table, stored: DataFrame) -> int:
         # The last append began above all older keys, so Parquet statistics skip the older files.
         floor = self._intent(table).get("first_key", 0)

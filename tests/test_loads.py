@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starplay import schemas
+from starplay.cli import main
 from starplay.plans import clean_load, incremental, load, publish, repair, summaries
 from starplay.sources.warehouse import Warehouse
 from tests.builders import MISS, THREE, TWO, day, keyed, play, write_table
@@ -54,9 +55,14 @@ def test_the_fact_is_keyed_in_play_order_and_read_by_date(spark, data_dir, wareh
     assert_rows(stored(spark, warehouse.root, "undated_plays").select("game_code"), [("undated",)])
 
 
-@pytest.mark.parametrize("job", [load.rebuild_tables, summaries.maintain_shooting_totals])
-def test_a_second_run_gives_the_same(spark, data_dir, warehouse, job):
-    inputs = data_files(data_dir)
+def test_no_old_row_survives_a_rebuild(spark, data_dir, warehouse):
+    warehouse.start_from(data_dir, schemas.STAR)
+    job = load.rebuild_tables
+    assert_as_stated(job(spark, data_dir, warehouse.root), job, data_dir)
+
+
+def test_a_delivery_applied_twice_counts_once(spark, data_dir, warehouse):
+    job, inputs = summaries.maintain_shooting_totals, data_files(data_dir)
     job(spark, data_dir, warehouse.root)
     assert_as_stated(job(spark, data_dir, warehouse.root), job, data_dir)
     assert data_files(data_dir) == inputs
@@ -113,6 +119,23 @@ def test_a_half_written_append_is_undone(spark, data_dir, warehouse, monkeypatch
     assert_as_stated(job(spark, data_dir, warehouse.root, runs=1), job, data_dir)
 
 
+def test_task_output_left_by_a_killed_job_is_not_committed_by_the_next(spark, data_dir, warehouse):
+    warehouse.start_from(data_dir, [FACT])
+    fact, partition = Path(warehouse.path(FACT)), f"game_date={day(0)}"
+    leftover = fact / "_temporary" / "0" / "task_1_m_000000" / partition
+    leftover.mkdir(parents=True)
+    shutil.copy(min(data_files(fact / partition)), leftover / "part-leftover.parquet")
+    job = incremental.append_new_games
+    assert_as_stated(job(spark, data_dir, warehouse.root, runs=1), job, data_dir)
+
+
+def test_a_fact_without_day_folders_is_not_updated_in_place(spark, data_dir):
+    before = data_files(data_dir / "play_by_play.parquet")
+    with pytest.raises(ValueError, match="folder per game_date"):
+        incremental.append_new_games(spark, data_dir, data_dir)
+    assert data_files(data_dir / "play_by_play.parquet") == before
+
+
 def test_a_half_done_rewrite_is_finished(spark, data_dir, warehouse, monkeypatch):
     # This game shares its day with the redelivered one, so the stop below takes it along.
     write_table(data_dir, FACT, [play(game_code="bystander", game_date=day(0), pk_id=100)])
@@ -138,7 +161,7 @@ def test_a_repair_keeps_what_it_removes_and_a_second_removes_nothing(spark, data
         assert_rows(warehouse.read(repair.REMOVED_PLAYS).select("pk_id"), [(6,), (7,), (8,)])
 
 
-def test_only_a_sound_candidate_is_published(spark, data_dir, warehouse):
+def test_only_a_sound_candidate_is_published(spark, data_dir, warehouse, capsys):
     releases = publish.Releases(warehouse)
     report = publish.gated_publish(spark, data_dir, warehouse.root)
     assert_as_stated(report, publish.gated_publish, data_dir)
@@ -149,6 +172,8 @@ def test_only_a_sound_candidate_is_published(spark, data_dir, warehouse):
     report = publish.gated_publish(spark, data_dir, warehouse.root)
     assert_rows(report.where("NOT passed").select("table_name", "published"), [("teams", False)])
     assert releases.current() == sound and sound.read(schemas.TEAMS).count() == 1
+    assert main(["published", "--data", warehouse.root]) == 0
+    assert capsys.readouterr().out == f"{sound.root}\n"
 
 
 def test_a_clean_load_quarantines_with_reasons(spark, data_dir, warehouse):

@@ -70,3 +70,12 @@ def test_the_fact_stream_sets_undated_plays_aside(spark, tmp_path):
     assert plays.stream_fact_load(spark, tmp_path, tmp_path / "out").count() == 1
     aside = stored(spark, tmp_path / "out", "undated_arrivals")
     assert_rows(aside.select("game_code"), [("G2",), ("G3",), (None,)])
+
+
+def test_the_leaders_can_follow_the_fact_that_the_other_stream_loads(spark, tmp_path):
+    write_table(tmp_path, STAGING_SCHEDULE, [{"game_code": "G1", "game_date": DAY}])
+    for made in (1, 2):
+        write_table(tmp_path, STAGING_PBP, [play()])
+        plays.stream_fact_load(spark, tmp_path, tmp_path / "star")
+        board = plays.stream_shooting_leaders(spark, tmp_path / "star", tmp_path / "board")
+        assert_rows(board, [(2015, "2pt", 1, "p1", made, made)])
