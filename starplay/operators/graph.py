@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from starplay.operators.combine import union_all
 from starplay.operators.hot_keys import PORTIONS, HotKeys, every_salt
 from starplay.operators.joins import look_up
-from starplay.session import checkpoint, rows_per_task
+from starplay.session import checkpoint, kept_in_place
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -19,10 +18,10 @@ STEPS_PER_CHECKPOINT = 5
 def _with_salted_hubs(edges: DataFrame) -> DataFrame:
     """Give each edge a ``salt`` among its source's portions, and its target's ``PORTIONS``."""
     hubs = HotKeys.find(edges, ["source"])
+    salt = F.pmod(F.xxhash64("target"), PORTIONS)
     if hubs is None:
-        return edges.withColumns({"salt": F.lit(0), PORTIONS: F.lit(1)})
-    salted = hubs.mark(edges).withColumn("salt", F.pmod(F.xxhash64("target"), PORTIONS))
-    return hubs.mark(salted.drop(PORTIONS), ["target"])
+        return edges.withColumn(PORTIONS, F.lit(1)).withColumn("salt", salt)
+    return hubs.mark(hubs.mark(edges).withColumn("salt", salt).drop(PORTIONS), ["target"])
 
 
 def _step(edges: DataFrame, values: DataFrame | None) -> DataFrame:
@@ -45,20 +44,14 @@ def iterate(edges: DataFrame, steps: int, turns: Sequence[Column] = ()) -> DataF
     The edges are partitioned once and stay in place; only values are shuffled. Those of a hub are
     cut into portions that each get its value, so that it does not hold up one task in every step.
     """
-    spark, edges = edges.sparkSession, checkpoint(edges)
-    tasks = math.ceil(edges.count() / rows_per_task(spark))
-    tasks = max(tasks, spark.sparkContext.defaultParallelism)
-    placed = _with_salted_hubs(edges).repartition(tasks, "source", "salt").persist()
-    try:
-        values = None
+    values = None
+    with kept_in_place(_with_salted_hubs(checkpoint(edges)), "source", "salt") as placed:
         for number in range(1, steps + 1):
             active = placed.where(turns[(number - 1) % len(turns)]) if turns else placed
             values = _step(active, values)
             if number % STEPS_PER_CHECKPOINT == 0 or number == steps:
                 values = checkpoint(values)
-        return values.select("node", "value")
-    finally:
-        placed.unpersist()
+    return values.select("node", "value")
 
 
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starplay.operators.joins import look_up
-from starplay.session import checkpoint
+from starplay.session import checkpoint, kept_in_place
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,38 @@ def _with_product(design: DataFrame, state: DataFrame, penalty: float) -> DataFr
     return features.agg(*(F.sum(name).alias(name) for name in (*_STATE, "product")))
 
 
+def _start(design: DataFrame, penalty: float) -> DataFrame:
+    features = design.groupBy("feature").agg(
+        (F.sum(F.col("weight") * F.col("value") ** 2) + penalty).alias("diagonal"),
+        F.lit(0.0).alias("coefficient"),
+        F.sum(F.col("value") * F.col("outcome")).cast("double").alias("residual"),
+    )
+    return checkpoint(features.withColumn("direction", F.col("residual") / F.col("diagonal")))
+
+
+def _step(design: DataFrame, state: DataFrame, penalty: float) -> tuple[DataFrame, float]:
+    """Return the next state, and the share of the scaled squared residual that it leaves."""
+    diagonal, coefficient, residual, direction, product = map(F.col, [*_STATE, "product"])
+    state = checkpoint(_with_product(design, state, penalty))
+    error, overlap, stretch, curvature = state.agg(
+        F.sum(residual * residual / diagonal),
+        F.sum(residual * product / diagonal),
+        F.sum(product * product / diagonal),
+        F.sum(direction * product),
+    ).first()
+    if not error:
+        return state, 0.0
+    stride = error / curvature
+    share_left = (error - 2 * stride * overlap + stride**2 * stretch) / error
+    next_residual = residual - stride * product
+    changes = {
+        "coefficient": coefficient + stride * direction,
+        "residual": next_residual,
+        "direction": next_residual / diagonal + share_left * direction,
+    }
+    return state.withColumns(changes), share_left
+
+
 def fit_ridge(
     design: DataFrame, penalty: float, tolerance: float = 1e-4, max_steps: int = 200
 ) -> DataFrame:
@@ -38,41 +70,15 @@ def fit_ridge(
 
     ``design`` has one row per non-zero cell: ``observation``, ``feature`` and ``value``, with the
     observation's ``weight`` and ``outcome`` (weight times target). An observation must have few
-    cells. The design is read in every step, so it should be a stored or checkpointed table.
+    cells, and the design should be a stored or checkpointed table.
     """
-    diagonal, coefficient, residual, direction, product = map(F.col, [*_STATE, "product"])
-    state = (
-        design.groupBy("feature")
-        .agg(
-            (F.sum(F.col("weight") * F.col("value") ** 2) + penalty).alias("diagonal"),
-            F.sum(F.col("value") * F.col("outcome")).cast("double").alias("residual"),
-        )
-        .withColumns({"coefficient": F.lit(0.0), "direction": residual / diagonal})
-    )
-    first_error = None
-    for _ in range(max_steps):
-        state = checkpoint(_with_product(design, state, penalty))
-        error, overlap, stretch, curvature = state.agg(
-            F.sum(residual * residual / diagonal),
-            F.sum(residual * product / diagonal),
-            F.sum(product * product / diagonal),
-            F.sum(direction * product),
-        ).first()
-        if not error:
-            break
-        first_error = first_error or error
-        stride = error / curvature
-        next_error = error - 2 * stride * overlap + stride**2 * stretch
-        next_residual = residual - stride * product
-        state = state.withColumns(
-            {
-                "coefficient": coefficient + stride * direction,
-                "residual": next_residual,
-                "direction": next_residual / diagonal + next_error / error * direction,
-            }
-        )
-        if next_error <= tolerance**2 * first_error:
-            break
-    else:
-        log.warning("Ridge regression has not converged after %d steps.", max_steps)
+    with kept_in_place(design, "observation") as placed:
+        state, error_left = _start(placed, penalty), 1.0
+        for _ in range(max_steps):
+            state, share_left = _step(placed, state, penalty)
+            error_left *= share_left
+            if error_left <= tolerance**2:
+                break
+        else:
+            log.warning("Ridge regression has not converged after %d steps.", max_steps)
     return state.select("feature", "coefficient")

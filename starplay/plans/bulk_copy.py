@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starplay.operators.joins import look_up
 from starplay.schemas import STAGING_PBP, STAGING_PLAYERS, STAGING_SCHEDULE, STAGING_TEAMS, Table
 from starplay.sources.csv_files import parse_records
 from starplay.sources.landing import read_csv_objects
@@ -31,7 +32,7 @@ def copy_objects(warehouse: Warehouse, objects: DataFrame, table: Table) -> Data
     A file loads whole or not at all. Those that do not are listed in ``<table>_rejected_files``.
     """
     rejected = warehouse.save(f"{table.name}_rejected_files", find_rejected_files(objects, table))
-    sound = objects.join(rejected, "object_key", "left_anti")
+    sound = look_up(objects, rejected, "object_key", "left_anti")
     warehouse.overwrite(table, parse_records(sound, table))
     return warehouse.read(table)
 

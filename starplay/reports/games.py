@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starplay.functions.plays import is_known, points, season
 from starplay.functions.text import empty_to_null
+from starplay.operators.joins import look_up
 from starplay.operators.ordered import OrderedGroups
 from starplay.schemas import GAME, PLAY_BY_PLAY, TEAMS
 from starplay.session import checkpoint, rows_per_task
@@ -100,16 +101,20 @@ def _with_scores(scoring: DataFrame, tallies: DataFrame, games: DataFrame) -> Da
         "a": F.when(_by_team_a(), F.col("points")).otherwise(0),
         "b": F.when(_by_team_a(), 0).otherwise(F.col("points")),
     }
-    so_far = Window.partitionBy(*GAME).orderBy("stretch")
-    openings = (
-        tallies.join(games, GAME)
+    stretches = (
+        look_up(tallies, games.select(*GAME, "team_a"), GAME)
         .groupBy(*GAME, "stretch", "team_a")
-        .agg(*(F.sum(gain).alias(side) for side, gain in gains.items()))
-        .withColumns({side: F.sum(side).over(so_far) - F.col(side) for side in gains})
+        .agg(*(F.sum(gain).alias(f"gain_{side}") for side, gain in gains.items()))
+    )
+    closings = OrderedGroups.split(stretches, GAME, ["stretch"]).running_sums(
+        a=F.col("gain_a"), b=F.col("gain_b")
     )
     in_stretch = Window.partitionBy(*GAME, "stretch").orderBy("pk_id")
-    scores = {side: F.col(side) + F.sum(gain).over(in_stretch) for side, gain in gains.items()}
-    return scoring.join(openings, [*GAME, "stretch"]).withColumns(scores)
+    scores = {
+        side: F.col(side) - F.col(f"gain_{side}") + F.sum(gain).over(in_stretch)
+        for side, gain in gains.items()
+    }
+    return scoring.join(closings.rows, [*GAME, "stretch"]).withColumns(scores)
 
 
 def _summarize_runs(scores: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Session settings, the cluster's shared folder, and running independent jobs side by side."""
+"""Session settings, keeping intermediate results, and running independent jobs side by side."""
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,8 +19,10 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution measures a join's sides before it broadcasts one, and splits hot keys.
+    # Estimates are far too low after an explode, so a side is broadcast only once it is measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A play document has about 80 KB, so the default batch of 4096 rows would take 300 MB.
@@ -80,6 +84,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def kept_in_place(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Cache rows, partitioned and sorted by ``keys``, for a loop that would else shuffle them anew.
+
+    They should come from a table or a checkpoint, from which a lost executor's share is rebuilt.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(rows.count() / rows_per_task(spark))
+    placed = rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    cached = placed.sortWithinPartitions(*keys).persist()
+    try:
+        # Spark relies on the layout of a cache only once that is filled.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together, so that small ones do not wait for large ones.
 

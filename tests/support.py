@@ -24,7 +24,7 @@ _WITHOUT_KEYS = "_without_keys"
 
 _LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
     MAX_BROADCAST_BYTES: "0",
     ROWS_PER_TASK: "3",
