@@ -10,6 +10,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starplay.schemas import DOCUMENTS, Table
 from starplay.session import side_by_side
@@ -26,8 +27,10 @@ def take_in(
 
     def add_new(table: Table) -> None:
         landed, stored = landed_documents(objects, table), warehouse.read_for_update(table)
-        address_and_time = [name for name in landed.columns if name != "body"]
-        new = landed.join(stored, address_and_time, "left_anti")
-        warehouse.append_keyed(table, new.withColumn(ARRIVAL, new["fetched_at"]), stored)
+        fetch = landed.drop("object_key", "body").columns
+        # Files that tie on address and time are keyed by one task, so their ids follow their names.
+        new = landed.repartition(*fetch).join(stored, fetch, "left_anti")
+        new = new.withColumn(ARRIVAL, F.struct("fetched_at", "object_key"))
+        warehouse.append_keyed(table, new, stored)
 
     side_by_side(spark, *(partial(add_new, table) for table in DOCUMENTS))

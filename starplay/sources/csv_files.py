@@ -35,6 +35,7 @@ FOLDERS = {
 
 _FIELD_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

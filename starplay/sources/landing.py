@@ -2,7 +2,8 @@
 
 JSON documents land as ``<league>/<season>/schedule.json``, ``players.json``, ``teams.json`` and
 ``plays/<game id>.json``. A refetch may overwrite its file, or put anything after a dot in the name,
-as in ``schedule.0105.json``. A file's modification time counts as the time of its fetch.
+as in ``schedule.0105.json``. A file's modification time counts as the time of its fetch, and of two
+with the same time, the one with the greater name is the later.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def read_csv_objects(spark: SparkSession, data_dir: str, csv_dir: str | None = N
 
 
 def landed_documents(objects: DataFrame, table: Table) -> DataFrame:
-    """The files that belong to a document table, under its columns but still without ``doc_id``."""
+    """The files of a document table under its columns, with ``object_key`` for ``doc_id``."""
     name, captured = _DOCUMENT_NAMES[table]
     pattern = rf"\A([^/]+)/([0-9]{{4}})/{name}(?:\.[^/]*)?\.json\z"
 
@@ -56,6 +57,7 @@ def landed_documents(objects: DataFrame, table: Table) -> DataFrame:
         return F.regexp_extract("object_key", pattern, group)
 
     return objects.where(F.col("object_key").rlike(pattern)).select(
+        "object_key",
         part(1).alias("league"),
         part(2).try_cast("int").alias("season"),
         *([part(3).alias(captured)] if captured else []),

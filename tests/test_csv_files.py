@@ -19,6 +19,7 @@ from tests.builders import csv_object, frame, write_table
 from tests.support import assert_as_stated, assert_rows, stored
 
 _PIECES = ["a", "é", "𝒜", " ", "\t", ",", '"', "'", "\\", "\n", "\r", "\r\n", "#", "null", "\\N"]
+_PIECES += ['\0"']
 
 
 def random_players(count: int) -> list[dict]:

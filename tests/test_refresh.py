@@ -86,6 +86,14 @@ def test_intake_records_each_fetch_once(large, tmp_path):
     assert fetches.select("doc_id").distinct().count() == 3
 
 
+def test_of_files_with_one_time_the_greater_name_is_the_later_fetch(large, tmp_path):
+    bodies = ["b" * size for size in (3, 50, 1, 20, 9)]
+    land(tmp_path / "landing", {f"teams.{n}.json": body for n, body in enumerate(bodies)}, 60)
+    take_in(large, tmp_path / "landing", tmp_path)
+    fetches = read_table(large, tmp_path, schemas.ROSTER_DOCS).orderBy("doc_id")
+    assert [row.body for row in fetches.collect()] == bodies
+
+
 def test_a_refresh_loads_dated_games_and_accounts_for_the_rest(spark, star_dir):
     def listed(name: str, *columns: str):
         return stored(spark, star_dir, name).groupBy(*columns).count()
