@@ -19,6 +19,7 @@ from starplay.plans.incremental import PERIOD_DAYS, append_delivery, append_peri
 from starplay.plans.intake import take_in
 from starplay.plans.publish import Releases
 from starplay.plans.refresh import TASKS, SeasonRefresh
+from starplay.plans.update import update_from_documents
 from starplay.quality.checks import MIN_PLAYS, TEST_REPORT, DataTestError, data_tests, enforce
 from starplay.schemas import STAGING_PBP, STAGING_SCHEDULE
 from starplay.session import build_session
@@ -75,6 +76,14 @@ def _refresh(args: argparse.Namespace) -> None:
         _report_tests(warehouse.read(TEST_REPORT))
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Add newly finished games and the newest lists to the warehouse, and test it."""
+    spark = build_session(args.master)
+    appended = update_from_documents(spark, args.data, args.warehouse, args.period, args.run_date)
+    print(f"Games appended: {appended.count()}")
+    _report_tests(data_tests(spark, args.warehouse))
+
+
 def _append(args: argparse.Namespace) -> None:
     """Append the staged games that the fact lacks: all, or those of one period."""
     spark = build_session(args.master)
@@ -143,10 +152,12 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--resume", action="store_true", help="go on with a stopped refresh")
     refresh.add_argument("--stop-after", choices=TASKS, default=TASKS[-1])
 
+    update = command(_update, "the document tables")
     append = command(_append, "the staging tables")
-    append.add_argument("--period", choices=PERIOD_DAYS, help="days to take before the run date")
-    append.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    for loader in (refresh, append):
+    for loader in (update, append):
+        loader.add_argument("--period", choices=PERIOD_DAYS, help="ends before the run date")
+        loader.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    for loader in (refresh, update, append):
         loader.add_argument("--warehouse", required=True, help="folder to load into")
 
     test = command(_test, "the star")

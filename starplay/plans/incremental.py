@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.functions.text import first_reason
@@ -54,10 +54,22 @@ def _loaded_codes(plays: DataFrame, games: DataFrame) -> DataFrame:
     return within_range_of(plays, games, "game_code").select("game_code").distinct()
 
 
+def unloaded_games(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """Those ``games`` whose code has no row in the fact."""
+    return games.join(_loaded_codes(plays, games), "game_code", "left_anti")
+
+
+def in_period(period: str, run_date: date | str) -> Column:
+    """Whether ``game_date`` lies in the day, week or month just before ``run_date``."""
+    if period not in PERIOD_DAYS:
+        raise ValueError(f"The period must be one of {', '.join(PERIOD_DAYS)}, not {period!r}.")
+    return F.datediff(F.lit(run_date).cast("date"), "game_date").between(1, PERIOD_DAYS[period])
+
+
 def append_games(warehouse: Warehouse, staged: DataFrame, games: DataFrame) -> int:
     """Append the plays of those ``games`` that the fact lacks; return the first free key."""
     stored = warehouse.read_for_update(PLAY_BY_PLAY)
-    new_games = checkpoint(games.join(_loaded_codes(stored, games), "game_code", "left_anti"))
+    new_games = checkpoint(unloaded_games(stored, games))
     return warehouse.append_keyed(PLAY_BY_PLAY, date_plays(staged, new_games), stored)
 
 
@@ -76,9 +88,7 @@ def append_period(
     warehouse: Warehouse, staged: DataFrame, schedule: DataFrame, run_date: date | str, period: str
 ) -> int:
     """Append the new games of the day, week or month just before ``run_date``."""
-    age = F.datediff(F.lit(run_date).cast("date"), "game_date")
-    games = game_dates(schedule).where(age.between(1, PERIOD_DAYS[period]))
-    return append_games(warehouse, staged, games)
+    return append_games(warehouse, staged, game_dates(schedule).where(in_period(period, run_date)))
 
 
 def merge_delivery(warehouse: Warehouse, staged: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -139,6 +139,29 @@ def test_the_append_command_takes_only_its_period(star_dir, warehouse):
     assert games == [{"G002": 6}, {"G001": 6, "G002": 6}]
 
 
+def test_an_update_adds_each_game_once_it_has_finished(spark, tmp_path, warehouse, capsys):
+    def update(documents: dict, second: int, *options: str) -> str:
+        land(tmp_path / "landing", documents, second)
+        take_in(spark, tmp_path / "landing", tmp_path)
+        assert run("update", "--data", tmp_path, "--warehouse", warehouse.root, *options) == 0
+        return capsys.readouterr().out.splitlines()[0]
+
+    whole = [*PLAYS * 2, {"de": ""}, {"de": "Game End"}]
+    finished = {f"plays/{gid}.json": game_body(whole, code=f"G{gid}") for gid in DATES}
+    under_way = {name: LANDED[name] for name in ("plays/002.json", "plays/004.json")}
+    last_week = ["--period", "week", "--run-date", "2020-02-04"]
+    assert update(LANDED | finished | under_way, 60, *last_week) == "Games appended: 1"
+    traded = {"players.json": roster_body({"personId": "7", "teamId": "2"}, {"teamId": "2"})}
+    assert update(finished | traded, 120) == "Games appended: 3"
+
+    fact = warehouse.read(schemas.PLAY_BY_PLAY).orderBy("game_code", "pk_id")
+    assert fact.select("game_code", "description").collect() == [
+        (f"G{gid}", play["de"] or None) for gid in ("001", "002", "004", "005") for play in whole
+    ]
+    assert_unique_keys(fact)
+    assert_rows(warehouse.read(schemas.PLAYERS).select("player_id", "team_id"), [("7", "2")])
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
