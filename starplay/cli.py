@@ -35,6 +35,19 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _like(default: object, text: str) -> int | str:
+    """Read text as a value of the default's type."""
+    if isinstance(default, bool):
+        if text not in ("true", "false"):
+            raise UsageError(f"expected true or false; got {text!r}")
+        return text == "true"
+    if isinstance(default, int):
+        if not text.isdecimal():
+            raise UsageError(f"expected a whole number; got {text!r}")
+        return int(text)
+    return text
+
+
 def _job_options(job: Job, assignments: Sequence[str]) -> dict[str, int | str]:
     """Read ``name=value`` texts as keyword arguments of the job."""
     accepted = {p.name: p for p in list(inspect.signature(job).parameters.values())[2:]}
@@ -44,10 +57,7 @@ def _job_options(job: Job, assignments: Sequence[str]) -> dict[str, int | str]:
         if not equals or name not in accepted:
             names = ", ".join(accepted) or "no options"
             raise UsageError(f"{job.__name__} takes {names}; got {assignment!r}")
-        try:
-            options[name] = int(value) if isinstance(accepted[name].default, int) else value
-        except ValueError:
-            raise UsageError(f"{name} must be a whole number; got {value!r}") from None
+        options[name] = _like(accepted[name].default, value)
     return options
 
 

@@ -2,11 +2,14 @@
 
 An address is fetched again and again, and a fetch may fail, so each extract takes the newest
 readable document and lists what it could not use. A rerun replaces the earlier files.
+
+Files lie apart by season. Leagues and games share files unless asked otherwise, since millions of
+tiny files would slow every reader.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +30,7 @@ from starplay.schemas import (
     STAGING_TEAMS,
     Table,
 )
-from starplay.session import side_by_side
+from starplay.session import checkpoint, side_by_side
 from starplay.sources import documents
 from starplay.sources.csv_files import FOLDERS, read_csv, write_csv
 from starplay.sources.tables import read_bodies, read_table
@@ -64,9 +67,10 @@ class SeasonList:
     clean: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def rows(self, parsed: DataFrame) -> DataFrame:
-        """One row per entry of each league's and season's newest readable document."""
+        """The entries of each league's and season's newest readable document; empty is null."""
         current = documents.newest_readable(parsed, *LEAGUE_SEASON)
-        return self.clean(flatten_path(current, ["entries"], self.keys, keep=LEAGUE_SEASON))
+        entries = flatten_path(current, ["entries"], self.keys, keep=LEAGUE_SEASON)
+        return self.clean(entries).replace("", None, list(self.keys))
 
 
 def _spell_out_blanks(players: DataFrame) -> DataFrame:
@@ -97,28 +101,30 @@ def csv_folder(warehouse: Warehouse, table: Table) -> str:
 
 
 def write_list(
-    warehouse: Warehouse,
-    listing: SeasonList,
-    fetches: DataFrame,
-    apart_by: Sequence[str] = ("season", "league"),
-) -> None:
-    """Write a list as CSV, and its unreadable fetches to ``unreadable_<list>_docs``."""
+    warehouse: Warehouse, listing: SeasonList, fetches: DataFrame, file_per_league: bool = False
+) -> DataFrame:
+    """Write a list as CSV and return its rows; unreadable fetches go to a table of their own."""
     parsed = listing.parse(fetches)
-    rows = listing.rows(parsed).select(*listing.target.columns, *apart_by)
     unreadable = parsed.where(F.col("fault").isNotNull()).select(
         "doc_id", *LEAGUE_SEASON, "fetched_at", F.col("fault").alias("reason")
     )
-    side_by_side(
-        warehouse.spark,
-        lambda: write_csv(rows, csv_folder(warehouse, listing.target), apart_by),
-        lambda: warehouse.save(f"unreadable_{FOLDERS[listing.target].lower()}_docs", unreadable),
-    )
+
+    def write_rows() -> DataFrame:
+        rows = checkpoint(listing.rows(parsed))
+        folders = ["season", "league"] if file_per_league else ["season"]
+        fields = rows.select(*listing.target.columns, *folders)
+        write_csv(fields, csv_folder(warehouse, listing.target), folders)
+        return rows
+
+    name = f"unreadable_{FOLDERS[listing.target].lower()}_docs"
+    written, _ = side_by_side(warehouse.spark, write_rows, lambda: warehouse.save(name, unreadable))
+    return written
 
 
 def scheduled_games(schedule_fetches: DataFrame) -> DataFrame:
     """League, season, id and unchecked date of every entry with an id in the current schedules."""
     entries = SCHEDULE_LIST.rows(SCHEDULE_LIST.parse(schedule_fetches))
-    return entries.where(F.col("game_id") != "").select(*LEAGUE_SEASON, "game_id", "game_date")
+    return entries.dropna(subset="game_id").select(*LEAGUE_SEASON, "game_id", "game_date")
 
 
 def choose_documents(schedule_fetches: DataFrame, play_fetches: DataFrame) -> DataFrame:
@@ -136,7 +142,10 @@ def choose_documents(schedule_fetches: DataFrame, play_fetches: DataFrame) -> Da
 
 
 def _bundled(choices: DataFrame, file_per_game: bool) -> DataFrame:
-    """Assign each extracted game to a ``bundle``, the folder in which its code is unambiguous."""
+    """Assign each extracted game to a ``bundle``, the folder that its file lies in.
+
+    Records name their game only by its code, so games that share a code get bundles of their own.
+    """
     games = choices.where(F.col("skip_reason").isNull()).drop("skip_reason")
     if file_per_game:
         return games.withColumn("bundle", F.col("doc_id"))
@@ -153,9 +162,8 @@ def write_plays(
 ) -> DataFrame:
     """Write the plays of every scheduled game as CSV, and return the games with their bundles.
 
-    A game lies in one file, in play order. Games share files unless ``file_per_game`` is set, since
-    millions of tiny files would slow every reader. The table ``game_extracts`` lists all scheduled
-    games, the skipped ones with their reason.
+    A game lies in one file, in play order. The table ``game_extracts`` lists all scheduled games,
+    the skipped ones with their reason.
     """
     choices = warehouse.save("game_extracts", choose_documents(schedule_fetches, play_fetches))
     games = _bundled(choices, file_per_game)
@@ -171,31 +179,28 @@ def write_plays(
     return games
 
 
-def _extract_list(
-    spark: SparkSession, data_dir: str, out_dir: str | None, listing: SeasonList
+def extract_schedule(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_per_league: bool = False
 ) -> DataFrame:
-    warehouse = Warehouse.at(spark, out_dir)
-    write_list(warehouse, listing, read_table(spark, data_dir, listing.source))
-    fields = {name: kind.replace("date", "string") for name, kind in listing.target.columns.items()}
-    columns = {"league": "string", "season": "int", **fields}
-    written = read_csv(spark, csv_folder(warehouse, listing.target), columns)
-    # A path cannot hold empty text, and a league is never null.
-    return written.fillna({"league": ""})
-
-
-def extract_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each league's and season's games as CSV and return them; dates stay unchecked text."""
-    return _extract_list(spark, data_dir, out_dir, SCHEDULE_LIST)
+    fetches = read_table(spark, data_dir, SCHEDULE_DOCS)
+    return write_list(Warehouse.at(spark, out_dir), SCHEDULE_LIST, fetches, file_per_league)
 
 
-def extract_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_players(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_per_league: bool = False
+) -> DataFrame:
     """Write the players with their draft details as CSV, blanks as the word null; return them."""
-    return _extract_list(spark, data_dir, out_dir, PLAYER_LIST)
+    fetches = read_table(spark, data_dir, ROSTER_DOCS)
+    return write_list(Warehouse.at(spark, out_dir), PLAYER_LIST, fetches, file_per_league)
 
 
-def extract_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_teams(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_per_league: bool = False
+) -> DataFrame:
     """Write each league's and season's teams, franchise or not, as CSV and return them."""
-    return _extract_list(spark, data_dir, out_dir, TEAM_LIST)
+    fetches = read_table(spark, data_dir, ROSTER_DOCS)
+    return write_list(Warehouse.at(spark, out_dir), TEAM_LIST, fetches, file_per_league)
 
 
 def extract_plays(
@@ -212,7 +217,7 @@ def extract_plays(
     columns = {**STAGING_PBP.columns, "bundle": "string"}
     written = read_csv(spark, csv_folder(warehouse, STAGING_PBP), columns)
     ids = games.select("game_id", "game_code", F.col("bundle").cast("string"))
-    return written.join(ids, ["game_code", "bundle"]).select("game_id", *STAGING_PBP.columns)
+    return look_up(written, ids, ["game_code", "bundle"]).select("game_id", *STAGING_PBP.columns)
 
 
 def documents_to_parquet(

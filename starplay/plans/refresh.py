@@ -52,7 +52,6 @@ class SeasonRefresh:
                 self.warehouse,
                 listing,
                 read_table(spark, self.input_dir, listing.source).where(of_season),
-                apart_by=["season"],
             )
             for listing in (extract.TEAM_LIST, extract.PLAYER_LIST, extract.SCHEDULE_LIST)
         )

@@ -26,9 +26,7 @@ from starplay.sources.warehouse import ARRIVAL, Warehouse
 
 
 def _current_rows(spark: SparkSession, data_dir: str, listing: SeasonList) -> DataFrame:
-    """The entries of a list's newest documents, with empty text as null, as a refresh has it."""
-    fetches = read_table(spark, data_dir, listing.source)
-    return listing.rows(listing.parse(fetches)).replace("", None)
+    return listing.rows(listing.parse(read_table(spark, data_dir, listing.source)))
 
 
 def finished_plays(entries: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -37,6 +35,7 @@ def finished_plays(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     wanted = look_up(within_range_of(fetches, entries, "game_id"), scheduled, "game_id")
     as_scheduled = F.col("game_code") == F.col("scheduled_code")
     chosen = newest_readable(parse_games(wanted).where(as_scheduled & is_finished()), "game_code")
+    # Empty text becomes null, as it does in the CSV files of a refresh.
     return flatten_path(chosen, ["plays"], play_keys(), GAME, [ARRIVAL]).replace("", None)
 
 

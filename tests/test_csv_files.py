@@ -11,6 +11,7 @@ from datetime import timezone
 import pytest
 
 from starplay.plans.bulk_copy import copy_plays_to_staging
+from starplay.plans.extract import extract_players, extract_schedule, extract_teams
 from starplay.quality.deliveries import csv_load_errors, stale_csv_objects
 from starplay.schemas import CSV_OBJECTS, STAGING_PBP, STAGING_PLAYERS
 from starplay.sources.csv_files import parse_records, read_csv, write_csv
@@ -39,6 +40,16 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "csv"), STAGING_PLAYERS.columns), rows)
 
 
+@pytest.mark.parametrize("job", [extract_schedule, extract_players, extract_teams])
+@pytest.mark.parametrize("folders", [["season"], ["season", "league"]])
+def test_the_files_of_an_extract_hold_what_it_returns(spark, awkward_dir, tmp_path, job, folders):
+    result = job(spark, awkward_dir, tmp_path, file_per_league="league" in folders)
+    # A path cannot hold empty text.
+    expected = result.replace("", None, "league").select(*result.columns[2:], *folders)
+    (folder,) = (tmp_path / "csv").iterdir()
+    assert_rows(read_csv(spark, str(folder), dict(expected.dtypes)), expected)
+
+
 def test_records_are_read_as_the_csv_module_wrote_them(spark):
     records = [tuple(row.values()) for row in random_players(300)]
     objects = []

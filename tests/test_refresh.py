@@ -168,6 +168,7 @@ def test_an_update_adds_each_game_once_it_has_finished(spark, tmp_path, warehous
         ["no_such_job"],
         ["game_results", "--set", "places=1"],
         ["data_tests", "--set", "min_plays=x"],
+        ["extract_teams", "--set", "file_per_league=1"],
     ],
 )
 def test_wrong_arguments_are_refused(arguments, tmp_path):
