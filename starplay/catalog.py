@@ -36,6 +36,12 @@ def jobs() -> dict[str, Job]:
     return found
 
 
+def defaults(job: Job) -> dict[str, object]:
+    """The options of a job, each with the value that it has unless given."""
+    options = list(inspect.signature(job).parameters.values())[2:]
+    return {option.name: option.default for option in options}
+
+
 def result_sql(job: Job, suffix: str = "") -> str | None:
     """The SQL that states a job's result, or with ``suffix`` a part of it, if there is any."""
     package = job.__module__.rpartition(".")[0]

@@ -14,7 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from starplay.catalog import Job, jobs
+from starplay.catalog import Job, defaults, jobs
 from starplay.plans.incremental import PERIOD_DAYS, append_delivery, append_period
 from starplay.plans.intake import take_in
 from starplay.plans.publish import Releases
@@ -35,6 +35,12 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _job_named(name: str) -> Job:
+    if name not in jobs():
+        raise UsageError(f"there is no job {name!r}; the command 'jobs' lists them")
+    return jobs()[name]
+
+
 def _like(default: object, text: str) -> int | str:
     """Read text as a value of the default's type."""
     if isinstance(default, bool):
@@ -50,14 +56,13 @@ def _like(default: object, text: str) -> int | str:
 
 def _job_options(job: Job, assignments: Sequence[str]) -> dict[str, int | str]:
     """Read ``name=value`` texts as keyword arguments of the job."""
-    accepted = {p.name: p for p in list(inspect.signature(job).parameters.values())[2:]}
-    options = {}
+    accepted, options = defaults(job), {}
     for assignment in assignments:
         name, equals, value = assignment.partition("=")
         if not equals or name not in accepted:
             names = ", ".join(accepted) or "no options"
             raise UsageError(f"{job.__name__} takes {names}; got {assignment!r}")
-        options[name] = _like(accepted[name].default, value)
+        options[name] = _like(accepted[name], value)
     return options
 
 
@@ -121,9 +126,7 @@ def _published(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run any job by name, and show or save its result."""
-    if args.job not in jobs():
-        raise UsageError(f"there is no job {args.job!r}; the command 'jobs' lists them")
-    job = jobs()[args.job]
+    job = _job_named(args.job)
     options = _job_options(job, args.set)
     _deliver(job(build_session(args.master), args.data, **options), args)
 
@@ -136,9 +139,13 @@ def _sql(args: argparse.Namespace) -> None:
 
 
 def _jobs(args: argparse.Namespace) -> None:
-    """List the jobs."""
-    for name, job in jobs().items():
-        print(f"{name:32}{_summary(job)}")
+    """List the jobs, or describe one."""
+    if args.job:
+        job = _job_named(args.job)
+        options = [f"  --set {name}=  (default: {value})" for name, value in defaults(job).items()]
+        print(inspect.getdoc(job), "", *options, sep="\n")
+    else:
+        print(*(f"{name:32}{_summary(job)}" for name, job in jobs().items()), sep="\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -184,7 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
         reader.add_argument("--rows", type=int, default=20, help="how many rows to show")
         reader.add_argument("--save", help="new folder for the whole result, as Parquet")
 
-    command(_jobs, None)
+    command(_jobs, None).add_argument("job", nargs="?")
     return parser
 
 

@@ -163,7 +163,11 @@ def forecast_games(games: DataFrame, holdout_from: str = HOLDOUT_FROM) -> DataFr
 def shot_make_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout_from: str = HOLDOUT_FROM
 ) -> DataFrame:
-    """Learn the chance of a make from earlier shots, save the model, and score later shots."""
+    """Rate each later shot by its chance of going in, going by distance and shooter.
+
+    The model is learnt from the shots before ``holdout_from``, saved under ``models``, and read
+    back for scoring.
+    """
     plays = read_table(spark, data_dir, PLAY_BY_PLAY)
     is_later = F.col("game_date") >= F.lit(holdout_from).cast("date")
     folder = f"{Warehouse.at(spark, out_dir).root}/models/shot_make"
@@ -174,5 +178,8 @@ def shot_make_model(
 def game_winner_model(
     spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM
 ) -> DataFrame:
-    """Learn from past results to give win probabilities for later games, for previews."""
+    """Give the odds of each later game from the two teams' form up to the day before.
+
+    The outcome is returned beside the probability, so that the forecast can be checked.
+    """
     return forecast_games(score_games(read_table(spark, data_dir, PLAY_BY_PLAY)), holdout_from)

@@ -51,11 +51,18 @@ def rank_playmakers(assists: DataFrame, iterations: int = 20) -> DataFrame:
 def teammate_separation(
     spark: SparkSession, data_dir: str, name: str = FEATURED_PLAYER
 ) -> DataFrame:
-    """Count how many teammate links separate every player from the players with this full name."""
+    """Give every player's degrees of separation from a star, by way of teammates.
+
+    All players with that full name have ``links`` 0; it is null where no chain leads to them.
+    """
     stars = players_named(read_table(spark, data_dir, PLAYERS), name)
     return count_teammate_links(read_table(spark, data_dir, PLAY_BY_PLAY), stars)
 
 
 def assist_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank playmakers by their weight in the network of who assists whom."""
+    """Score passers so that setting up other good passers counts for more.
+
+    The scores are those of PageRank over the assists in each game's newest document, and add up to
+    1.
+    """
     return rank_playmakers(count_assists(read_bodies(spark, data_dir, PBP_DOCS)))

@@ -136,15 +136,18 @@ def rate_players(spells: DataFrame, prior_minutes: float = PRIOR_MINUTES) -> Dat
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate teams by point margin adjusted for the strength of their opponents."""
+    """Give a power rating per season and team, in which beating good teams counts for more."""
     return rate_teams(score_games(read_table(spark, data_dir, PLAY_BY_PLAY)))
 
 
 def opponent_adjusted_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each player's shooting, allowing for the defences faced and for few attempts."""
+    """Correct each player's make rate for strong or weak opponents and for small samples."""
     return rate_shooters(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def adjusted_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each player's effect on the margin, allowing for the other nine on court."""
+    """Estimate the points per 48 minutes that a player adds, whoever else is on court.
+
+    The raw margin stands beside it. Players with few minutes are pulled towards zero.
+    """
     return rate_players(find_spells(read_bodies(spark, data_dir, PBP_DOCS)))

@@ -79,10 +79,13 @@ def assign_archetypes(profiles: DataFrame, types: int = 4) -> DataFrame:
 
 
 def similar_shooters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find for every regular shooter the players with the most similar shot selection."""
+    """Name the players whose mix of near, middle and far shots is closest to a regular's.
+
+    The search is exact, though no player is compared with all others.
+    """
     return find_similar(build_shot_profiles(read_table(spark, data_dir, PLAY_BY_PLAY)), count)
 
 
 def shooter_archetypes(spark: SparkSession, data_dir: str, types: int = 4) -> DataFrame:
-    """Group the regular shooters into types by where they shoot from."""
+    """Sort the regular shooters into types, from rim finishers to long-range specialists."""
     return assign_archetypes(build_shot_profiles(read_table(spark, data_dir, PLAY_BY_PLAY)), types)

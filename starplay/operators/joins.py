@@ -21,7 +21,7 @@ _SALTABLE = ("inner", "left", "left_semi", "left_anti")
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The size of a table as JSON plus a word per field, which is more than it takes in memory."""
+    """The size of a table as JSON plus a word per field, which errs on the large side."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * (len(table.columns) + 1)
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 

@@ -40,7 +40,7 @@ def copy_objects(warehouse: Warehouse, objects: DataFrame, table: Table) -> Data
 def copy_plays_to_staging(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Stage the play files by column position; coordinates must be integers."""
+    """Stage the delivered play files, unless a coordinate in them is no integer."""
     objects = read_csv_objects(spark, data_dir, csv_dir)
     return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_PBP)
 
@@ -48,7 +48,7 @@ def copy_plays_to_staging(
 def copy_schedule_to_staging(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Stage the schedule files by column position; dates must be real."""
+    """Stage the delivered schedule files, unless a date in them is not a real one."""
     objects = read_csv_objects(spark, data_dir, csv_dir)
     return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_SCHEDULE)
 
@@ -56,7 +56,7 @@ def copy_schedule_to_staging(
 def copy_players_to_staging(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Stage the player files by column position, with every column as unchecked text."""
+    """Stage the delivered player files; all their values stay unchecked text."""
     objects = read_csv_objects(spark, data_dir, csv_dir)
     return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_PLAYERS)
 
@@ -64,6 +64,6 @@ def copy_players_to_staging(
 def copy_teams_to_staging(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Stage the team files by column position, checking the franchise flag and the tricode."""
+    """Stage the delivered team files, unless they hold a bad flag or an overlong tricode."""
     objects = read_csv_objects(spark, data_dir, csv_dir)
     return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_TEAMS)

@@ -182,7 +182,10 @@ def write_plays(
 def extract_schedule(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_per_league: bool = False
 ) -> DataFrame:
-    """Write each league's and season's games as CSV and return them; dates stay unchecked text."""
+    """Write the games of every league's current schedule as CSV, and return them.
+
+    Repeated entries stay and dates remain unchecked text; checking them is left to the load.
+    """
     fetches = read_table(spark, data_dir, SCHEDULE_DOCS)
     return write_list(Warehouse.at(spark, out_dir), SCHEDULE_LIST, fetches, file_per_league)
 
@@ -190,7 +193,11 @@ def extract_schedule(
 def extract_players(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_per_league: bool = False
 ) -> DataFrame:
-    """Write the players with their draft details as CSV, blanks as the word null; return them."""
+    """Write every league's current player list as CSV, and return it.
+
+    The nested draft becomes four columns. Blank text is written as the word null, to tell it from a
+    value that the feed left out.
+    """
     fetches = read_table(spark, data_dir, ROSTER_DOCS)
     return write_list(Warehouse.at(spark, out_dir), PLAYER_LIST, fetches, file_per_league)
 
@@ -198,7 +205,7 @@ def extract_players(
 def extract_teams(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_per_league: bool = False
 ) -> DataFrame:
-    """Write each league's and season's teams, franchise or not, as CSV and return them."""
+    """Write every league's current team list as CSV, guest sides included, and return it."""
     fetches = read_table(spark, data_dir, ROSTER_DOCS)
     return write_list(Warehouse.at(spark, out_dir), TEAM_LIST, fetches, file_per_league)
 
@@ -206,7 +213,10 @@ def extract_teams(
 def extract_plays(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_per_game: bool = False
 ) -> DataFrame:
-    """Write the plays of all scheduled games as CSV and return them; a failed game is skipped."""
+    """Write the plays of all scheduled games as CSV, and return them as read back.
+
+    A game without a readable document is left out whole, and never stops the others.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     games = write_plays(
         warehouse,

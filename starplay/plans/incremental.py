@@ -186,15 +186,21 @@ def _upsert(spark: SparkSession, data_dir: str, out_dir: str | None, table: Tabl
 
 
 def upsert_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the staged player list into the players table, leaving one row per player."""
+    """Bring the stored players up to date with the staged ones; each id ends up once.
+
+    A staged row wins whole, and ``outcome`` says what happened to each player.
+    """
     return _upsert(spark, data_dir, out_dir, PLAYERS)
 
 
 def upsert_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the staged team list into the teams table; unlisted teams stay for their old plays."""
+    """Bring the stored teams up to date with the staged ones; each id ends up once.
+
+    Teams that are no longer listed stay, because old plays still name them.
+    """
     return _upsert(spark, data_dir, out_dir, TEAMS)
 
 
 def upsert_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the staged schedule into the schedule table, leaving one row per game."""
+    """Bring the stored schedule up to date with the staged one; each code ends up once."""
     return _upsert(spark, data_dir, out_dir, GAME_SCHEDULE)

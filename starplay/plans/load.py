@@ -70,14 +70,21 @@ def column_census(name: str, rows: DataFrame) -> DataFrame:
 
 
 def load_play_by_play(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the fact from staging, dated, keyed and with one folder per day, and return it."""
+    """Replace the fact by the staged plays, each with its game's date and a new key.
+
+    As in any join, an unscheduled game vanishes and one scheduled twice is doubled;
+    ``load_reconciliation`` predicts both.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     fill_fact(warehouse, data_dir)
     return warehouse.read(PLAY_BY_PLAY)
 
 
 def load_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the staged schedule, players and teams to their tables; return all rows as text."""
+    """Add all staged dimension rows that have a key, and return the three tables as text.
+
+    Nothing is merged, so running this twice doubles the rows. The upserts are safe to repeat.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     warehouse.start_from(data_dir, DIMENSIONS)
     insert_dimensions(warehouse, data_dir)
@@ -92,7 +99,10 @@ def load_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def rebuild_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop, recreate and refill the star so that no old row survives; return a census of it."""
+    """Start the star afresh from staging, and count the values in each of its columns.
+
+    The counts show at a glance whether a table or a column came out empty.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     warehouse.recreate(STAR)
     side_by_side(

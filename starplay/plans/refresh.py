@@ -129,7 +129,11 @@ def refresh(
 def season_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: int = 2019
 ) -> DataFrame:
-    """Refresh one season from its fetched documents and return the fact, even if a test failed."""
+    """Build a warehouse for one season out of its documents, and return the fact.
+
+    Whatever the warehouse held is replaced. A failed data test is logged and kept in
+    ``test_report``, but the rows are returned all the same, so that the failure can be looked into.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     refresh(spark, season, data_dir, warehouse.root)
     return warehouse.read(PLAY_BY_PLAY)
@@ -138,7 +142,10 @@ def season_refresh(
 def season_refresh_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: int = 2020
 ) -> DataFrame:
-    """Rehearse recovery: stop a refresh twice, resume it, and count each game's plays and keys."""
+    """Rehearse recovery: interrupt a refresh twice, resume it, and count what it loaded.
+
+    Returns each game's ``plays`` and ``distinct_keys``, which match those of an undisturbed run.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     for stop_after in ("extract", "insert_fact"):
         SeasonRefresh(season, data_dir, warehouse).run(resume=True, stop_after=stop_after)

@@ -65,7 +65,8 @@ def update_from_documents(
 ) -> DataFrame:
     """Append the newly finished games and merge the newest lists; return the games appended.
 
-    With ``period``, only the games of the day, week or month before ``run_date`` (today) are taken.
+    With ``period``, only the games of the day, week or month before ``run_date`` (by default today)
+    are taken. Of a player's or team's rows, that of the latest season counts.
     """
     warehouse = Warehouse.at(spark, out_dir)
     schedule = _current_rows(spark, data_dir, SCHEDULE_LIST)

@@ -120,18 +120,30 @@ def track_listed_teams(fetches: DataFrame) -> DataFrame:
 
 
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report games added, removed, rescheduled or relocated from one schedule fetch to the next."""
+    """Tell how each readable schedule differs from its league's previous one.
+
+    One row per later document and game, which was added, removed, rescheduled or relocated. Of
+    repeated entries, a document's last counts.
+    """
     return compare_schedules(read_table(spark, data_dir, SCHEDULE_DOCS))
 
 
 def play_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how each refetch of a game changed its plays, to see which games need reloading."""
+    """Count the plays that each refetch kept, added and removed.
+
+    A removed play means that the scorer's table corrected the game, so a loaded copy is out of
+    date. Only the loaded fields are compared, and their order is ignored.
+    """
     return compare_plays(read_bodies(spark, data_dir, PBP_DOCS))
 
 
 def player_team_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each player's listed team over time, as a slowly changing dimension, and return it."""
+    """Store from when to when the rosters listed each player under each team.
+
+    The players table knows only the present. ``valid_to`` is null for the current period, and going
+    unlisted does not end one.
+    """
     history = track_listed_teams(read_table(spark, data_dir, ROSTER_DOCS))
     return Warehouse.at(spark, out_dir).save("player_team_history", history)

@@ -87,6 +87,10 @@ def enforce(report: DataFrame) -> None:
 
 
 def data_tests(spark: SparkSession, data_dir: str, min_plays: int = MIN_PLAYS) -> DataFrame:
-    """Test a loaded star: no repeated players, teams or games, and more than ten plays."""
+    """Say whether a loaded star is fit for use: unique dimension keys and a filled fact.
+
+    One row per test. ``observed`` counts the repeated non-null keys or, for the fact, its rows, of
+    which there must be more than ``min_plays``.
+    """
     tables = (PLAY_BY_PLAY, GAME_SCHEDULE, PLAYERS, TEAMS)
     return check_star(*(read_table(spark, data_dir, table) for table in tables), min_plays)

@@ -73,10 +73,18 @@ def find_sequence_faults(fetches: DataFrame) -> DataFrame:
 
 
 def shot_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shots that the reports may miscount, as their code, wording or location disagree."""
+    """List the shots that the reports may miscount, as their code, wording or location disagree.
+
+    The ``conflict`` is wording (the reports' phrases miss it), code (worded as a shot only),
+    outcome, location (none on the court) or range (on the wrong side of the three-point line).
+    """
     return find_conflicting_shots(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def play_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find games whose newest document has lost, repeated or misplaced plays."""
+    """Find games whose newest document has lost, repeated or misplaced plays.
+
+    The signs are a play number that does not rise, a clock that runs backwards, and a score that
+    falls or gains more than three points at once.
+    """
     return find_sequence_faults(read_bodies(spark, data_dir, PBP_DOCS))

@@ -49,5 +49,8 @@ def csv_load_errors(
 
 
 def stale_csv_objects(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Find leftover play files that would load a game twice. No file is deleted."""
+    """Name the play files that a later file of the same game has superseded.
+
+    The bulk copy takes every file, so these would double their games. None is deleted here.
+    """
     return find_stale_objects(read_csv_objects(spark, data_dir, csv_dir))

@@ -133,25 +133,39 @@ def count_play_fields(fetches: DataFrame) -> DataFrame:
 
 
 def skipped_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine, with body and reason, every play document that the extract passes over."""
+    """Store each play fetch that the extract cannot use, with its body and its fault.
+
+    ``has_good_copy`` tells a harmless failure from one that leaves the game unloaded.
+    """
     faulty = find_faulty_documents(read_bodies(spark, data_dir, PBP_DOCS))
     stored = Warehouse.at(spark, out_dir).save("skipped_documents", faulty)
     return stored.select("doc_id", "game_id", "reason", "has_good_copy")
 
 
 def games_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the scheduled games that still lack a complete document: the next fetch's work list."""
+    """Tell the downloader which scheduled games it has to ask for again.
+
+    A game is done once any fetch holds its final play. The ``status`` of the others is
+    never_fetched, no_plays or unfinished.
+    """
     return find_incomplete_games(
         read_table(spark, data_dir, SCHEDULE_DOCS), read_bodies(spark, data_dir, PBP_DOCS)
     )
 
 
 def feed_delays(spark: SparkSession, data_dir: str, load_hour: int = DAILY_LOAD_HOUR) -> DataFrame:
-    """Show how many games are complete in time for the next morning's load, and how late."""
+    """Show how many games are complete in time for the next morning's load, and how late.
+
+    Hours run from the start of the game's day to the first fetch that holds its final play.
+    """
     schedules = read_table(spark, data_dir, SCHEDULE_DOCS)
     return measure_delays(schedules, read_bodies(spark, data_dir, PBP_DOCS), load_hour)
 
 
 def document_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which play fields each season delivers, to notice new, lost and patchy ones."""
+    """Count per season how often each JSON key of a play is filled, null or absent.
+
+    The keys are discovered, not declared, so a change in the feed shows here before it empties a
+    column. ``needed`` marks those that the loads read.
+    """
     return count_play_fields(read_bodies(spark, data_dir, PBP_DOCS))

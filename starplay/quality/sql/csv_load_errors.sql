@@ -17,16 +17,14 @@ WITH files AS (
 )
 SELECT object_key, record_no::INT AS record_no,
        CASE
-           WHEN unclosed OR len(f) <> CASE folder WHEN 'Schedule' THEN 6 WHEN 'Players'
-               THEN 17 ELSE 8 END
+           WHEN unclosed
+               OR len(f) <> CASE folder WHEN 'Schedule' THEN 6 WHEN 'Players' THEN 17 ELSE 8 END
                THEN 'field_count'
-           WHEN folder = 'PlayByPlay'
-               AND f[4] IS NOT NULL
-                   AND try_cast(regexp_extract(f[4], '^([+-]?\d+)(\.0)?$', 1) AS INT) IS NULL
+           WHEN folder = 'PlayByPlay' AND f[4] IS NOT NULL
+               AND try_cast(regexp_extract(f[4], '^([+-]?\d+)(\.0)?$', 1) AS INT) IS NULL
                THEN 'integer'
-           WHEN folder = 'PlayByPlay'
-               AND f[5] IS NOT NULL
-                   AND try_cast(regexp_extract(f[5], '^([+-]?\d+)(\.0)?$', 1) AS INT) IS NULL
+           WHEN folder = 'PlayByPlay' AND f[5] IS NOT NULL
+               AND try_cast(regexp_extract(f[5], '^([+-]?\d+)(\.0)?$', 1) AS INT) IS NULL
                THEN 'integer'
            WHEN folder = 'Schedule'
                AND f[3] IS DISTINCT FROM strftime(try_cast(f[3] AS DATE), '%Y-%m-%d')

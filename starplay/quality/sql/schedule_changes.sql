@@ -21,8 +21,8 @@ SELECT coalesce(later.doc_id, earlier.next_id) AS doc_id,
        CASE
            WHEN earlier.game_id IS NULL THEN 'added'
            WHEN later.game_id IS NULL THEN 'removed'
-           WHEN [earlier.code, earlier.day] IS DISTINCT
-           FROM [later.code, later.day] THEN 'rescheduled'
+           WHEN [earlier.code, earlier.day] IS DISTINCT FROM [later.code, later.day]
+               THEN 'rescheduled'
            WHEN [earlier.arena, earlier.city, earlier.state]
                IS DISTINCT FROM [later.arena, later.city, later.state] THEN 'relocated'
        END AS change_kind,

@@ -105,7 +105,10 @@ def reconcile_load(staged: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def staging_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the staged rows that break the data dictionary, rule by rule."""
+    """Count the staged rows that break each rule of the data dictionary.
+
+    One row per rule, broken or not, so that the counts can be followed from delivery to delivery.
+    """
     return union_all(
         count_violations(read_table(spark, data_dir, table), rules)
         for table, rules in staging_rules().items()
@@ -113,14 +116,21 @@ def staging_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every staged column, telling null, blank text and the word null apart."""
+    """Describe each staged column: its gaps, its number of values and its longest value.
+
+    Null, blank text and the word null are counted apart, since reports treat them differently.
+    """
     return union_all(
         profile_columns(table.name, read_table(spark, data_dir, table)) for table in STAGING
     )
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every staged game: whether the fact load keeps, drops or multiplies its plays."""
+    """Predict per game code how many rows the fact load will make of the staged plays.
+
+    The ``status`` is ok, or else says why the numbers differ: no_plays, unscheduled, undated or
+    multiplied.
+    """
     return reconcile_load(
         read_table(spark, data_dir, STAGING_PBP), read_table(spark, data_dir, STAGING_SCHEDULE)
     )

@@ -130,7 +130,10 @@ def find_namesakes(players: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated keys behind a failed duplicate test, and whether their rows conflict."""
+    """Explain a failed data test: which dimension keys repeat, and in how many versions.
+
+    Keys with one version can simply be collapsed; the others need a decision.
+    """
     return union_all(
         find_duplicates(read_table(spark, data_dir, table), table.key).select(
             F.lit(table.name).alias("table_name"), "*"
@@ -140,7 +143,10 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that break the star's four foreign keys."""
+    """List the ids that plays or players use but their dimension lacks, with their rows.
+
+    ``is_placeholder`` marks the feed's stand-ins for nobody, which are no real loss.
+    """
     return union_all(
         find_orphans(
             read_table(spark, data_dir, source), read_table(spark, data_dir, target), target.key
@@ -150,24 +156,36 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each game code consists of the game's date and two known tricodes."""
+    """Take each schedule row's code apart and compare it with the date and the teams.
+
+    Reports read home and away from the code, so they go wrong where the ``status`` is not ok.
+    """
     return audit_game_codes(
         read_table(spark, data_dir, GAME_SCHEDULE), read_table(spark, data_dir, TEAMS)
     )
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare counted points with the running score in the text, to find lost or doubled plays."""
+    """Hold each team's summed points in a game against the total that its plays announce.
+
+    A positive ``difference`` suggests doubled plays, a negative one lost or garbled ones.
+    """
     return reconcile_scores(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def event_code_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive from the plays the lookup of event and make codes that the feed does not supply."""
+    """Explain the feed's undocumented codes by the plays that carry them.
+
+    One row per event and make code, with its share of the event and its first description.
+    """
     return catalog_event_codes(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def namesake_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find players who share a full name, and whose figures a lookup by name would merge."""
+    """List the ids behind every full name that is not unique, with their activity.
+
+    The dashboard adds namesakes together; this shows which ``player_id`` to ask for instead.
+    """
     return find_namesakes(
         read_table(spark, data_dir, PLAYERS), read_table(spark, data_dir, PLAY_BY_PLAY)
     )

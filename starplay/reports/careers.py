@@ -86,17 +86,26 @@ def compare_backgrounds(plays: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def typed_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the player table into typed heights, weights, birth dates and draft details."""
+    """Give the players with numbers, dates and flags in place of text.
+
+    Rows are neither merged nor dropped. A value that cannot be read becomes null.
+    """
     return type_players(read_table(spark, data_dir, PLAYERS))
 
 
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct from the plays which teams each player played for, and when."""
+    """Trace each career as a sequence of spells with one team, as the plays show it.
+
+    A return to a former team opens a new spell; a new season does not.
+    """
     return find_stints(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def scoring_by_background(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare colleges, countries and draft classes by the points of their players."""
+    """Sum up career points by college, by country and by draft year.
+
+    Listed players without plays count with none, and a missing label reads unknown.
+    """
     return compare_backgrounds(
         read_table(spark, data_dir, PLAY_BY_PLAY), read_table(spark, data_dir, PLAYERS)
     )

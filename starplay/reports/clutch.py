@@ -49,5 +49,9 @@ def split_clutch_shots(fetches: DataFrame) -> DataFrame:
 
 
 def clutch_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure shooting late in close games, by the clock and score of the raw documents."""
+    """Set a player's shooting in clutch time against the rest of the season's.
+
+    The fact has neither clock nor score, so this reads each game's newest document. The gap is the
+    one before the shot.
+    """
     return split_clutch_shots(read_bodies(spark, data_dir, PBP_DOCS))

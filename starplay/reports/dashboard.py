@@ -91,7 +91,10 @@ def look_up_splits(plays: DataFrame, wanted: DataFrame) -> DataFrame:
 def player_profile(
     spark: SparkSession, data_dir: str, name: str = FEATURED_PLAYER, player_id: str | None = None
 ) -> DataFrame:
-    """Look up a player by full name: position, college and each franchise they made plays for."""
+    """Fill the dashboard's header: who this is, and for which franchises they have played.
+
+    One row per id and franchise, so trades and namesakes give several.
+    """
     return look_up_profile(
         read_table(spark, data_dir, PLAY_BY_PLAY),
         players_named(read_table(spark, data_dir, PLAYERS), name, player_id),
@@ -102,7 +105,10 @@ def player_profile(
 def monthly_shooting_splits(
     spark: SparkSession, data_dir: str, name: str = FEATURED_PLAYER, player_id: str | None = None
 ) -> DataFrame:
-    """Give a named player's two-point, three-point and free-throw percentages, month by month."""
+    """Fill the dashboard's chart: how one player's shooting went from month to month.
+
+    One row per month with any play. The three rates are fractions, null without an attempt.
+    """
     return look_up_splits(
         read_table(spark, data_dir, PLAY_BY_PLAY),
         players_named(read_table(spark, data_dir, PLAYERS), name, player_id),
@@ -112,7 +118,7 @@ def monthly_shooting_splits(
 def dashboard_player_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every player's profile, sorted by name, so that readers need not scan the plays."""
+    """Store the profiles of all players, sorted by name, for the dashboard to look up."""
     profiles = build_profiles(
         *(read_table(spark, data_dir, table) for table in (PLAY_BY_PLAY, PLAYERS, TEAMS))
     )

@@ -166,17 +166,24 @@ def trace_flow(plays: DataFrame) -> DataFrame:
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive every game's final score and winner from its plays."""
+    """Add up the plays of each game into a result; a level game has no winner."""
     return score_games(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each season's conference standings of the franchises."""
+    """Rank the franchises of each conference and season by their share of wins.
+
+    Point margin, then the id, breaks ties. Games against guest sides count too.
+    """
     return build_standings(
         read_table(spark, data_dir, PLAY_BY_PLAY), read_table(spark, data_dir, TEAMS)
     )
 
 
 def game_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each game's lead changes, largest lead, longest run and comeback, for match reports."""
+    """Sum up the drama of each game in four figures, for its match report.
+
+    Plays are followed in key order. The ``comeback`` is the largest deficit that the winner
+    overcame, and null if the game ended level.
+    """
     return trace_flow(read_table(spark, data_dir, PLAY_BY_PLAY))

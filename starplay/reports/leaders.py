@@ -78,13 +78,16 @@ def rank_jump_shooters(
 
 
 def top_three_point_shooters(spark: SparkSession, data_dir: str, places: int = PLACES) -> DataFrame:
-    """List the top players by three-point attempts and by threes made."""
+    """Name who takes the most threes and who makes the most, as two rankings."""
     plays = read_table(spark, data_dir, PLAY_BY_PLAY)
     return rank_shooters(plays, read_table(spark, data_dir, PLAYERS), "3pt", places)
 
 
 def top_two_point_shooters(spark: SparkSession, data_dir: str, places: int = PLACES) -> DataFrame:
-    """List the top players by two-point attempts and makes; only jump shots count as such."""
+    """Name who takes the most jump shots and who makes the most, as two rankings.
+
+    The dashboard measures two-point shooting by jump shots alone, and so does this.
+    """
     plays = read_table(spark, data_dir, PLAY_BY_PLAY)
     return rank_shooters(plays, read_table(spark, data_dir, PLAYERS), "2pt", places)
 
@@ -92,6 +95,9 @@ def top_two_point_shooters(spark: SparkSession, data_dir: str, places: int = PLA
 def jump_shot_leaders_by_distance(
     spark: SparkSession, data_dir: str, places: int = PLACES, min_attempts: int = 1
 ) -> DataFrame:
-    """Find the most efficient jump shooters at 10, 15 and 20 feet from the rim."""
+    """Rank jump shooters by their share of makes from around 10, 15 and 20 feet.
+
+    By default a single attempt qualifies; raise ``min_attempts`` for a list fit to print.
+    """
     plays, players = read_table(spark, data_dir, PLAY_BY_PLAY), read_table(spark, data_dir, PLAYERS)
     return rank_jump_shooters(plays, players, places=places, min_attempts=min_attempts)

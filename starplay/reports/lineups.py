@@ -147,7 +147,7 @@ def compare_on_off(lineups: DataFrame) -> DataFrame:
 
 
 def lineup_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the five-player lineups from substitutions, and give their minutes and margins."""
+    """Tell how long each five played together in a season, and how the score moved."""
     return total_lineups(find_spells(read_bodies(spark, data_dir, PBP_DOCS)))
 
 

@@ -84,22 +84,31 @@ def sample_shots(plays: DataFrame, per_team: int = SHOTS_PER_TEAM, seed: int = 0
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different players and games appear per month, per year and overall."""
+    """Show at little cost how many players and games the fact covers in each span of time.
+
+    A ``span`` is a month, a year or all. Plays are exact, the other two are sketched.
+    """
     return estimate_coverage(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def approx_shot_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from how far each team shoots in each season."""
+    """Describe each team's range in a season by approximate quartiles of its shots, in feet."""
     return estimate_shot_distances(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def frequent_play_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the common two-word phrases, which show the spellings that the shot filters miss."""
+    """List the pairs of words that descriptions use most, in their exact case.
+
+    The reports match fixed phrases, so a new wording in the feed should be noticed here.
+    """
     return count_phrases(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def shot_chart_sample(
     spark: SparkSession, data_dir: str, per_team: int = SHOTS_PER_TEAM, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable random sample of each team's shots, for scatter charts."""
+    """Pick a fixed number of each team's shots at random, few enough to plot.
+
+    The same ``seed`` picks the same shots, so a published chart does not flicker.
+    """
     return sample_shots(read_table(spark, data_dir, PLAY_BY_PLAY), per_team, seed)

@@ -88,5 +88,8 @@ def rate_possessions(events: DataFrame) -> DataFrame:
 
 
 def possession_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team's pace and its points scored and allowed per hundred possessions."""
+    """Rate offence and defence per hundred possessions, so that tempo does not distort them.
+
+    One row per season and team; ``pace`` is one side's possessions in 48 minutes.
+    """
     return rate_possessions(game_events(read_bodies(spark, data_dir, PBP_DOCS)))

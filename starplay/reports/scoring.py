@@ -121,20 +121,30 @@ def track_form(plays: DataFrame, recent_games: int = 5) -> DataFrame:
 
 
 def player_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each player's box score for every game."""
+    """Total points, shots, rebounds, turnovers and fouls per game and player."""
     return build_box_scores(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def player_season_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each player's season by effective and true shooting, and rank the regular shooters."""
+    """Tell how many points a player's attempts brought in each season, as two usual rates.
+
+    ``effective_pct`` credits threes, and ``true_pct`` free throws too. ``percentile`` is the share
+    of the season's regulars with a lower ``effective_pct``; other players have none.
+    """
     return rate_seasons(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def daily_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each game day's three best scoring performances, for the next day's show."""
+    """Pick the podium of scorers for every day with games, and flag career highs.
+
+    Ties share a place, so a day may have more than three rows.
+    """
     return rank_daily_scorers(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
 def rolling_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each player's scoring over the last five games, beside the running career total."""
+    """Show after each game whether a player is above or below their usual scoring.
+
+    Games are numbered across teams and seasons, and the last five make up ``recent_avg``.
+    """
     return track_form(read_table(spark, data_dir, PLAY_BY_PLAY))

@@ -185,14 +185,18 @@ def find_streaks(plays: DataFrame) -> DataFrame:
 
 
 def shooting_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give shooting totals by team, division, conference and season, for drill-down reports."""
+    """Total the shots of each team, division, conference and season in one table.
+
+    ``level_name`` says which a row is. Teams without a listed group count under unknown, so that
+    every level has the same sum.
+    """
     return roll_up_shooting(
         read_table(spark, data_dir, PLAY_BY_PLAY), read_table(spark, data_dir, TEAMS)
     )
 
 
 def player_shot_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin every player's shots into five-foot cells and compare each with everyone's shooting."""
+    """Give the data of a heat map per player: volume and accuracy in five-foot squares."""
     return chart_shots(read_table(spark, data_dir, PLAY_BY_PLAY))
 
 
@@ -202,19 +206,25 @@ def shot_value_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_away_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each team's shooting at home and away, season by season."""
+    """Tell per season whether a team shoots better on its own court than on the road.
+
+    Shots are left out where the game code does not hold the team's tricode.
+    """
     return split_home_away(
         read_table(spark, data_dir, PLAY_BY_PLAY), read_table(spark, data_dir, TEAMS)
     )
 
 
 def arena_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare shooting across arenas, to see where shots fall best."""
+    """Give the make rates of both teams together at each venue."""
     return compare_arenas(
         read_table(spark, data_dir, PLAY_BY_PLAY), read_table(spark, data_dir, GAME_SCHEDULE)
     )
 
 
 def shooting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the longest runs of made and of missed shots for every player and every team."""
+    """Give each player's and team's record for consecutive makes and for consecutive misses.
+
+    ``made_from_pk_id`` points to the first shot of the earliest such run of makes.
+    """
     return find_streaks(read_table(spark, data_dir, PLAY_BY_PLAY))

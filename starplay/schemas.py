@@ -31,12 +31,16 @@ def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
-_ADDRESS = {"doc_id": "bigint", "league": "string", "season": "int"}
-_RESPONSE = {"fetched_at": "timestamp_ntz", "body": "string"}
+def _fetches(name: str, *address: str) -> Table:
+    """A table with one row per request; ``address`` says what was asked for in the season."""
+    request = {"doc_id": "bigint", "league": "string", "season": "int"} | _text(*address)
+    response = {"fetched_at": "timestamp_ntz", "body": "string"}
+    return Table(name, request | response, key="doc_id", partition="season", few_partitions=True)
 
-SCHEDULE_DOCS = Table("schedule_docs", _ADDRESS | _RESPONSE, key="doc_id")
-PBP_DOCS = Table("pbp_docs", _ADDRESS | _text("game_id") | _RESPONSE, key="doc_id")
-ROSTER_DOCS = Table("roster_docs", _ADDRESS | _text("kind") | _RESPONSE, key="doc_id")
+
+SCHEDULE_DOCS = _fetches("schedule_docs")
+PBP_DOCS = _fetches("pbp_docs", "game_id")
+ROSTER_DOCS = _fetches("roster_docs", "kind")
 CSV_OBJECTS = Table(
     "csv_objects",
     {"object_key": "string", "written_at": "timestamp_ntz", "body": "string"},

@@ -135,9 +135,9 @@ class Warehouse:
     ) -> int:
         """Add rows, all or none, under new surrogate keys; return the lowest key they may have.
 
-        ``stored`` is the table as ``read_for_update`` gave it. The append counts once the marker
-        ``receipt`` exists. A caller that may repeat itself, such as a stream, names that marker
-        and checks for it first.
+        ``stored`` is the partitioned table as ``read_for_update`` gave it. The append counts once
+        the marker ``receipt`` exists. A caller that may repeat itself, such as a stream, names
+        that marker and checks for it first.
         """
         receipt = receipt or f"_journal/receipts/{uuid.uuid4().hex}"
         first_key = self._next_key(table, stored)
@@ -236,12 +236,8 @@ class Warehouse:
             nothing.write.parquet(f"{self.path(table)}/{emptied}", mode="overwrite")
 
     def _undo_append(self, table: Table, first_key: int) -> None:
-        if not files.exists(self.spark, self.path(table)):
-            return
-        stored = self.read(table)
-        appended = F.col(table.key) >= first_key
-        partitions = None
-        if table.partition:
+        if self.exists(table):
+            stored, appended = self.read(table), F.col(table.key) >= first_key
             partitions = partitions_of(table, stored.where(appended))
-            stored = in_partitions(table, stored, partitions)
-        self.rewrite(table, stored.where(~appended), partitions)
+            kept = in_partitions(table, stored, partitions).where(~appended)
+            self.rewrite(table, kept, partitions)

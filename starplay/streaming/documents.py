@@ -136,7 +136,10 @@ def stream_play_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_play_ticker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn repeated fetches of whole games into a feed with each new or corrected play once."""
+    """Emit a play when it is first seen, and again only if it is corrected.
+
+    Every fetch repeats the whole game, so the stream remembers all versions that it has emitted.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     versions = play_versions(stream_table(spark, data_dir, PBP_DOCS))
     drain(warehouse, play_ticker=append_to(warehouse, PLAY_TICKER, versions))

@@ -77,7 +77,10 @@ def update_leaders(warehouse: Warehouse, changed: DataFrame) -> None:
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Date and key staged plays as they arrive, and append them to the warehouse's fact."""
+    """Load newly staged files into the fact, each play once and with its game's latest date.
+
+    Plays of games without a date go to ``undated_arrivals``.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     games = checkpoint(game_dates(read_table(spark, data_dir, STAGING_SCHEDULE)))
     writer = stream_table(spark, data_dir, STAGING_PBP).writeStream.foreachBatch(
@@ -90,7 +93,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def stream_shooting_leaders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each season's top five three-point and jump shooters current as plays arrive."""
+    """Maintain a stored board of who has made the most threes and jump shots in each season."""
     warehouse = Warehouse.at(spark, out_dir)
     totals = total_shots(stream_table(spark, data_dir, PLAY_BY_PLAY))
     updates = totals.writeStream.outputMode("update")
