@@ -15,6 +15,9 @@ from starplay.session import checkpoint, rows_per_task
 # this many rows.
 MAX_HOT_KEYS = 100_000
 
+# No cluster runs more tasks at once, so finer portions would only cost more copies.
+MAX_PORTIONS = 100_000
+
 # The column that says over how many tasks the rows of a key are to be spread.
 PORTIONS = "_portions"
 
@@ -35,8 +38,9 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """Count the rows of each key, null included; return None if no key is hot."""
         key_types = rows.select(*keys).schema.toNullable()
-        needed = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias(PORTIONS)
-        hot = rows.groupBy(_digest(keys, key_types)).agg(needed).where(F.col(PORTIONS) > 1)
+        needed = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))
+        portions = F.least(needed, F.lit(MAX_PORTIONS)).alias(PORTIONS)
+        hot = rows.groupBy(_digest(keys, key_types)).agg(portions).where(F.col(PORTIONS) > 1)
         hottest = checkpoint(hot.orderBy(F.desc(PORTIONS)).limit(MAX_HOT_KEYS))
         return None if hottest.isEmpty() else cls(hottest, key_types)
 

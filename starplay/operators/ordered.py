@@ -24,7 +24,7 @@ _UNCUT = -1
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``, ascending and without ties in a group."""
+    """Rows grouped by ``keys`` and sorted by ``order``, ascending; ties fall either way."""
 
     placed: DataFrame
     keys: Sequence[str]

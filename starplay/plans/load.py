@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starplay.operators.combine import union_all
 from starplay.operators.joins import look_up
+from starplay.operators.ordered import OrderedGroups
 from starplay.schemas import DIMENSIONS, PLAY_BY_PLAY, STAGING_PBP, STAGING_SCHEDULE, STAR, Table
 from starplay.session import side_by_side
 from starplay.sources.tables import read_table
@@ -26,14 +27,22 @@ def date_plays(staged: DataFrame, schedule: DataFrame) -> DataFrame:
     return look_up(coded.withColumn(ARRIVAL, F.monotonically_increasing_id()), dates, "game_code")
 
 
-def fill_fact(warehouse: Warehouse, staging_dir: str) -> None:
+def with_dense_keys(plays: DataFrame) -> DataFrame:
+    """Number dated plays 0, 1, 2 in the order of their days, which takes a sort of all of them."""
+    everything = plays.withColumn("group", F.lit(0))
+    ordered = OrderedGroups.split(everything, ["group"], ["game_date", "game_code", ARRIVAL])
+    return ordered.running_sums(place=F.lit(1)).rows.withColumn("pk_id", F.col("place") - 1)
+
+
+def fill_fact(warehouse: Warehouse, staging_dir: str, dense_keys: bool = False) -> None:
     """Replace the fact by the staged plays; those whose game has no date go to undated_plays."""
     staged = read_table(warehouse.spark, staging_dir, STAGING_PBP)
     schedule = read_table(warehouse.spark, staging_dir, STAGING_SCHEDULE)
     undated = schedule.where(F.col("game_date").isNull()).select("game_id", "game_code")
+    plays = date_plays(staged, schedule)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.overwrite(PLAY_BY_PLAY, date_plays(staged, schedule)),
+        lambda: warehouse.overwrite(PLAY_BY_PLAY, with_dense_keys(plays) if dense_keys else plays),
         lambda: warehouse.save("undated_plays", look_up(staged, undated, "game_code")),
     )
 
@@ -69,14 +78,17 @@ def column_census(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def load_play_by_play(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_play_by_play(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dense_keys: bool = False
+) -> DataFrame:
     """Replace the fact by the staged plays, each with its game's date and a new key.
 
     As in any join, an unscheduled game vanishes and one scheduled twice is doubled;
-    ``load_reconciliation`` predicts both.
+    ``load_reconciliation`` predicts both. Keys have gaps unless ``dense_keys`` is set, which is
+    slower but lets them fit a 32-bit column elsewhere.
     """
     warehouse = Warehouse.at(spark, out_dir)
-    fill_fact(warehouse, data_dir)
+    fill_fact(warehouse, data_dir, dense_keys)
     return warehouse.read(PLAY_BY_PLAY)
 
 

@@ -13,6 +13,7 @@ class Table:
     ``key`` is declared but not enforced; the data tests check it. ``partition`` names the column
     that gets one folder per value, and ``order`` the sort order inside each file. Rows are shuffled
     to their partition before a write, unless there are ``few_partitions`` for each task to fill.
+    The ``searched`` columns get Bloom filters, so that a lookup skips row groups without its value.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     partition: str | None = None
     order: tuple[str, ...] = ()
     few_partitions: bool = False
+    searched: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -69,6 +71,7 @@ PLAY_BY_PLAY = Table(
     key="pk_id",
     partition="game_date",
     order=("game_code", "pk_id"),
+    searched=("player_id",),
 )
 GAME_SCHEDULE = Table(
     "game_schedule",

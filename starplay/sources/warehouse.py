@@ -51,6 +51,8 @@ def _writer(table: Table, rows: DataFrame, overwrite_mode: str = "static") -> Da
     writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
     # Under the default attempt number, Hadoop would also commit the tasks that a killed job left.
     writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+    for name in table.searched:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", True)
     return writer.partitionBy(table.partition) if table.partition else writer
 
 

@@ -55,6 +55,13 @@ def test_the_fact_is_keyed_in_play_order_and_read_by_date(spark, data_dir, wareh
     assert_rows(stored(spark, warehouse.root, "undated_plays").select("game_code"), [("undated",)])
 
 
+def test_dense_keys_count_up_from_zero_day_by_day(large, awkward_dir):
+    fact = load.load_play_by_play(large, awkward_dir, dense_keys=True)
+    assert_as_stated(fact, load.load_play_by_play, awkward_dir)
+    keys, dates = zip(*sorted(fact.select("pk_id", "game_date").collect()))
+    assert keys == tuple(range(len(keys))) and list(dates) == sorted(dates)
+
+
 def test_no_old_row_survives_a_rebuild(spark, data_dir, warehouse):
     warehouse.start_from(data_dir, schemas.STAR)
     job = load.rebuild_tables
