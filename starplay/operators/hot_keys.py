@@ -18,6 +18,9 @@ MAX_HOT_KEYS = 100_000
 # No cluster runs more tasks at once, so finer portions would only cost more copies.
 MAX_PORTIONS = 100_000
 
+# Keys are counted in a sample with about this many rows for each portion.
+SAMPLED_PER_PORTION = 200
+
 # The column that says over how many tasks the rows of a key are to be spread.
 PORTIONS = "_portions"
 
@@ -36,11 +39,13 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-        """Count the rows of each key, null included; return None if no key is hot."""
+        """Estimate the rows of each key, null included; return None if no key is hot."""
         key_types = rows.select(*keys).schema.toNullable()
-        needed = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))
-        portions = F.least(needed, F.lit(MAX_PORTIONS)).alias(PORTIONS)
-        hot = rows.groupBy(_digest(keys, key_types)).agg(portions).where(F.col(PORTIONS) > 1)
+        per_task = rows_per_task(rows.sparkSession)
+        share = min(1.0, SAMPLED_PER_PORTION / per_task)
+        sample = rows.select(_digest(keys, key_types)).sample(share, seed=0)
+        portions = F.least(F.ceil(F.count("*") / (share * per_task)), F.lit(MAX_PORTIONS))
+        hot = sample.groupBy("_digest").agg(portions.alias(PORTIONS)).where(F.col(PORTIONS) > 1)
         hottest = checkpoint(hot.orderBy(F.desc(PORTIONS)).limit(MAX_HOT_KEYS))
         return None if hottest.isEmpty() else cls(hottest, key_types)
 

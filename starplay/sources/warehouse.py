@@ -211,10 +211,13 @@ class Warehouse:
             raise ValueError(f"{path} has no folder per {table.partition}; give a new out_dir.")
 
     def _next_key(self, table: Table, stored: DataFrame) -> int:
-        # The last append began above all older keys, so Parquet statistics skip the older files.
-        floor = self._intent(table).get("first_key", 0)
+        # The keys last drawn began above all older ones, so Parquet statistics skip older files.
+        reminder = f"{self.root}/_journal/{table.name}.first_key"
+        floor = int(files.read_text(self.spark, reminder) or 0)
         greatest = stored.where(F.col(table.key) >= floor).agg(F.max(table.key)).first()[0]
-        return floor if greatest is None else greatest + 1
+        first_key = floor if greatest is None else greatest + 1
+        files.write_text(self.spark, reminder, str(first_key))
+        return first_key
 
     def _journal(self, table: Table) -> str:
         return f"{self.root}/_journal/{table.name}.json"

@@ -41,8 +41,9 @@ def test_only_a_table_within_the_limit_is_broadcast(large):
     assert "SortMergeJoin" in plan_of(look_up(rows, table, "key"))
 
 
-def test_copies_of_one_row_are_spread_over_the_tasks(large):
-    large.conf.set(ROWS_PER_TASK, 100)
+@pytest.mark.parametrize("rows_per_task", [100, 600])
+def test_copies_of_one_row_are_spread_over_the_tasks(large, rows_per_task):
+    large.conf.set(ROWS_PER_TASK, rows_per_task)
     large.conf.set("spark.sql.shuffle.partitions", 32)
     rows = many_rows(large, 30_000)
     table = rows.groupBy("key").count()
