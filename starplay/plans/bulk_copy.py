@@ -1,7 +1,7 @@
 """Bulk copy of delivered CSV files into the typed staging tables.
 
-The files come from the data folder's table ``csv_objects`` or, with ``csv_dir``, from a folder that
-holds them under PlayByPlay, Schedule, Players and Teams.
+The data folder holds the files either as they were delivered, under PlayByPlay, Schedule, Players
+and Teams, or as the rows of its table ``csv_objects``.
 """
 
 from __future__ import annotations
@@ -38,32 +38,32 @@ def copy_objects(warehouse: Warehouse, objects: DataFrame, table: Table) -> Data
 
 
 def copy_plays_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stage the delivered play files, unless a coordinate in them is no integer."""
-    objects = read_csv_objects(spark, data_dir, csv_dir)
+    objects = read_csv_objects(spark, data_dir)
     return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_PBP)
 
 
 def copy_schedule_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stage the delivered schedule files, unless a date in them is not a real one."""
-    objects = read_csv_objects(spark, data_dir, csv_dir)
+    objects = read_csv_objects(spark, data_dir)
     return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_SCHEDULE)
 
 
 def copy_players_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stage the delivered player files; all their values stay unchecked text."""
-    objects = read_csv_objects(spark, data_dir, csv_dir)
+    objects = read_csv_objects(spark, data_dir)
     return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_PLAYERS)
 
 
 def copy_teams_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stage the delivered team files, unless they hold a bad flag or an overlong tricode."""
-    objects = read_csv_objects(spark, data_dir, csv_dir)
+    objects = read_csv_objects(spark, data_dir)
     return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_TEAMS)

@@ -32,7 +32,7 @@ from starplay.schemas import (
 )
 from starplay.session import checkpoint, side_by_side
 from starplay.sources import documents
-from starplay.sources.csv_files import FOLDERS, read_csv, write_csv
+from starplay.sources.csv_files import FOLDERS, write_csv
 from starplay.sources.tables import read_bodies, read_table
 from starplay.sources.warehouse import Warehouse
 
@@ -141,42 +141,28 @@ def choose_documents(schedule_fetches: DataFrame, play_fetches: DataFrame) -> Da
     )
 
 
-def _bundled(choices: DataFrame, file_per_game: bool) -> DataFrame:
-    """Assign each extracted game to a ``bundle``, the folder that its file lies in.
-
-    Records name their game only by its code, so games that share a code get bundles of their own.
-    """
-    games = choices.where(F.col("skip_reason").isNull()).drop("skip_reason")
-    if file_per_game:
-        return games.withColumn("bundle", F.col("doc_id"))
-    shared_codes = games.groupBy("game_code").count().where(F.col("count") > 1)
-    bundle = F.when(F.col("count").isNull(), 0).otherwise(F.col("doc_id"))
-    return games.join(shared_codes, "game_code", "left").withColumn("bundle", bundle).drop("count")
-
-
 def write_plays(
     warehouse: Warehouse,
     schedule_fetches: DataFrame,
     play_fetches: DataFrame,
     file_per_game: bool = False,
 ) -> DataFrame:
-    """Write the plays of every scheduled game as CSV, and return the games with their bundles.
+    """Write the plays of every scheduled game as CSV, and return them with their ``game_id``.
 
     A game lies in one file, in play order. The table ``game_extracts`` lists all scheduled games,
-    the skipped ones with their reason.
+    each with the document that was used or the reason why it was skipped.
     """
     choices = warehouse.save("game_extracts", choose_documents(schedule_fetches, play_fetches))
-    games = _bundled(choices, file_per_game)
-    wanted = look_up(play_fetches, games.select("doc_id", "bundle"), "doc_id")
-    chosen = documents.parse_games(wanted)
-    folders = ["season", "bundle"]
-    plays = flatten_path(
-        chosen, ["plays"], documents.play_keys(), [*folders, "doc_id", "game_code"], ["play_no"]
-    )
-    rows = plays.sortWithinPartitions(*folders, "doc_id", "play_no")
-    rows = rows.select(*STAGING_PBP.columns, *folders)
-    write_csv(rows, csv_folder(warehouse, STAGING_PBP), folders)
-    return games
+    used = choices.where(F.col("skip_reason").isNull()).select("doc_id")
+    games = documents.parse_games(look_up(play_fetches, used, "doc_id", "left_semi"))
+    game = ["season", "game_id", "game_code"]
+    plays = flatten_path(games, ["plays"], documents.play_keys(), game, ["play_no"])
+    plays = plays.replace("", None, list(PLAY_COLUMNS))
+    folders = ["season", "game_id"] if file_per_game else ["season"]
+    in_order = plays.sortWithinPartitions("season", "game_id", "play_no")
+    fields = in_order.select(*STAGING_PBP.columns, *folders)
+    write_csv(fields, csv_folder(warehouse, STAGING_PBP), folders)
+    return plays.select("game_id", *STAGING_PBP.columns)
 
 
 def extract_schedule(
@@ -213,21 +199,16 @@ def extract_teams(
 def extract_plays(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_per_game: bool = False
 ) -> DataFrame:
-    """Write the plays of all scheduled games as CSV, and return them as read back.
+    """Write the plays of all scheduled games as CSV, and return them.
 
     A game without a readable document is left out whole, and never stops the others.
     """
-    warehouse = Warehouse.at(spark, out_dir)
-    games = write_plays(
-        warehouse,
+    return write_plays(
+        Warehouse.at(spark, out_dir),
         read_table(spark, data_dir, SCHEDULE_DOCS),
         read_bodies(spark, data_dir, PBP_DOCS),
         file_per_game,
     )
-    columns = {**STAGING_PBP.columns, "bundle": "string"}
-    written = read_csv(spark, csv_folder(warehouse, STAGING_PBP), columns)
-    ids = games.select("game_id", "game_code", F.col("bundle").cast("string"))
-    return look_up(written, ids, ["game_code", "bundle"]).select("game_id", *STAGING_PBP.columns)
 
 
 def documents_to_parquet(

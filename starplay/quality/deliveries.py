@@ -40,17 +40,15 @@ def find_stale_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def csv_load_errors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
-) -> DataFrame:
+def csv_load_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return every CSV record that would make the bulk copy reject its file."""
-    errors = find_bad_records(read_csv_objects(spark, data_dir, csv_dir))
+    errors = find_bad_records(read_csv_objects(spark, data_dir))
     return Warehouse.at(spark, out_dir).save("csv_load_errors", errors)
 
 
-def stale_csv_objects(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def stale_csv_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the play files that a later file of the same game has superseded.
 
     The bulk copy takes every file, so these would double their games. None is deleted here.
     """
-    return find_stale_objects(read_csv_objects(spark, data_dir, csv_dir))
+    return find_stale_objects(read_csv_objects(spark, data_dir))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starplay.schemas import CSV_OBJECTS, PBP_DOCS, ROSTER_DOCS, SCHEDULE_DOCS, Table
 from starplay.sources import files
-from starplay.sources.tables import read_bodies
+from starplay.sources.csv_files import FOLDERS
+from starplay.sources.tables import read_bodies, table_path
 
 # Per document table: the pattern of a file's name within its season, and the column it captures.
 _DOCUMENT_NAMES = {
@@ -28,7 +29,7 @@ _DOCUMENT_NAMES = {
 def read_objects(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
     """One row per file: ``object_key`` (its path in the folder), ``written_at`` (UTC) and ``body``.
 
-    With ``since``, older files are not opened.
+    Files older than ``since`` are not opened, nor those that a later filter on the key rules out.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     written = F.col("modificationTime")
@@ -36,16 +37,23 @@ def read_objects(spark: SparkSession, folder: str, since: datetime | None = None
         found = found.where(written >= since.replace(tzinfo=since.tzinfo or timezone.utc))
     prefix = files.full_path(spark, str(folder)).rstrip("/") + "/"
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    # Unlike the column path, this one is percent-encoded, but filters on it act on the listing.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return found.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
+        F.substr(path, F.lit(len(prefix) + 1)).alias("object_key"),
         F.timestamp_add("MICROSECOND", F.unix_micros(written), epoch).alias("written_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def read_csv_objects(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """The delivered CSV files: those under ``csv_dir``, or else the data folder's table of them."""
-    return read_objects(spark, csv_dir) if csv_dir else read_bodies(spark, data_dir, CSV_OBJECTS)
+def read_csv_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV files: the folder's table of them or, if it has none, its own files."""
+    if files.exists(spark, table_path(data_dir, CSV_OBJECTS.name)):
+        return read_bodies(spark, data_dir, CSV_OBJECTS)
+    if not set(FOLDERS.values()) & set(files.list_names(spark, str(data_dir))):
+        expected = ", ".join([f"{CSV_OBJECTS.name}.parquet", *FOLDERS.values()])
+        raise FileNotFoundError(f"{data_dir} holds none of {expected}.")
+    return read_objects(spark, data_dir)
 
 
 def landed_documents(objects: DataFrame, table: Table) -> DataFrame:

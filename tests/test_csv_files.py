@@ -11,10 +11,11 @@ from datetime import timezone
 import pytest
 
 from starplay.plans.bulk_copy import copy_plays_to_staging
-from starplay.plans.extract import extract_players, extract_schedule, extract_teams
+from starplay.plans.extract import extract_players, extract_plays, extract_schedule, extract_teams
 from starplay.quality.deliveries import csv_load_errors, stale_csv_objects
 from starplay.schemas import CSV_OBJECTS, STAGING_PBP, STAGING_PLAYERS
 from starplay.sources.csv_files import parse_records, read_csv, write_csv
+from starplay.sources.landing import read_objects
 from starplay.sources.tables import read_table
 from tests.builders import csv_object, frame, write_table
 from tests.support import assert_as_stated, assert_rows, stored
@@ -50,6 +51,12 @@ def test_the_files_of_an_extract_hold_what_it_returns(spark, awkward_dir, tmp_pa
     assert_rows(read_csv(spark, str(folder), dict(expected.dtypes)), expected)
 
 
+def test_the_play_files_hold_what_the_extract_returns(spark, awkward_dir, tmp_path):
+    result = extract_plays(spark, awkward_dir, tmp_path, file_per_game=True)
+    columns = {**STAGING_PBP.columns, "game_id": "string"}
+    assert_rows(read_csv(spark, f"{tmp_path}/csv/PlayByPlay", columns), result.select(*columns))
+
+
 def test_records_are_read_as_the_csv_module_wrote_them(spark):
     records = [tuple(row.values()) for row in random_players(300)]
     objects = []
@@ -89,10 +96,25 @@ def test_a_file_loads_whole_or_not_at_all(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [copy_plays_to_staging, csv_load_errors, stale_csv_objects])
 def test_a_folder_of_files_gives_the_same_as_the_table_of_them(spark, awkward_dir, tmp_path, job):
-    folder = tmp_path / "a delivery"
+    folder = tmp_path / "a delivery+1"
     for key, written_at, body in read_table(spark, awkward_dir, CSV_OBJECTS).collect():
         path = folder / key
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(body.encode())
         os.utime(path, (0, written_at.replace(tzinfo=timezone.utc).timestamp()))
-    assert_as_stated(job(spark, tmp_path / "unused", csv_dir=folder), job, awkward_dir)
+    assert_as_stated(job(spark, folder), job, awkward_dir)
+
+
+def test_files_under_other_prefixes_are_not_opened(spark, tmp_path):
+    for key in ("Players/a 100%+.csv", "Teams/gone.csv"):
+        (tmp_path / key).parent.mkdir()
+        (tmp_path / key).write_text("header\nrecord\n")
+    objects = read_objects(spark, tmp_path)
+    (tmp_path / "Teams/gone.csv").unlink()
+    keys = parse_records(objects, STAGING_PLAYERS).select("object_key")
+    assert_rows(keys, [("Players/a 100%+.csv",)])
+
+
+def test_a_folder_without_a_delivery_does_not_empty_staging(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="PlayByPlay"):
+        copy_plays_to_staging(spark, tmp_path)
