@@ -100,7 +100,7 @@ def hops_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     """
     remaining = checkpoint(memberships)
     everyone = remaining.select("member").distinct()
-    frontier = checkpoint(everyone.join(starts, "member", "left_semi"))
+    frontier = checkpoint(everyone.join(starts.distinct(), "member", "left_semi"))
     levels = [frontier]
     while not frontier.isEmpty():
         flagged = frontier.withColumn("reached", F.lit(True))

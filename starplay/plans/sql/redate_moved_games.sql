@@ -1,0 +1,11 @@
+-- The loaded games whose code is scheduled, but only for other dates; the latest of these applies.
+WITH dates AS (
+    SELECT game_code, list(game_date) AS scheduled, max(game_date) AS new_date
+    FROM game_schedule
+    WHERE game_date IS NOT NULL
+    GROUP BY game_code
+)
+SELECT game_code, game_date AS old_date, new_date, count(*) AS plays
+FROM play_by_play JOIN dates USING (game_code)
+WHERE NOT list_contains(scheduled, game_date)
+GROUP BY ALL

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.functions.plays import is_known, is_made, is_shot, month_start
+from starplay.operators.joins import look_up, within_range_of
 from starplay.plans.incremental import delivered_games
 from starplay.schemas import PLAY_BY_PLAY, STAGING_PBP, STAGING_SCHEDULE, Table
 from starplay.session import checkpoint
@@ -59,10 +60,11 @@ def update_totals(warehouse: Warehouse, staged: DataFrame, schedule: DataFrame)
         delivered_games(staged, schedule).select("game_code", month_start().alias("month_start"))
     )
     stored = warehouse.read_for_update(SHOOTING_BY_GAME)
-    outdated = stored.join(games, "game_code", "left_semi").select(*games.columns)
+    placed = within_range_of(stored, games, "game_code").select(*games.columns).distinct()
+    outdated = placed.join(games, "game_code", "left_semi")
     months = partitions_of(SHOOTING_BY_GAME, outdated.union(games))
-    kept = in_partitions(SHOOTING_BY_GAME, stored, months).join(games, "game_code", "left_anti")
-    by_game = kept.unionByName(_count_shots(staged, "game_code").join(games, "game_code"))
+    kept = look_up(in_partitions(SHOOTING_BY_GAME, stored, months), games, "game_code", "left_anti")
+    by_game = kept.unionByName(look_up(_count_shots(staged, "game_code"), games, "game_code"))
     # The totals go first: until the contributions change too, a rerun finds the same months.
     warehouse.settle(SHOOTING_TOTALS)
     warehouse.rewrite(SHOOTING_TOTALS, _monthly(by_game), months)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starplay.functions.text import empty_to_null, first_reason
 from starplay.operators.flatten import flatten_path
+from starplay.operators.joins import look_up
 from starplay.operators.ordered import OrderedGroups, collapse_runs
 from starplay.schemas import PBP_DOCS, ROSTER_DOCS, SCHEDULE_DOCS
 from starplay.sources.documents import (
@@ -39,7 +40,7 @@ def _comparisons(fetches: DataFrame, usable: DataFrame, address: Sequence[str])
         F.explode(F.array("doc_id", "earlier_id")).alias("doc_id"),
     )
     is_later = F.col("doc_id") == F.col("later_id")
-    return fetches.join(sides, "doc_id").withColumn("is_later", is_later)
+    return look_up(fetches, sides, "doc_id").withColumn("is_later", is_later)
 
 
 def compare_schedules(fetches: DataFrame) -> DataFrame:

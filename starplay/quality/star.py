@@ -38,9 +38,9 @@ def find_duplicates(rows: DataFrame, key: str) -> DataFrame:
 
 
 def find_orphans(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that ``target`` lacks. They are counted first, so no id is hot."""
+    """The values of ``key`` that ``target`` lacks. Each side is first reduced to its ids."""
     used = rows.dropna(subset=key).groupBy(key).count()
-    return used.join(target, key, "left_anti").select(
+    return used.join(target.select(key).distinct(), key, "left_anti").select(
         F.col(key).alias("missing_value"),
         F.col("count").alias("row_count"),
         F.col(key).isin(NOBODY, NULL_WORD).alias("is_placeholder"),

@@ -17,6 +17,7 @@ from starplay.functions.plays import (
     points,
     season,
 )
+from starplay.operators.joins import look_up
 from starplay.operators.ordered import OrderedGroups, with_trailing
 from starplay.operators.ranking import top_per_group
 from starplay.schemas import GAME, PLAY_BY_PLAY
@@ -74,10 +75,11 @@ def rate_seasons(plays: DataFrame, regular_shots: int = REGULAR_SHOTS) -> DataFr
         ["season"],
         ["effective_pct"],
     )
-    regulars = levels.rows.groupBy("season").agg(F.sum("count").alias("regulars"))
+    # There is one season per year, which bounds the broadcast.
+    regulars = F.broadcast(levels.rows.groupBy("season").agg(F.sum("count").alias("regulars")))
     standing = levels.running_sums(up_to=F.col("count")).rows.join(regulars, "season")
     percentile = F.when(is_regular, (F.col("up_to") - F.col("count")) / F.col("regulars"))
-    joined = rated.join(standing, ["season", "effective_pct"], "left")
+    joined = look_up(rated, standing, ["season", "effective_pct"], "left")
     return joined.select(*rated.columns, percentile.alias("percentile"))
 
 
@@ -85,11 +87,12 @@ def rank_daily_scorers(plays: DataFrame, places: int = 3) -> DataFrame:
     """Each day's best performances, ties sharing a place, and whether each is a career high."""
     performances = checkpoint(_game_points(plays.where(points() > 0)))
     best = top_per_group(performances, ["game_date"], [F.desc("points")], places, share_ties=True)
+    best = checkpoint(best)
     # With one row per player and day, the calendar bounds this window, however much a player plays.
     earlier = Window.partitionBy("player_id").orderBy("game_date")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     records = (
-        performances.join(best.select("player_id"), "player_id", "left_semi")
+        look_up(performances, best.select("player_id").distinct(), "player_id", "left_semi")
         .groupBy("player_id", "game_date")
         .agg(F.max("points").alias("day_high"))
         .select("player_id", "game_date", F.max("day_high").over(earlier).alias("record"))

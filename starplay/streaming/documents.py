@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.operators.flatten import flatten_path
+from starplay.operators.joins import look_up
 from starplay.schemas import PBP_DOCS, PLAY_COLUMNS, Table
 from starplay.session import checkpoint
 from starplay.sources.documents import (
@@ -104,7 +105,7 @@ def update_scoreboard(warehouse: Warehouse, fetches: DataFrame) -> None:
     """Keep each game's newest row, stored or arriving. Repeating a batch changes nothing."""
     arrived = checkpoint(newest(score_lines(spread(fetches, "doc_id")), "game_id"))
     stored = warehouse.read_for_update(SCOREBOARD)
-    rivals = stored.join(arrived, "game_id", "left_semi")
+    rivals = look_up(stored, arrived.select("game_id"), "game_id", "left_semi")
     current = checkpoint(newest(arrived.unionByName(rivals), "game_id"))
     warehouse.replace_by(SCOREBOARD, current, stored, current, "game_id")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starplay import schemas
 from starplay.cli import main
-from starplay.plans import clean_load, incremental, load, publish, repair, summaries
+from starplay.plans import clean_load, incremental, load, publish, realign, repair, summaries
 from starplay.sources.warehouse import Warehouse
 from tests.builders import MISS, THREE, TWO, day, keyed, play, write_table
 from tests.support import Stopped, assert_as_stated, assert_rows, data_files, plan_of, stored
@@ -168,6 +168,29 @@ def test_a_repair_keeps_what_it_removes_and_a_second_removes_nothing(spark, data
         assert_rows(warehouse.read(repair.REMOVED_PLAYS).select("pk_id"), [(6,), (7,), (8,)])
 
 
+def test_a_moved_game_joins_its_new_day_with_its_keys(spark, data_dir, warehouse):
+    warehouse.start_from(data_dir, [FACT])
+    schedule = [{"game_code": "moved", "game_date": day(-5)}, {"game_code": "kept"}]
+    write_table(warehouse.root, schemas.GAME_SCHEDULE, schedule)
+    for moves in ([("moved", day(0), day(-5), 2)], []):
+        assert_rows(realign.redate_moved_games(spark, warehouse.root, warehouse.root), moves)
+    before = Warehouse.at(spark, data_dir).read(FACT)
+    expected = before.withColumn("game_date", F.least("game_date", F.lit(day(-5))))
+    assert_rows(warehouse.read(FACT), expected)
+
+
+def test_stand_ins_get_the_names_that_the_roster_would_give(spark, sample_dir, warehouse):
+    write_table(warehouse.root, schemas.PLAYERS, [])
+    added = realign.add_unlisted_players(spark, sample_dir, warehouse.root).count()
+    assert realign.add_unlisted_players(spark, sample_dir, warehouse.root).isEmpty()
+    stand_ins, roster = (
+        dict(stored(spark, folder, "players").select("player_id", "last_name").collect())
+        for folder in (warehouse.root, sample_dir)
+    )
+    right = [stand_ins[player] == roster[player] for player in stand_ins.keys() & roster.keys()]
+    assert len(stand_ins) == added > 100 and sum(right) > 0.95 * len(right)
+
+
 def test_only_a_sound_candidate_is_published(spark, data_dir, warehouse, capsys):
     releases = publish.Releases(warehouse)
     report = publish.gated_publish(spark, data_dir, warehouse.root)
