@@ -51,15 +51,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 @contextmanager
 def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new random name, and remove it once the block has succeeded.
