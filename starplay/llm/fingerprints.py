@@ -96,7 +96,8 @@ class MinHash:
         dense, (rows, bins) = least.copy(), np.nonzero(least == _EMPTY)
         for attempt in count():
             if not len(rows):
-                return dense
+                # Scrambled by its bin, a borrowed hash does not repeat a chance agreement.
+                return np.where(least == _EMPTY, mix(dense ^ mix(np.arange(self.bins))), least)
             donors = self._bin(mix(attempt * self.bins + np.arange(self.bins)))
             dense[rows, bins] = offered = least[rows, donors[bins]]
             rows, bins = rows[offered == _EMPTY], bins[offered == _EMPTY]
