@@ -278,11 +278,12 @@ class KatzModel:
 
         # A shard gets about the same share of these tokens as it got in training.
         served = _SHARDS_PER_TASK * self.summary.tokens_per_shard * max(self.summary.tokens, 1)
-        loads = parts[_NGRAMS].groupBy("route").agg(F.ceil(F.sum("tokens") * (tokens / served)).alias(PORTIONS))
-        busy = checkpoint(loads.where(F.col(PORTIONS) > 1))
+        copies = F.ceil(F.sum("tokens") * (tokens / served)).alias("copies")
+        busy = checkpoint(parts[_NGRAMS].groupBy("route").agg(copies).where("copies > 1"))
 
         def salted(holds: int) -> DataFrame:
-            marked = look_up(parts[holds], busy, "route", "left").fillna({PORTIONS: 1})
+            marked = look_up(parts[holds], busy, "route", "left")
+            marked = marked.withColumn(PORTIONS, F.coalesce("copies", F.lit(1)))
             salt = F.pmod(F.spark_partition_id(), PORTIONS) if holds == _TOKENS else every_salt()
             return marked.select("route", salt.alias("salt"), F.lit(holds).alias("holds"), "payload")
 
