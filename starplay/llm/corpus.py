@@ -37,3 +37,10 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: Sequence[str] = ("
 def boxed(docs: DataFrame) -> DataFrame:
     """The id, and all columns inside the struct ``row``, where no join can clash with them."""
     return docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+
+
+def least_hashes(rows: DataFrame, hashed: Column, count: int) -> DataFrame:
+    """A repeatable sample of stored rows: the ``count`` whose distinct 64-bit hashes are least."""
+    # Only so many candidates leave their tasks, however many tasks there are.
+    share = min(1.0, (2 * count + 100) / max(rows.count(), 1))
+    return rows.where(hashed <= (2 * share - 1) * 2.0**63).orderBy(hashed).limit(count)

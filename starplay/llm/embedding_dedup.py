@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starplay.llm.arrays import offsets_of, portions
 from starplay.llm.batches import Batches, map_batches
 from starplay.llm.components import components, stars
-from starplay.llm.corpus import one_per_id
+from starplay.llm.corpus import least_hashes, one_per_id
 from starplay.llm.tiles import join_cells
 from starplay.operators.joins import look_up
 from starplay.session import checkpoint
@@ -63,7 +63,7 @@ def _place(distinct: DataFrame, threshold: float, pivots: int | None) -> DataFra
     """Add ``home`` and ``cells``. A label gets its share of the pivots, or else is one cell."""
     count = min(pivots or math.ceil(math.sqrt(distinct.count()) / 4), MAX_PIVOTS)
     by_space = defaultdict(list)
-    for row in distinct.orderBy("digest").select("space", "embedding").take(count):
+    for row in least_hashes(distinct, F.col("digest")[0], count).collect():
         by_space[row.space, len(row.embedding)].append(row.embedding)
     shared = distinct.sparkSession.sparkContext.broadcast(
         {space: _unit(pa.array(vectors)) for space, vectors in by_space.items()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from string import punctuation
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starplay.llm.arrays import Words, find
 from starplay.llm.batches import Batches, bounded, map_batches
+from starplay.llm.corpus import least_hashes
 from starplay.operators.joins import look_up
 from starplay.session import checkpoint
 
@@ -23,10 +26,20 @@ TERM_KINDS = (0, 4, 5, 6, 7)
 # The most telling terms of the sample enter the fit, up to this many.
 MAX_TERMS = 50_000
 
-# A term gets a weight only if it explains more than this much of the labels.
-PENALTY = 0.5
+# The L1 and the L2 penalty. By the first, a term must explain half a label to get any weight.
+SPARSITY = 0.5
+SHRINKAGE = 0.1
 
-_SWEEPS = 60
+# A term belongs to the lexicon if this share of its texts are positive, and one of them holds fewer
+# than so many better terms of the lexicon.
+LEXICON_PRECISION = 0.75
+LEXICON_COVER = 5
+
+# No text scores higher than this without holding a term.
+MAX_BASE_SCORE = 0.1
+
+_LEAST_GAIN = 4
+_SWEEPS = 40
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
@@ -89,7 +102,8 @@ def _telling_terms(sample: DataFrame) -> pa.Table:
     gain = positives * F.log(rate / prior) + negatives * F.log((1 - rate) / (1 - prior))
     is_telling = (positives > 1.5) & (rate > min(3 * prior, (1 + prior) / 2))
     gains = tallies.groupBy("kind", "term").agg(F.when(is_telling, F.round(gain, 6)).alias("gain"))
-    return gains.dropna().orderBy(F.desc("gain"), "kind", "term").limit(MAX_TERMS).toArrow()
+    telling = gains.where(F.col("gain") > _LEAST_GAIN)
+    return telling.orderBy(F.desc("gain"), "kind", "term").limit(MAX_TERMS).toArrow()
 
 
 @dataclass(frozen=True)
@@ -108,7 +122,7 @@ class TrainingSet:
         """
         target = F.round(F.avg("target"), 6).alias("target")
         distinct = targets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), target)
-        chosen = checkpoint(distinct.orderBy("digest").limit(max_rows))
+        chosen = checkpoint(least_hashes(checkpoint(distinct), F.col("digest"), max_rows))
         sample = checkpoint(look_up(docs, chosen, "doc_id").select("digest", "target", "text"))
         terms = _telling_terms(sample)
         kinds, names = terms["kind"].to_pylist(), terms["term"].to_pylist()
@@ -135,32 +149,55 @@ class TrainingSet:
         columns = dict(zip(zip(kinds, names), zip(rows, values)))
         return cls(target_values[numbers < 0], log_lengths, columns)
 
+    def lexicon(self, kind: int) -> list[tuple[int, str]]:
+        """The terms of a kind that mark positive texts, less those that only keep them company."""
+        prior, cover, members = self.targets.sum() / (len(self.targets) + 1), 0 * self.targets, []
+        for term, (rows, _) in self.columns.items():
+            if term[0] == kind and self.targets[rows] @ (cover[rows] < LEXICON_COVER) >= 0.5:
+                if self.targets[rows].sum() + prior > LEXICON_PRECISION * (len(rows) + 1):
+                    cover[rows] += 1
+                    members.append(term)
+        return members
+
     def fit(self, kinds: Collection[int] = TERM_KINDS) -> TermModel:
-        """Coordinate descent with an L1 penalty and no negative weights.
+        """Penalised coordinate descent, in which terms can only raise a score and length lower it.
 
-        Terms that merely occur in the same texts as a more telling one thus stay at zero. Without
-        any rows, the model gives every text the score 0.1.
+        Beside their own weights, the terms of a lexicon share one, so that a rare one is not left
+        at zero because commoner ones happen to explain its texts.
         """
-        centre, everyone = self.log_lengths.sum() / max(len(self.targets), 1), slice(None)
-        bias = float(np.log((self.targets.sum() + 0.1) / ((1 - self.targets).sum() + 0.9)))
+        groups = [*map(self.lexicon, kinds), *([t] for t in self.columns if t[0] in kinds)]
+        features, weights = list(map(self._added, groups)), np.zeros(len(groups))
+        bias = greatest_bias = math.log(MAX_BASE_SCORE / (1 - MAX_BASE_SCORE))
         margins, length_weight = np.full(len(self.targets), bias), 0.0
-        weights = {term: 0.0 for term in self.columns if term[0] in kinds}
+        everyone, ones = np.arange(len(margins)), np.ones(len(margins))
 
-        def step(rows: np.ndarray | slice, values: np.ndarray, pull: float, least: float) -> float:
+        def step(rows: np.ndarray, values: np.ndarray, pull: float, least: float, most: float) -> float:
             chances = logistic(margins[rows])
             slope = values @ (self.targets[rows] - chances) - pull
-            change = max(min(slope / (values**2 @ (chances - chances**2) + 1), 1), least, -1)
+            newton = float(slope / (values**2 @ (chances - chances**2) + SHRINKAGE))
+            change = max(least, -1, min(newton, most, 1))
             margins[rows] += change * values
-            return float(change)
+            return change
 
         for sweep in range(_SWEEPS):
-            # Terms at zero seldom come back, so they are tried only now and then.
-            for term in [term for term, weight in weights.items() if weight or sweep % 10 == 0]:
-                weights[term] += step(*self.columns[term], PENALTY, -weights[term])
-            bias += step(everyone, np.ones(len(margins)), 0, -1)
-            length_weight += step(everyone, self.log_lengths - centre, length_weight, -1)
-        by_kind = {}
-        for (kind, term), weight in weights.items():
-            if weight:
-                by_kind.setdefault(kind, {})[term] = weight
-        return TermModel(bias - length_weight * centre, length_weight, by_kind)
+            # Weights at zero seldom come back, so they are tried only now and then.
+            for number in np.flatnonzero((weights > 0) | (sweep % 10 == 0)):
+                pull = SPARSITY + SHRINKAGE * weights[number]
+                weights[number] += step(*features[number], pull, -weights[number], 1)
+            for _ in range(3):
+                bias += step(everyone, ones, 0, -1, greatest_bias - bias)
+                length_weight += step(everyone, self.log_lengths, length_weight, -0.2, -length_weight)
+
+        by_kind = defaultdict(Counter)
+        for number in np.flatnonzero(weights):
+            for kind, term in groups[number]:
+                by_kind[kind][term] += float(weights[number])
+        return TermModel(bias, length_weight, dict(by_kind))
+
+    def _added(self, terms: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
+        if len(terms) == 1:
+            return self.columns[terms[0]]
+        total = np.zeros(len(self.targets))
+        for rows, values in map(self.columns.get, terms):
+            total[rows] += values
+        return np.flatnonzero(total), total[total > 0]

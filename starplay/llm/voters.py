@@ -16,8 +16,8 @@ from starplay.llm.term_model import TermModel
 Voter = Callable[[pa.Array, Words, pa.Array], np.ndarray]
 
 
-def _hits(words: Words, is_hit: np.ndarray) -> np.ndarray:
-    return np.diff(np.searchsorted(np.flatnonzero(is_hit[words.places]), words.offsets))
+def _holds_any(words: Words, is_hit: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(np.flatnonzero(is_hit[words.places]), words.offsets)) > 0
 
 
 def _matches(strings: pa.Array, pattern: str) -> np.ndarray:
@@ -32,18 +32,17 @@ class Lexicon:
 
     def __call__(self, texts: pa.Array, words: Words, bare: pa.Array) -> np.ndarray:
         forms = [entry + ending for entry in self.entries.split() for ending in ("", "s")]
-        return _hits(words, find(bare, pa.array(forms, bare.type)) >= 0) > 0
+        return _holds_any(words, find(bare, pa.array(forms, bare.type)) >= 0)
 
 
 @dataclass(frozen=True)
 class WordPattern:
-    """Fires if more than ``share`` of the words match a regular expression."""
+    """Fires if a regular expression matches inside a word."""
 
     pattern: str
-    share: float = 0.0
 
     def __call__(self, texts: pa.Array, words: Words, bare: pa.Array) -> np.ndarray:
-        return _hits(words, _matches(words.distinct, self.pattern)) > self.share * words.counts
+        return _holds_any(words, _matches(words.distinct, self.pattern))
 
 
 @dataclass(frozen=True)
@@ -76,6 +75,6 @@ VOTERS: dict[str, Voter] = {
     "dismissal": Phrase("get lost|go to hell|nobody likes you|shut up"),
     "threat": Phrase(r"kill yourself|hope you die|i(?:'ll| will) (?:find|hurt|kill) you"),
     "masked_words": WordPattern(r"^\pL{1,2}[*#]+\pL"),
-    "shouting": WordPattern(r"^\p{Lu}{3,}\pP*$", share=0.3),
+    "shouting": Phrase("(?-i:[A-Z]{3,} [A-Z]{3,})"),
     "exclaiming": WordPattern(r"[!?]{3}"),
 }
