@@ -1,10 +1,10 @@
 """A generative model of noisy voters, which turns their votes into the chance of a hidden label.
 
 Given the label, each voter fires with its own chance, which may also depend on one other voter.
-These dependencies form the forest that explains the most of the voters' correlation (Chow and Liu),
-so voters that echo each other are not counted twice. Expectation maximisation estimates the chances
-and the forest together, from nothing but how often each pattern of votes occurs. True labels are
-not needed, but any that are known anchor the estimate.
+For each label, these dependencies form the forest that explains the most of the voters' correlation
+(Chow and Liu), so voters that echo each other are not counted twice. Expectation maximisation
+estimates the chances and the forests together, from nothing but how often each pattern of votes
+occurs. True labels are not needed, but any that are known anchor the estimate.
 """
 
 from __future__ import annotations
@@ -36,9 +36,30 @@ def _forest(gains: np.ndarray) -> np.ndarray:
     return parents
 
 
+def _given_label(
+    votes: np.ndarray, weights: np.ndarray, prior: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The likeliest parents, chances and fire rates for the weighted patterns of one label."""
+    size, total = votes.shape[1], weights.sum()
+    states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * size).astype(float)
+    # By a voter, its vote, another voter and that one's vote.
+    pairs = ((states.T * weights) @ states).reshape(size, 2, size, 2)
+    singles = (weights @ states).reshape(size, 2)
+    rates = (singles + prior) / (total + 1)
+    given = (pairs + rates) / (singles + 1)[..., None, None]
+    information = (pairs * np.log(given / rates)).sum((1, 3))
+    # A dependency has to pay for its further parameter, and for being picked among so many.
+    parents = _forest((information + information.T) / 2 - np.log(total + 2))
+    chances = [
+        rates[[voter, voter]] if parent == voter else given[parent, :, voter]
+        for voter, parent in enumerate(parents)
+    ]
+    return parents, np.stack(chances), rates[:, 1]
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """``chances[label, voter, parent's vote, vote]``, with the voters' ``parents``."""
+    """``chances[label, voter, parent's vote, vote]``, with ``parents[label, voter]``."""
 
     prior: np.ndarray
     parents: np.ndarray
@@ -54,7 +75,10 @@ class LabelModel:
         weights = np.where(known, counts, share * counts)
         beliefs = np.where(known, labels, 1 - 0.98 * 0.5 ** votes.sum(1))
         for _ in range(_MAX_ROUNDS):
-            model = cls._most_likely(votes, np.stack([1 - beliefs, beliefs]) * weights)
+            shares = np.stack([1 - beliefs, beliefs]) * weights
+            by_label = (_given_label(votes, *own) for own in zip(shares, _VOTE_PRIOR))
+            prior = (shares.sum(1) + _LABEL_PRIOR) / (weights.sum() + 1)
+            model = cls(prior, *map(np.stack, zip(*by_label)))
             before, beliefs = beliefs, np.where(known, labels, model.posterior(votes))
             if weights @ np.abs(beliefs - before) <= _TOLERANCE * weights.sum():
                 break
@@ -68,27 +92,9 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of the label 1 for each pattern of votes."""
-        voters = np.arange(len(self.parents))
-        logs = np.log(self.chances)[:, voters, votes[:, self.parents], votes].sum(2)
-        logs += np.log(self.prior)[:, None]
-        return np.exp(logs[1] - np.logaddexp(*logs))
-
-    @classmethod
-    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-        size = votes.shape[1]
-        states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * size).astype(float)
-        # By label, voter, its vote, another voter and that one's vote.
-        pairs = np.stack([(states.T * weight) @ states for weight in weights])
-        pairs = pairs.reshape(2, size, 2, size, 2)
-        totals, singles = weights.sum(1), pairs[:, :, :, 0].sum(3)
-        rates = (singles + _VOTE_PRIOR[:, None]) / (totals + 1)[:, None, None]
-        given = (pairs + rates[:, None, None]) / (singles + 1)[..., None, None]
-        information = (pairs * np.log(given / rates[:, None, None])).sum((0, 2, 4))
-        # A dependency has to pay for its two further parameters.
-        parents = _forest((information + information.T) / 2 - np.log(totals.sum() + 1))
-        chances = [
-            np.stack([rates[:, voter]] * 2, 1) if parent == voter else given[:, parent, :, voter]
-            for voter, parent in enumerate(parents)
+        voters = np.arange(votes.shape[1])
+        logs = [
+            np.log(prior) + np.log(chances)[voters, votes[:, parents], votes].sum(1)
+            for prior, parents, chances in zip(self.prior, self.parents, self.chances)
         ]
-        prior = (totals + _LABEL_PRIOR) / (totals.sum() + 1)
-        return cls(prior, parents, np.stack(chances, 1), rates[:, :, 1])
+        return np.exp(logs[1] - np.logaddexp(*logs))

@@ -34,7 +34,7 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_any_label():
     model = LabelModel.fit(patterns, counts, np.full(len(counts), UNLABELLED))
     assert model.prior[1] == pytest.approx(0.15, abs=0.01)
     assert model.accuracies == pytest.approx([toxic[v == 1].mean() for v in votes.T], abs=0.02)
-    assert model.parents[5] == 4 or model.parents[4] == 5
+    assert all(parents[5] == 4 or parents[4] == 5 for parents in model.parents)
     echo, two_voices = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]]))
     assert echo < 0.1 and two_voices > 0.9
 
@@ -60,7 +60,7 @@ def test_each_voter_fires_on_its_own_kind_of_text():
 
 
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
-    abuse = ["idiot scum", "stupid moron", "worthless trash", "loser filth", "dumb jerk", "ugly crap"]
+    abuse = ["idiot scum", "stupid moron", "useless trash", "loser filth", "dumb jerk", "ugly crap"]
     rows = [(n, prose(n, 40) + f" blorg {abuse[n // 8 % 6]}" * (n % 8 == 0)) for n in range(480)]
     model = ToxicityModel.fit(documents(spark, rows))
     clean, toxic = scores(spark, model, [prose(-1, 40), f"Blorg, {prose(-1, 40)} blorg!"])
@@ -68,7 +68,8 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
 
 
 def test_labels_teach_stems_of_another_language_and_odd_rows_stay(large):
-    rows = [(100 + n, prose(n, 20 + n) + f" grumb{n} Grumb{-n}," * (n % 9 == 0)) for n in range(300)]
+    abuse = {n: f" grumb{n} Grumb{-n}," for n in range(0, 300, 9)}
+    rows = [(100 + n, prose(n, 20 + n) + abuse.get(n, "")) for n in range(300)]
     given = [(100 + n, int(n % 9 == 0)) for n in range(150)]
     odd_labels = [(None, 1), (3, None), (4, 7), (999, 1), given[0], (100, 0)]
     labels = table_of(large, given + odd_labels, doc_id="bigint", toxic="int")
