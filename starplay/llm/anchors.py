@@ -98,14 +98,16 @@ class Anchors:
         # With the place in the low half, the leftmost of equal hashes wins.
         ranked = hashes << _HALF | np.arange(count, dtype=np.uint64)
         least = _sliding_min(ranked, self.depth - self._narrowest + 1)
-        inside = np.ones(len(least), bool)
-        inside[ranges(offsets[1:-1] - self.depth + 1, np.full(len(offsets) - 2, self.depth - 1))] = 0
+        inside, crossing = np.ones(len(least), bool), np.full(len(offsets) - 2, self.depth - 1)
+        inside[ranges(offsets[1:-1] - self.depth + 1, crossing)] = False
         opens = changes(least, inside)
         opens[offsets[:-1]] = True
         first = np.flatnonzero(opens)
         anchor = (least[first] & _LOW_HALF).astype(np.int64)
         ends = np.append(first[1:], len(least))
-        runs = records_of(_RUN, len(first), first=first, end=ends, anchor=anchor, hash=hashes[anchor])
+        runs = records_of(
+            _RUN, len(first), first=first, end=ends, anchor=anchor, hash=hashes[anchor]
+        )
         return runs[inside[first]]
 
     def _with_cool_anchors(self, digit_at: np.ndarray, runs: np.ndarray) -> np.ndarray:

@@ -48,14 +48,17 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
-def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+def summed(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
     """The sum, over all batches of a table, of the ``size`` numbers that ``measure`` gives."""
 
     def work(batches: Batches) -> Batches:
         total = sum(map(measure, batches), np.zeros(size))
         yield pa.record_batch({"place": np.flatnonzero(total), "value": total[total != 0]})
 
-    sums = map_batches(rows, work, "place long, value double").groupBy("place").sum("value").toArrow()
+    by_task = map_batches(rows, work, "place long, value double")
+    sums = by_task.groupBy("place").sum("value").toArrow()
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
 

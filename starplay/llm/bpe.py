@@ -27,7 +27,9 @@ from starplay.llm.corpus import texts
 from starplay.llm.tokens import ID, WordCache, encode_pieces, is_plain_byte_level, read_tokenizer
 
 # How byte-level tokenizers split a text before they merge.
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_SPLIT = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 
 def _split(text: str) -> list[str]:
@@ -113,7 +115,8 @@ class BytePairCodec:
         cuts[splits[:-1]] = True
         ordinary = encode_pieces(data, offsets, cuts, self._merge)
 
-        special = pa.array([ID.type(n).tobytes() for n in self._special.values()], pa.large_binary())
+        special_ids = np.array(list(self._special.values()), ID)
+        special = from_flat(special_ids, np.arange(len(special_ids) + 1))
         places = find(stretches, pa.array(list(self._special), pa.large_binary()))
         chosen = np.where(places < 0, np.arange(len(ordinary)), len(ordinary) + places)
         return pa.concat_arrays([ordinary, special]).take(chosen)

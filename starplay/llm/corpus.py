@@ -22,7 +22,9 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
-def one_per_id(rows: DataFrame, key: str = "doc_id", content: Sequence[str] = ("text",)) -> DataFrame:
+def one_per_id(
+    rows: DataFrame, key: str = "doc_id", content: Sequence[str] = ("text",)
+) -> DataFrame:
     """Leave out rows without an id; of rows that share one, keep that with the greatest content.
 
     Only the ids are read to find out whether any repeats, so a sound table is not shuffled.

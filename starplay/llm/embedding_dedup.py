@@ -2,8 +2,8 @@
 
 On the unit sphere, a cosine of at least ``t`` is a distance of at most ``r = sqrt(2 - 2t)``. Every
 vector belongs to the cell of its nearest pivot. If ``x`` has a partner in the cell of pivot ``p``,
-the triangle inequality gives ``d(x, p) <= d(x, home) + 2r``. So ``x`` is copied to just those cells,
-and only to the later ones, since a pair has to meet but once. Cells then join independently.
+the triangle inequality gives ``d(x, p) <= d(x, home) + 2r``. So ``x`` is copied to just those
+cells, and only to the later ones, since a pair has to meet but once. Cells then join independently.
 """
 
 from __future__ import annotations
@@ -82,7 +82,8 @@ def _place(distinct: DataFrame, threshold: float, pivots: int | None) -> DataFra
                     yield part.append_column("home", pa.array(home)).append_column("cells", cells)
 
     rows = distinct.drop("digest")
-    return map_batches(rows, work, f"{rows.schema.toNullable().toDDL()}, home long, cells array<long>")
+    schema = f"{rows.schema.toNullable().toDDL()}, home long, cells array<long>"
+    return map_batches(rows, work, schema)
 
 
 def _compare(members: pa.RecordBatch, probes: pa.RecordBatch, threshold: float) -> Batches:
@@ -101,9 +102,11 @@ def _compare(members: pa.RecordBatch, probes: pa.RecordBatch, threshold: float)
         probe, member = probe[once], member[once]
         np.add.at(left_links, probe, members["copies"].to_numpy()[member])
         np.add.at(right_links, member, probes["copies"].to_numpy()[probe])
-        nodes, parents = stars(np.append(nodes, left_ids[probe]), np.append(parents, right_ids[member]))
+        pairs = np.append(nodes, left_ids[probe]), np.append(parents, right_ids[member])
+        nodes, parents = stars(*pairs)
     ids, links = np.append(left_ids, right_ids), np.append(left_links, right_links)
-    yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0], "parent": ids[links > 0]})
+    linked = ids[links > 0]
+    yield pa.record_batch({"id": linked, "links": links[links > 0], "parent": linked})
     yield pa.record_batch({"id": nodes, "links": np.zeros_like(nodes), "parent": parents})
 
 
@@ -115,7 +118,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link all ``embedding``s of equal ``label`` whose cosine is at least ``threshold``.
 
-    Returns ``vec_id``, ``n_links``, ``component_id`` (the least id that links lead to) and ``kept``.
+    Returns ``vec_id``, ``n_links``, ``component_id`` (the least id that links reach) and ``kept``.
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a
     null or non-finite component; nor do vectors of different lengths link. Equal vectors link with
     each other. Rows without a ``vec_id`` are left out, and of rows that share one the greatest
@@ -151,9 +154,8 @@ def near_duplicate_vectors(
     visit = F.posexplode(F.array_prepend("cells", F.col("home"))).alias("visit", "cell")
     visits = placed.select("*", visit).withColumn("is_probe", F.col("visit") > 0)
     schema = "id long, links long, parent long"
-    found = checkpoint(
-        join_cells(visits.drop("cells", "visit"), ["space", "size", "cell"], tile_rows, compare, schema)
-    )
+    cell = ["space", "size", "cell"]
+    found = checkpoint(join_cells(visits.drop("cells", "visit"), cell, tile_rows, compare, schema))
     groups = components(found.where("id != parent").select(F.col("id").alias("node"), "parent"))
     facts = (
         distinct.select("id", "digest", (F.col("copies") - 1).alias("links"))

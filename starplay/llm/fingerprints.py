@@ -9,6 +9,7 @@ bins that agree by chance (Li and König, "b-Bit Minwise Hashing", 2010).
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 from itertools import count
 
@@ -50,13 +51,14 @@ class MinHash:
             weights = pc.binary_length(strings).to_numpy() + 2 * self.bins
             parts = [self.sketch(strings[some]).ravel() for some in portions(weights, TEXT_BYTES)]
             offsets = np.arange(len(strings) + 1) * (self.bins * self.bits // 64)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *parts]))
+            words = np.concatenate([np.zeros(0, np.int64), *parts])
+            return pa.ListArray.from_arrays(offsets, words)
 
         return minhash(whole_text(text))
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """The estimated Jaccard similarity, from 0 to 1; null if a fingerprint is null."""
-        lowest_bits = int(np.uint64(sum(1 << bit for bit in range(0, 64, self.bits))).view(np.int64))
+        lowest_bits = int(np.bitwise_or.reduce(1 << np.arange(0, 64, self.bits)))
 
         def differing_bins(left: Column, right: Column) -> Column:
             folded = left.bitwiseXOR(right)
@@ -64,7 +66,7 @@ class MinHash:
                 folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 1 << step))
             return F.bit_count(folded.bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(one, other, differing_bins), F.lit(0), lambda a, b: a + b)
+        differing = F.aggregate(F.zip_with(one, other, differing_bins), F.lit(0), operator.add)
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
         return F.when(estimate < 0, 0.0).otherwise(estimate)
 

@@ -56,10 +56,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label that point almost the same way, and keep one of each."""
-    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return embedding_dedup.near_duplicate_vectors(vectors)
 
 
-def token_file_contents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_file_contents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and report what reading these back gives."""
     folder = out_dir or new_run_folder(spark)
     token_files.write_token_files(spark.read.parquet(table_path(data_dir, "documents")), folder)
@@ -81,14 +84,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", as_hex(F.array("fingerprint")))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score every document under a Katz model of those that are not held out."""
     docs, held_out = read_documents(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
     model = KatzModel.fit(docs.where(~held_out), out_dir)
     train_tokens = F.lit(model.summary.tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
-    )
+    counts, scores = ("n_tokens", "n_known", train_tokens), ("base_score", "score")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), *counts, *scores)
 
 
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from starplay.llm.arrays import from_flat, ranges
 from starplay.llm.batches import Batches, bounded, map_batches
 from starplay.llm.corpus import texts
 from starplay.llm.packing_plan import Pattern, plan
-from starplay.llm.tokens import DocumentEncoder, read_tokenizer
+from starplay.llm.tokens import shared_encoder
 from starplay.session import checkpoint
 
 CAPACITY = 1_024
@@ -37,8 +37,7 @@ def cut_documents(
     first piece of a document can be short. A null or empty text is one piece of just the end id.
     Each row is a document, even if its ``doc_id`` is null or repeats; other columns are ignored.
     """
-    spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(DocumentEncoder(read_tokenizer(spark, tokenizer), end_id))
+    encoder = shared_encoder(docs.sparkSession, tokenizer, end_id)
 
     def work(batches: Batches) -> Batches:
         for batch in bounded(batches):

@@ -96,7 +96,8 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     for length, left in sorted(histogram.items(), reverse=True):
         while left:
             place = bisect.bisect_left(by_room, (length,))
-            room, old = by_room.pop(place) if place < len(by_room) else (capacity, Pattern((), left))
+            fits = place < len(by_room)
+            room, old = by_room.pop(place) if fits else (capacity, Pattern((), left))
             each = min(room // length, left)
             filled = Pattern(old.lengths + (length,) * each, min(old.sequences, left // each))
             left -= each * filled.sequences

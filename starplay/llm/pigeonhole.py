@@ -11,6 +11,7 @@ After Qin et al., "GPH: Similarity Search in Hamming Space", ICDE 2018.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from starplay.llm.arrays import portions, ranges
 from starplay.llm.batches import Batches, map_batches, summed
-from starplay.llm.components import LINKS, contracted
+from starplay.llm.components import LINKS, Links, contracted
 from starplay.llm.tiles import join_cells
 
 BITS = 64
@@ -66,7 +67,8 @@ def group_bits(together: np.ndarray, count: int, widths: list[int]) -> list[list
     """
     means = np.diag(together) / max(count, 1)
     spreads = np.sqrt(means * (1 - means)) + 1e-9
-    affinity = np.abs(together / max(count, 1) - np.outer(means, means)) / np.outer(spreads, spreads)
+    covariances = together / max(count, 1) - np.outer(means, means)
+    affinity = np.abs(covariances) / np.outer(spreads, spreads)
     free, partitions = list(range(BITS)), []
     for width in widths:
         partition = []
@@ -76,7 +78,9 @@ def group_bits(together: np.ndarray, count: int, widths: list[int]) -> list[list
     return partitions
 
 
-def estimate_costs(histogram: np.ndarray, width: int, distance: int, probe_cost: float) -> np.ndarray:
+def estimate_costs(
+    histogram: np.ndarray, width: int, distance: int, probe_cost: float
+) -> np.ndarray:
     """For each value of a partition's counted bits, the cost of each threshold from -1 up."""
     values = np.arange(len(histogram))
     at_distance = np.zeros((len(histogram), distance + 2))
@@ -114,7 +118,8 @@ def best_partition_count(count: int, distance: int, probe_cost: float) -> int:
 
     def cost(partitions: int) -> float:
         per_value = [(width, probe_cost + count / 2**width) for width in _widths(partitions)]
-        return allocate([_ball_sizes(width, distance)[None] * each for width, each in per_value])[1][0]
+        costs = [_ball_sizes(width, distance)[None] * each for width, each in per_value]
+        return allocate(costs)[1].item()
 
     return min(range(1, distance + 2), key=cost)
 
@@ -164,7 +169,8 @@ class Scheme:
         bits, thresholds = bits_of(fingerprints), self.thresholds(fingerprints)
 
         def rows(chosen: np.ndarray, number: int, values: np.ndarray, is_probe: bool):
-            columns = [np.full(len(chosen), number, np.int32), values, np.full(len(chosen), is_probe)]
+            count = len(chosen)
+            columns = [np.full(count, number, np.int32), values, np.full(count, is_probe)]
             names = ["id", "fingerprint", "partition", "value", "is_probe"]
             return pa.record_batch([*batch.take(chosen).columns, *columns], names)
 
@@ -174,7 +180,8 @@ class Scheme:
             for threshold in np.setdiff1d(thresholds[number], [-1]):
                 flips = _flips(len(partition), threshold)
                 probing = np.flatnonzero(thresholds[number] == threshold)
-                for some in np.array_split(probing, len(probing) * len(flips) // _PAIRS_AT_ONCE + 1):
+                pieces = len(probing) * len(flips) // _PAIRS_AT_ONCE + 1
+                for some in np.array_split(probing, pieces):
                     probed = (values[some, None] ^ flips).ravel()
                     yield rows(np.repeat(some, len(flips)), number, probed, True)
 
@@ -193,7 +200,9 @@ def hamming_links(
         for batch in batches:
             yield from scheme.value.entries(batch)
 
-    def close_pairs(batch: pa.RecordBatch, starts: np.ndarray, middles: np.ndarray, ends: np.ndarray):
+    def close_pairs(
+        batch: pa.RecordBatch, starts: np.ndarray, middles: np.ndarray, ends: np.ndarray
+    ) -> Iterator[Links]:
         ids, fingerprints = batch["id"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
         probes, tile = ranges(middles, ends - middles), np.repeat(range(len(ends)), ends - middles)
         candidates = (middles - starts)[tile]
@@ -208,6 +217,5 @@ def hamming_links(
     entries = map_batches(
         rows, enter, "id long, fingerprint long, partition int, value long, is_probe boolean"
     )
-    return join_cells(
-        entries, ["partition", "value"], tile_rows, lambda *tiles: contracted(close_pairs(*tiles)), LINKS
-    )
+    cell = ["partition", "value"]
+    return join_cells(entries, cell, tile_rows, lambda *args: contracted(close_pairs(*args)), LINKS)

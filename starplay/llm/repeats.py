@@ -163,7 +163,8 @@ def _spans(docs: DataFrame, depth: int, windows_per_bucket: int, fan_out: int) -
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchors = Anchors(depth, max(context.defaultParallelism, -(-size // windows_per_bucket)))
     anchors = _with_hot_anchors(_segments(docs, depth), anchors, windows_per_bucket / 2)
-    shared, exchange = context.broadcast(anchors), Exchange(anchors.stretch, anchors.buckets, fan_out)
+    exchange = Exchange(anchors.stretch, anchors.buckets, fan_out)
+    shared = context.broadcast(anchors)
 
     def deal(batches: Batches) -> Batches:
         made = (stretches for stretches, _ in _stretches(batches, shared.value))
@@ -220,7 +221,7 @@ def _without(text: bytes, bounds: list[int], whole_characters: bool) -> bytes:
 
 
 def cut_repeats(docs: DataFrame, depth: int = DEPTH, whole_characters: bool = False) -> DataFrame:
-    """Return each document's ``doc_id``, its ``row``, its repeated ``spans`` and the bytes ``kept``.
+    """Return each document's ``doc_id``, its ``row``, its repeated ``spans`` and what is ``kept``.
 
     Rows count as in ``repeated_spans``. A span may begin or end inside a character; with
     ``whole_characters``, all bytes of such a character are kept.
@@ -253,4 +254,5 @@ def remove_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     text = F.when(F.size("spans") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))
     first = F.get("spans", 0)
     is_emptied = (first["end"] - first["start"]).eqNullSafe(F.octet_length(whole_text("row.text")))
-    return cut.where(~is_emptied).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    rows = cut.where(~is_emptied).select(F.col("row").withField("text", text).alias("row"))
+    return rows.select("row.*")

@@ -93,7 +93,8 @@ def _telling_terms(sample: DataFrame) -> pa.Table:
                 owners, terms, _ = _occurrences(words, distinct.indices.to_numpy())
                 tallies = np.bincount(terms), np.bincount(terms, targets[owners]).astype(float)
                 kinds = np.full(len(distinct.dictionary), kind, np.int32)
-                yield pa.record_batch([kinds, distinct.dictionary, *tallies], ["kind", "term", "n", "sum"])
+                names = ["kind", "term", "texts", "targets"]
+                yield pa.record_batch([kinds, distinct.dictionary, *tallies], names)
 
     prior = min(max(sample.agg(F.avg("target")).first()[0] or 0, 1e-6), 0.9)
     tallies = map_batches(sample, tally, "kind int, term string, texts long, targets double")
@@ -136,9 +137,9 @@ class TrainingSet:
                 for kind in set(kinds):
                     known = pa.array(names, bare.type, mask=np.array(kinds) != kind)
                     found.append(_occurrences(words, find(_terms(bare, kind), known)))
-                owners, *columns = map(np.concatenate, zip(*found))
-                rows = batch.select(["digest", "target"]).take(owners)
-                yield pa.record_batch([*rows.columns, *columns], ["digest", "target", "term", "count"])
+                owners, numbers, counts = map(np.concatenate, zip(*found))
+                rows = {name: batch[name].take(owners) for name in ("digest", "target")}
+                yield pa.record_batch(rows | {"term": numbers, "count": counts})
 
         cells = map_batches(sample, describe, "digest long, target double, term long, count long")
         table = cells.toArrow().sort_by([("term", "ascending"), ("digest", "ascending")])
@@ -171,7 +172,9 @@ class TrainingSet:
         margins, length_weight = np.full(len(self.targets), bias), 0.0
         everyone, ones = np.arange(len(margins)), np.ones(len(margins))
 
-        def step(rows: np.ndarray, values: np.ndarray, pull: float, least: float, most: float) -> float:
+        def step(
+            rows: np.ndarray, values: np.ndarray, pull: float, least: float, most: float
+        ) -> float:
             chances = logistic(margins[rows])
             slope = values @ (self.targets[rows] - chances) - pull
             newton = float(slope / (values**2 @ (chances - chances**2) + SHRINKAGE))
@@ -186,7 +189,8 @@ class TrainingSet:
                 weights[number] += step(*features[number], pull, -weights[number], 1)
             for _ in range(3):
                 bias += step(everyone, ones, 0, -1, greatest_bias - bias)
-                length_weight += step(everyone, self.log_lengths, length_weight, -0.2, -length_weight)
+                bounds = -0.2, -length_weight
+                length_weight += step(everyone, self.log_lengths, length_weight, *bounds)
 
         by_kind = defaultdict(Counter)
         for number in np.flatnonzero(weights):

@@ -30,7 +30,7 @@ from starplay.llm.arrays import from_flat, offsets_of, portions
 from starplay.llm.batches import Batches, bounded, map_batches
 from starplay.llm.corpus import one_per_id, texts
 from starplay.llm.elias_fano import EliasFano
-from starplay.llm.tokens import ID, DocumentEncoder, read_tokenizer
+from starplay.llm.tokens import ID, shared_encoder
 from starplay.session import checkpoint
 from starplay.sources import files
 from starplay.sources.tables import table_path
@@ -109,7 +109,8 @@ class TokenFile:
 
     def _ids(self, start: int, end: int) -> np.ndarray:
         width = self._id_type.itemsize
-        return np.frombuffer(self._file.read_at((end - start) * width, start * width), self._id_type)
+        data = self._file.read_at((end - start) * width, start * width)
+        return np.frombuffer(data, self._id_type)
 
 
 def _write_file(folder: str, name: str, encoded: Iterable[_Encoded], width: int) -> dict:
@@ -156,7 +157,7 @@ def write_token_files(
     if files.exists(spark, table_path(folder, "manifest")):
         raise FileExistsError(f"{folder} holds token files already.")
     files.make_folder(spark, folder)
-    encoder = spark.sparkContext.broadcast(DocumentEncoder(read_tokenizer(spark, tokenizer), end_id))
+    encoder = shared_encoder(spark, tokenizer, end_id)
     width = 2 if encoder.value.greatest_id < 2**16 else 4
 
     def by_file(batches: Batches) -> Iterator[tuple[int, _Encoded]]:
@@ -188,7 +189,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return each document's ``doc_id``, ``start`` among all ids, ``n_tokens`` and binary ``ids``."""
+    """Return each document's ``doc_id``, its ``start`` among all ids, ``n_tokens`` and ``ids``."""
     folder = files.full_path(spark, str(folder))
     manifest = spark.read.schema(f"{MANIFEST}, start long").parquet(table_path(folder, "manifest"))
 

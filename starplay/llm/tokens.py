@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -36,7 +37,7 @@ Encode = Callable[[pa.Array], pa.Array]
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
-    """The JSON of a tokenizer file, local or not; by default ``$TOKENIZER_DIR``'s byte-level BPE."""
+    """The JSON of a tokenizer, local or not; by default ``$TOKENIZER_DIR``'s byte-level BPE."""
     path = str(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
     if Path(path).is_file():
         return Path(path).read_text(encoding="utf-8")
@@ -66,7 +67,7 @@ def is_plain_byte_level(definition: dict) -> bool:
 def encode_pieces(
     data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode: Encode
 ) -> pa.Array:
-    """Cut flat texts before the marked bytes, encode each distinct piece, and join the ids again."""
+    """Cut flat texts before the marked bytes, encode each distinct piece, and join the ids."""
     cuts = np.append(cuts, True)
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
@@ -118,10 +119,7 @@ class WordCache:
 
 
 class DocumentEncoder:
-    """Gives the ids of ``encode(text, add_special_tokens=False)``, followed by ``end_id``.
-
-    Broadcast it: a worker then keeps the tokenizer and its cache from one task to the next.
-    """
+    """Gives the ids of ``encode(text, add_special_tokens=False)``, followed by ``end_id``."""
 
     def __init__(self, definition: str, end_id: int):
         if not 0 <= end_id <= np.iinfo(ID).max:
@@ -174,3 +172,8 @@ class DocumentEncoder:
         chained[::_WORDS_PER_CALL] = False
         ids, _ = self._ask_library(from_flat(data, offsets[~chained]))
         return from_flat(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+
+def shared_encoder(spark: SparkSession, tokenizer: str | None, end_id: int) -> Broadcast:
+    """An encoder whose tokenizer and cache a worker keeps from one task of a job to the next."""
+    return spark.sparkContext.broadcast(DocumentEncoder(read_tokenizer(spark, tokenizer), end_id))

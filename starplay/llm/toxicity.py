@@ -78,18 +78,19 @@ class ToxicityModel:
         spark, docs, voters = docs.sparkSession, one_per_id(texts(docs)), dict(voters)
         hashed = docs.withColumn("digest", F.xxhash64("text"))
         if labels is None:
-            voted = checkpoint(_vote(hashed, [*voters.values()]).withColumn("label", F.lit(UNLABELLED)))
+            voted = _vote(hashed, [*voters.values()]).withColumn("label", F.lit(UNLABELLED))
         else:
             label = F.col("toxic").try_cast("int")
-            known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-            labelled = hashed.drop("text").join(known.withColumnRenamed("label", "target"), "doc_id")
+            known = labels.where(label.isin(0, 1)).groupBy("doc_id")
+            known = known.agg(F.max(label).alias("label"))
+            labelled = hashed.drop("text").join(known.toDF("doc_id", "target"), "doc_id")
             examples = TrainingSet.draw(docs, labelled, max_training_rows)
             for kind in TERM_KINDS:
                 name = f"learned_stems_{kind}" if kind else "learned_words"
                 voters[name] = WeightedLexicon(examples.fit([kind]))
             voted = _vote(hashed, [*voters.values()]).join(known, "doc_id", "left")
-            voted = checkpoint(voted.fillna({"label": UNLABELLED}))
 
+        voted = checkpoint(voted.fillna({"label": UNLABELLED}))
         patterns = voted.groupBy("votes", "label").count().toArrow()
         patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
         packed, given, counts = (column.to_numpy() for column in patterns.columns)
@@ -102,7 +103,7 @@ class ToxicityModel:
         return cls(list(voters), label_model, classifier)
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance, from 0 to 1, that a whole text is toxic. A null text scores as an empty one."""
+        """The chance, from 0 to 1, that a whole text is toxic. Null scores as an empty text."""
         ship_library(SparkSession.active())
         classifier = self.classifier
 

@@ -1,8 +1,8 @@
 """Judging every capture of a crawl by the URL lists as they stood when it was fetched.
 
-A list is a log of dated changes: ``list_name``, ``entry``, ``action`` and ``effective_at``. An entry
-is a host, which covers its subdomains, and may have a path, which covers all paths below it. The
-action ``block`` or ``allow`` holds until the entry's next change; ``remove`` just ends the last one.
+A list is a log of dated changes: ``list_name``, ``entry``, ``action`` and ``effective_at``. An
+entry is a host, which covers its subdomains, and may have a path, which covers all paths below it.
+The action ``block`` or ``allow`` holds until the entry's next change; ``remove`` just ends it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from starplay.session import checkpoint
 ACTIONS = ("remove", "allow", "block")
 
 # The host and the path of a URL, or of an entry, which has no scheme.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_SCHEME_AND_USER = r"(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_URL = rf"^\s*{_SCHEME_AND_USER}(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
 _ENTRY = ["list_name", "entry"]
 
@@ -48,16 +49,18 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     An entry's intervals are numbered in ``interval_no``, and the last has no end. A change with a
     null, with an unknown action or without a host is ignored, and repeated changes count once.
     """
-    actions = F.lit(list(ACTIONS))
+    actions, labels = F.lit(list(ACTIONS)), host_labels("entry")
     usable = changes.select(
         "list_name",
-        F.when(F.size(host_labels("entry")) > 0, _spell(host_labels("entry"), path_segments("entry"))).alias("entry"),
+        F.when(F.size(labels) > 0, _spell(labels, path_segments("entry"))).alias("entry"),
         F.col("effective_at").alias("valid_from"),
         F.nullif(F.array_position(actions, F.col("action")), F.lit(0)).cast("int").alias("rank"),
     ).dropna()
-    instants = usable.groupBy(*_ENTRY, "valid_from").agg(F.element_at(actions, F.max("rank")).alias("action"))
+    strictest = F.element_at(actions, F.max("rank")).alias("action")
+    instants = usable.groupBy(*_ENTRY, "valid_from").agg(strictest)
     history = OrderedGroups.split(instants, _ENTRY, ["valid_from"])
-    return history.following("valid_to", F.col("valid_from")).running_sums(interval_no=F.lit(1)).rows
+    ended = history.following("valid_to", F.col("valid_from"))
+    return ended.running_sums(interval_no=F.lit(1)).rows
 
 
 def _covering_entries(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -65,15 +68,18 @@ def _covering_entries(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     listed = intervals.where("interval_no = 1").select(*_ENTRY)
     # No suffix or prefix can match that is longer than any entry, however long a URL is.
     longest = (F.max(F.size(parts("entry"))) for parts in (host_labels, path_segments))
-    most_labels, most_segments = (F.lit(size or 0) for size in listed.agg(*longest).first())
-    labels, segments = F.col("labels"), F.col("segments")
-    spelled = _spell(F.slice(labels, -F.col("n"), F.col("n")), F.slice(segments, 1, F.col("m")))
+    most_labels, most_segments = (F.lit(size or 1) for size in listed.agg(*longest).first())
+    parts = {"labels": host_labels("fetch.url"), "segments": path_segments("fetch.url")}
+    suffixes = F.sequence(F.lit(1), F.least(F.size("labels"), most_labels))
+    prefixes = F.sequence(F.lit(0), F.least(F.size("segments"), most_segments))
+    host, path = F.expr("slice(labels, -suffix, suffix)"), F.expr("slice(segments, 1, prefix)")
+    specificity = F.struct("suffix", "prefix").alias("specificity")
     candidates = (
-        fetches.withColumns({"labels": host_labels("fetch.url"), "segments": path_segments("fetch.url")})
-        .where(F.size(labels) > 0)
-        .withColumn("n", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.greatest(most_labels, F.lit(1))))))
-        .withColumn("m", F.explode(F.sequence(F.lit(0), F.least(F.size(segments), most_segments))))
-        .select("fetch", spelled.alias("entry"), F.struct("n", "m").alias("specificity"))
+        fetches.withColumns(parts)
+        .where(F.size("labels") > 0)
+        .withColumn("suffix", F.explode(suffixes))
+        .withColumn("prefix", F.explode(prefixes))
+        .select("fetch", _spell(host, path).alias("entry"), specificity)
     )
     return look_up(candidates, listed, "entry")
 
@@ -84,10 +90,10 @@ def _as_of(hits: DataFrame, intervals: DataFrame) -> DataFrame:
     Hits and changes are sorted together, so the work is their sum and not their product.
     """
     at = F.col("fetch.fetched_at")
-    timeline = hits.withColumns({"at": at, "is_undated": at.isNull(), "is_fetch": F.lit(True)}).unionByName(
-        intervals.selectExpr(*_ENTRY, "valid_from AS at", "false AS is_undated", "false AS is_fetch"),
-        allowMissingColumns=True,
-    )
+    fetches = hits.withColumns({"at": at, "is_undated": at.isNull(), "is_fetch": F.lit(True)})
+    flags = dict.fromkeys(["is_undated", "is_fetch"], F.lit(False))
+    starts = intervals.select(*_ENTRY, F.col("valid_from").alias("at")).withColumns(flags)
+    timeline = fetches.unionByName(starts, allowMissingColumns=True)
     ordered = OrderedGroups.split(timeline, _ENTRY, ["is_undated", "at", "is_fetch", "fetch"])
     numbered = ordered.running_sums(interval_no=(~F.col("is_fetch")).cast("int")).rows
     return look_up(numbered.where("is_fetch"), intervals, [*_ENTRY, "interval_no"])
@@ -115,6 +121,7 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     verdicts = by_list.groupBy("fetch").agg(F.array_sort(F.collect_list("ruling")).alias("rulings"))
     rows = captures.drop("blocked", "rulings").select(fetch, F.struct("*").alias("row"))
     rulings = F.coalesce("rulings", F.array())
+    is_blocked = F.array_contains(rulings["action"], "block")
     return look_up(rows, checkpoint(verdicts), "fetch", "left").select(
-        "row.*", F.array_contains(rulings["action"], "block").alias("blocked"), rulings.alias("rulings")
+        "row.*", is_blocked.alias("blocked"), rulings.alias("rulings")
     )

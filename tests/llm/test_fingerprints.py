@@ -12,7 +12,7 @@ from tests.builders import table_of
 from tests.llm.samples import ODD_ROWS, documents
 
 
-@pytest.mark.parametrize("minhash", [MinHash(), MinHash(bins=512, bits=1), MinHash(192, 32)])
+@pytest.mark.parametrize("minhash", [MinHash(), MinHash(1_024, 1), MinHash(192, 32)])
 def test_estimates_are_unbiased_even_where_most_bins_are_empty(spark, minhash):
     def text(seed: int, start: int, shingles: int) -> str:
         return " ".join(f"{seed}.{word}" for word in range(start, start + shingles + 4))
@@ -31,8 +31,8 @@ def test_estimates_are_unbiased_even_where_most_bins_are_empty(spark, minhash):
 
 
 def test_every_row_gets_a_fingerprint_that_depends_on_its_words_alone(spark):
-    minhash = MinHash()
-    marked = documents(spark, ODD_ROWS).select("text", as_hex(minhash.fingerprint("text"))).collect()
+    spelled = as_hex(MinHash().fingerprint("text"))
+    marked = documents(spark, ODD_ROWS).select("text", spelled).collect()
     words = [tuple((text or "").encode().lower().split()) for text, _ in marked]
     prints = [fingerprint for _, fingerprint in marked]
     assert len(prints) == len(ODD_ROWS) and {len(bytes.fromhex(p)) for p in prints} == {128}

@@ -77,7 +77,8 @@ def test_scores_are_those_of_the_plain_recursion(large, tmp_path, order, shard,
     )
     for context in [*list(plain.followers)[::40], (b"unseen",) * (order - 1)]:
         known = sum(plain.probability(context, word) for word in plain.followers[()])
-        assert known + plain.unseen * plain.probability(context, b"?") == pytest.approx(1, abs=1e-12)
+        unknown = plain.unseen * plain.probability(context, b"?")
+        assert known + unknown == pytest.approx(1, abs=1e-12)
 
 
 def test_a_context_before_a_third_of_all_tokens_is_spread_over_shards(spark, tmp_path):
@@ -90,6 +91,7 @@ def test_a_context_before_a_third_of_all_tokens_is_spread_over_shards(spark, tmp
 
 @pytest.mark.parametrize("texts", [[], ["a b"] * 10])
 def test_no_or_undiscounted_training_still_gives_every_text_a_score(spark, texts):
-    model, rows = KatzModel.fit(documents(spark, enumerate(texts))), [(1, "a b"), (2, "b c"), (3, "")]
+    model = KatzModel.fit(documents(spark, enumerate(texts)))
+    rows = [(1, "a b"), (2, "b c"), (3, "")]
     assert_rows(model.score(documents(spark, rows)), [PlainKatz(texts, 2).row(*r) for r in rows])
     assert model.score(documents(spark, [])).collect() == []

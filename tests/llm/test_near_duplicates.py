@@ -46,7 +46,7 @@ def plain_simhash(text: str) -> int:
 
 def close_pairs(fingerprints: dict[int, int], distance: int) -> list[tuple]:
     pairs = combinations(fingerprints.items(), 2)
-    return [(a, b) for (a, one), (b, other) in pairs if ((one ^ other) % 2**64).bit_count() <= distance]
+    return [(a, b) for (a, x), (b, y) in pairs if ((x ^ y) % 2**64).bit_count() <= distance]
 
 
 def crowded_fingerprints() -> dict[int, int]:

@@ -56,7 +56,7 @@ def test_the_radix_sort_leaves_exactly_the_repeated_windows_in_order(values, dep
     assert is_first.tolist() == [windows.index(windows[place]) == place for place in tied]
 
 
-@pytest.mark.parametrize("depth, bucket, fan_out", [(100, 2**22, 1_024), (100, 900, 8), (7, 9_000, 6)])
+@pytest.mark.parametrize("depth, bucket, fan_out", [(100, 2**22, 99), (100, 900, 8), (7, 9_000, 6)])
 def test_spans_are_those_of_brute_force(spark, depth, bucket, fan_out):
     long_text = ODD_ROWS[9][1]
     rows = ODD_ROWS + patchwork(150) + [(900, long_text[20_000:]), (901, "\0" * 300)]
@@ -78,7 +78,7 @@ def test_widening_a_common_anchor_spreads_its_windows():
 
 def test_cutting_keeps_other_columns_and_whole_characters(large):
     passage = "x".join(map(str, range(50)))
-    rows = [(1, f"Ä{passage}é"), (2, f"Ą{passage}è."), (3, passage), (4, None), (5, ""), (6, passage[:99])]
+    rows = list(enumerate([f"Ä{passage}é", f"Ą{passage}è.", passage, None, "", passage[:99]], 1))
     docs = documents(large, [*rows, rows[0], (None, "no id")])
     kept = dict(repeats.cut_repeats(docs).select("doc_id", "kept").collect())
     assert [kept[doc_id] for doc_id in (2, 3, 4)] == [b"\xc4\xa8.", b"", b""]

@@ -61,7 +61,8 @@ def test_files_hold_all_documents_in_the_order_of_their_ids(large, tmp_path, nam
 
 def test_one_file_can_span_all_ids(spark, tmp_path):
     write_token_files(documents(spark, [(-(2**63), "a"), (2**63 - 1, None)]), tmp_path)
-    assert_rows(read_token_files(spark, tmp_path).drop("ids"), [(-(2**63), 0, 2), (2**63 - 1, 2, 1)])
+    expected = [(-(2**63), 0, 2), (2**63 - 1, 2, 1)]
+    assert_rows(read_token_files(spark, tmp_path).drop("ids"), expected)
 
 
 def test_an_empty_table_gives_an_empty_manifest_which_is_not_overwritten(spark, tmp_path):
