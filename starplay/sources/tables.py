@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from starplay.schemas import STAR, Table
 from starplay.sources import files
 
+# By default a stream ignores a file that is dated over a week before the newest one it has seen.
+_ANY_AGE = "365000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -40,8 +43,8 @@ def stream_table(
     if files.is_file(spark, path):
         # A stream accepts a single file only as the match of a glob, hence the braces.
         path = table_path(data_dir, f"{{{table.name}}}")
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(table.ddl).parquet(path)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

@@ -50,11 +50,13 @@ def table_of(spark: SparkSession, rows: Iterable[tuple], **columns: str) -> Data
     return frame(spark, Table("rows", columns), (dict(zip(columns, row)) for row in rows))
 
 
-def write_table(data_dir: Path, table: Table, rows: Iterable[dict]) -> None:
-    """Add one file with these rows to the table's folder."""
+def write_table(data_dir: Path, table: Table, rows: Iterable[dict]) -> Path:
+    """Add one file with these rows to the table's folder, and return its path."""
     folder = Path(data_dir) / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    path = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(_arrow(table, rows), path)
+    return path
 
 
 def play(description: str | None = TWO, **columns: object) -> dict:
