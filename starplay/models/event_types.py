@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +15,8 @@ from starplay.session import checkpoint
 from starplay.sources.tables import read_table
 from starplay.sources.warehouse import Warehouse
 
-# The feed words its plays with some dozens of terms. The long tail is names, which tell nothing.
-VOCABULARY_SIZE = 1_024
+# Every word is hashed to one of this many features, so there is no vocabulary to outgrow.
+FEATURES = 2**15
 
 # Every description holds this token, so that one without any word is still an example.
 _ANY_PLAY = "*"
@@ -28,36 +27,25 @@ def _words() -> Column:
     return F.array_union(words, F.lit([_ANY_PLAY]))
 
 
-def _mean_examples(uses: DataFrame, codes: list[str], vocabulary: list[str]) -> DataFrame:
-    """Each code's mean play, weighted by its ``plays``; naive Bayes needs to see nothing more."""
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    known = uses.where(F.array_contains(words, F.col("word"))).groupBy("event_type")
-    counts = known.agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("uses"))
-    plays = F.col("uses")[_ANY_PLAY]
-    shares = F.transform(words, lambda word: F.coalesce(F.col("uses")[word], F.lit(0)) / plays)
-    return counts.select(
-        (F.array_position(F.lit(codes), F.col("event_type")) - 1).alias("label"),
-        array_to_vector(shares).alias("features"),
-        plays.alias("plays"),
-    )
-
-
 def fit_event_model(labelled: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes to the words of plays with a sound code; None if there is no such play."""
+    """Fit naive Bayes to all words of the plays with a sound code; None if there is no such play.
+
+    Each code's counts are scaled to the same total, so that a word never seen before, such as a
+    new name, favours no code. Only the token of every play keeps its count, and so acts as prior.
+    """
     uses = labelled.select("event_type", F.explode(_words()).alias("word"))
     uses = checkpoint(uses.groupBy("event_type", "word").count())
-    codes = sorted(row.event_type for row in uses.where(F.col("word") == _ANY_PLAY).collect())
-    if not codes:
+    totals = dict(sorted(uses.groupBy("event_type").sum("count").collect()))
+    if not totals:
         return None
-    common = uses.groupBy("word").agg(F.sum("count").alias("uses")).orderBy(F.desc("uses"), "word")
-    vocabulary = [row.word for row in common.take(VOCABULARY_SIZE)]
-    learner = NaiveBayes(smoothing=0.1, weightCol="plays", probabilityCol="", rawPredictionCol="")
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
-        learner.fit(_mean_examples(uses, codes, vocabulary)),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=codes),
-    ]
-    return PipelineModel(stages)
+    label = F.array_position(F.lit(list(totals)), F.col("event_type")) - 1
+    scale = F.lit([sum(totals.values()) / total for total in totals.values()])[label]
+    weight = F.col("count") * F.when(F.col("word") == _ANY_PLAY, 1).otherwise(scale)
+    examples = uses.withColumns({"label": label, "words": F.array("word"), "weight": weight})
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES)
+    learner = NaiveBayes(weightCol="weight", probabilityCol="", rawPredictionCol="")
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(totals))
+    return PipelineModel([hashing, learner.fit(hashing.transform(examples)), naming])
 
 
 def predict_event_types(model: PipelineModel, plays: DataFrame) -> DataFrame:

@@ -23,8 +23,6 @@ FAR_RANGE = 225
 
 SHARES = ["near_share", "mid_share", "far_share"]
 
-# Types are learnt from a grid of this many steps per share, which has about 20,000 cells.
-_GRID_STEPS = 200
 _STARTS = 4
 
 
@@ -51,25 +49,17 @@ def find_similar(profiles: DataFrame, count: int = 5) -> DataFrame:
     return neighbours.withColumnsRenamed({"id": "player_id", "neighbour_id": "similar_id"})
 
 
-def _profile_grid(profiles: DataFrame) -> DataFrame:
-    """The mean profile and the number of ``players`` in each cell of the grid."""
-    cell = [F.floor(F.col(name) * _GRID_STEPS).alias(f"{name}_step") for name in SHARES[:2]]
-    cells = profiles.groupBy(*cell).agg(
-        F.count("*").alias("players"), *(F.avg(name).alias(name) for name in SHARES)
-    )
-    # In one sorted partition, the bounded grid gives the same clusters on any cluster size.
-    return checkpoint(cells.repartition(1).sortWithinPartitions(*cells.columns[:2]))
-
-
 def assign_archetypes(profiles: DataFrame, types: int = 4) -> DataFrame:
     """Cluster the profiles by k-means. Types are numbered from the rim outwards."""
     profiles = checkpoint(profiles)
     features = array_to_vector(F.array(*SHARES))
-    grid = _profile_grid(profiles).withColumn("features", features)
-    if grid.count() < 2:
+    distinct = checkpoint(profiles.groupBy(*SHARES).count().withColumn("features", features))
+    # Equal profiles share a type, and MLlib needs two different points.
+    if distinct.count() < 2:
         return profiles.withColumn("archetype", F.lit(0))
-    starts = (KMeans(k=types, seed=seed, weightCol="players", tol=1e-3) for seed in range(_STARTS))
-    fits = side_by_side(profiles.sparkSession, *(partial(start.fit, grid) for start in starts))
+    settings = {"k": types, "initSteps": types, "weightCol": "count", "tol": 1e-6}
+    starts = (KMeans(seed=seed, **settings) for seed in range(_STARTS))
+    fits = side_by_side(profiles.sparkSession, *(partial(start.fit, distinct) for start in starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     ranges = [far - near for near, _, far in model.clusterCenters()]
     outwards = sorted(range(len(ranges)), key=ranges.__getitem__)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,9 +13,14 @@ from pyspark.sql import functions as F
 
 from starplay.models.event_types import event_type_repair
 from starplay.models.forecasts import ShotModel, game_winner_model, shot_make_model
-from starplay.models.shot_selection import SHARES, shooter_archetypes, similar_shooters
+from starplay.models.shot_selection import (
+    SHARES,
+    assign_archetypes,
+    shooter_archetypes,
+    similar_shooters,
+)
 from starplay.schemas import PLAY_BY_PLAY
-from tests.builders import MISS, TWO, frame, keyed, play, write_table
+from tests.builders import MISS, TWO, frame, keyed, play, table_of, write_table
 from tests.support import assert_rows, sample_data
 
 EARLY, LATE = date(2016, 8, 31), date(2016, 9, 1)
@@ -124,6 +130,19 @@ def test_event_codes_are_proposed_from_wording_in_any_case(spark, tmp_path):
     assert_rows(result, [(n, key[1], code) for n, (key, code) in enumerate(asked.items())])
 
 
+def test_event_words_count_among_thousands_of_commoner_ones(spark, tmp_path):
+    rng, words = random.Random(8), ["".join(word) for word in product("bcdfghklmnp", repeat=3)]
+    kinds = ["made", "missed", "rebound", "turnover", "foul"]
+
+    def plays(count: int, day: date) -> list[dict]:
+        texts = [" ".join([kinds[n % 5], *rng.sample(words, 1_250)]) for n in range(count)]
+        return [play(text, event_type=str(n % 5), game_date=day) for n, text in enumerate(texts)]
+
+    data_dir = fact(tmp_path, plays(1_000, EARLY) + plays(100, LATE))
+    rows = event_type_repair(spark, data_dir).collect()
+    assert np.mean([row.event_type == row.predicted_type for row in rows]) >= 0.97
+
+
 @pytest.mark.parametrize("codes, proposed", [([], None), (["5"], "5")])
 def test_event_codes_from_next_to_no_training(spark, tmp_path, codes, proposed):
     training = [play("?", event_type=code, game_date=EARLY) for code in codes]
@@ -167,6 +186,14 @@ def test_archetypes_recover_planted_types_from_the_rim_outwards(spark, tmp_path)
     assert_rows(result.select("player_id", "shots", "archetype"), expected)
 
 
+def test_four_close_profiles_get_four_archetypes(spark, tmp_path):
+    shares = [(0.5 + step / 2_000, 0.25, 0.25 - step / 2_000) for step in (3, 2, 1, 0)]
+    rows = [(number, *shares[number % 4]) for number in range(120)]
+    profiles = table_of(spark, rows, player="int", **dict.fromkeys(SHARES, "double"))
+    result = assign_archetypes(profiles).select("player", "archetype")
+    assert_rows(result, [(number, number % 4) for number in range(120)])
+
+
 def test_equal_profiles_share_an_archetype_even_if_there_are_no_others(spark, tmp_path):
     result = shooter_archetypes(spark, fact(tmp_path, shooters({"a": (20, 0, 0), "b": (40, 0, 0)})))
     assert_rows(result, [("a", 20, 1.0, 0.0, 0.0, 0), ("b", 40, 1.0, 0.0, 0.0, 0)])
