@@ -20,7 +20,6 @@ DAMPING = 0.85
 def count_teammate_links(plays: DataFrame, stars: DataFrame) -> DataFrame:
     """The fewest links from any of the ``stars`` to each player; teammates shared a game's side."""
     squads = plays.where(is_known("player_id") & is_known("team_id"))
-    squads = squads.select("player_id", *GAME, "team_id").distinct()
     member = F.col("player_id").alias("member")
     memberships = squads.select(member, F.struct(*GAME, "team_id").alias("group"))
     return hops_from(memberships, stars.select(member)).toDF("player_id", "links")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starplay.operators.combine import union_all
 from starplay.operators.hot_keys import PORTIONS, HotKeys, every_salt
-from starplay.operators.joins import look_up
+from starplay.operators.joins import look_up, repeated_look_up
 from starplay.session import checkpoint, kept_in_place
 
 STEPS_PER_CHECKPOINT = 5
@@ -92,23 +92,31 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     return values.dropna().select("node", (F.col("value") + even_share).alias("score"))
 
 
+def distinct_groups(memberships: DataFrame) -> DataFrame:
+    """Keep one of all groups with the same members, which 128 bits of hash tell without a list."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in range(2))
+    groups = memberships.groupBy("group").agg(F.array(*digests).alias("members"))
+    chosen = groups.groupBy("members").agg(F.min("group").alias("group")).select("group")
+    return look_up(memberships, checkpoint(chosen), "group", "left_semi")
+
+
 def hops_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest ``hops`` from any of the ``starts`` to each ``member``; null if there is no way.
 
     Members of one ``group`` are one hop apart. The search runs through the groups, so pairs of
-    members are never listed, and it drops the memberships of everyone it has reached.
+    members are never listed. The memberships stay in place, and a level stores only its frontier.
     """
-    remaining = checkpoint(memberships)
-    everyone = remaining.select("member").distinct()
-    frontier = checkpoint(everyone.join(starts.distinct(), "member", "left_semi"))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        flagged = frontier.withColumn("reached", F.lit(True))
-        marked = checkpoint(look_up(remaining, flagged, "member", "left"))
-        groups = marked.where("reached").select("group").distinct()
-        remaining = marked.where(F.col("reached").isNull()).drop("reached")
-        mates = look_up(remaining, groups, "group", "left_semi")
-        frontier = checkpoint(mates.select("member").distinct())
-        levels.append(frontier)
+    links = checkpoint(distinct_groups(checkpoint(memberships.distinct())))
+    everyone, groups = (links.select(name).distinct() for name in ("member", "group"))
+    levels = [checkpoint(everyone.join(starts.distinct(), "member", "left_semi"))]
+    with (
+        repeated_look_up(links, everyone, "member", "group") as of_members,
+        repeated_look_up(links, groups, "group", "member") as of_groups,
+    ):
+        while not levels[-1].isEmpty():
+            mates = of_groups(of_members(levels[-1]).select("group").distinct()).select("member")
+            # A mate of the frontier is new unless it lies in one of the last two levels.
+            reached = union_all(levels[-2:])
+            levels.append(checkpoint(mates.distinct().join(reached, "member", "left_anti")))
     reached = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
     return everyone.join(reached, "member", "left")

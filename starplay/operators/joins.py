@@ -6,13 +6,14 @@ that was just aggregated by the join key does not, and that is the usual case he
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starplay.operators.hot_keys import PORTIONS, HotKeys, every_salt
-from starplay.session import max_broadcast_bytes
+from starplay.session import kept_in_place, max_broadcast_bytes
 
 MAX_PUSHED_KEYS = 1_000
 
@@ -26,20 +27,29 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = max_broadcast_bytes(table.sparkSession)
+    return limit > 0 and measured_bytes(table) <= limit
+
+
+def _salted(side: DataFrame, hot: HotKeys | None, salt: Column) -> DataFrame:
+    if hot is None:
+        return side
+    return hot.mark(side).select(*side.columns, salt.alias("_salt"))
+
+
+def _own_salt() -> Column:
+    """Salting by input partition also parts equal rows, and a repeated task draws the same salt."""
+    return F.pmod(F.spark_partition_id(), PORTIONS)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join by shuffle, with each hot key's rows cut into portions that all get its table rows."""
     if how not in _SALTABLE:
         raise ValueError(f"The join type must be one of {_SALTABLE}, not {how!r}.")
     hot = HotKeys.find(rows, keys)
-    if hot is None:
-        return rows.join(table, list(keys), how)
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return hot.mark(side).select(*side.columns, salt.alias("_salt"))
-
-    # Salting by input partition also parts equal rows, and a repeated task draws the same salt.
-    many = salted(rows, F.pmod(F.spark_partition_id(), PORTIONS))
-    return many.join(salted(table, every_salt()), [*keys, "_salt"], how).drop("_salt")
+    many, few = _salted(rows, hot, _own_salt()), _salted(table, hot, every_salt())
+    return many.join(few, [*keys, "_salt"] if hot else list(keys), how).drop("_salt")
 
 
 def look_up(
@@ -51,12 +61,35 @@ def look_up(
     or checkpointed first.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    limit = max_broadcast_bytes(rows.sparkSession)
-    if limit > 0 and measured_bytes(table) <= limit:
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 
 
+@contextmanager
+def repeated_look_up(
+    rows: DataFrame, largest: DataFrame, key: str, next_key: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare inner joins of stored rows with one table after another, none above ``largest``.
+
+    The kind of join and the salts are chosen once, and no join shuffles the rows. If the tables can
+    be broadcast, the rows lie by ``next_key``, so that a step by that key needs no shuffle either.
+    """
+    if _fits_broadcast(largest):
+        with kept_in_place(rows, next_key) as placed:
+            yield lambda table: placed.join(F.broadcast(table), key)
+        return
+    hot = HotKeys.find(rows, [key])
+    keys = [key, "_salt"] if hot else [key]
+    with kept_in_place(_salted(rows, hot, _own_salt()), *keys) as placed:
+
+        def join(table: DataFrame) -> DataFrame:
+            few = _salted(table, hot, every_salt()).hint("shuffle_hash")
+            return placed.join(few, keys).drop("_salt")
+
+        yield join
+
+
 def with_key_in(
     rows: DataFrame, keys: DataFrame, column: str, max_pushed: int = MAX_PUSHED_KEYS
 ) -> DataFrame:

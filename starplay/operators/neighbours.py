@@ -45,31 +45,35 @@ def _search_discs(locations: DataFrame, wanted: int) -> DataFrame:
     return discs.agg(F.max("level").alias("level"), radius.alias("radius"))
 
 
-def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
-    """For each row of ``id``, ``x`` and ``y`` (both from 0 to under 1), the nearest other points.
-
-    Returns ``id``, ``place``, ``neighbour_id`` and ``distance``; ties go to the smaller id.
-    """
-    wanted = count + 1
-    # Points at one location share their neighbours, and of such twins only the first can be chosen.
-    choosable = checkpoint(top_per_group(points, ["x", "y"], ["id"], wanted).drop("place"))
-    discs = checkpoint(_search_discs(choosable.groupBy("x", "y").count(), wanted))
-
+def points_in_discs(points: DataFrame, discs: DataFrame) -> DataFrame:
+    """Pair each disc's ``x`` and ``y`` with every ``neighbour_id`` in it and its ``distance``."""
     probes = discs
     for axis in "xy":
         span = (_cell(F.col(axis) + side * F.col("radius")) for side in (-1, 1))
         probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(*span)))
-    levels_in_use = choosable.withColumn("levels", discs.agg(F.collect_set("level")).scalar())
-    candidates = _on_grids(levels_in_use, F.col("levels")).select(
+    levels_in_use = F.lit(discs.agg(F.collect_set("level")).first()[0]).cast("array<int>")
+    candidates = _on_grids(points, levels_in_use).select(
         "level", "cell_x", "cell_y", F.struct("id", "x", "y").alias("other")
     )
     distance = F.hypot(F.col("x") - F.col("other.x"), F.col("y") - F.col("other.y"))
-    within_reach = (
-        probes.join(candidates, ["level", "cell_x", "cell_y"])
+    # A loner searches a coarse cell, which may hold all points; so the probes come to the points.
+    return (
+        look_up(candidates, probes, ["level", "cell_x", "cell_y"])
         .where(distance <= F.col("radius"))
         .select("x", "y", F.col("other.id").alias("neighbour_id"), distance.alias("distance"))
     )
-    order = ["distance", "neighbour_id"]
+
+
+def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
+    """For each row of ``id``, ``x`` and ``y`` (both from 0 to under 1), the nearest other points.
+
+    Returns ``id``, ``place``, ``neighbour_id`` and ``distance``; ties go to the smaller id.
+    """
+    wanted = count + 1
+    # Points at one location share their neighbours, and of such twins only the first can be chosen.
+    choosable = checkpoint(top_per_group(points, ["x", "y"], ["id"], wanted).drop("place"))
+    discs = checkpoint(_search_discs(choosable.groupBy("x", "y").count(), wanted))
+    order, within_reach = ["distance", "neighbour_id"], points_in_discs(choosable, discs)
     nearest = checkpoint(top_per_group(within_reach, ["x", "y"], order, wanted).drop("place"))
     others = look_up(points, nearest, ["x", "y"]).where(F.col("id") != F.col("neighbour_id"))
     return top_per_group(others, ["id"], order, count).select("id", "place", *reversed(order))

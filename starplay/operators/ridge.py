@@ -7,23 +7,32 @@ Gram matrix is never formed, and only four sums per step leave the cluster.
 
 from __future__ import annotations
 
-import logging
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starplay.operators.joins import look_up
-from starplay.session import checkpoint, kept_in_place
+from starplay.operators.joins import repeated_look_up
+from starplay.session import checkpoint
 
-log = logging.getLogger(__name__)
+# The residual may rise for a while. After this many steps without a new low, it has stalled.
+PATIENCE = 50
 
 _STATE = ["diagonal", "coefficient", "residual", "direction"]
 
+# Joins the cells of the design with a value for each feature.
+_Cells = Callable[[DataFrame], DataFrame]
 
-def _with_product(design: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
+
+class NotConvergedError(ArithmeticError):
+    """The coefficients cannot be brought within the tolerance."""
+
+
+def _with_product(cells: _Cells, state: DataFrame, penalty: float) -> DataFrame:
     """Add ``product``: the penalized Gram matrix times the search direction."""
     fitted = F.sum(F.col("value") * F.col("direction")).over(Window.partitionBy("observation"))
-    terms = look_up(design, state.select("feature", "direction"), "feature").select(
+    terms = cells(state.select("feature", "direction")).select(
         "feature", (F.col("weight") * F.col("value") * fitted).alias("product")
     )
     penalties = state.select("feature", *_STATE, (penalty * F.col("direction")).alias("product"))
@@ -40,10 +49,10 @@ def _start(design: DataFrame, penalty: float) -> DataFrame:
     return checkpoint(features.withColumn("direction", F.col("residual") / F.col("diagonal")))
 
 
-def _step(design: DataFrame, state: DataFrame, penalty: float) -> tuple[DataFrame, float]:
+def _step(cells: _Cells, state: DataFrame, penalty: float) -> tuple[DataFrame, float]:
     """Return the next state, and the share of the scaled squared residual that it leaves."""
     diagonal, coefficient, residual, direction, product = map(F.col, [*_STATE, "product"])
-    state = checkpoint(_with_product(design, state, penalty))
+    state = checkpoint(_with_product(cells, state, penalty))
     error, overlap, stretch, curvature = state.agg(
         F.sum(residual * residual / diagonal),
         F.sum(residual * product / diagonal),
@@ -63,22 +72,23 @@ def _step(design: DataFrame, state: DataFrame, penalty: float) -> tuple[DataFram
     return state.withColumns(changes), share_left
 
 
-def fit_ridge(
-    design: DataFrame, penalty: float, tolerance: float = 1e-4, max_steps: int = 200
-) -> DataFrame:
+def fit_ridge(design: DataFrame, penalty: float, tolerance: float = 1e-4) -> DataFrame:
     """Return the ``coefficient`` of each ``feature`` that minimizes weighted squares plus penalty.
 
     ``design`` has one row per non-zero cell: ``observation``, ``feature`` and ``value``, with the
     observation's ``weight`` and ``outcome`` (weight times target). An observation must have few
-    cells, and the design should be a stored or checkpointed table.
+    cells, and the design should be a stored or checkpointed table. There is no limit to the steps,
+    but if the residual stalls above ``tolerance`` times its first size, this raises an error.
     """
-    with kept_in_place(design, "observation") as placed:
-        state, error_left = _start(placed, penalty), 1.0
-        for _ in range(max_steps):
-            state, share_left = _step(placed, state, penalty)
+    state = _start(design, penalty)
+    error_left, least_left, stalled_for = 1.0, 1.0, 0
+    directions = state.select("feature", "direction")
+    with repeated_look_up(design, directions, "feature", "observation") as cells:
+        while least_left > tolerance**2:
+            state, share_left = _step(cells, state, penalty)
             error_left *= share_left
-            if error_left <= tolerance**2:
-                break
-        else:
-            log.warning("Ridge regression has not converged after %d steps.", max_steps)
+            stalled_for = 0 if error_left < least_left else stalled_for + 1
+            least_left = min(least_left, error_left)
+            if stalled_for >= PATIENCE or math.isnan(error_left):
+                raise NotConvergedError(f"The squared residual is stuck at {error_left:.3g}.")
     return state.select("feature", "coefficient")

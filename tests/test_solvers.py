@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from starplay.operators import graph, joins, ridge
 from starplay.operators.graph import hops_from, iterate, page_rank
-from starplay.operators.neighbours import nearest_neighbours
+from starplay.operators.neighbours import nearest_neighbours, points_in_discs
 from starplay.operators.ridge import fit_ridge
 from tests.builders import table_of
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_task
 
 
 def test_iteration_with_a_hub_equals_matrix_products(large):
@@ -42,13 +44,26 @@ def test_page_rank_spreads_stranded_scores_evenly(spark):
     assert_rows(result, enumerate(scores.tolist()))
 
 
-def test_hops_take_the_shortest_chain_of_groups(spark):
-    groups = ["ab", "bc", "cd", "de", "ae", "df", "xy"]
+@pytest.fixture(params=["spark", "large"])
+def session(request):
+    return request.getfixturevalue(request.param)
+
+
+def watch(monkeypatch, owner: object, name: str) -> Mock:
+    watcher = Mock(wraps=getattr(owner, name))
+    monkeypatch.setattr(owner, name, watcher)
+    return watcher
+
+
+def test_hops_take_the_shortest_chain_and_store_only_frontiers(session, monkeypatch):
+    groups = ["ab", "ba", "bc", "cd", "de", "ae", "df", "xy", "dg", "dh"]
     rows = [(member, group) for group in groups for member in group]
-    memberships = table_of(spark, rows, member="string", group="string")
-    starts = table_of(spark, [("a",), ("a",), ("absent",)], member="string")
-    expected = {"a": 0, "b": 1, "e": 1, "c": 2, "d": 2, "f": 3, "x": None, "y": None}
-    assert_rows(hops_from(memberships, starts), expected.items())
+    memberships = table_of(session, rows, member="string", group="string")
+    starts = table_of(session, [("a",), ("a",), ("absent",)], member="string")
+    expected = {"a": 0, "b": 1, "e": 1, "c": 2, "d": 2, "x": None, "y": None}
+    stores = watch(monkeypatch, graph, "checkpoint")
+    assert_rows(hops_from(memberships, starts), (expected | dict.fromkeys("fgh", 3)).items())
+    assert [call.args[0].columns for call in stores.call_args_list[-5:]] == [["member"]] * 5
 
 
 def crowd_twins_and_loners():
@@ -69,7 +84,14 @@ def test_nearest_neighbours_are_exact(large, places):
     assert_rows(nearest_neighbours(points, 3), expected)
 
 
-def test_ridge_solves_the_normal_equations(spark):
+def test_a_loner_who_looks_at_everyone_does_not_gather_them_in_one_task(session):
+    points = session.range(400, numPartitions=16).selectExpr("id", "id / 1e6 AS x", "0d AS y")
+    disc = session.sql("SELECT 0.9d AS x, 0.9d AS y, 0 AS level, 1.3d AS radius")
+    pairs = points_in_discs(points, disc)
+    assert pairs.count() == 400 and largest_task(pairs) < 200
+
+
+def test_ridge_solves_the_normal_equations_and_plans_its_join_once(session, monkeypatch):
     rng = np.random.default_rng(4)
     matrix = rng.choice([-1.0, 0, 0, 1.0], (40, 5))
     weights, targets = rng.random(40), rng.normal(0, 3, 40)
@@ -78,8 +100,21 @@ def test_ridge_solves_the_normal_equations(spark):
         for row, column in np.argwhere(matrix).tolist()
     ]
     numbers = dict.fromkeys(["value", "weight", "outcome"], "double")
-    design = table_of(spark, cells, observation="int", feature="int", **numbers)
+    design = table_of(session, cells, observation="int", feature="int", **numbers)
     gram = matrix.T @ (weights[:, None] * matrix) + 2 * np.eye(5)
     expected = np.linalg.solve(gram, matrix.T @ (weights * targets))
+    choices = watch(monkeypatch, joins, "measured_bytes"), watch(monkeypatch, joins.HotKeys, "find")
     found = dict(fit_ridge(design, penalty=2, tolerance=1e-7).collect())
     assert [found[feature] for feature in range(5)] == pytest.approx(expected, abs=1e-6)
+    assert sum(choice.call_count for choice in choices) == 1
+
+
+def test_ridge_goes_on_while_the_residual_falls_and_raises_when_it_stalls(spark, monkeypatch):
+    design = spark.sql("SELECT 1 observation, 1 feature, 1d value, 1d weight, 1d outcome")
+    slow_step = Mock(side_effect=lambda cells, state, penalty: (state, 0.99))
+    monkeypatch.setattr(ridge, "_step", slow_step)
+    fit_ridge(design, penalty=1, tolerance=1e-4)
+    assert 0.99**slow_step.call_count <= 1e-8
+    monkeypatch.setattr(ridge, "_step", lambda cells, state, penalty: (state, 1.0))
+    with pytest.raises(ridge.NotConvergedError):
+        fit_ridge(design, penalty=1)
