@@ -49,23 +49,24 @@ def find_conflicting_shots(plays: DataFrame) -> DataFrame:
 
 
 def find_sequence_faults(fetches: DataFrame) -> DataFrame:
-    """Per game with a fault: how often a play cannot follow the one before it in its period."""
+    """Per game with a fault: how often a play cannot follow the plays before it."""
     keys = play_keys(["event_no", "clock", "home_score", "visitor_score"])
     document = ["game_id", "doc_id"]
     plays = flatten_path(
         newest_with_plays(fetches, keys), ["periods", "pla"], keys, document, ["period", "play_no"]
     )
-    in_period = Window.partitionBy("game_id", "period").orderBy("play_no")
 
-    def change(value: Column) -> Column:
-        return value.cast("bigint") - F.lag(value).over(in_period)
+    def change(value: Column, *within: str) -> Column:
+        earlier = Window.partitionBy("game_id", *within).orderBy("period", "play_no")
+        last = F.last(value, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        return value.cast("bigint") - last
 
-    home, visitor = change(F.col("home_score")), change(F.col("visitor_score"))
+    home, visitor = (F.zeroifnull(change(F.col(f"{side}_score"))) for side in ("home", "visitor"))
     faults = {
         "number_repeats": change(F.col("event_no")) <= 0,
-        "clock_reversals": change(seconds_left(F.col("clock"))) > 0,
+        "clock_reversals": change(seconds_left(F.col("clock")), "period") > 0,
         "score_drops": (home < 0) | (visitor < 0),
-        "score_leaps": home + visitor > 3,
+        "score_leaps": F.greatest(home, visitor, home + visitor) > 3,
     }
     counts = (F.count_if(name).alias(name) for name in faults)
     games = plays.withColumns(faults).groupBy(*document).agg(F.count("*").alias("plays"), *counts)
@@ -85,6 +86,7 @@ def play_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find games whose newest document has lost, repeated or misplaced plays.
 
     The signs are a play number that does not rise, a clock that runs backwards, and a score that
-    falls or gains more than three points at once.
+    falls or gains more than three points at once. Each value is held against the last one that the
+    game gave; only the clock starts afresh with each period.
     """
     return find_sequence_faults(read_bodies(spark, data_dir, PBP_DOCS))

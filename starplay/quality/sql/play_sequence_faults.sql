@@ -1,4 +1,4 @@
--- Per game, the plays of its newest document that cannot follow the play before them.
+-- Per game, the plays of its newest document that cannot follow the plays before them.
 WITH fetches AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM pbp_docs
 ), newest AS (
@@ -22,19 +22,20 @@ WITH fetches AS (
     FROM plays
 ), steps AS (
     SELECT *,
-           evt <= lag(evt) OVER w AS repeats,
-           cl > lag(cl) OVER w AS reverses,
-           hs::BIGINT - lag(hs) OVER w AS home_gain,
-           vs::BIGINT - lag(vs) OVER w AS visitor_gain
+           evt <= lag(evt IGNORE NULLS) OVER game AS repeats,
+           cl > lag(cl IGNORE NULLS) OVER period AS reverses,
+           coalesce(hs::BIGINT - lag(hs IGNORE NULLS) OVER game, 0) AS home_gain,
+           coalesce(vs::BIGINT - lag(vs IGNORE NULLS) OVER game, 0) AS visitor_gain
     FROM typed
-    WINDOW w AS (PARTITION BY game_id, period_no ORDER BY play_no)
+    WINDOW game AS (PARTITION BY game_id ORDER BY period_no, play_no),
+           period AS (PARTITION BY game_id, period_no ORDER BY play_no)
 )
 SELECT game_id, doc_id,
        count(*) AS plays,
        count(*) FILTER (repeats) AS number_repeats,
        count(*) FILTER (reverses) AS clock_reversals,
        count(*) FILTER (home_gain < 0 OR visitor_gain < 0) AS score_drops,
-       count(*) FILTER (home_gain + visitor_gain > 3) AS score_leaps
+       count(*) FILTER (greatest(home_gain, 0) + greatest(visitor_gain, 0) > 3) AS score_leaps
 FROM steps
 GROUP BY game_id, doc_id
 HAVING number_repeats + clock_reversals + score_drops + score_leaps > 0
