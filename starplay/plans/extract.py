@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starplay.functions.text import blank_to, capitalized_boolean
 from starplay.operators.flatten import flatten_path
-from starplay.operators.joins import look_up
 from starplay.operators.ranking import top_per_group
 from starplay.schemas import (
     PBP_DOCS,
@@ -38,6 +37,8 @@ from starplay.sources.warehouse import Warehouse
 
 LEAGUE_SEASON = ["league", "season"]
 
+GAME_EXTRACTS = "game_extracts"
+
 DOCUMENT_PLAYS = Table(
     "document_plays",
     {
@@ -128,17 +129,19 @@ def scheduled_games(schedule_fetches: DataFrame) -> DataFrame:
 
 
 def choose_documents(schedule_fetches: DataFrame, play_fetches: DataFrame) -> DataFrame:
-    """One row per scheduled game: the document to extract, or else the ``skip_reason``."""
-    checked = documents.parse_games(play_fetches, documents.play_type([])).select(
-        "game_id", "season", "doc_id", "fetched_at", "game_code", "fault"
-    )
+    """One row per scheduled game: its document and typed ``plays``, or else the ``skip_reason``.
+
+    Each body is parsed once, where it is read. A task passes on only its best fetch of each game.
+    """
+    document = ["game_id", "season", *documents.FETCH_ORDER, "game_code"]
+    plays = F.when(F.col("fault").isNull(), F.col("plays")).alias("plays")
+    checked = documents.parse_games(play_fetches).select(*document, "fault", plays)
     best_first = [F.col("fault").isNotNull(), *(F.desc(name) for name in documents.FETCH_ORDER)]
     best = top_per_group(checked, ["game_id"], best_first, 1)
     games = scheduled_games(schedule_fetches).select("game_id").distinct()
     skip_reason = F.when(F.col("doc_id").isNull(), "never_fetched").otherwise(F.col("fault"))
-    return games.join(best, "game_id", "left").select(
-        "game_id", "season", "doc_id", "game_code", skip_reason.alias("skip_reason")
-    )
+    chosen = games.join(best, "game_id", "left")
+    return chosen.select(*document, skip_reason.alias("skip_reason"), "plays")
 
 
 def write_plays(
@@ -150,11 +153,9 @@ def write_plays(
     """Write the plays of every scheduled game as CSV, and return them with their ``game_id``.
 
     A game lies in one file, in play order. The table ``game_extracts`` lists all scheduled games,
-    each with the document that was used or the reason why it was skipped.
+    each with the document that was used and its plays, or the reason why it was skipped.
     """
-    choices = warehouse.save("game_extracts", choose_documents(schedule_fetches, play_fetches))
-    used = choices.where(F.col("skip_reason").isNull()).select("doc_id")
-    games = documents.parse_games(look_up(play_fetches, used, "doc_id", "left_semi"))
+    games = warehouse.save(GAME_EXTRACTS, choose_documents(schedule_fetches, play_fetches))
     game = ["season", "game_id", "game_code"]
     plays = flatten_path(games, ["plays"], documents.play_keys(), game, ["play_no"])
     plays = plays.replace("", None, list(PLAY_COLUMNS))
