@@ -46,17 +46,13 @@ def delivered_games(staged: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def _set_aside_undated(warehouse: Warehouse, staged: DataFrame, games: DataFrame) -> None:
-    warehouse.save("undated_plays", look_up(staged, games, "game_code", "left_anti"))
+    warehouse.set_aside("undated_plays", look_up(staged, games, "game_code", "left_anti"))
 
 
-def _loaded_codes(plays: DataFrame, games: DataFrame) -> DataFrame:
-    # A code begins with its date, so the range of a delivery's codes rules out most stored files.
-    return within_range_of(plays, games, "game_code").select("game_code").distinct()
-
-
-def unloaded_games(plays: DataFrame, games: DataFrame) -> DataFrame:
-    """Those ``games`` whose code has no row in the fact."""
-    return games.join(_loaded_codes(plays, games), "game_code", "left_anti")
+def _loaded_codes(warehouse: Warehouse, games: DataFrame) -> DataFrame:
+    # A code begins with its date, so the range of a delivery's codes rules out most of the list.
+    loaded = within_range_of(warehouse.contents(PLAY_BY_PLAY), games, "game_code")
+    return loaded.select("game_code").distinct()
 
 
 def in_period(period: str, run_date: date | str) -> Column:
@@ -68,9 +64,8 @@ def in_period(period: str, run_date: date | str) -> Column:
 
 def append_games(warehouse: Warehouse, staged: DataFrame, games: DataFrame) -> int:
     """Append the plays of those ``games`` that the fact lacks; return the first free key."""
-    stored = warehouse.read_for_update(PLAY_BY_PLAY)
-    new_games = checkpoint(unloaded_games(stored, games))
-    return warehouse.append_keyed(PLAY_BY_PLAY, date_plays(staged, new_games), stored)
+    new_games = checkpoint(games.join(_loaded_codes(warehouse, games), "game_code", "left_anti"))
+    return warehouse.append_keyed(PLAY_BY_PLAY, date_plays(staged, new_games))
 
 
 def append_delivery(warehouse: Warehouse, staged: DataFrame, schedule: DataFrame) -> int:
@@ -96,14 +91,13 @@ def merge_delivery(warehouse: Warehouse, staged: DataFrame, schedule: DataFrame)
 
     Only the days on which such a game was or is now played are rewritten.
     """
-    stored = warehouse.read_for_update(PLAY_BY_PLAY)
-    loaded = _loaded_codes(stored, staged).withColumn("origin", F.lit("replaced"))
+    loaded = _loaded_codes(warehouse, staged).withColumn("origin", F.lit("replaced"))
     games = delivered_games(staged, schedule).join(loaded, "game_code", "left")
     games = checkpoint(games.fillna({"origin": "new"}))
     plays = date_plays(staged, games)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace_by(PLAY_BY_PLAY, plays, stored, games, "game_code"),
+        lambda: warehouse.replace_by(PLAY_BY_PLAY, plays, games, "game_code"),
         lambda: _set_aside_undated(warehouse, staged, games),
     )
     return games

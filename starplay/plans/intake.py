@@ -6,31 +6,47 @@ read once, and all later jobs work on the tables, which keep every fetch.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from starplay.operators.joins import with_key_in
 from starplay.schemas import DOCUMENTS, Table
-from starplay.session import side_by_side
+from starplay.session import checkpoint, side_by_side
 from starplay.sources.landing import landed_documents, read_objects
 from starplay.sources.warehouse import ARRIVAL, Warehouse
 
+# Up to this many new files are picked from the listing by name, and more by their names' range.
+_NAMED_FILES = 20_000
+
+
+def _with_file_names(table: Table) -> Table:
+    return replace(table, columns={**table.columns, "object_key": "string"})
+
 
 def take_in(
     spark: SparkSession, landing_dir: str, data_dir: str, since: datetime | None = None
 ) -> None:
-    """Add the landed documents to the data folder's tables, unless that fetch is already there."""
+    """Add the landed documents to the data folder's tables, unless that fetch is already there.
+
+    A fetch is known by its file's name and time, so the listing alone shows which files to open.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     objects = read_objects(spark, landing_dir, since)
 
     def add_new(table: Table) -> None:
-        landed, stored = landed_documents(objects, table), warehouse.read_for_update(table)
-        fetch = landed.drop("object_key", "body").columns
+        landed, target = landed_documents(objects, table), _with_file_names(table)
+        listed, stored = landed.drop("body"), warehouse.read_for_update(target)
+        file, request = ["object_key", "fetched_at"], listed.drop("object_key").columns
+        # Rows that did not come through the intake have no file name, only an address and a time.
+        unnamed = stored.where(F.col("object_key").isNull())
+        fresh = listed.join(stored, file, "left_anti").join(unnamed, request, "left_anti")
+        new = with_key_in(landed, checkpoint(fresh), "object_key", _NAMED_FILES)
         # Files that tie on address and time are keyed by one task, so their ids follow their names.
-        new = landed.repartition(*fetch).join(stored, fetch, "left_anti")
-        new = new.withColumn(ARRIVAL, F.struct("fetched_at", "object_key"))
-        warehouse.append_keyed(table, new, stored)
+        new = new.repartition(*request).withColumn(ARRIVAL, F.struct("fetched_at", "object_key"))
+        warehouse.append_keyed(target, new)
 
     side_by_side(spark, *(partial(add_new, table) for table in DOCUMENTS))

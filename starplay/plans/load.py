@@ -15,6 +15,9 @@ from starplay.session import side_by_side
 from starplay.sources.tables import read_table
 from starplay.sources.warehouse import ARRIVAL, Warehouse
 
+# The delivery under which a full load sets rows aside, in place of those of the last full load.
+FULL_LOAD = "full-load"
+
 
 def date_plays(staged: DataFrame, schedule: DataFrame) -> DataFrame:
     """Pair each staged play with every dated schedule row of its game code.
@@ -39,27 +42,33 @@ def fill_fact(warehouse: Warehouse, staging_dir: str, dense_keys: bool = False)
     staged = read_table(warehouse.spark, staging_dir, STAGING_PBP)
     schedule = read_table(warehouse.spark, staging_dir, STAGING_SCHEDULE)
     undated = schedule.where(F.col("game_date").isNull()).select("game_id", "game_code")
-    plays = date_plays(staged, schedule)
+    plays, left_out = side_by_side(
+        warehouse.spark,
+        partial(date_plays, staged, schedule),
+        partial(look_up, staged, undated, "game_code"),
+    )
     side_by_side(
         warehouse.spark,
         lambda: warehouse.overwrite(PLAY_BY_PLAY, with_dense_keys(plays) if dense_keys else plays),
-        lambda: warehouse.save("undated_plays", look_up(staged, undated, "game_code")),
+        partial(warehouse.set_aside, "undated_plays", left_out, FULL_LOAD),
     )
 
 
-def set_aside_keyless(warehouse: Warehouse, table: Table, staged: DataFrame) -> None:
+def set_aside_keyless(
+    warehouse: Warehouse, table: Table, staged: DataFrame, delivery: str | None = None
+) -> None:
     """Keep the staged rows that have no key in ``keyless_<table>``."""
-    warehouse.save(f"keyless_{table.name}", staged.where(F.col(table.key).isNull()))
+    warehouse.set_aside(f"keyless_{table.name}", staged.where(F.col(table.key).isNull()), delivery)
 
 
 def insert_dimensions(warehouse: Warehouse, staging_dir: str, replace: bool = False) -> None:
     """Add the staged rows that have a key to the three dimensions, or replace these by them."""
-    write = warehouse.overwrite if replace else warehouse.append
+    write, delivery = (warehouse.overwrite, FULL_LOAD) if replace else (warehouse.append, None)
     jobs = []
     for table, staging in DIMENSIONS.items():
         staged = read_table(warehouse.spark, staging_dir, staging)
         jobs.append(partial(write, table, staged.dropna(subset=table.key)))
-        jobs.append(partial(set_aside_keyless, warehouse, table, staged))
+        jobs.append(partial(set_aside_keyless, warehouse, table, staged, delivery))
     side_by_side(warehouse.spark, *jobs)
 
 

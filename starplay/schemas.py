@@ -14,6 +14,7 @@ class Table:
     that gets one folder per value, and ``order`` the sort order inside each file. Rows are shuffled
     to their partition before a write, unless there are ``few_partitions`` for each task to fill.
     The ``searched`` columns get Bloom filters, so that a lookup skips row groups without its value.
+    The values of the ``listed`` column are also kept in a small table, with where their rows lie.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Table:
     order: tuple[str, ...] = ()
     few_partitions: bool = False
     searched: tuple[str, ...] = ()
+    listed: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -72,6 +74,7 @@ PLAY_BY_PLAY = Table(
     partition="game_date",
     order=("game_code", "pk_id"),
     searched=("player_id",),
+    listed="game_code",
 )
 GAME_SCHEDULE = Table(
     "game_schedule",

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from starplay.operators.joins import look_up, within_range_of
+from starplay.operators.joins import look_up, with_key_in
 from starplay.schemas import Table
 from starplay.session import new_run_folder, side_by_side
 from starplay.sources import files
@@ -67,6 +67,15 @@ def in_partitions(table: Table, rows: DataFrame, partitions: Sequence[str]) -> D
     return rows.where(F.col(table.partition).cast("string").isin(list(partitions)))
 
 
+def _contents_table(table: Table) -> Table:
+    columns = {name: table.columns[name] for name in (table.listed, table.partition, table.key)}
+    return Table(f"{table.name}_contents", columns, order=(table.listed,))
+
+
+def _contents_of(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.groupBy(table.listed, table.partition).agg(F.max(table.key).alias(table.key))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables under ``root``. The folder is itself a data folder, which every report can read."""
@@ -95,6 +104,31 @@ class Warehouse:
         self.settle(table)
         return self.read(table) if self.exists(table) else empty_table(self.spark, table)
 
+    def read_partitions(self, table: Table, partitions: Sequence[str]) -> DataFrame:
+        """Read some partitions of a table, without even listing the files of the others."""
+        present = set(files.list_names(self.spark, self.path(table)))
+        names = sorted(present & {f"{table.partition}={value}" for value in partitions})
+        if not names:
+            return empty_table(self.spark, table)
+        reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
+        rows = reader.parquet(*(f"{self.path(table)}/{name}" for name in names))
+        return rows.select(*table.columns)
+
+    def contents(self, table: Table) -> DataFrame:
+        """Rows that show which values lie in which partition of a table, and its greatest keys.
+
+        For a table with a ``listed`` column, that is a small table of its own. Appends and rewrites
+        keep it current; after any other write, or a stopped one, it is made anew here.
+        """
+        if not table.listed:
+            return self.read_for_update(table)
+        self._require_folders(table)
+        self.settle(table)
+        if not self._is_listed(table):
+            self.overwrite(_contents_table(table), _contents_of(table, self.read_for_update(table)))
+            self._set_listed(table, True)
+        return self.read(_contents_table(table))
+
     def recreate(self, tables: Iterable[Table]) -> None:
         """Drop the tables if they exist and create them empty under their declared schemas."""
         jobs = (partial(self.overwrite, table, empty_table(self.spark, table)) for table in tables)
@@ -127,25 +161,37 @@ class Warehouse:
         self._write(table, rows.repartitionByRange(*lookup_by) if lookup_by else rows, "overwrite")
         return self.read(table)
 
+    def set_aside(self, name: str, rows: DataFrame, delivery: str | None = None) -> None:
+        """Keep rows that could not be loaded, beside those of other deliveries.
+
+        Unless it is named, a delivery is known by a hash of these rows, so a repeat adds nothing.
+        """
+        if delivery is None:
+            hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+            delivery = f"rows-{int(rows.agg(F.sum(hashed)).first()[0] or 0) % 2**64:016x}"
+        rows.write.parquet(f"{table_path(self.root, name)}/delivery={delivery}", mode="overwrite")
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are."""
         self.settle(table)
         self._write(table, rows, "append")
 
-    def append_keyed(
-        self, table: Table, rows: DataFrame, stored: DataFrame, receipt: str | None = None
-    ) -> int:
-        """Add rows, all or none, under new surrogate keys; return the lowest key they may have.
+    def append_keyed(self, table: Table, rows: DataFrame, receipt: str | None = None) -> int:
+        """Add rows to a partitioned table, all or none; return the lowest key they may have got.
 
-        ``stored`` is the partitioned table as ``read_for_update`` gave it. The append counts once
-        the marker ``receipt`` exists. A caller that may repeat itself, such as a stream, names
-        that marker and checks for it first.
+        The append counts once the marker ``receipt`` exists. A caller that may repeat itself, such
+        as a stream, names that marker and checks for it first.
         """
         receipt = receipt or f"_journal/receipts/{uuid.uuid4().hex}"
-        first_key = self._next_key(table, stored)
+        first_key = self._next_key(table)
         self._note(table, first_key=first_key, receipt=receipt)
         self._write(table, rows, "append", first_key)
         self.mark(receipt)
+        if table.listed:
+            touched = self.read_partitions(table, partitions_of(table, rows))
+            added = _contents_of(table, touched.where(F.col(table.key) >= first_key))
+            self.append(_contents_table(table), added)
+            self._set_listed(table, True)
         return first_key
 
     def rewrite(
@@ -158,27 +204,31 @@ class Warehouse:
         """Replace the table, or only the given partitions, by rows that may derive from it."""
         if partitions is not None and not partitions:
             return
+        was_listed = self._is_listed(table)
         with files.work_folder(self.spark, f"{self.root}/_journal") as copy:
             _writer(table, _laid_out(table, rows, first_key)).parquet(table_path(copy, table.name))
             self._note(table, copy=copy.removeprefix(f"{self.root}/"), partitions=partitions)
             self.settle(table)
-
-    def replace_by(
-        self, table: Table, rows: DataFrame, stored: DataFrame, keys: DataFrame, column: str
-    ) -> None:
-        """Remove the ``stored`` rows whose ``column`` occurs in ``keys``, and insert ``rows``.
-
-        For a partitioned table, ``keys`` also says in which partition each key's new rows lie, and
-        only the partitions that lose or gain a row are rewritten. Rows that come without the
-        table's key get new surrogate keys, and the others keep theirs.
+        if was_listed and partitions:
+            contents = _contents_table(table)
+            others = ~F.col(table.partition).cast("string").isin(list(partitions))
+            renewed = _contents_of(table, self.read_partitions(table, partitions))
+            self.rewrite(contents, self.read(contents).where(others).union(renewed))
+            self._set_listed(table, True)
+
+    def replace_by(self, table: Table, rows: DataFrame, keys: DataFrame, column: str) -> None:
+        """Remove the stored rows whose ``column`` occurs in ``keys``, and insert ``rows``.
+
+        Of a partitioned table, only the partitions that lose or gain a row are read and rewritten.
+        Rows that come without the table's key get new surrogate keys, and the others keep theirs.
         """
-        first_key = self._next_key(table, stored) if _lacks_key(table, rows) else None
-        partitions = None
+        first_key, partitions = self._next_key(table) if _lacks_key(table, rows) else None, None
         if table.partition:
-            placed = within_range_of(stored, keys, column).select(column, table.partition)
-            leaving = placed.distinct().join(keys, column, "left_semi")
-            partitions = partitions_of(table, leaving.union(keys.select(*leaving.columns)))
-            stored = in_partitions(table, stored, partitions)
+            leaving = with_key_in(self.contents(table), keys, column).select(table.partition)
+            partitions = partitions_of(table, leaving.union(rows.select(table.partition)))
+            stored = self.read_partitions(table, partitions)
+        else:
+            stored = self.read_for_update(table)
         kept = look_up(stored, keys.select(column), column, "left_anti")
         self.rewrite(table, kept.unionByName(rows, allowMissingColumns=True), partitions, first_key)
 
@@ -202,15 +252,24 @@ class Warehouse:
     def _write(
         self, table: Table, rows: DataFrame, mode: str, first_key: int | None = None
     ) -> None:
+        self._set_listed(table, False)
         _writer(table, _laid_out(table, rows, first_key)).parquet(self.path(table), mode=mode)
 
+    def _is_listed(self, table: Table) -> bool:
+        return files.read_text(self.spark, f"{self.root}/_journal/{table.name}.listed") == "True"
+
+    def _set_listed(self, table: Table, current: bool) -> None:
+        if table.listed:
+            files.write_text(self.spark, f"{self.root}/_journal/{table.name}.listed", str(current))
+
     def _require_folders(self, table: Table) -> None:
         """Once a partition folder lay beside them, Spark would pass over loose files unnoticed."""
         path = self.path(table)
         if files.is_file(self.spark, path) or files.is_file(self.spark, f"{path}/*.parquet"):
             raise ValueError(f"{path} has no folder per {table.partition}; give a new out_dir.")
 
-    def _next_key(self, table: Table, stored: DataFrame) -> int:
+    def _next_key(self, table: Table) -> int:
+        stored = self.contents(table)
         # The keys last drawn began above all older ones, so Parquet statistics skip older files.
         reminder = f"{self.root}/_journal/{table.name}.first_key"
         floor = int(files.read_text(self.spark, reminder) or 0)
@@ -229,6 +288,7 @@ class Warehouse:
         files.write_text(self.spark, self._journal(table), json.dumps(intent))
 
     def _swap_in(self, table: Table, copy: str, partitions: Sequence[str] | None) -> None:
+        self._set_listed(table, False)
         rows = read_table(self.spark, copy, table)
         if order := [name for name in (table.partition, *table.order) if name]:
             rows = rows.sortWithinPartitions(*order)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.operators.flatten import flatten_path
-from starplay.operators.joins import look_up
+from starplay.operators.joins import with_key_in
 from starplay.schemas import PBP_DOCS, PLAY_COLUMNS, Table
 from starplay.session import checkpoint
 from starplay.sources.documents import (
@@ -46,10 +46,10 @@ SCOREBOARD = Table(
         "home_score": "int",
         "visitor_score": "int",
         "finished": "boolean",
-        "fetch_month": "date",
+        "fetch_date": "date",
     },
     key="game_id",
-    partition="fetch_month",
+    partition="fetch_date",
     order=("game_id",),
 )
 FEED_HEALTH = Table(
@@ -97,17 +97,17 @@ def score_lines(fetches: DataFrame) -> DataFrame:
         F.element_at(played, -1)["p"].alias("period_no"),
         *play_columns(F.element_at("plays", -1), shown),
         is_finished().alias("finished"),
-        F.trunc(F.to_date("fetched_at"), "month").alias("fetch_month"),
+        F.to_date("fetched_at").alias("fetch_date"),
     )
 
 
 def update_scoreboard(warehouse: Warehouse, fetches: DataFrame) -> None:
-    """Keep each game's newest row, stored or arriving. Repeating a batch changes nothing."""
+    """Keep each game's newest row, and rewrite only the days on which a row changes."""
     arrived = checkpoint(newest(score_lines(spread(fetches, "doc_id")), "game_id"))
-    stored = warehouse.read_for_update(SCOREBOARD)
-    rivals = look_up(stored, arrived.select("game_id"), "game_id", "left_semi")
-    current = checkpoint(newest(arrived.unionByName(rivals), "game_id"))
-    warehouse.replace_by(SCOREBOARD, current, stored, current, "game_id")
+    rivals = with_key_in(warehouse.read_for_update(SCOREBOARD), arrived, "game_id")
+    current = newest(arrived.unionByName(rivals), "game_id")
+    changed = checkpoint(current.join(rivals, ["game_id", "doc_id"], "left_anti"))
+    warehouse.replace_by(SCOREBOARD, changed, changed, "game_id")
 
 
 def count_fetches(fetches: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def stream_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     fetches = stream_table(spark, data_dir, PBP_DOCS).writeStream
     writer = fetches.foreachBatch(lambda batch, _: update_scoreboard(warehouse, batch))
     drain(warehouse, scoreboard=writer)
-    return warehouse.read_for_update(SCOREBOARD).drop("fetch_month")
+    return warehouse.read_for_update(SCOREBOARD).drop("fetch_date")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,8 +162,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def store(changed: DataFrame, _: int) -> None:
         # The state yields totals, not increments, so a repeated batch stores the same rows again.
-        days, stored = checkpoint(changed), warehouse.read_for_update(FEED_HEALTH)
-        warehouse.replace_by(FEED_HEALTH, days, stored, days, "fetch_date")
+        days = checkpoint(changed)
+        warehouse.replace_by(FEED_HEALTH, days, days, "fetch_date")
 
     counts = count_fetches(stream_table(spark, data_dir, PBP_DOCS))
     drain(warehouse, feed_health=counts.writeStream.outputMode("update").foreachBatch(store))

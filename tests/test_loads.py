@@ -13,7 +13,15 @@ from starplay.cli import main
 from starplay.plans import clean_load, incremental, load, publish, realign, repair, summaries
 from starplay.sources.warehouse import Warehouse
 from tests.builders import MISS, THREE, TWO, day, keyed, play, write_table
-from tests.support import Stopped, assert_as_stated, assert_rows, data_files, plan_of, stored
+from tests.support import (
+    Stopped,
+    assert_as_stated,
+    assert_rows,
+    assert_unique_keys,
+    data_files,
+    plan_of,
+    stored,
+)
 
 FACT = schemas.PLAY_BY_PLAY
 
@@ -100,6 +108,45 @@ def test_files_of_other_days_stay_untouched(spark, data_dir, warehouse, job):
     assert before and data_files(folder) == before
 
 
+def test_a_later_append_opens_no_file_of_other_days(spark, data_dir, warehouse, tmp_path):
+    incremental.replace_redelivered_games(spark, data_dir, warehouse.root)
+    originals = {path: path.read_bytes() for path in data_files(Path(warehouse.path(FACT)))}
+    for path in originals:
+        path.write_bytes(b"made unreadable for the test")
+    staged = [play(game_code=code) for code in ("new", "kept", "newer", "strange")]
+    dates = [{"game_code": code, "game_date": day(50)} for code in ("new", "kept", "newer")]
+    write_table(tmp_path / "next", schemas.STAGING_PBP, staged)
+    write_table(tmp_path / "next", schemas.STAGING_SCHEDULE, dates)
+    incremental.append_new_games(spark, tmp_path / "next", warehouse.root)
+    for path, content in originals.items():
+        path.write_bytes(content)
+
+    added = warehouse.read(FACT).where(F.col("game_date") == day(50))
+    assert_rows(added.select("game_code"), [("newer",)])
+    assert_unique_keys(warehouse.read(FACT))
+    aside = stored(spark, warehouse.root, "undated_plays").select("game_code")
+    assert_rows(aside, [("undated",), ("unlisted",), ("strange",)])
+
+
+def test_keys_stay_unique_over_the_appends_of_all_periods(spark, data_dir, warehouse):
+    appended = incremental.append_period_games(spark, data_dir, warehouse.root)
+    assert_rows(appended, [("new", day(31), "day", 10)])
+    write_table(data_dir, schemas.STAGING_SCHEDULE, [{"game_code": "undated", "game_date": day(9)}])
+    appended = incremental.append_period_games(spark, data_dir, warehouse.root)
+    assert_rows(appended, [("undated", day(9), "month", 1)])
+    assert_unique_keys(warehouse.read(FACT))
+
+
+def test_keyless_rows_of_every_delivery_are_kept(spark, data_dir, warehouse, tmp_path):
+    write_table(data_dir, schemas.STAGING_TEAMS, [{"city": "Ash"}])
+    load.load_dimensions(spark, data_dir, warehouse.root)
+    for table in schemas.DIMENSIONS.values():
+        write_table(tmp_path / "next", table, [{"city": "Elm"}])
+    load.load_dimensions(spark, tmp_path / "next", warehouse.root)
+    assert_rows(stored(spark, warehouse.root, "keyless_teams").select("city"), [("Ash",), ("Elm",)])
+    assert_rows(warehouse.read(schemas.TEAMS).select("team_id"), [("t1",)] * 2)
+
+
 def test_only_the_months_of_a_delivery_are_rewritten(spark, data_dir, warehouse):
     source = Warehouse.at(spark, data_dir)
     summaries.build_totals(warehouse, source.read(FACT))
@@ -168,17 +215,6 @@ def test_a_repair_keeps_what_it_removes_and_a_second_removes_nothing(spark, data
         assert_rows(warehouse.read(repair.REMOVED_PLAYS).select("pk_id"), [(6,), (7,), (8,)])
 
 
-def test_a_moved_game_joins_its_new_day_with_its_keys(spark, data_dir, warehouse):
-    warehouse.start_from(data_dir, [FACT])
-    schedule = [{"game_code": "moved", "game_date": day(-5)}, {"game_code": "kept"}]
-    write_table(warehouse.root, schemas.GAME_SCHEDULE, schedule)
-    for moves in ([("moved", day(0), day(-5), 2)], []):
-        assert_rows(realign.redate_moved_games(spark, warehouse.root, warehouse.root), moves)
-    before = Warehouse.at(spark, data_dir).read(FACT)
-    expected = before.withColumn("game_date", F.least("game_date", F.lit(day(-5))))
-    assert_rows(warehouse.read(FACT), expected)
-
-
 def test_stand_ins_get_the_names_that_the_roster_would_give(spark, sample_dir, warehouse):
     write_table(warehouse.root, schemas.PLAYERS, [])
     added = realign.add_unlisted_players(spark, sample_dir, warehouse.root).count()

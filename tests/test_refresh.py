@@ -94,6 +94,18 @@ def test_of_files_with_one_time_the_greater_name_is_the_later_fetch(large, tmp_p
     assert [row.body for row in fetches.collect()] == bodies
 
 
+def test_a_later_file_with_the_same_time_is_taken_in_and_no_old_one_opened(spark, tmp_path):
+    landing = tmp_path / "landing"
+    land(landing, {"teams.a.json": "first"}, 60)
+    take_in(spark, landing, tmp_path)
+    land(landing, {"teams.b.json": "second"}, 60)
+    # This made-up checksum would fail any read of the first file.
+    (landing / "far north/2019/.teams.a.json.crc").write_bytes(b"crc\0\0\0\2\0junk")
+    take_in(spark, landing, tmp_path)
+    fetches = read_table(spark, tmp_path, schemas.ROSTER_DOCS).orderBy("doc_id")
+    assert [row.body for row in fetches.collect()] == ["first", "second"]
+
+
 def test_a_refresh_loads_dated_games_and_accounts_for_the_rest(spark, star_dir):
     def listed(name: str, *columns: str):
         return stored(spark, star_dir, name).groupBy(*columns).count()

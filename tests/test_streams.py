@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from pathlib import Path
 
@@ -40,7 +41,8 @@ def test_late_files_and_a_repeated_batch_change_nothing(spark, awkward_dir, tmp_
     write_table(data_dir, source, rows[25:])
     job(spark, data_dir, out_dir)
     forget_last_commits(out_dir)
-    write_table(data_dir, source, rows[:25])
+    # A copy that keeps file times makes this one look decades older than the first.
+    os.utime(write_table(data_dir, source, rows[:25]), (0, 0))
     assert_as_stated(job(spark, data_dir, out_dir), job, awkward_dir)
 
 
@@ -63,6 +65,19 @@ def test_the_scoreboard_follows_the_time_of_fetch_across_months(spark, tmp_path)
         assert_rows(board.select("doc_id", "home_score"), [(shown, shown)])
 
 
+def test_the_scoreboard_rewrites_only_the_days_that_change(spark, tmp_path):
+    def land(*fetches: tuple[int, int, str]) -> dict:
+        rows = [fetch(n, game_body([{"hs": n}]), hour, game_id=game) for n, hour, game in fetches]
+        write_table(tmp_path, PBP_DOCS, rows)
+        documents.stream_scoreboard(spark, tmp_path, tmp_path / "out")
+        return data_files(tmp_path / "out" / "scoreboard.parquet")
+
+    before = land((1, 0, "refetched"), (2, 24, "quiet"), (3, 50, "late"))
+    after = land((4, 72, "refetched"), (5, 49, "late"))
+    changed = {path.parent.name[-2:] for path, _ in before.items() ^ after.items()}
+    assert changed == {"01", "04"}
+
+
 def test_the_fact_stream_sets_undated_plays_aside(spark, tmp_path):
     schedule = [{"game_code": "G1", "game_date": DAY}, {"game_code": "G2"}]
     write_table(tmp_path, STAGING_SCHEDULE, schedule)
