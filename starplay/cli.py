@@ -1,6 +1,7 @@
 """The command line: one command per thing that a scheduler or an analyst starts.
 
-A command ends with status 1 and a message if a data test fails, so a scheduler can stop there.
+A command ends with status 1 and a message at a bad record or a failed data test, so that a
+scheduler can stop there.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from starplay.catalog import Job, defaults, jobs
+from starplay.plans.bulk_copy import BadRecordError, BulkCopy
 from starplay.plans.incremental import PERIOD_DAYS, append_delivery, append_period
 from starplay.plans.intake import take_in
 from starplay.plans.publish import Releases
@@ -92,7 +94,7 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _update(args: argparse.Namespace) -> None:
-    """Add newly finished games and the newest lists to the warehouse, and test it."""
+    """Load newly finished or corrected games and the newest lists, and test the warehouse."""
     spark = build_session(args.master)
     appended = update_from_documents(spark, args.data, args.warehouse, args.period, args.run_date)
     print(f"Games appended: {appended.count()}")
@@ -111,6 +113,15 @@ def _append(args: argparse.Namespace) -> None:
         append_delivery(warehouse, staged, schedule)
 
 
+def _copy(args: argparse.Namespace) -> None:
+    """Copy delivered CSV files into the four staging tables, and fail at a bad record."""
+    warehouse = Warehouse.at(build_session(args.master), args.warehouse)
+    copy = BulkCopy(warehouse, args.data, args.plays, args.players, args.teams, args.schedule)
+    if args.exclude_rejected:
+        copy.exclude_rejected()
+    copy.run(resume=args.resume or args.exclude_rejected)
+
+
 def _test(args: argparse.Namespace) -> None:
     """Run the four data tests on a loaded star."""
     _report_tests(data_tests(build_session(args.master), args.data, args.min_plays))
@@ -174,7 +185,13 @@ def build_parser() -> argparse.ArgumentParser:
     for loader in (update, append):
         loader.add_argument("--period", choices=PERIOD_DAYS, help="ends before the run date")
         loader.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    for loader in (refresh, update, append):
+
+    copy = command(_copy, "the delivered files")
+    for name in ("plays", "players", "teams", "schedule"):
+        copy.add_argument(f"--{name}", metavar="SOURCE", help="folder, prefix or file")
+    copy.add_argument("--resume", action="store_true", help="go on at the table that failed")
+    copy.add_argument("--exclude-rejected", action="store_true", help="go on without its bad files")
+    for loader in (refresh, update, append, copy):
         loader.add_argument("--warehouse", required=True, help="folder to load into")
 
     test = command(_test, "the star")
@@ -204,7 +221,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.action(args)
     except UsageError as error:
         parser.error(str(error))
-    except DataTestError as error:
+    except (BadRecordError, DataTestError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -73,6 +73,15 @@ class OrderedGroups:
         """Add the value of the group's row after this one; null on the last."""
         return self._neighbour(name, value, F.min_by(value, F.struct(*self.order)), -1)
 
+    def last_before(self, name: str, value: Column) -> OrderedGroups:
+        """Add the last value that is not null among the group's rows before this one."""
+        earlier = Window.unboundedPreceding, -1
+        position = F.when(value.isNotNull(), F.struct(*self.order))
+        edges = self._per_block(F.max_by(value, position).alias("_edge"))
+        carry = F.last("_edge", True).over(self._across_blocks().rowsBetween(*earlier))
+        inside = F.last(value, True).over(self._inside_block().rowsBetween(*earlier))
+        return self._with_columns(edges, carry, {name: F.coalesce(inside, "_carry")})
+
     def _neighbour(self, name: str, value: Column, at_edge: Column, lag: int) -> OrderedGroups:
         edges = self._per_block(at_edge.alias("_edge"))
         carry = F.lag("_edge", lag).over(self._across_blocks())

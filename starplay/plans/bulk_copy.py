@@ -1,69 +1,225 @@
 """Bulk copy of delivered CSV files into the typed staging tables.
 
 The data folder holds the files either as they were delivered, under PlayByPlay, Schedule, Players
-and Teams, or as the rows of its table ``csv_objects``.
+and Teams, or as the rows of its table ``csv_objects``. A ``source`` names other files for a table:
+a folder, a prefix or one file, in the data folder or anywhere else.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.operators.joins import look_up
 from starplay.schemas import STAGING_PBP, STAGING_PLAYERS, STAGING_SCHEDULE, STAGING_TEAMS, Table
-from starplay.sources.csv_files import parse_records
-from starplay.sources.landing import read_csv_objects
+from starplay.session import checkpoint
+from starplay.sources import files
+from starplay.sources.landing import read_delivery
 from starplay.sources.warehouse import Warehouse
 
-
-def find_rejected_files(objects: DataFrame, table: Table) -> DataFrame:
+COPY_ORDER = (STAGING_PBP, STAGING_PLAYERS, STAGING_TEAMS, STAGING_SCHEDULE)
+
+_REJECTION = {
+    "object_key": "string",
+    "record_no": "int",
+    "reason": "string",
+    "bad_records": "bigint",
+}
+
+EXCLUDED_FILES = Table("excluded_files", {"table_name": "string"} | _REJECTION)
+COPY_RUNS = Table(
+    "copy_runs",
+    {
+        "run_no": "int",
+        "table_name": "string",
+        "status": "string",
+        "stored_rows": "bigint",
+        "bad_records": "bigint",
+        "object_key": "string",
+        "record_no": "int",
+    },
+)
+
+
+@dataclass
+class BadRecordError(ValueError):
+    """A strict copy has met bad records, of which this is the first by file and number."""
+
+    table_name: str
+    bad_records: int
+    object_key: str
+    record_no: int
+    reason: str
+
+    def __str__(self) -> str:
+        return (
+            f"{self.table_name} was not loaded: record {self.record_no} of {self.object_key} "
+            f"is bad ({self.reason}). Bad records in all: {self.bad_records}."
+        )
+
+
+def rejected_files(table: Table) -> Table:
     """The files with a bad record: the first such record, its fault, and how many there are."""
-    bad = parse_records(objects, table).dropna(subset="fault")
-    return bad.groupBy("object_key").agg(
+    return Table(f"{table.name}_rejected_files", _REJECTION)
+
+
+def copy_records(
+    warehouse: Warehouse, records: DataFrame, table: Table, strict: bool = False
+) -> DataFrame:
+    """Replace a staging table by delivered records, which are parsed once, and return it.
+
+    A file loads whole or not at all. Those that do not are listed in ``rejected_files``. If there
+    are any, a ``strict`` copy raises ``BadRecordError`` and leaves the table as it was.
+    """
+    parsed = checkpoint(records)
+    bad = parsed.dropna(subset="fault").groupBy("object_key")
+    first_faults = bad.agg(
         F.min("record_no").alias("record_no"),
         F.min_by("fault", "record_no").alias("reason"),
         F.count("*").alias("bad_records"),
     )
+    rejected = warehouse.save(rejected_files(table).name, first_faults)
+    if strict:
+        first = F.min(F.struct("object_key", "record_no", "reason"))
+        total, record = rejected.agg(F.sum("bad_records"), first).first()
+        if total:
+            raise BadRecordError(table.name, total, *record)
+    warehouse.overwrite(table, look_up(parsed, rejected, "object_key", "left_anti"))
+    return warehouse.read(table)
 
 
-def copy_objects(warehouse: Warehouse, objects: DataFrame, table: Table) -> DataFrame:
-    """Replace a staging table by the records of all files under its prefix, and return it.
+@dataclass(frozen=True)
+class BulkCopy:
+    """The strict copy of all four staging tables, each from its own source."""
+
+    warehouse: Warehouse
+    data_dir: str
+    plays: str | None = None
+    players: str | None = None
+    teams: str | None = None
+    schedule: str | None = None
+
+    def run(self, resume: bool = False) -> None:
+        """Copy table after table, and stop with ``BadRecordError`` at one that has a bad record.
+
+        A new run first empties all four and excludes no file. A resumed run skips the loaded ones.
+        """
+        spark, sources = self.warehouse.spark, (self.plays, self.players, self.teams, self.schedule)
+        if not resume or not files.exists(spark, self._progress):
+            files.write_text(spark, self._progress, "0")
+            self.warehouse.recreate([*COPY_ORDER, EXCLUDED_FILES])
+        for number in range(len(self.loaded()), len(COPY_ORDER)):
+            table = COPY_ORDER[number]
+            excluded = self.warehouse.read(EXCLUDED_FILES).where(F.col("table_name") == table.name)
+            records = read_delivery(spark, self.data_dir, table, sources[number])
+            wanted = look_up(records, excluded, "object_key", "left_anti")
+            copy_records(self.warehouse, wanted, table, strict=True)
+            files.write_text(spark, self._progress, str(number + 1))
+
+    def loaded(self) -> tuple[Table, ...]:
+        return COPY_ORDER[: int(files.read_text(self.warehouse.spark, self._progress) or 0)]
+
+    def exclude_rejected(self) -> None:
+        """List the bad files of the table that failed in ``excluded_files``; they stay in place."""
+        for table in COPY_ORDER[len(self.loaded()) :][:1]:
+            rejected = self.warehouse.read_for_update(rejected_files(table))
+            named = rejected.select(F.lit(table.name).alias("table_name"), "*")
+            known = self.warehouse.read_for_update(EXCLUDED_FILES)
+            self.warehouse.append(EXCLUDED_FILES, named.subtract(known))
+
+    @property
+    def _progress(self) -> str:
+        return f"{self.warehouse.root}/_journal/bulk_copy.tables_loaded"
+
+
+def copy_all_or_fail(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    plays: str | None = None,
+    players: str | None = None,
+    teams: str | None = None,
+    schedule: str | None = None,
+) -> DataFrame:
+    """Run the strict copy until it succeeds, excluding the bad files after each failure.
 
-    A file loads whole or not at all. Those that do not are listed in ``<table>_rejected_files``.
+    Returns each run's four tables as loaded, kept, failed or not_reached, with the rows that they
+    then held and, for a failure, the number of bad records and the first of them.
     """
-    rejected = warehouse.save(f"{table.name}_rejected_files", find_rejected_files(objects, table))
-    sound = look_up(objects, rejected, "object_key", "left_anti")
-    warehouse.overwrite(table, parse_records(sound, table))
-    return warehouse.read(table)
+    copy = BulkCopy(Warehouse.at(spark, out_dir), data_dir, plays, players, teams, schedule)
+    report, sizes = [], {}
+    for run_no in count(1):
+        statuses, details = {table.name: "kept" for table in sizes}, {}
+        try:
+            copy.run(resume=run_no > 1)
+        except BadRecordError as error:
+            statuses[error.table_name] = "failed"
+            details[error.table_name] = error.bad_records, error.object_key, error.record_no
+            copy.exclude_rejected()
+        for table in copy.loaded()[len(sizes) :]:
+            statuses[table.name], sizes[table] = "loaded", copy.warehouse.read(table).count()
+        for table in COPY_ORDER:
+            row = run_no, table.name, statuses.get(table.name, "not_reached"), sizes.get(table, 0)
+            values = map(F.lit, (*row, *details.get(table.name, [None] * 3)))
+            report.append(F.struct(*values).cast(f"struct<{COPY_RUNS.ddl}>"))
+        if not details:
+            return copy.warehouse.save(COPY_RUNS.name, spark.tvf.inline(F.array(*report)))
+
+
+def _copy(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    source: str | None,
+    strict: bool,
+    table: Table,
+) -> DataFrame:
+    records = read_delivery(spark, data_dir, table, source)
+    return copy_records(Warehouse.at(spark, out_dir), records, table, strict)
 
 
 def copy_plays_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Stage the delivered play files, unless a coordinate in them is no integer."""
-    objects = read_csv_objects(spark, data_dir)
-    return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_PBP)
+    return _copy(spark, data_dir, out_dir, source, strict, STAGING_PBP)
 
 
 def copy_schedule_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Stage the delivered schedule files, unless a date in them is not a real one."""
-    objects = read_csv_objects(spark, data_dir)
-    return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_SCHEDULE)
+    return _copy(spark, data_dir, out_dir, source, strict, STAGING_SCHEDULE)
 
 
 def copy_players_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Stage the delivered player files; all their values stay unchecked text."""
-    objects = read_csv_objects(spark, data_dir)
-    return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_PLAYERS)
+    return _copy(spark, data_dir, out_dir, source, strict, STAGING_PLAYERS)
 
 
 def copy_teams_to_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Stage the delivered team files, unless they hold a bad flag or an overlong tricode."""
-    objects = read_csv_objects(spark, data_dir)
-    return copy_objects(Warehouse.at(spark, out_dir), objects, STAGING_TEAMS)
+    return _copy(spark, data_dir, out_dir, source, strict, STAGING_TEAMS)

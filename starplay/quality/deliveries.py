@@ -9,24 +9,18 @@ from starplay.operators.combine import union_all
 from starplay.operators.joins import look_up
 from starplay.schemas import STAGING, STAGING_PBP
 from starplay.session import checkpoint
-from starplay.sources.csv_files import fields, first_record, objects_for, parse_records
-from starplay.sources.landing import read_csv_objects
+from starplay.sources.csv_files import FOLDERS, fields, first_record
+from starplay.sources.landing import read_csv_objects, read_delivery
 from starplay.sources.warehouse import Warehouse
 
 
-def find_bad_records(objects: DataFrame) -> DataFrame:
-    """One row per record that would keep its file from loading, with the first reason."""
-    reason = F.col("fault").alias("reason")
-    records = union_all(
-        parse_records(objects, table).select("object_key", "record_no", reason) for table in STAGING
-    )
-    return records.dropna(subset="reason")
-
-
 def find_stale_objects(objects: DataFrame) -> DataFrame:
     """The play files of a game other than its latest. Bodies are compared by their SHA-256."""
-    summaries = objects_for(objects, STAGING_PBP).select(
-        fields(first_record(F.col("body")), STAGING_PBP)["game_code"].alias("game_code"),
+    record = first_record(F.col("body"))
+    # A quote that a later field leaves open does not hide the game.
+    texts = F.coalesce(fields(record), fields(F.concat(record, F.lit('"'))))
+    summaries = objects.select(
+        F.get(texts, list(STAGING_PBP.columns).index("game_code")).alias("game_code"),
         F.struct("written_at", "object_key", F.sha2("body", 256).alias("digest")).alias("file"),
     )
     coded = checkpoint(summaries).where(F.col("game_code") != "")
@@ -42,7 +36,9 @@ def find_stale_objects(objects: DataFrame) -> DataFrame:
 
 def csv_load_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return every CSV record that would make the bulk copy reject its file."""
-    errors = find_bad_records(read_csv_objects(spark, data_dir))
+    columns = "object_key", "record_no", F.col("fault").alias("reason")
+    records = union_all(read_delivery(spark, data_dir, table).select(*columns) for table in STAGING)
+    errors = records.dropna(subset="reason")
     return Warehouse.at(spark, out_dir).save("csv_load_errors", errors)
 
 
@@ -51,4 +47,4 @@ def stale_csv_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The bulk copy takes every file, so these would double their games. None is deleted here.
     """
-    return find_stale_objects(read_csv_objects(spark, data_dir))
+    return find_stale_objects(read_csv_objects(spark, data_dir, f"{FOLDERS[STAGING_PBP]}/"))

@@ -3,9 +3,9 @@
 A file has one header line. Fields may be double-quoted, with inner quotes doubled; a backslash is
 an ordinary character, nothing is trimmed, and an empty field is null.
 
-``read_csv`` streams files of any size through Spark's reader and fails on a bad record.
-``parse_records`` is for deliveries of many small files, such as one per game: it numbers and checks
-every record, so that one bad file can be rejected while the others load.
+``read_csv`` streams the library's own files through Spark's reader and fails on a bad record.
+Deliveries from elsewhere are split into numbered records, which ``parse_records`` checks one by
+one, so that a bad file can be named and rejected while the others load.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.functions.text import capitalized_boolean, empty_to_null, matches, parse_as
+from starplay.operators.ordered import OrderedGroups
 from starplay.schemas import (
     STAGING_PBP,
     STAGING_PLAYERS,
@@ -33,13 +34,14 @@ FOLDERS = {
     STAGING_TEAMS: "Teams",
 }
 
-_FIELD_OPTIONS = {
+_FILE_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "header": "true",
+    "lineSep": "\n",
 }
-_FILE_OPTIONS = {**_FIELD_OPTIONS, "header": "true", "lineSep": "\n"}
 
 # A quote opens a field only at the field's start. All loops are possessive, so matching takes
 # linear time and no stack, however long a field is.
@@ -93,11 +95,6 @@ def read_csv(
     return texts.select(*(typed(name, kind) for name, kind in columns.items()))
 
 
-def objects_for(objects: DataFrame, table: Table) -> DataFrame:
-    """The objects whose key lies under the prefix of a staging table."""
-    return objects.where(F.col("object_key").startswith(f"{FOLDERS[table]}/"))
-
-
 def _after_header(body: Column) -> Column:
     return F.coalesce(F.get(F.split(body, "\n", 2), 1), F.lit(""))
 
@@ -107,41 +104,90 @@ def first_record(body: Column) -> Column:
     return F.regexp_extract(_after_header(body), _RECORD, 0)
 
 
-def fields(record: Column, table: Table) -> Column:
-    """A record's fields as text. With too few or too many of them, ``misfit`` is not null."""
-    options = {**_FIELD_OPTIONS, "columnNameOfCorruptRecord": "misfit"}
-    return F.from_csv(record, _as_text([*table.columns, "misfit"]), options)
+def records_of_objects(objects: DataFrame) -> DataFrame:
+    """Split files that are held whole in ``body``, without a shuffle.
+
+    Returns ``object_key``, ``record_no`` (from 1; empty lines do not count) and the ``record``.
+    """
+    texts = F.regexp_extract_all(_after_header(F.col("body")), F.lit(_RECORD), 0)
+    records = objects.select("object_key", F.posexplode(texts).alias("index", "record"))
+    return records.select("object_key", (F.col("index") + 1).alias("record_no"), "record")
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """The same for files of any size, from each ``line`` and its ``position`` in ``object_key``.
+
+    Whether a line begins inside quotes depends on all lines before it. But each line either keeps
+    that state, swaps it, or settles it whatever it was. The state is thus the last one settled plus
+    the swaps since, and such running values can be worked out for all parts of a file at once.
+    """
+    line, swaps = F.col("line"), F.col("swaps")
+    left_open = f"(?:{_CLOSED_FIELD},)*+{_OPENED_FIELD}"
+    opens = line.contains('"') & matches(line, left_open)
+    stays_open = ~line.contains('"') | matches(F.concat(F.lit('"'), line), left_open)
+    marked = lines.withColumns({"opens": opens.cast("int"), "stays_open": stays_open.cast("int")})
+    swap = F.expr("int(opens > stays_open)")
+    settled = F.expr("CASE WHEN line_no = 1 THEN 0 WHEN opens = stays_open THEN opens END")
+    continues = F.pmod(F.col("base") + swaps - swap, F.lit(2)) == 1
+    numbered = (
+        OrderedGroups.split(marked, ["object_key"], ["position"])
+        .running_sums(line_no=F.lit(1), swaps=swap)
+        .last_before("base", settled - swaps)
+        .running_sums(record_no=(~continues & ~line.isin("", "\r")).eqNullSafe(True).cast("int"))
+    )
+    goes_on = F.when(continues, F.col("stays_open")).otherwise(F.col("opens")) == 1
+    text = F.when(goes_on, line).otherwise(F.regexp_replace(line, r"\r\z", "")).alias("record")
+    parts = numbered.rows.where((F.col("line_no") > 1) & (continues | (text != "")))
+    record = ["object_key", F.col("record_no").cast("int").alias("record_no")]
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", text)))["record"]
+    # A quote that is never closed swallows the rest of its file. Its first line shows the fault.
+    closed = parts.where(continues & ~goes_on).select("object_key", "record_no")
+    later = parts.where(continues).join(closed, closed.columns, "left_semi")
+    long = parts.where(~continues & goes_on).unionByName(later).groupBy(*record)
+    short = parts.where(~continues & ~goes_on).select(*record, text)
+    return short.union(long.agg(F.array_join(in_order, "\n")))
+
+
+def fields(record: Column) -> Column:
+    """A record's fields as an array of text; null if a quote is left open.
+
+    A field with text after its closing quote is taken as it stands.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = field.startswith('"') & matches(field, f'{_OPENED_FIELD}"')
+        return F.when(is_quoted, inner).otherwise(field)
+
+    ended = F.concat(record, F.lit(","))
+    spelled = F.regexp_extract_all(ended, F.lit(f"({_CLOSED_FIELD}),"))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(
+        matches(ended, f"(?:{_CLOSED_FIELD},)++"), F.transform(spelled, unquoted)
+    )
 
 
 def _fault(table: Table) -> Column:
-    record, texts = F.col("record"), F.col("texts")
-    unclosed = record.contains('"') & ~matches(record, f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
-    faults = [F.when(texts["misfit"].isNotNull() | unclosed, "field_count")]
-    for name, kind in table.columns.items():
+    is_misfit = ~F.array_size("texts").eqNullSafe(len(table.columns))
+    faults = [F.when(is_misfit, "field_count")]
+    for index, (name, kind) in enumerate(table.columns.items()):
+        text = F.get("texts", index)
         if kind in _TYPE_FAULTS:
-            is_lost = (texts[name] != "") & parse_as(texts[name], kind).isNull()
-            faults.append(F.when(is_lost, _TYPE_FAULTS[kind]))
+            faults.append(F.when((text != "") & parse_as(text, kind).isNull(), _TYPE_FAULTS[kind]))
         if name == "tricode":
-            faults.append(F.when(F.length(texts[name]) > TRICODE_LENGTH, "length"))
+            faults.append(F.when(F.length(text) > TRICODE_LENGTH, "length"))
     return F.coalesce(*faults)
 
 
-def parse_records(objects: DataFrame, table: Table) -> DataFrame:
-    """One row per record in the files of a staging table, without a shuffle.
+def parse_records(records: DataFrame, table: Table) -> DataFrame:
+    """Give numbered records the typed columns of a staging table, without a shuffle.
 
-    Beside the table's typed columns come ``object_key``, ``record_no`` (from 1; empty lines do not
-    count) and ``fault``, which is null or one of field_count, integer, date, boolean and length.
+    Beside these come ``object_key``, ``record_no`` and ``fault``, which is null or one of
+    field_count, integer, date, boolean and length.
     """
-    texts = F.regexp_extract_all(_after_header(F.col("body")), F.lit(_RECORD), 0)
-    records = objects_for(objects, table).select(
-        "object_key", F.posexplode(texts).alias("index", "record")
-    )
     # Behind a generator, the parse is not copied into each filter that tests its result.
-    split = records.withColumn("texts", F.explode(F.array(fields(F.col("record"), table))))
-    values = (parse_as(F.col("texts")[name], kind) for name, kind in table.columns.items())
-    return split.select(
-        "object_key",
-        (F.col("index") + 1).alias("record_no"),
-        *(value.alias(name) for name, value in zip(table.columns, values)),
-        _fault(table).alias("fault"),
+    split = records.withColumn("texts", F.explode(F.array(fields(F.col("record")))))
+    values = (
+        parse_as(F.get("texts", index), kind).alias(name)
+        for index, (name, kind) in enumerate(table.columns.items())
     )
+    return split.select("object_key", "record_no", *values, _fault(table).alias("fault"))

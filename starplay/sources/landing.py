@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starplay.schemas import CSV_OBJECTS, PBP_DOCS, ROSTER_DOCS, SCHEDULE_DOCS, Table
 from starplay.sources import files
-from starplay.sources.csv_files import FOLDERS
+from starplay.sources.csv_files import FOLDERS, parse_records, records_of_lines, records_of_objects
 from starplay.sources.tables import read_bodies, table_path
 
 # Per document table: the pattern of a file's name within its season, and the column it captures.
@@ -26,6 +26,14 @@ _DOCUMENT_NAMES = {
 }
 
 
+def _object_key(spark: SparkSession, folder: str) -> Column:
+    """The path, inside the folder, of the file that a row comes from."""
+    prefix = files.full_path(spark, str(folder)).rstrip("/") + "/"
+    # This path is percent-encoded, but filters on it act on the listing.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(prefix) + 1)).alias("object_key")
+
+
 def read_objects(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
     """One row per file: ``object_key`` (its path in the folder), ``written_at`` (UTC) and ``body``.
 
@@ -35,25 +43,64 @@ def read_objects(spark: SparkSession, folder: str, since: datetime | None = None
     written = F.col("modificationTime")
     if since:
         found = found.where(written >= since.replace(tzinfo=since.tzinfo or timezone.utc))
-    prefix = files.full_path(spark, str(folder)).rstrip("/") + "/"
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    # Unlike the column path, this one is percent-encoded, but filters on it act on the listing.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return found.select(
-        F.substr(path, F.lit(len(prefix) + 1)).alias("object_key"),
+        _object_key(spark, folder),
         F.timestamp_add("MICROSECOND", F.unix_micros(written), epoch).alias("written_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def read_csv_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV files: the folder's table of them or, if it has none, its own files."""
-    if files.exists(spark, table_path(data_dir, CSV_OBJECTS.name)):
-        return read_bodies(spark, data_dir, CSV_OBJECTS)
+def read_lines(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """Each ``line`` of the files whose ``object_key`` has a prefix, with its ``position``."""
+    key = _object_key(spark, folder)
+    found = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return found.where(key.startswith(prefix)).select(
+        key, position.alias("position"), F.make_valid_utf8("value").alias("line")
+    )
+
+
+def _has_object_table(spark: SparkSession, data_dir: str) -> bool:
+    return files.exists(spark, table_path(data_dir, CSV_OBJECTS.name))
+
+
+def _require_delivery(spark: SparkSession, data_dir: str) -> None:
     if not set(FOLDERS.values()) & set(files.list_names(spark, str(data_dir))):
         expected = ", ".join([f"{CSV_OBJECTS.name}.parquet", *FOLDERS.values()])
         raise FileNotFoundError(f"{data_dir} holds none of {expected}.")
-    return read_objects(spark, data_dir)
+
+
+def read_csv_objects(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
+    """Small delivered files as whole rows: from the folder's table of them, or else its own."""
+    if _has_object_table(spark, data_dir):
+        objects = read_bodies(spark, data_dir, CSV_OBJECTS)
+    else:
+        _require_delivery(spark, data_dir)
+        objects = read_objects(spark, data_dir)
+    return objects.where(F.col("object_key").startswith(prefix))
+
+
+def read_delivery(
+    spark: SparkSession, data_dir: str, table: Table, source: str | None = None
+) -> DataFrame:
+    """The delivered records for a staging table, as ``parse_records`` gives them.
+
+    ``source`` is the beginning of the files' paths: a folder, a prefix or one file, by default the
+    table's own folder. A relative source is sought among the keys of the data folder's table
+    ``csv_objects`` or, if there is none, among its files. Real files are read line by line.
+    """
+    folder, prefix = str(data_dir), str(source or f"{FOLDERS[table]}/")
+    if prefix.startswith("/") or ":/" in prefix:
+        folder, _, prefix = prefix.rpartition("/")
+    elif _has_object_table(spark, data_dir):
+        return parse_records(records_of_objects(read_csv_objects(spark, data_dir, prefix)), table)
+    parent, _, name = f"{folder}/{prefix}".rpartition("/")
+    if not source:
+        _require_delivery(spark, data_dir)
+    elif not any(found.startswith(name) for found in files.list_names(spark, parent)):
+        raise FileNotFoundError(f"No path begins with {folder}/{prefix}.")
+    return parse_records(records_of_lines(read_lines(spark, folder, prefix)), table)
 
 
 def landed_documents(objects: DataFrame, table: Table) -> DataFrame:

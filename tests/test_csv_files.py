@@ -10,18 +10,19 @@ from datetime import timezone
 
 import pytest
 
-from starplay.plans.bulk_copy import copy_plays_to_staging
+from starplay.cli import main
+from starplay.plans.bulk_copy import BadRecordError, copy_plays_to_staging
 from starplay.plans.extract import extract_players, extract_plays, extract_schedule, extract_teams
 from starplay.quality.deliveries import csv_load_errors, stale_csv_objects
-from starplay.schemas import CSV_OBJECTS, STAGING_PBP, STAGING_PLAYERS
-from starplay.sources.csv_files import parse_records, read_csv, write_csv
-from starplay.sources.landing import read_objects
+from starplay.schemas import CSV_OBJECTS, STAGING, STAGING_PBP, STAGING_PLAYERS
+from starplay.sources.csv_files import read_csv, write_csv
+from starplay.sources.landing import read_delivery, read_lines
 from starplay.sources.tables import read_table
 from tests.builders import csv_object, frame, write_table
-from tests.support import assert_as_stated, assert_rows, stored
+from tests.support import assert_as_stated, assert_rows, data_files, largest_task, stored
 
 _PIECES = ["a", "é", "𝒜", " ", "\t", ",", '"', "'", "\\", "\n", "\r", "\r\n", "#", "null", "\\N"]
-_PIECES += ['\0"']
+_PIECES += ['\0"', "\uffff"]
 
 
 def random_players(count: int) -> list[dict]:
@@ -57,16 +58,23 @@ def test_the_play_files_hold_what_the_extract_returns(spark, awkward_dir, tmp_pa
     assert_rows(read_csv(spark, f"{tmp_path}/csv/PlayByPlay", columns), result.select(*columns))
 
 
-def test_records_are_read_as_the_csv_module_wrote_them(spark):
-    records = [tuple(row.values()) for row in random_players(300)]
-    objects = []
+@pytest.mark.parametrize("as_files", [False, True])
+def test_records_are_read_as_the_csv_module_wrote_them(large, tmp_path, as_files):
+    records = [tuple(row.values()) for row in random_players(300)] + [("a\uffffb",) * 16 + (",\0",)]
+    (tmp_path / "Players").mkdir()
     for key, line_end in {"Players/unix": "\n", "Players/windows": "\r\n"}.items():
         text = io.StringIO()
-        csv.writer(text, lineterminator=line_end).writerows([("header",), *records])
-        objects.append(csv_object(key, text.getvalue()))
-    parsed = parse_records(frame(spark, CSV_OBJECTS, objects), STAGING_PLAYERS)
+        text.write(f'"a header that opens a quote{line_end * 2}')
+        csv.writer(text, lineterminator=line_end).writerows(records)
+        if as_files:
+            (tmp_path / key).write_bytes(text.getvalue().encode())
+        else:
+            write_table(tmp_path, CSV_OBJECTS, [csv_object(key, text.getvalue())])
+    large.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    parsed = read_delivery(large, tmp_path, STAGING_PLAYERS)
     expected = [(number, *record, None) for number, record in enumerate(records, 1)]
     assert_rows(parsed.drop("object_key"), expected * 2)
+    assert not as_files or largest_task(parsed) < len(records)
 
 
 @pytest.mark.parametrize("record", ["a,G1,1,12.5,0,1,p,t", "a,G1,1,0,0,1,p", "a,G1,1,0,0,1,p,t,x"])
@@ -109,12 +117,51 @@ def test_files_under_other_prefixes_are_not_opened(spark, tmp_path):
     for key in ("Players/a 100%+.csv", "Teams/gone.csv"):
         (tmp_path / key).parent.mkdir()
         (tmp_path / key).write_text("header\nrecord\n")
-    objects = read_objects(spark, tmp_path)
+    lines = read_lines(spark, tmp_path, "Players/")
     (tmp_path / "Teams/gone.csv").unlink()
-    keys = parse_records(objects, STAGING_PLAYERS).select("object_key")
-    assert_rows(keys, [("Players/a 100%+.csv",)])
+    assert_rows(lines.select("object_key").distinct(), [("Players/a 100%+.csv",)])
 
 
 def test_a_folder_without_a_delivery_does_not_empty_staging(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="PlayByPlay"):
         copy_plays_to_staging(spark, tmp_path)
+
+
+def test_a_source_is_a_folder_a_prefix_or_a_file_and_a_strict_copy_fails(spark, tmp_path):
+    (tmp_path / "games").mkdir()
+    for name, place in {"2018-a": 1, "2018-b": 2, "2019-a": "x"}.items():
+        (tmp_path / "games" / name).write_text(f"h\nplay,G1,1,{place},0,1,p,t\n")
+    out_dir = tmp_path / "out"
+    for source, places in {f"{tmp_path}/games/2018": [1, 2], "games/2018-b": [2]}.items():
+        staged = copy_plays_to_staging(spark, tmp_path, out_dir, source, strict=True)
+        assert sorted(row.locx for row in staged.collect()) == places
+    with pytest.raises(BadRecordError, match="record 1 of games/2019-a"):
+        copy_plays_to_staging(spark, tmp_path, out_dir, "games/", strict=True)
+    with pytest.raises(FileNotFoundError):
+        copy_plays_to_staging(spark, tmp_path, out_dir, "games/2020")
+    assert stored(spark, out_dir, "staging_pbp").count() == 1
+
+
+def test_the_whole_copy_stops_at_a_bad_record_until_its_file_is_excluded(spark, tmp_path, capsys):
+    team, out_dir = "t,True,,,{},,,\n".format, tmp_path / "out"
+    bodies = {
+        "PlayByPlay/game": "h\nplay,G1,1,0,0,1,p,t\n",
+        "clubs/good": f"h\n{team('OWL')}",
+        "clubs/bad": f"h\n{team('OWL')}{team('OWLS')}",
+        "Schedule/all": "h\n1,G1,2020-01-01,,,\n",
+    }
+    write_table(tmp_path, CSV_OBJECTS, [csv_object(*file) for file in bodies.items()])
+
+    def copy(*options: str) -> tuple[int, list[int]]:
+        folders = "--data", str(tmp_path), "--warehouse", str(out_dir)
+        status = main(["copy", *folders, "--teams", "clubs/", *options])
+        return status, [read_table(spark, out_dir, table).count() for table in STAGING]
+
+    assert copy() == (1, [1, 0, 0, 0])
+    assert "staging_teams was not loaded: record 2 of clubs/bad" in capsys.readouterr().err
+    plays = data_files(out_dir / "staging_pbp.parquet")
+    assert copy("--resume") == (1, [1, 0, 0, 0])
+    assert copy("--exclude-rejected") == (0, [1, 1, 0, 1])
+    assert data_files(out_dir / "staging_pbp.parquet") == plays
+    excluded = stored(spark, out_dir, "excluded_files")
+    assert_rows(excluded, [("staging_teams", "clubs/bad", 2, "length", 1)])

@@ -32,6 +32,16 @@ def test_a_hot_group_is_cut_into_blocks(rows):
     assert largest_task(OrderedGroups.split(rows, ["key"], ["position"]).rows) < 60
 
 
+def test_the_last_known_value_crosses_blocks_without_any(rows):
+    ordered = OrderedGroups.split(rows, ["key"], ["position"], 40)
+    result = ordered.last_before("known", F.nullif("value", F.lit(7)))
+    expected = []
+    for key, values in GROUPS.items():
+        known = accumulate([None, *values], lambda last, value: last if value == 7 else value)
+        expected += [(key, position, *cell) for position, cell in enumerate(zip(values, known), 1)]
+    assert_rows(result.rows, expected)
+
+
 @pytest.mark.parametrize("blocks", [1, 7, 40])
 def test_running_sums_and_neighbours(rows, blocks):
     sparse = F.nullif("value", F.lit(0))

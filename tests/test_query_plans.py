@@ -6,10 +6,11 @@ import re
 
 import pytest
 
+from starplay.plans import extract
 from starplay.reports import clutch, dashboard, leaders, lineups, overviews, possessions
-from starplay.schemas import CSV_OBJECTS, PBP_DOCS, STAGING_PBP
+from starplay.schemas import CSV_OBJECTS, PBP_DOCS, SCHEDULE_DOCS, STAGING_PBP
 from starplay.session import shared_folder
-from starplay.sources.csv_files import parse_records
+from starplay.sources.csv_files import parse_records, records_of_objects
 from starplay.sources.documents import newest_readable, parse_games
 from starplay.sources.tables import read_table
 from starplay.sources.warehouse import Warehouse
@@ -51,9 +52,17 @@ def test_a_document_is_parsed_in_one_step_and_its_body_is_not_shuffled(spark, sa
 
 
 def test_a_record_is_parsed_once_and_without_a_shuffle(spark, sample_dir):
-    records = parse_records(read_table(spark, sample_dir, CSV_OBJECTS), STAGING_PBP)
-    plan = plan_of(records.dropna(subset="fault"))
-    assert plan.count("from_csv(") == 1 and not steps(plan, "Exchange")
+    records = records_of_objects(read_table(spark, sample_dir, CSV_OBJECTS))
+    plan = plan_of(parse_records(records, STAGING_PBP).dropna(subset="fault"))
+    assert plan.count("split(record") == 1 and not steps(plan, "Exchange")
+
+
+def test_the_play_extract_reads_bodies_once_and_shuffles_none(large, sample_dir):
+    fetches = [read_table(large, sample_dir, table) for table in (SCHEDULE_DOCS, PBP_DOCS)]
+    plan = plan_of(extract.choose_documents(*fetches))
+    assert sum("pbp_docs" in scan for scan in steps(plan, "Scan")) == 1
+    assert not any("body" in shuffle for shuffle in steps(plan, "Exchange"))
+    assert "pbp_docs" not in plan_of(extract.extract_plays(large, sample_dir))
 
 
 @pytest.mark.parametrize(
