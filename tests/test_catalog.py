@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from pathlib import Path
 
-from starplay.catalog import defaults, jobs
+from starplay.catalog import PACKAGES, defaults, jobs
 from starplay.cli import main
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -22,8 +22,9 @@ def test_every_job_is_in_the_guide():
 
 def test_every_sql_file_belongs_to_a_job_of_its_package():
     packages = {name: job.__module__.split(".")[1] for name, job in jobs().items()}
-    for path in ROOT.glob("starplay/*/sql/*.sql"):
-        assert packages[path.stem.removesuffix("_without_keys")] == path.parents[1].name
+    for package in PACKAGES:
+        for path in ROOT.glob(f"starplay/{package}/sql/*.sql"):
+            assert packages[path.stem.removesuffix("_without_keys")] == package
 
 
 def test_the_command_line_lists_and_describes_jobs(capsys):

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from starplay.plans.derived import flatten_star, link_names
 from starplay.quality.checks import check_star
-from starplay.reports import dashboard, games, leaders
+from starplay.reports import dashboard, games, leaders, previews, shooting
 from starplay.schemas import GAME_SCHEDULE, PLAY_BY_PLAY, PLAYERS, TEAMS
 from tests.builders import FREE_THROW, MISS, THREE, TWO, day, frame, keyed, play
 from tests.support import assert_rows
@@ -71,3 +72,81 @@ def test_drawing_level_is_no_change_of_lead(large):
     scoring = [("a", TWO), ("b", TWO), ("a", THREE), ("b", TWO), ("b", THREE), ("b", FREE_THROW)]
     flow = games.trace_flow(fact(large, [play(text, team_id=team) for team, text in scoring]))
     assert_rows(flow.drop("game_code", "game_date"), [(1, 3, 6, 3)])
+
+
+def test_a_dashboard_page_holds_the_first_500_rows(spark):
+    ids = [f"t{number:03d}" for number in range(501)]
+    plays = fact(spark, [play(team_id=team, game_date=day(31 * n)) for n, team in enumerate(ids)])
+    teams = frame(spark, TEAMS, ({"team_id": team, "isnbafranchise": True} for team in ids))
+    wanted = frame(spark, PLAYERS, [ASH])
+    profiles = dashboard.look_up_profile(plays, wanted, teams).collect()
+    assert [row.team_id for row in profiles] == ids[:500]
+    months = [(r.game_year, r.month_num) for r in dashboard.look_up_splits(plays, wanted).collect()]
+    assert months == [(day(31 * n).year, day(31 * n).month) for n in range(500)]
+
+
+def test_a_shot_is_valued_by_its_whole_feet_from_the_rim(spark):
+    shots = [(TWO, 30, 40), (MISS, 0, 59), (TWO, 0, 60), (THREE, 0, 240), (THREE, 0, 99_999)]
+    shots += [("Ash 3pt Shot: Missed", 0, 249)] * 3 + [(FREE_THROW, 0, 50)]
+    values = shooting.value_distances(fact(spark, [play(t, locx=x, locy=y) for t, x, y in shots]))
+    expected = [(5, 2, 0.5, 1.0), (6, 1, 1.0, 2.0), (24, 4, 0.25, 0.75)]
+    assert_rows(values, [(2015, *row) for row in expected])
+
+
+@pytest.fixture
+def rivalry(spark):
+    """Team a wins by 2 and by 4, draws, and loses by 2, after no, one and seven free days."""
+    baskets = {0: "aab", 1: "aaab", 3: "ab", 11: "abb"}
+    plays = [
+        play(game_code=f"G{number}", game_date=day(number), team_id=team)
+        for number, teams in baskets.items()
+        for team in teams
+    ]
+    return games.score_games(fact(spark, plays))
+
+
+def test_a_head_to_head_record_counts_a_draw_for_neither(rivalry):
+    assert_rows(previews.compare_rivals(rivalry), [("a", "b", 4, 2, 1, 1.0, day(11), "b")])
+
+
+def test_a_draw_ends_a_streak(rivalry):
+    expected = [(2015, "a", 4, 2, 1, "lost", 1), (2015, "b", 4, 1, 2, "won", 1)]
+    assert_rows(previews.find_result_streaks(rivalry), expected)
+
+
+def test_rest_is_counted_from_each_teams_own_last_game(spark, rivalry):
+    # The opener of team c, which b wins by 4 after one free day.
+    extra = [play(game_code="extra", game_date=day(5), team_id=team) for team in "bbbc"]
+    rested = previews.compare_rest(rivalry.union(games.score_games(fact(spark, extra))))
+    expected = [(0, 2, 0.5, 0.0), (1, 3, 1 / 3, 4 / 3), (3, 2, 0.5, 0.0)]
+    assert_rows(rested, [(2015, *row) for row in expected])
+
+
+def test_a_flat_play_is_neither_lost_nor_doubled_by_its_dimensions(spark):
+    plays = fact(spark, [play(THREE), play(f"{FREE_THROW} Missed", player_id="p3"), play(None)])
+    players = frame(spark, PLAYERS, [ASH, ASH | {"position": "C"}, NAMELESS])
+    flat = flatten_star(plays, frame(spark, GAME_SCHEDULE, []), players, frame(spark, TEAMS, []))
+    assert_rows(
+        flat.select("player_name", "position", "shot_kind", "made"),
+        [
+            ("Ash Elm", "G", "3pt", True),
+            (None, None, "free_throw", False),
+            ("Ash Elm", "G", None, None),
+        ],
+    )
+
+
+def test_a_name_is_sought_on_the_right_side_of_its_own_game(spark):
+    named = [f"{TWO} Assist:  Elm (1 AST)", f"{MISS} Block: Elm (1 BLK)", "Elm replaced by Oak"]
+    others = {"mate": "t1", "rival": "t2", "twin": "t2"}
+    plays = [*map(play, named), *(play(player_id=who, team_id=t) for who, t in others.items())]
+    plays += [play(player_id="absent", game_code="G2"), play("Assist: Elm")]
+    players = [ASH | {"player_id": who} for who in ("p1", "absent", *others, "mate")]
+    assert_rows(
+        link_names(fact(spark, plays), frame(spark, PLAYERS, players)),
+        [
+            (0, "assist", "Elm", 1, "mate"),
+            (1, "block", "Elm", 2, None),
+            (2, "substitute", "Oak", 0, None),
+        ],
+    )
