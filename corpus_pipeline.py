@@ -3,15 +3,20 @@
 Toxic documents go, then near duplicates, then passages that occurred before, and what is left is
 packed. Every stage takes a session, the documents that the stage before it kept, and the data
 folder. All but the last return documents again.
+
+As a program, ``corpus_pipeline.py DATA OUT`` writes the sequences themselves, with their ids.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starplay.llm import jobs, repeats, simhash
-from starplay.session import new_run_folder
+from starplay.llm import jobs, packing, repeats, simhash
+from starplay.session import build_session, new_run_folder
 from starplay.sources.tables import spread, table_path
 
 
@@ -45,11 +50,29 @@ STAGES = [
 ]
 
 
+def clean(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply all stages but the last, keeping each one's documents as a table of its name."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    for name, stage in STAGES[:-1]:
+        stage(spark, docs, data_dir).write.parquet(table_path(out_dir, name))
+        docs = spark.read.parquet(table_path(out_dir, name))
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents. Between stages, they lie in the shared folder."""
-    folder, docs = new_run_folder(spark), spark.read.parquet(table_path(sf_dir, "documents"))
-    *cleaning, (_, last) = STAGES
-    for name, stage in cleaning:
-        stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
-        docs = spark.read.parquet(table_path(folder, name))
-    return last(spark, docs, sf_dir)
+    _, last = STAGES[-1]
+    return last(spark, clean(spark, sf_dir, new_run_folder(spark)), sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("out", help="new folder for each stage's documents and for the sequences")
+    args = parser.parse_args(argv)
+    pieces = packing.cut_documents(clean(build_session(), args.data, args.out))
+    packing.assemble(packing.pack(pieces)).write.parquet(table_path(args.out, "sequences"))
+
+
+if __name__ == "__main__":
+    main()
