@@ -142,18 +142,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     labels = [(doc_id, int(doc_id >= 200)) for doc_id in (*range(100, 120), *range(200, 205))]
     write_corpus(spark, tmp_path, [*clean.items(), *toxic, near_copy, quoting, *ODD_ROWS], labels)
 
-    docs, kept = stored(spark, tmp_path, "documents"), []
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        stage(spark, docs, tmp_path).write.parquet(f"{tmp_path}/{name}.parquet")
-        assert stored(spark, tmp_path, name).dtypes == docs.dtypes
-        docs = stored(spark, tmp_path, name)
-        kept.append({row.doc_id: row.text for row in docs.collect()})
-    harmless, distinct, final = kept
+    corpus_pipeline.main([str(tmp_path), str(tmp_path)])
+    *_, docs = tables = [stored(spark, tmp_path, name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert all(table.dtypes == stored(spark, tmp_path, "documents").dtypes for table in tables)
+    harmless, distinct, final = (dict(t.select("doc_id", "text").collect()) for t in tables)
     assert harmless.keys() == {*clean, 300, 301, *dict(ODD_ROWS)}
     assert harmless.keys() - distinct.keys() == {None, 1, 2, 4, 300, 2**63 - 1}
     assert final == distinct | {7: "a", 8: "ab", 301: f"{prose(301, 400)}||"}
     assert docs.where(~F.col("n_chars").eqNullSafe(F.length("text"))).isEmpty()
     assert_packs(corpus_pipeline.run(spark, tmp_path), final)
+    written = sum(len(row.ids) for row in stored(spark, tmp_path, "sequences").collect())
+    assert written == sum(len(id_bytes(text, 2)) for text in final.values())
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
