@@ -1,4 +1,4 @@
-"""Bringing the fact and its dimensions back in line when one of them has run ahead."""
+"""Bringing the players back in line with the fact when the plays have run ahead of the rosters."""
 
 from __future__ import annotations
 
@@ -7,25 +7,16 @@ from pyspark.sql import functions as F
 
 from starplay.functions.plays import is_known
 from starplay.functions.text import empty_to_null
-from starplay.operators.joins import look_up, with_key_in
-from starplay.plans.incremental import game_dates
-from starplay.schemas import GAME, GAME_SCHEDULE, PLAY_BY_PLAY, PLAYERS
+from starplay.operators.joins import with_key_in
+from starplay.schemas import PLAY_BY_PLAY, PLAYERS
 from starplay.session import checkpoint
 from starplay.sources.tables import empty_table, read_table
-from starplay.sources.warehouse import Warehouse, in_partitions, partitions_of
+from starplay.sources.warehouse import Warehouse
 
 # In these wordings, nothing but the player's last name stands between the team and the action.
 _LAST_NAME = r"\A\[[^\]]*\] ([^\n]+?) (?:3pt Shot|Foul|Free Throw|Rebound|Substitution|Turnover)"
 
 
-def find_moved_games(plays: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The games loaded under a date that the schedule no longer gives them, with ``new_date``."""
-    loaded = plays.groupBy(*GAME).agg(F.count("*").alias("plays"))
-    latest = game_dates(schedule).withColumnRenamed("game_date", "new_date")
-    moved = loaded.join(schedule.select(*GAME).distinct(), GAME, "left_anti")
-    return moved.join(latest, "game_code").select(*GAME, "new_date", "plays")
-
-
 def infer_players(plays: DataFrame, players: DataFrame) -> DataFrame:
     """Each unlisted player of the plays, with their commonest last name and their latest team."""
     used = plays.where(is_known("player_id")).select("player_id").distinct()
@@ -43,25 +34,6 @@ def infer_players(plays: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def redate_moved_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move loaded games to the date that the schedule now gives them, and list those games.
-
-    The fact copies a game's date at the load, so a later ``upsert_schedule`` leaves it behind.
-    Plays keep their keys, and only the days that lose or gain a game are rewritten. The schedule is
-    trusted, so correct first what ``game_code_audit`` finds in it.
-    """
-    warehouse = Warehouse.at(spark, out_dir)
-    warehouse.start_from(data_dir, [PLAY_BY_PLAY])
-    stored = warehouse.read_for_update(PLAY_BY_PLAY)
-    moves = checkpoint(find_moved_games(stored, read_table(spark, data_dir, GAME_SCHEDULE)))
-    both_dates = moves.select(F.explode(F.array("game_date", "new_date")).alias("game_date"))
-    days = partitions_of(PLAY_BY_PLAY, both_dates)
-    touched = look_up(in_partitions(PLAY_BY_PLAY, stored, days), moves, GAME, "left")
-    redated = touched.withColumn("game_date", F.coalesce("new_date", "game_date"))
-    warehouse.rewrite(PLAY_BY_PLAY, redated, days)
-    return moves.withColumnRenamed("game_date", "old_date")
-
-
 def add_unlisted_players(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

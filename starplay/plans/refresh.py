@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starplay.plans import extract, load
+from starplay.plans import extract, load, update
 from starplay.quality.checks import TEST_REPORT, data_tests, first_failure
 from starplay.schemas import (
     GAME,
@@ -78,7 +78,11 @@ class SeasonRefresh:
         side_by_side(self.warehouse.spark, *(partial(copy_folder, table) for table in STAGING))
 
     def insert_fact(self) -> None:
-        load.fill_fact(self.warehouse, self.warehouse.root)
+        side_by_side(
+            self.warehouse.spark,
+            partial(load.fill_fact, self.warehouse, self.warehouse.root),
+            partial(update.start_from_extract, self.warehouse),
+        )
 
     def insert_dimensions(self) -> None:
         load.insert_dimensions(self.warehouse, self.warehouse.root, replace=True)

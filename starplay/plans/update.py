@@ -1,59 +1,170 @@
 """The regular run between two refreshes: from fetched documents straight into the loaded star.
 
-Only the documents of games that the fact still lacks are parsed. A game under way waits for a later
-run, since an appended game is not looked at again.
+The warehouse remembers from which fetch each game was loaded. A game is loaded again when a newer
+finished fetch has other plays, or when the schedule moves it. A game under way waits for a later
+run. Only seasons with new documents are read, and only play documents that may count are parsed.
 """
 
 from __future__ import annotations
 
-from datetime import date
+import json
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starplay.functions.game_codes import code_date
 from starplay.functions.text import parse_date
+from starplay.operators.combine import union_all
 from starplay.operators.flatten import flatten_path
 from starplay.operators.joins import look_up, within_range_of
 from starplay.operators.ranking import top_per_group
-from starplay.plans.extract import PLAYER_LIST, SCHEDULE_LIST, TEAM_LIST, SeasonList
-from starplay.plans.incremental import game_dates, in_period, merge_dimension, unloaded_games
-from starplay.schemas import GAME, GAME_SCHEDULE, PBP_DOCS, PLAY_BY_PLAY, PLAYERS, TEAMS, Table
+from starplay.plans.extract import GAME_EXTRACTS, PLAYER_LIST, SCHEDULE_LIST, TEAM_LIST
+from starplay.plans.incremental import PERIOD_DAYS, game_dates, in_period, merge_dimension
+from starplay.schemas import (
+    DOCUMENTS,
+    GAME,
+    GAME_SCHEDULE,
+    PBP_DOCS,
+    PLAY_BY_PLAY,
+    PLAYERS,
+    ROSTER_DOCS,
+    SCHEDULE_DOCS,
+    TEAMS,
+    Table,
+)
 from starplay.session import checkpoint, side_by_side
-from starplay.sources.documents import is_finished, newest_readable, parse_games, play_keys
-from starplay.sources.tables import read_bodies, read_table
+from starplay.sources import files
+from starplay.sources.documents import (
+    FETCH_ORDER,
+    SCHEDULE_KEYS,
+    is_finished,
+    newest_readable,
+    parse_games,
+    play_keys,
+)
+from starplay.sources.tables import empty_table, read_table, spread, table_path
 from starplay.sources.warehouse import ARRIVAL, Warehouse
 
+# The newest finished fetch of each loaded game, and a hash of its plays.
+LOADED_DOCUMENTS = Table(
+    "loaded_documents",
+    {
+        "game_code": "string",
+        "game_id": "string",
+        "fetched_at": "timestamp_ntz",
+        "doc_id": "bigint",
+        "digest": "bigint",
+    },
+    key="game_code",
+    order=("game_code",),
+)
 
-def _current_rows(spark: SparkSession, data_dir: str, listing: SeasonList) -> DataFrame:
-    return listing.rows(listing.parse(read_table(spark, data_dir, listing.source)))
+_ENTRY = ["game_id", "game_code"]
 
 
-def finished_plays(entries: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The dated plays of the schedule ``entries``, from each game's newest finished document."""
-    scheduled = entries.withColumnRenamed("game_code", "scheduled_code")
-    wanted = look_up(within_range_of(fetches, entries, "game_id"), scheduled, "game_id")
-    as_scheduled = F.col("game_code") == F.col("scheduled_code")
-    chosen = newest_readable(parse_games(wanted).where(as_scheduled & is_finished()), "game_code")
-    # Empty text becomes null, as it does in the CSV files of a refresh.
-    return flatten_path(chosen, ["plays"], play_keys(), GAME, [ARRIVAL]).replace("", None)
+def _progress_file(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/_journal/update.documents_seen"
+
+
+def _fetch() -> Column:
+    return F.struct(*FETCH_ORDER)
+
+
+def _with_digest(games: DataFrame) -> DataFrame:
+    return games.withColumn("digest", F.xxhash64(F.to_json("plays")))
+
+
+def start_from_extract(warehouse: Warehouse) -> None:
+    """Let the next update go on from a refresh, whose unfinished games it will load again."""
+    extracts = warehouse.spark.read.parquet(table_path(warehouse.root, GAME_EXTRACTS))
+    files.write_text(warehouse.spark, _progress_file(warehouse))
+    warehouse.overwrite(LOADED_DOCUMENTS, _with_digest(extracts.where(is_finished())))
+
+
+def _count_documents(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """The fetches of each season. The tables only grow, and this reads none of their columns."""
+    seasons = union_all(read_table(spark, data_dir, table).select("season") for table in DOCUMENTS)
+    return {str(season): count for season, count in seasons.groupBy("season").count().collect()}
+
 
+def open_seasons(spark: SparkSession, folder: str, table: Table, first: int | None) -> DataFrame:
+    """The fetches from a season on; none if that is None."""
+    return read_table(spark, folder, table).where(F.col("season") >= first)
 
-def append_finished_games(
-    warehouse: Warehouse, schedule: DataFrame, games: DataFrame, fetches: DataFrame
-) -> int:
-    """Append those ``games`` that are new and have finished; return the first free key."""
-    stored = warehouse.read_for_update(PLAY_BY_PLAY)
-    ids = schedule.select("game_id", "game_code").distinct()
-    entries = checkpoint(ids.join(unloaded_games(stored, games), "game_code"))
-    return warehouse.append_keyed(PLAY_BY_PLAY, finished_plays(entries, fetches), stored)
+
+def superseded_codes(schedules: DataFrame, current: DataFrame) -> DataFrame:
+    """The codes that parsed ``schedules`` once gave to games which now have other ones."""
+    keys = {name: SCHEDULE_KEYS[name] for name in _ENTRY}
+    ever = flatten_path(schedules, ["entries"], keys).replace("", None).dropna().distinct()
+    listed = current.select(*_ENTRY).dropna()
+    return ever.join(listed, "game_id", "left_semi").join(listed, "game_code", "left_anti")
+
+
+def _games_to_look_at(warehouse: Warehouse, schedule: DataFrame, games: DataFrame) -> DataFrame:
+    """Each entry of the ``games``, with its date and the fetch that is already ``loaded`` there."""
+    stored = within_range_of(warehouse.contents(PLAY_BY_PLAY), games, "game_code")
+    stored = stored.groupBy("game_code").agg(F.max("game_date").alias("stored_date"))
+    fetches = warehouse.read_for_update(LOADED_DOCUMENTS).groupBy("game_code")
+    fetches = fetches.agg(F.max(F.struct(_fetch().alias("fetch"), "digest")).alias("loaded"))
+    # A loaded game is never moved to a date that contradicts its code.
+    stays = F.when(F.col("game_date") != code_date(F.col("game_code")), F.col("stored_date"))
+    return (
+        schedule.select(*_ENTRY)
+        .distinct()
+        .join(games, "game_code")
+        .join(stored, "game_code", "left")
+        .join(fetches, "game_code", "left")
+        .withColumn("game_date", F.coalesce(stays, "game_date"))
+        .select("game_id", *GAME, F.expr("if(game_date = stored_date, loaded, null) AS loaded"))
+    )
+
+
+def newer_finished_games(
+    entries: DataFrame, superseded: DataFrame, fetches: DataFrame
+) -> DataFrame:
+    """For each entry that has one, its newest finished document after the ``loaded`` one."""
+    is_newer = F.col("loaded").isNull() | (_fetch() > F.col("loaded.fetch"))
+    offered = look_up(fetches.select("game_id", *FETCH_ORDER), entries, "game_id")
+    wanted = checkpoint(offered.where(is_newer).select("doc_id", *GAME, "loaded"))
+    wanted = wanted.withColumnRenamed("game_code", "scheduled_code")
+    read = look_up(within_range_of(fetches, wanted, "doc_id"), wanted, "doc_id")
+    finished = parse_games(read).where(is_finished())
+    marked = look_up(finished, superseded.withColumn("has_moved", F.lit(True)), _ENTRY, "left")
+    of_game = marked.where((F.col("game_code") == F.col("scheduled_code")) | F.col("has_moved"))
+    chosen = newest_readable(of_game.withColumn("game_code", F.col("scheduled_code")), "game_code")
+    return _with_digest(chosen.select("game_id", *GAME, *FETCH_ORDER, "plays", "loaded"))
+
+
+def _remove_games(warehouse: Warehouse, table: Table, codes: DataFrame) -> None:
+    warehouse.replace_by(table, empty_table(warehouse.spark, table), codes, "game_code")
+
+
+def _load_games(warehouse: Warehouse, games: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Load and return the games whose plays differ. After a stop anywhere, a rerun finds them."""
+    changed = games.where(~F.col("digest").eqNullSafe(F.col("loaded.digest")))
+    old_codes = superseded.join(changed, "game_id", "left_semi").select("game_code")
+    _remove_games(warehouse, PLAY_BY_PLAY, checkpoint(changed.select("game_code").union(old_codes)))
+    # Empty text becomes null, as it does in the CSV files of a refresh.
+    plays = flatten_path(changed, ["plays"], play_keys(), GAME, [ARRIVAL]).replace("", None)
+    warehouse.append_keyed(PLAY_BY_PLAY, plays)
+    fetches = games.select(*LOADED_DOCUMENTS.columns)
+    warehouse.replace_by(LOADED_DOCUMENTS, fetches, fetches, "game_code")
+    return changed
 
 
 def _merge_latest(warehouse: Warehouse, table: Table, listed: DataFrame) -> None:
     latest_first = [F.desc("season"), F.struct(*table.columns).desc()]
     keyed = top_per_group(listed.dropna(subset=table.key), [table.key], latest_first, 1)
     keyless = listed.where(F.col(table.key).isNull())
-    merge_dimension(warehouse, table, keyed.drop("place").unionByName(keyless))
+    staged = keyed.drop("place").unionByName(keyless)
+    merge_dimension(warehouse, table, staged.select(*table.columns))
+
+
+def _merge_schedule(warehouse: Warehouse, schedule: DataFrame, superseded: DataFrame) -> None:
+    _merge_latest(warehouse, GAME_SCHEDULE, schedule)
+    _remove_games(warehouse, GAME_SCHEDULE, superseded)
 
 
 def update_from_documents(
@@ -63,27 +174,43 @@ def update_from_documents(
     period: str | None = None,
     run_date: date | str | None = None,
 ) -> DataFrame:
-    """Append the newly finished games and merge the newest lists; return the games appended.
+    """Load newly finished, corrected and moved games, merge the newest lists, and list those games.
 
     With ``period``, only the games of the day, week or month before ``run_date`` (by default today)
-    are taken. Of a player's or team's rows, that of the latest season counts.
+    are taken. Of a player's or team's rows, that of the latest season counts. A moved game keeps
+    only its new code, in the fact and in the schedule.
     """
-    warehouse = Warehouse.at(spark, out_dir)
-    schedule = _current_rows(spark, data_dir, SCHEDULE_LIST)
-    schedule = checkpoint(schedule.withColumn("game_date", parse_date(F.col("game_date"))))
-    games = game_dates(schedule)
+    warehouse, run_date = Warehouse.at(spark, out_dir), str(run_date or date.today())
+    is_due = in_period(period, run_date) if period else F.lit(True)
+    counts = _count_documents(spark, data_dir)
+    seen = json.loads(files.read_text(spark, _progress_file(warehouse)) or "{}")
+    changed = [int(season) for season, count in counts.items() if seen.get(season) != count]
     if period:
-        games = games.where(in_period(period, run_date or date.today()))
-    lists = {
-        GAME_SCHEDULE: schedule,
-        PLAYERS: _current_rows(spark, data_dir, PLAYER_LIST),
-        TEAMS: _current_rows(spark, data_dir, TEAM_LIST),
-    }
-    fetches = read_bodies(spark, data_dir, PBP_DOCS)
-    first_key, *_ = side_by_side(
+        # A season is named by the year in which it begins, and ends in the next.
+        first_day = date.fromisoformat(run_date) - timedelta(PERIOD_DAYS[period])
+        changed = [season for season in changed if season >= first_day.year - 1]
+    fetches = partial(open_seasons, spark, data_dir, first=min(changed, default=None))
+
+    schedules = SCHEDULE_LIST.parse(fetches(SCHEDULE_DOCS))
+    schedule = SCHEDULE_LIST.rows(schedules).withColumn("game_date", parse_date(F.col("game_date")))
+    schedule = checkpoint(schedule)
+    superseded = checkpoint(superseded_codes(schedules, schedule))
+
+    def update_fact() -> DataFrame:
+        entries = _games_to_look_at(warehouse, schedule, game_dates(schedule).where(is_due))
+        documents = spread(fetches(PBP_DOCS), "doc_id")
+        games = checkpoint(newer_finished_games(checkpoint(entries), superseded, documents))
+        return _load_games(warehouse, games, superseded)
+
+    games, *_ = side_by_side(
         spark,
-        partial(append_finished_games, warehouse, schedule, games, fetches),
-        *(partial(_merge_latest, warehouse, table, rows) for table, rows in lists.items()),
+        update_fact,
+        partial(_merge_schedule, warehouse, schedule, superseded),
+        *(
+            partial(_merge_latest, warehouse, table, kind.rows(kind.parse(fetches(ROSTER_DOCS))))
+            for table, kind in {PLAYERS: PLAYER_LIST, TEAMS: TEAM_LIST}.items()
+        ),
     )
-    appended = warehouse.read(PLAY_BY_PLAY).where(F.col("pk_id") >= first_key)
-    return appended.groupBy(*GAME).agg(F.count("*").alias("plays"))
+    if not period:
+        files.write_text(spark, _progress_file(warehouse), json.dumps(counts))
+    return games.select(*GAME, F.size("plays").cast("bigint").alias("plays"))
