@@ -6,10 +6,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 
-from starplay.llm.arrays import find
+from starplay.llm.arrays import changes
 from starplay.llm.ngrams import digest, ngram_kind, word_fields
 from starplay.llm.packets import Exchange, decompress, joined
 
@@ -80,12 +81,15 @@ class Lookup:
 
     def __init__(self, payloads: Iterable[bytes], kind: np.dtype, keys: list[str], *values: str):
         rows = joined([decompress(payload, kind) for payload in payloads], kind)
-        self._keys, self._digests = keys, digest(rows, keys)
+        self._keys, self._digests = keys, pd.Index(digest(rows, keys))
         self._values = [np.append(rows[name], 0) for name in values]
 
     def __call__(self, records: np.ndarray) -> list[np.ndarray]:
-        places = find(digest(records, self._keys), self._digests)
-        return [values[places] for values in self._values]
+        # Records come in sorted runs, so most share their key with the one before.
+        starts = np.flatnonzero(changes(*(records[name] for name in self._keys)))
+        places = self._digests.get_indexer(digest(records.take(starts), self._keys))
+        lengths = np.diff(starts, append=len(records))
+        return [values[places].repeat(lengths) for values in self._values]
 
 
 @dataclass(frozen=True)

@@ -91,7 +91,7 @@ def _count_shards(level: Level, packets: DataFrame) -> DataFrame:
     def work(batches: Batches) -> Batches:
         for route, arrived in groupby(arrivals(batches), key=lambda packet: packet[0]):
             table, payloads = np.zeros(0, level.kind), (payload for _, payload in arrived)
-            for records in gathered(payloads, level.kind, _RECORDS_AT_ONCE):
+            for records in gathered(payloads, level.kind, level.summary.tokens_per_shard):
                 table = _by_ngram(joined([table, records], level.kind), level.order)
             for part in np.array_split(table, len(table) // _RECORDS_AT_ONCE + 1):
                 frequencies = [np.count_nonzero(part["times"] == count) for count in LOW_COUNTS]

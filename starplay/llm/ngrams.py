@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starplay.llm.arrays import Words, changes, hashes, mix, ranges
+from starplay.llm.arrays import Words, changes, hashes, mix, offsets_of
 from starplay.llm.batches import Batches, bounded, map_batches
 from starplay.llm.packets import records_of
 
@@ -47,6 +47,18 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (distinct | np.uint64(2**63)).view(np.int64), places, words.counts + 1
 
 
+def _sorted_places(columns: list[np.ndarray], size: int) -> np.ndarray:
+    """A stable order of rows of numbers below ``size``, by one sort of packed keys."""
+    count = max(len(columns[0]), 1)
+    key, bound = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        key, bound = key * size + column, bound * size
+        if bound * max(size, 2 * count) >= 2**63:
+            key, bound = np.unique(key, return_inverse=True)[1], count
+    bits = count.bit_length()
+    return np.sort(key << bits | np.arange(len(key))) & (1 << bits) - 1
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """Return every ``word`` of some whole texts with its ``count``."""
 
@@ -92,30 +104,27 @@ class CommonWords:
         """The counts of common words, and 0 for the others."""
         return self.counts[np.maximum(codes, -1)]
 
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        # A search for sorted words stays in the processor's cache.
+        order, found = np.argsort(words), np.empty(len(words), np.int64)
+        found[order] = np.searchsorted(self.words, words[order])
+        return np.where(self.words[found] == words, self.ranks[found], words)
+
     def ngrams(self, batch: pa.RecordBatch, order: int, common: bool) -> np.ndarray:
-        """The n-grams of the common, or else of the rare tokens, sorted and counted by ``doc_id``."""
+        """The n-grams of the common, or else the rare tokens, sorted and counted by ``doc_id``."""
         distinct, places, lengths = _tokens(batch["text"])
-        found = np.searchsorted(self.words, distinct)
-        distinct = np.where(self.words[found] == distinct, self.ranks[found], distinct)
-        codes, renumbered = np.unique(distinct, return_inverse=True)
-        tokens, end = renumbered[places], renumbered[-1]
-        chosen = np.flatnonzero((codes >= 0)[tokens] == common)
-        inside = ranges(0, lengths)[chosen]
-        columns = [
-            np.where(inside >= back, tokens[np.maximum(chosen - back, 0)], end) for back in range(order)
-        ]
-        doc_ids, owners = np.unique(batch["doc_id"].to_numpy(), return_inverse=True)
-        owners = np.repeat(owners, lengths)[chosen]
-
-        key = np.zeros(len(chosen), np.int64)
-        for column in (*columns[::-1], owners):
-            size = int(column.max(initial=0)) + 1
-            if int(key.max(initial=0)) * size >= 2**62:
-                key = np.unique(key, return_inverse=True)[1]
-            key = key * size + column
-        by_key = np.argsort(key)
-        starts = np.flatnonzero(changes(key[by_key]))
-        first = by_key[starts]
-        words = {name: codes[column[first]] for name, column in zip(word_fields(order), columns)}
-        times = np.diff(starts, append=len(key))
-        return records_of(ngram_kind(order), len(first), doc_id=doc_ids[owners[first]], times=times, **words)
+        codes, renumbered = np.unique(self.codes(distinct), return_inverse=True)
+        tokens, starts = renumbered.astype(np.int32)[places], offsets_of(lengths)[:-1]
+        chosen = np.flatnonzero((tokens >= np.searchsorted(codes, 0)) == common)
+        owners = np.repeat(np.arange(len(batch), dtype=np.int32), lengths)[chosen]
+        padded = np.insert(tokens, np.repeat(starts, order - 1), renumbered[-1])
+        chosen += (owners + 1) * (order - 1)
+        columns = [padded[chosen - back] for back in range(order)]
+
+        by_words = _sorted_places(columns[::-1], len(codes))
+        columns = [column[by_words] for column in columns]
+        doc_ids = batch["doc_id"].to_numpy()[owners[by_words]]
+        first = np.flatnonzero(changes(*columns, doc_ids))
+        fields = {name: codes[column[first]] for name, column in zip(word_fields(order), columns)}
+        fields |= {"doc_id": doc_ids[first], "times": np.diff(first, append=len(chosen))}
+        return records_of(ngram_kind(order), len(first), **fields)

@@ -39,27 +39,32 @@ def records_of(kind: np.dtype, source: np.ndarray | int, **fields: np.ndarray |
     return records
 
 
-def _number_bytes(kind: np.dtype) -> int:
+def _number_fields(kind: np.dtype) -> list[str]:
     """Numbers come first in a record; a field of raw bytes may follow them."""
-    return sum(kind[name].itemsize for name in kind.names if kind[name].kind != "V")
+    return [name for name in kind.names if kind[name].kind != "V"]
 
 
 def compress(records: np.ndarray) -> bytes:
-    """Numbers are stored byte plane by byte plane, since most planes hardly vary."""
+    """Store numbers byte plane by byte plane, since most planes hardly vary or are all zero."""
+    columns = (records[name] for name in _number_fields(records.dtype))
+    used = b"".join(np.bitwise_or.reduce(c.view(f"u{c.itemsize}")).tobytes() for c in columns)
     matrix = records.view(np.uint8).reshape(-1, records.itemsize)
-    numbers = _number_bytes(records.dtype)
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(records.nbytes), []
-    for plane in (*matrix[:, :numbers].T, matrix[:, numbers:]):
-        parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join(parts) + stream.flush()
+    planes = [*(matrix[:, byte] for byte, bits in enumerate(used) if bits), matrix[:, len(used) :]]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(plane.size for plane in planes))
+    parts = [len(records).to_bytes(4, "little"), used]
+    for plane in planes:
+        parts += stream.compress(plane.ravel()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
 
 
 def decompress(payload: bytes, kind: np.dtype) -> np.ndarray:
-    data = np.frombuffer(zstandard.decompress(payload), np.uint8)
-    count, numbers = len(data) // kind.itemsize, _number_bytes(kind)
-    matrix = np.empty((count, kind.itemsize), np.uint8)
-    matrix[:, :numbers] = data[: count * numbers].reshape(numbers, count).T
-    matrix[:, numbers:] = data[count * numbers :].reshape(count, kind.itemsize - numbers)
+    numbers = sum(kind[name].itemsize for name in _number_fields(kind))
+    count, used = int.from_bytes(payload[:4], "little"), np.flatnonzero(list(payload[4 : 4 + numbers]))
+    data = np.frombuffer(zstandard.decompress(payload[4 + numbers :]), np.uint8)
+    matrix = np.zeros((count, kind.itemsize), np.uint8)
+    for number, byte in enumerate(used):
+        matrix[:, byte] = data[number * count : (number + 1) * count]
+    matrix[:, numbers:] = data[len(used) * count :].reshape(count, kind.itemsize - numbers)
     return matrix.reshape(-1).view(kind)
 
 
