@@ -130,7 +130,8 @@ class Level:
         return Lookup(payloads, ngram_kind(self.order), word_fields(self.order), "times")
 
     def contexts(self, payloads: Iterable[bytes] = ()) -> Lookup:
-        return Lookup(payloads, context_kind(self.order), self.context_fields, "total", "log_backoff")
+        kind = context_kind(self.order)
+        return Lookup(payloads, kind, self.context_fields, "total", "log_backoff")
 
     def word_counts(self, records: np.ndarray) -> np.ndarray:
         return records["count"] + self.common.value.count(records["w0"])

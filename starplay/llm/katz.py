@@ -72,7 +72,8 @@ def _store(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def _by_document(doc_ids: np.ndarray, terms: list[np.ndarray]) -> np.ndarray:
     distinct = pa.array(doc_ids).dictionary_encode()
-    sums = {name: np.bincount(distinct.indices.to_numpy(), term) for name, term in zip(_SUMS, terms)}
+    places = distinct.indices.to_numpy()
+    sums = {name: np.bincount(places, term) for name, term in zip(_SUMS, terms)}
     return records_of(_SUM_KIND, len(distinct.dictionary), doc_id=distinct.dictionary, **sums)
 
 
@@ -109,7 +110,8 @@ def _weigh_contexts(level: Level, ngrams: DataFrame) -> DataFrame:
 
     def add_up(batches: Batches) -> Batches:
         for table in gathered((payload for (payload,) in arrivals(batches)), level.kind, 1):
-            starts, counts = np.flatnonzero(changes(*(table[name] for name in fields))), table["times"]
+            starts = np.flatnonzero(changes(*(table[name] for name in fields)))
+            counts = table["times"]
             terms = {
                 "total": counts,
                 "spare": counts - level.summary.discounted(level.order, counts),
@@ -123,7 +125,8 @@ def _weigh_contexts(level: Level, ngrams: DataFrame) -> DataFrame:
             spread = target.spread(contexts)
             yield target.send(contexts.repeat(spread), ranges(0, spread))
 
-    partial = map_batches(ngrams.select("payload"), add_up, f"{columns}, spare double, lower double")
+    schema = f"{columns}, spare double, lower double"
+    partial = map_batches(ngrams.select("payload"), add_up, schema)
     # A context none of whose counts is discounted gets one further token for the unseen words.
     is_full = F.sum("spare") == 0
     total, spare = (F.sum(name) + is_full.cast("int") for name in ("total", "spare"))
@@ -176,7 +179,8 @@ class KatzModel:
         total = F.coalesce(F.sum("count"), F.lit(0))
         tokens, words, *frequencies = vocabulary.agg(total, F.count("*"), *low_counts).first()
         shards = max(spark.sparkContext.defaultParallelism, math.ceil(tokens / tokens_per_shard))
-        summary = Summary(tokens, words, common.least_count, tokens_per_shard, shards, [frequencies])
+        layout = common.least_count, tokens_per_shard, shards
+        summary = Summary(tokens, words, *layout, [frequencies])
         model = cls(spark, folder, summary, spark.sparkContext.broadcast(common))
         model._store_rare_words(vocabulary)
         while model.summary.order < order:
@@ -238,7 +242,11 @@ class KatzModel:
     def _store_rare_words(self, vocabulary: DataFrame) -> None:
         level, is_rare = self._level(1), F.col("count") < self.summary.least_common_count
         rare = vocabulary.where(is_rare).toDF("w0", "times")
-        packets = map_batches(rare, lambda rows: map(level.send, _as_records(rows, level.kind)), PACKETS)
+
+        def send(batches: Batches) -> Batches:
+            return map(level.send, _as_records(batches, level.kind))
+
+        packets = map_batches(rare, send, PACKETS)
         _store(_count_shards(level, packets), self.folder, "ngrams_1")
 
     def _with_next_order(self, training: DataFrame) -> KatzModel:
@@ -251,8 +259,10 @@ class KatzModel:
         _store(_weigh_contexts(model._level(order), ngrams), self.folder, f"contexts_{order}")
         return model
 
-    def _evaluate(self, docs: DataFrame, tokens: int, record_order: int, finish: _Send) -> DataFrame:
-        """Take the n-grams of about so many tokens up through all orders, and then to ``finish``."""
+    def _evaluate(
+        self, docs: DataFrame, tokens: int, record_order: int, finish: _Send
+    ) -> DataFrame:
+        """Take the n-grams of about so many tokens up through all orders, and on to ``finish``."""
         levels = [self._level(order + 1, record_order) for order in range(self.summary.order)]
         senders, common = [*(level.send for level in levels), finish], self.common
 
@@ -271,8 +281,9 @@ class KatzModel:
         return packets
 
     def _visit(self, level: Level, packets: DataFrame, tokens: int, send: _Send) -> DataFrame:
-        """Bring records and the shards of one order together, apply these, and send the records on."""
-        parts = {_NGRAMS: self._table(f"ngrams_{level.order}"), _TOKENS: level.exchange.relay(packets)}
+        """Bring records to the shards of one order, apply these, and send the records on."""
+        parts = {_NGRAMS: self._table(f"ngrams_{level.order}")}
+        parts[_TOKENS] = level.exchange.relay(packets)
         if level.order > 1:
             parts[_CONTEXTS] = self._table(f"contexts_{level.order}")
 
@@ -285,7 +296,8 @@ class KatzModel:
             marked = look_up(parts[holds], busy, "route", "left")
             marked = marked.withColumn(PORTIONS, F.coalesce("copies", F.lit(1)))
             salt = F.pmod(F.spark_partition_id(), PORTIONS) if holds == _TOKENS else every_salt()
-            return marked.select("route", salt.alias("salt"), F.lit(holds).alias("holds"), "payload")
+            tags = salt.alias("salt"), F.lit(holds).alias("holds")
+            return marked.select("route", *tags, "payload")
 
         def work(batches: Batches) -> Batches:
             for _, shard in groupby(arrivals(batches), key=lambda packet: packet[:2]):

@@ -40,7 +40,7 @@ def digest(records: np.ndarray, fields: list[str]) -> np.ndarray:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words as negative numbers, each token's place among them, and tokens per text."""
+    """The distinct words as negative numbers, each token's place there, and the tokens per text."""
     words = Words.of(texts)
     distinct = np.append(hashes(words.distinct), hashes(pa.array([""])))
     places = np.insert(words.places, words.offsets[1:], len(words.distinct))
@@ -77,7 +77,7 @@ class CommonWords:
     """The words with at least ``least_count`` occurrences, which every executor knows.
 
     In records, such a word is its rank by count, which compresses well; any other is its hash. The
-    counts of the others are looked up in the vocabulary, so the line between the two changes no score.
+    counts of the others are looked up in a table, so the line between the two changes no score.
     """
 
     least_count: int

@@ -27,15 +27,11 @@ PACKETS = "route long, payload binary"
 FAN_OUT = 1_024
 
 
-def records_of(kind: np.dtype, source: np.ndarray | int, **fields: np.ndarray | float) -> np.ndarray:
-    """Records with the given fields. The others come from ``source``, or are 0 if that is a count."""
-    counted = isinstance(source, int)
-    records = np.zeros(source if counted else len(source), kind)
-    for name in kind.names:
-        if name in fields:
-            records[name] = fields[name]
-        elif not counted and name in source.dtype.names:
-            records[name] = source[name]
+def records_of(kind: np.dtype, size: int, **fields: np.ndarray | float) -> np.ndarray:
+    """So many records with the given fields, and 0 in the others."""
+    records = np.zeros(size, kind)
+    for name, values in fields.items():
+        records[name] = values
     return records
 
 
@@ -59,7 +55,8 @@ def compress(records: np.ndarray) -> bytes:
 
 def decompress(payload: bytes, kind: np.dtype) -> np.ndarray:
     numbers = sum(kind[name].itemsize for name in _number_fields(kind))
-    count, used = int.from_bytes(payload[:4], "little"), np.flatnonzero(list(payload[4 : 4 + numbers]))
+    count = int.from_bytes(payload[:4], "little")
+    used = np.flatnonzero(list(payload[4 : 4 + numbers]))
     data = np.frombuffer(zstandard.decompress(payload[4 + numbers :]), np.uint8)
     matrix = np.zeros((count, kind.itemsize), np.uint8)
     for number, byte in enumerate(used):
@@ -70,7 +67,8 @@ def decompress(payload: bytes, kind: np.dtype) -> np.ndarray:
 
 def joined(parts: list[np.ndarray], kind: np.dtype) -> np.ndarray:
     """Concatenate records as bytes, which is much faster than field by field."""
-    return np.concatenate([np.zeros(0, np.uint8), *(part.view(np.uint8) for part in parts)]).view(kind)
+    raw = [np.zeros(0, np.uint8), *(part.view(np.uint8) for part in parts)]
+    return np.concatenate(raw).view(kind)
 
 
 def gathered(payloads: Iterable[bytes], kind: np.dtype, count: int) -> Iterator[np.ndarray]:
