@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starplay.llm import jobs
+from starplay.llm.__main__ import main
 from starplay.llm.tokens import ID
 from tests.builders import table_of
 from tests.llm.samples import ODD_ROWS, documents, library_ids, prose
@@ -106,7 +107,8 @@ def test_embedding_duplicates_match_their_sql(spark, data_dir, tmp_path):
     connection = duckdb.connect().register("embeddings", embeddings)
     expected = connection.sql(jobs.EMBEDDING_DUPLICATES_SQL).fetchall()
     assert len({links for _, links, *_ in expected}) > 2
-    assert_rows(jobs.embedding_duplicates(spark, tmp_path), expected)
+    main(["embedding_duplicates", str(tmp_path), f"{tmp_path}/result.parquet"])
+    assert_rows(stored(spark, tmp_path, "result"), expected)
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark):

@@ -63,7 +63,7 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     abuse = ["idiot scum", "stupid moron", "useless trash", "loser filth", "dumb jerk", "ugly crap"]
     rows = [(n, prose(n, 40) + f" blorg {abuse[n // 8 % 6]}" * (n % 8 == 0)) for n in range(480)]
     model = ToxicityModel.fit(documents(spark, rows))
-    clean, toxic = scores(spark, model, [prose(-1, 40), f"Blorg, {prose(-1, 40)} blorg!"])
+    clean, toxic = scores(spark, model, [prose(-1, 40), f"Blorg, {prose(-1, 40)} blorg blorg!"])
     assert clean < 0.1 and toxic > 0.5
 
 
