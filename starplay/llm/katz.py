@@ -136,14 +136,10 @@ def _weigh_contexts(level: Level, ngrams: DataFrame) -> DataFrame:
 
 
 def _as_records(batches: Batches, kind: np.dtype) -> Iterator[np.ndarray]:
-    parts = []
-    for batch in batches:
-        columns = {name: batch[name].to_numpy() for name in batch.column_names}
-        parts.append(records_of(kind, len(batch), **columns))
-        if sum(map(len, parts)) >= _RECORDS_AT_ONCE:
-            yield joined(parts, kind)
-            parts = []
-    yield joined(parts, kind)
+    def convert(batch: pa.RecordBatch) -> np.ndarray:
+        return records_of(kind, len(batch), **dict(zip(batch.column_names, batch.columns)))
+
+    return regrouped(map(convert, batches), kind, _RECORDS_AT_ONCE)
 
 
 @dataclass(frozen=True)

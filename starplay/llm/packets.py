@@ -71,12 +71,12 @@ def joined(parts: list[np.ndarray], kind: np.dtype) -> np.ndarray:
     return np.concatenate(raw).view(kind)
 
 
-def gathered(payloads: Iterable[bytes], kind: np.dtype, count: int) -> Iterator[np.ndarray]:
-    """The records of packets, in portions of about ``count``."""
+def regrouped(pieces: Iterable[np.ndarray], kind: np.dtype, count: int) -> Iterator[np.ndarray]:
+    """A stream of records in portions of about ``count``."""
     parts, held = [], 0
-    for payload in payloads:
-        parts.append(decompress(payload, kind))
-        held += len(parts[-1])
+    for piece in pieces:
+        parts.append(piece)
+        held += len(piece)
         if held >= count:
             portion, parts, held = joined(parts, kind), [], 0
             yield portion
@@ -84,6 +84,11 @@ def gathered(payloads: Iterable[bytes], kind: np.dtype, count: int) -> Iterator[
         yield joined(parts, kind)
 
 
+def gathered(payloads: Iterable[bytes], kind: np.dtype, count: int) -> Iterator[np.ndarray]:
+    """The records of packets, in portions of about ``count``."""
+    return regrouped((decompress(payload, kind) for payload in payloads), kind, count)
+
+
 def arrivals(batches: Batches) -> Iterator[tuple]:
     """The rows of a table of packets, one by one."""
     for batch in batches:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
-from itertools import groupby, islice
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,16 @@ from starplay.llm.anchors import Anchors
 from starplay.llm.arrays import changes, flat, from_flat, portions, ranges
 from starplay.llm.batches import Batches, bounded, map_batches, whole_groups
 from starplay.llm.corpus import boxed, one_per_id, texts, whole_text
-from starplay.llm.packets import FAN_OUT, PACKETS, Exchange, arrivals, gathered, joined, records_of
+from starplay.llm.packets import (
+    FAN_OUT,
+    PACKETS,
+    Exchange,
+    arrivals,
+    gathered,
+    joined,
+    records_of,
+    regrouped,
+)
 from starplay.llm.radix import equal_windows
 from starplay.operators.hot_keys import MAX_HOT_KEYS
 from starplay.operators.joins import look_up
@@ -40,7 +49,9 @@ WINDOWS_PER_BUCKET = 4 * 2**20
 # Texts are cut into overlapping segments, and worked on in portions, of about this size.
 SEGMENT_BYTES = 2**17
 
-_PORTIONS_PER_PACKET = 32
+# Stretches are combined and sent once they fill this much. A text that repeats one character has a
+# stretch for every byte, so the bytes of the texts would be no bound.
+_STRETCH_BYTES = 20 * 2**20
 
 # An anchor is hot if it fills half a bucket. The sample then holds about this many of its windows.
 _SAMPLED_WHEN_HOT = 1_000
@@ -134,7 +145,7 @@ def _stretches(batches: Batches, anchors: Anchors) -> Iterator[tuple[np.ndarray,
 
 
 def _with_hot_anchors(segments: DataFrame, anchors: Anchors, hot_windows: float) -> Anchors:
-    """Widen the anchors that are hot in a sample until none is. This only evens out the buckets."""
+    """Widen the anchors that are hot in a sample. This evens out the buckets and changes no span."""
     share = min(1.0, _SAMPLED_WHEN_HOT / hot_windows)
     sample = checkpoint(segments.sample(share, seed=0).hint("rebalance"))
 
@@ -143,7 +154,8 @@ def _with_hot_anchors(segments: DataFrame, anchors: Anchors, hot_windows: float)
             columns = [hashes.astype(np.int64), stretches["windows"].copy(), _contents(stretches)]
             yield pa.record_batch(columns, ["hash", "windows", "content"])
 
-    while True:
+    # Each round halves what an anchor leaves of its window.
+    for _ in range(anchors.depth.bit_length()):
         sampled = map_batches(sample, weigh, "hash long, windows int, content binary")
         # Equal stretches are combined before they travel, so they count once.
         distinct = sampled.select("hash", "windows", F.xxhash64("content")).distinct()
@@ -152,8 +164,9 @@ def _with_hot_anchors(segments: DataFrame, anchors: Anchors, hot_windows: float)
         found = np.array([row["hash"] for row in hottest.take(MAX_HOT_KEYS)], np.int64)
         hot = np.union1d(anchors.hot, found.view(np.uint64))
         if len(hot) == len(anchors.hot):
-            return anchors
+            break
         anchors = replace(anchors, hot=hot)
+    return anchors
 
 
 def _spans(docs: DataFrame, depth: int, windows_per_bucket: int, fan_out: int) -> DataFrame:
@@ -168,7 +181,7 @@ def _spans(docs: DataFrame, depth: int, windows_per_bucket: int, fan_out: int) -
 
     def deal(batches: Batches) -> Batches:
         made = (stretches for stretches, _ in _stretches(batches, shared.value))
-        while len(stretches := joined(list(islice(made, _PORTIONS_PER_PACKET)), exchange.kind)):
+        for stretches in regrouped(made, exchange.kind, _STRETCH_BYTES // exchange.kind.itemsize):
             yield exchange.pack(_outgoing(stretches, shared.value))
 
     def sort(batches: Batches) -> Batches:

@@ -91,10 +91,15 @@ def _telling_terms(sample: DataFrame) -> pa.Table:
             for kind in TERM_KINDS:
                 distinct = _terms(bare, kind).dictionary_encode()
                 owners, terms, _ = _occurrences(words, distinct.indices.to_numpy())
-                tallies = np.bincount(terms), np.bincount(terms, targets[owners]).astype(float)
-                kinds = np.full(len(distinct.dictionary), kind, np.int32)
-                names = ["kind", "term", "texts", "targets"]
-                yield pa.record_batch([kinds, distinct.dictionary, *tallies], names)
+                size = len(distinct.dictionary)
+                yield pa.record_batch(
+                    {
+                        "kind": np.full(size, kind, np.int32),
+                        "term": distinct.dictionary,
+                        "texts": np.bincount(terms, minlength=size),
+                        "targets": np.bincount(terms, targets[owners], size).astype(float),
+                    }
+                )
 
     prior = min(max(sample.agg(F.avg("target")).first()[0] or 0, 1e-6), 0.9)
     tallies = map_batches(sample, tally, "kind int, term string, texts long, targets double")

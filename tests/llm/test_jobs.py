@@ -157,6 +157,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert written == sum(len(id_bytes(text, 2)) for text in final.values())
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
-    write_corpus(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, tmp_path).collect() == []
+@pytest.mark.parametrize("rows, kept", [([], {}), ([(1, None), (2, ""), (3, " ")], {1: ""})])
+def test_a_corpus_without_a_word_passes_all_stages(spark, tmp_path, rows, kept):
+    write_corpus(spark, tmp_path, rows, [(doc_id, doc_id % 2) for doc_id, _ in rows])
+    assert_packs(corpus_pipeline.run(spark, tmp_path), kept)
