@@ -33,7 +33,16 @@ from starplay.llm.backoff import LOW_COUNTS, Level, Summary, context_kind
 from starplay.llm.batches import Batches, bounded, map_batches
 from starplay.llm.corpus import one_per_id, texts
 from starplay.llm.ngrams import CommonWords, count_words, digest, ngram_kind, word_fields
-from starplay.llm.packets import PACKETS, Exchange, arrivals, compress, gathered, joined, records_of
+from starplay.llm.packets import (
+    PACKETS,
+    Exchange,
+    arrivals,
+    compress,
+    gathered,
+    joined,
+    records_of,
+    regrouped,
+)
 from starplay.operators.hot_keys import PORTIONS, every_salt
 from starplay.operators.joins import look_up
 from starplay.session import checkpoint, new_run_folder

@@ -145,7 +145,7 @@ def _stretches(batches: Batches, anchors: Anchors) -> Iterator[tuple[np.ndarray,
 
 
 def _with_hot_anchors(segments: DataFrame, anchors: Anchors, hot_windows: float) -> Anchors:
-    """Widen the anchors that are hot in a sample. This evens out the buckets and changes no span."""
+    """Widen the anchors that are hot in a sample. This only evens out the buckets."""
     share = min(1.0, _SAMPLED_WHEN_HOT / hot_windows)
     sample = checkpoint(segments.sample(share, seed=0).hint("rebalance"))
 
