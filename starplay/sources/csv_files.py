@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.functions.text import capitalized_boolean, empty_to_null, matches, parse_as
+from starplay.operators.joins import look_up
 from starplay.operators.ordered import OrderedGroups
 from starplay.schemas import (
     STAGING_PBP,
@@ -25,6 +26,7 @@ from starplay.schemas import (
     TRICODE_LENGTH,
     Table,
 )
+from starplay.session import checkpoint
 
 # The folder, or key prefix, that holds the files of each staging table.
 FOLDERS = {
@@ -114,38 +116,51 @@ def records_of_objects(objects: DataFrame) -> DataFrame:
     return records.select("object_key", (F.col("index") + 1).alias("record_no"), "record")
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The same for files of any size, from each ``line`` and its ``position`` in ``object_key``.
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Give each line its ``line_no`` and ``record_no``, and say if it begins or ends in quotes.
 
-    Whether a line begins inside quotes depends on all lines before it. But each line either keeps
-    that state, swaps it, or settles it whatever it was. The state is thus the last one settled plus
-    the swaps since, and such running values can be worked out for all parts of a file at once.
+    That depends on all lines before it. But each line either keeps the state of being in quotes,
+    swaps it, or settles it whatever it was. The state is thus the last one settled plus the swaps
+    since, and such running values can be worked out for all parts of a file at once.
     """
-    line, swaps = F.col("line"), F.col("swaps")
-    left_open = f"(?:{_CLOSED_FIELD},)*+{_OPENED_FIELD}"
-    opens = line.contains('"') & matches(line, left_open)
-    stays_open = ~line.contains('"') | matches(F.concat(F.lit('"'), line), left_open)
-    marked = lines.withColumns({"opens": opens.cast("int"), "stays_open": stays_open.cast("int")})
-    swap = F.expr("int(opens > stays_open)")
-    settled = F.expr("CASE WHEN line_no = 1 THEN 0 WHEN opens = stays_open THEN opens END")
-    continues = F.pmod(F.col("base") + swaps - swap, F.lit(2)) == 1
+    line, left_open = F.col("line"), f"(?:{_CLOSED_FIELD},)*+{_OPENED_FIELD}"
+    traits = {
+        "opens": line.contains('"') & matches(line, left_open),
+        "stays_open": ~line.contains('"') | matches(F.concat(F.lit('"'), line), left_open),
+        "is_empty": line.isin("", "\r"),
+    }
+    swap = F.expr("int(opens AND NOT stays_open)")
+    settled = F.expr("CASE WHEN line_no = 1 THEN 0 WHEN opens = stays_open THEN int(opens) END")
+    begins_quoted = F.pmod(F.col("base") + F.col("swaps") - swap, F.lit(2)) == 1
+    is_first = (F.col("line_no") > 1) & ~begins_quoted & ~F.col("is_empty")
     numbered = (
-        OrderedGroups.split(marked, ["object_key"], ["position"])
+        OrderedGroups.split(lines.withColumns(traits), ["object_key"], ["position"])
         .running_sums(line_no=F.lit(1), swaps=swap)
-        .last_before("base", settled - swaps)
-        .running_sums(record_no=(~continues & ~line.isin("", "\r")).eqNullSafe(True).cast("int"))
+        .last_before("base", settled - F.col("swaps"))
+        .running_sums(record_no=is_first.cast("int"))
     )
-    goes_on = F.when(continues, F.col("stays_open")).otherwise(F.col("opens")) == 1
-    text = F.when(goes_on, line).otherwise(F.regexp_replace(line, r"\r\z", "")).alias("record")
-    parts = numbered.rows.where((F.col("line_no") > 1) & (continues | (text != "")))
-    record = ["object_key", F.col("record_no").cast("int").alias("record_no")]
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", text)))["record"]
+    return numbered.rows.where(is_first | begins_quoted).select(
+        "object_key",
+        F.col("record_no").cast("int"),
+        "line_no",
+        "line",
+        begins_quoted.alias("begins_quoted"),
+        F.when(begins_quoted, F.col("stays_open")).otherwise(F.col("opens")).alias("ends_quoted"),
+    )
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """The same for files of any size, from each ``line`` and its ``position`` in ``object_key``."""
+    ended = F.regexp_replace("line", r"\r\z", "")
+    text = F.when(F.col("ends_quoted"), F.col("line")).otherwise(ended).alias("record")
+    parts, record = checkpoint(_number_records(lines)), ["object_key", "record_no"]
+    whole = parts.where("NOT begins_quoted AND NOT ends_quoted").select(*record, text)
     # A quote that is never closed swallows the rest of its file. Its first line shows the fault.
-    closed = parts.where(continues & ~goes_on).select("object_key", "record_no")
-    later = parts.where(continues).join(closed, closed.columns, "left_semi")
-    long = parts.where(~continues & goes_on).unionByName(later).groupBy(*record)
-    short = parts.where(~continues & ~goes_on).select(*record, text)
-    return short.union(long.agg(F.array_join(in_order, "\n")))
+    closed = parts.where("begins_quoted AND NOT ends_quoted").select(*record)
+    later = look_up(parts.where("begins_quoted"), closed, record, "left_semi")
+    pieces = parts.where("NOT begins_quoted AND ends_quoted").unionByName(later)
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", text)))["record"]
+    return whole.union(pieces.groupBy(*record).agg(F.array_join(in_order, "\n")))
 
 
 def fields(record: Column) -> Column:

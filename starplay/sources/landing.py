@@ -53,8 +53,9 @@ def read_objects(spark: SparkSession, folder: str, since: datetime | None = None
 
 def read_lines(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     """Each ``line`` of the files whose ``object_key`` has a prefix, with its ``position``."""
-    key = _object_key(spark, folder)
-    found = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
+    key, parent = _object_key(spark, folder), f"{folder}/{prefix}".rpartition("/")[0]
+    listed = parent if files.exists(spark, parent) else str(folder)
+    found = spark.read.text(listed, lineSep="\n", recursiveFileLookup=True)
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return found.where(key.startswith(prefix)).select(
         key, position.alias("position"), F.make_valid_utf8("value").alias("line")
