@@ -83,17 +83,17 @@ def start_from_extract(warehouse: Warehouse) -> None:
     warehouse.overwrite(LOADED_DOCUMENTS, _with_digest(extracts.where(is_finished())))
 
 
-def _count_documents(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    """The fetches of each season. The tables only grow, and this reads none of their columns."""
-    seasons = union_all(read_table(spark, data_dir, table).select("season") for table in DOCUMENTS)
-    return {str(season): count for season, count in seasons.groupBy("season").count().collect()}
-
-
-def open_seasons(spark: SparkSession, folder: str, table: Table, first: int | None) -> DataFrame:
+def _from_season(spark: SparkSession, folder: str, table: Table, first: int | None) -> DataFrame:
     """The fetches from a season on; none if that is None."""
     return read_table(spark, folder, table).where(F.col("season") >= first)
 
 
+def _count_documents(spark: SparkSession, folder: str, first: int) -> dict[str, int]:
+    """The fetches of each season. The tables only grow, and this reads none of their columns."""
+    seasons = (_from_season(spark, folder, table, first).select("season") for table in DOCUMENTS)
+    return {str(season): n for season, n in union_all(seasons).groupBy("season").count().collect()}
+
+
 def superseded_codes(schedules: DataFrame, current: DataFrame) -> DataFrame:
     """The codes that parsed ``schedules`` once gave to games which now have other ones."""
     keys = {name: SCHEDULE_KEYS[name] for name in _ENTRY}
@@ -181,15 +181,15 @@ def update_from_documents(
     only its new code, in the fact and in the schedule.
     """
     warehouse, run_date = Warehouse.at(spark, out_dir), str(run_date or date.today())
-    is_due = in_period(period, run_date) if period else F.lit(True)
-    counts = _count_documents(spark, data_dir)
-    seen = json.loads(files.read_text(spark, _progress_file(warehouse)) or "{}")
-    changed = [int(season) for season, count in counts.items() if seen.get(season) != count]
+    is_due, earliest = F.lit(True), 0
     if period:
+        is_due = in_period(period, run_date)
         # A season is named by the year in which it begins, and ends in the next.
-        first_day = date.fromisoformat(run_date) - timedelta(PERIOD_DAYS[period])
-        changed = [season for season in changed if season >= first_day.year - 1]
-    fetches = partial(open_seasons, spark, data_dir, first=min(changed, default=None))
+        earliest = (date.fromisoformat(run_date) - timedelta(PERIOD_DAYS[period])).year - 1
+    counts = _count_documents(spark, data_dir, earliest)
+    seen = json.loads(files.read_text(spark, _progress_file(warehouse)) or "{}")
+    changed = [int(season) for season, count in counts.items() if seen.get(season) != count]
+    fetches = partial(_from_season, spark, data_dir, first=min(changed, default=None))
 
     schedules = SCHEDULE_LIST.parse(fetches(SCHEDULE_DOCS))
     schedule = SCHEDULE_LIST.rows(schedules).withColumn("game_date", parse_date(F.col("game_date")))
