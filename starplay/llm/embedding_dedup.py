@@ -49,13 +49,20 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return matrix / norms[:, None]
 
 
+def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * points @ pivots.T, 0))
+
+
 def cells_in_reach(
     points: np.ndarray, pivots: np.ndarray, radius: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit vector's home cell, and a mask of the cells from there on that it must visit."""
-    distances = np.sqrt(np.maximum(2 - 2 * points @ pivots.T, 0))
+    distances = _distances(points, pivots)
     home = distances.argmin(1)
-    near = distances <= distances.min(1, keepdims=True) + 2 * radius + _SLACK
+    nearest = distances.min(1, keepdims=True)
+    near = distances <= nearest + 2 * radius + _SLACK
+    # The way to a partner also crosses the plane halfway between the two pivots.
+    near &= distances**2 - nearest**2 <= 2 * radius * _distances(pivots[home], pivots) + _SLACK
     return home, near & (np.arange(len(pivots)) >= home[:, None])
 
 
