@@ -23,6 +23,8 @@ _URL = rf"^\s*{_SCHEME_AND_USER}(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
 _ENTRY = ["list_name", "entry"]
 
+STARTS_PER_NODE = 32
+
 
 def _parts(url: Column | str, group: int, separator: str) -> Column:
     piece = F.regexp_extract(url, _URL, group)
@@ -85,18 +87,24 @@ def _covering_entries(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _as_of(hits: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Give each hit the interval of its entry in which it was fetched.
+    """Give each hit the interval of its entry in which it was fetched, if one had begun.
 
-    Hits and changes are sorted together, so the work is their sum and not their product.
+    The starts of an entry's intervals form a search tree, mostly of one node, which a hit descends
+    by one lookup a level. Hits thus neither gather by entry nor meet all of an entry's intervals.
     """
-    at = F.col("fetch.fetched_at")
-    fetches = hits.withColumns({"at": at, "is_undated": at.isNull(), "is_fetch": F.lit(True)})
-    flags = dict.fromkeys(["is_undated", "is_fetch"], F.lit(False))
-    starts = intervals.select(*_ENTRY, F.col("valid_from").alias("at")).withColumns(flags)
-    timeline = fetches.unionByName(starts, allowMissingColumns=True)
-    ordered = OrderedGroups.split(timeline, _ENTRY, ["is_undated", "at", "is_fetch", "fetch"])
-    numbered = ordered.running_sums(interval_no=(~F.col("is_fetch")).cast("int")).rows
-    return look_up(numbered.where("is_fetch"), intervals, [*_ENTRY, "interval_no"])
+    most, strides = intervals.agg(F.max("interval_no")).first()[0] or 0, [1]
+    while strides[0] * STARTS_PER_NODE < most:
+        strides.insert(0, strides[0] * STARTS_PER_NODE)
+    at, index = F.col("fetch.fetched_at"), F.col("interval_no") - 1
+    begun = F.size(F.filter("starts", lambda start: at.isNull() | (start <= at)))
+    found = checkpoint(hits).withColumn("node", F.lit(0).cast("long"))
+    for stride in strides:
+        node = F.floor(index / (stride * STARTS_PER_NODE)).alias("node")
+        starts = F.array_sort(F.collect_list("valid_from")).alias("starts")
+        nodes = checkpoint(intervals.where(index % stride == 0).groupBy(*_ENTRY, node).agg(starts))
+        found = look_up(found, nodes, [*_ENTRY, "node"]).where(begun > 0)
+        found = found.withColumn("node", F.col("node") * STARTS_PER_NODE + begun - 1).drop("starts")
+    return look_up(found, intervals.withColumn("node", index), [*_ENTRY, "node"])
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:

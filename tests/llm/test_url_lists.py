@@ -82,7 +82,8 @@ def test_each_capture_is_judged_by_the_entries_of_its_time(spark):
     ]
 
 
-def test_a_hot_site_with_a_long_history_equals_a_replay_of_the_log(large):
+def test_a_hot_site_with_a_long_history_equals_a_replay_of_the_log(large, monkeypatch):
+    monkeypatch.setattr("starplay.llm.url_lists.STARTS_PER_NODE", 3)
     rng, entries = random.Random(1), ["hot.example", "hot.example/a", "m.hot.example"]
     changes = [("l", *map(rng.choice, (entries, ACTIONS, range(60)))) for _ in range(90)]
     urls = [f"{host}hot.example/{path}" for host in ("", "m.") for path in "ab"]
