@@ -2,7 +2,7 @@
 
 A window's anchor is the short string inside it that has the least hash. Equal windows have equal
 anchors, and neighbouring windows mostly share theirs. A run of windows with one anchor therefore
-travels as one stretch of text, and the whole corpus as about three and a half times its size.
+travels as one stretch of text, and the whole corpus as a little over three times its size.
 
 An anchor that is too common for one task is widened by half of what is left of the window, to the
 side on which the window has room for that. This depends on the window's content alone, so equal
@@ -90,7 +90,7 @@ class Anchors:
 
     @property
     def _narrowest(self) -> int:
-        return -(-self.depth // 5)
+        return max(1, self.depth // 6)
 
     def _runs(self, digit_at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         count = len(digit_at) - self._narrowest + 1

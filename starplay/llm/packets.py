@@ -46,7 +46,9 @@ def compress(records: np.ndarray) -> bytes:
     used = b"".join(np.bitwise_or.reduce(c.view(f"u{c.itemsize}")).tobytes() for c in columns)
     matrix = records.view(np.uint8).reshape(-1, records.itemsize)
     planes = [*(matrix[:, byte] for byte, bits in enumerate(used) if bits), matrix[:, len(used) :]]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(plane.size for plane in planes))
+    # A longer search for matches pays on text, but not on numbers.
+    level = 6 if planes[-1].size else 1
+    stream = zstandard.ZstdCompressor(level).compressobj(sum(plane.size for plane in planes))
     parts = [len(records).to_bytes(4, "little"), used]
     for plane in planes:
         parts += stream.compress(plane.ravel()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
