@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import uuid
 import weakref
 import zipfile
@@ -24,10 +26,12 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays take some tens of bytes for each byte of text.
 TEXT_BYTES = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, unless it was submitted as an archive already."""
     context, root = spark.sparkContext, Path(starplay.__file__).parent
     if context in _supplied_contexts or not root.is_dir():
@@ -42,10 +46,29 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this library, and have them fed small batches unless a size has been set."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, TEXT_BYTES)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its two allocators would each keep their greatest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(system := ctypes.CDLL(None), "malloc_trim"):
+        system.malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def summed(

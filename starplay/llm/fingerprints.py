@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.llm.arrays import Words, hashes, mix, offsets_of, portions, ranges
-from starplay.llm.batches import TEXT_BYTES, ship_library
+from starplay.llm.batches import TEXT_BYTES, prepare_workers
 from starplay.llm.corpus import whole_text
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -44,7 +44,7 @@ class MinHash:
         Words are parted by ASCII white space, and A to Z are lowered. A text of fewer words than a
         shingle is one shingle, so null, empty and blank texts all have the same fingerprint.
         """
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("array<bigint>")
         def minhash(strings: pa.Array) -> pa.Array:

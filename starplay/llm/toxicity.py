@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplay.llm.arrays import Words, portions
-from starplay.llm.batches import TEXT_BYTES, Batches, bounded, map_batches, ship_library
+from starplay.llm.batches import TEXT_BYTES, Batches, bounded, map_batches, prepare_workers
 from starplay.llm.corpus import one_per_id, texts, whole_text
 from starplay.llm.label_model import UNLABELLED, LabelModel
 from starplay.llm.term_model import TERM_KINDS, TermModel, TrainingSet, bare_words
@@ -104,7 +104,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance, from 0 to 1, that a whole text is toxic. Null scores as an empty text."""
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
         classifier = self.classifier
 
         @F.arrow_udf("double")
