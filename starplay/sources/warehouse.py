@@ -184,11 +184,15 @@ class Warehouse:
         """
         receipt = receipt or f"_journal/receipts/{uuid.uuid4().hex}"
         first_key = self._next_key(table)
+        partitions = partitions_of(table, rows) if table.listed else None
+        if partitions == []:
+            self.mark(receipt)
+            return first_key
         self._note(table, first_key=first_key, receipt=receipt)
         self._write(table, rows, "append", first_key)
         self.mark(receipt)
-        if table.listed:
-            touched = self.read_partitions(table, partitions_of(table, rows))
+        if partitions:
+            touched = self.read_partitions(table, partitions)
             added = _contents_of(table, touched.where(F.col(table.key) >= first_key))
             self.append(_contents_table(table), added)
             self._set_listed(table, True)
