@@ -23,6 +23,7 @@ _URL = rf"^\s*{_SCHEME_AND_USER}(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
 _ENTRY = ["list_name", "entry"]
 
+# How many of an entry's intervals a fetch is compared with in one lookup.
 STARTS_PER_NODE = 32
 
 
