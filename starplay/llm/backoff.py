@@ -121,9 +121,9 @@ class Level:
     def send(self, records: np.ndarray, salts: np.ndarray | None = None) -> pa.RecordBatch:
         """Pack records for their context's shards, among which the predicted word chooses."""
         if salts is None:
-            salts = digest(records, ["w0"]) % self.spread(records).astype(np.uint64)
-        first = digest(records, self.context_fields) >> np.uint64(1)
-        records["bucket"] = (first + salts.astype(np.uint64)) % np.uint64(self.exchange.buckets)
+            salts = records["w0"] % self.spread(records)
+        first = (digest(records, self.context_fields) >> np.uint64(2)).view(np.int64)
+        records["bucket"] = (first + salts) % self.exchange.buckets
         return self.exchange.pack(records)
 
     def ngrams(self, payloads: Iterable[bytes] = ()) -> Lookup:

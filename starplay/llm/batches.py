@@ -9,11 +9,13 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 import starplay
@@ -53,8 +55,9 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, TEXT_BYTES)
 
 
-def _release_memory() -> None:
-    """A worker outlives its task, and its two allocators would each keep their greatest size."""
+@lru_cache(maxsize=1)
+def _release_memory(stage: int) -> None:
+    """Once per stage, give back what this worker's two allocators have kept from earlier ones."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(system := ctypes.CDLL(None), "malloc_trim"):
         system.malloc_trim(0)
@@ -64,8 +67,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     """``mapInArrow`` for functions that use this library."""
 
     def task(batches: Batches) -> Batches:
-        yield from work(batches)
-        _release_memory()
+        _release_memory(TaskContext.get().stageId())
+        return work(batches)
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(task, schema)

@@ -10,7 +10,7 @@ the words never seen, whose number is estimated from those seen once and twice.
 Every word and n-gram of the training texts is kept. Each order is a table of shards, by context; a
 context too common for one shard is spread over several by the predicted word. No table is
 broadcast. Tokens travel instead, from the lowest order up, and each order applies the formula to
-the probability that they bring. Training sends its n-grams the same way to normalise the weights.
+the probability that they bring. Stored n-grams take the same way to normalise the weights.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,15 @@ _SUM_KIND = np.dtype([("doc_id", "i8"), *_SUMS.items(), ("bucket", "u4")])
 # What a packet holds, in the order in which a task reads them.
 _NGRAMS, _CONTEXTS, _TOKENS = range(3)
 
-_Send = Callable[[np.ndarray], pa.RecordBatch]
+# Makes records from the rows of a table: those that predict a common word, or else the others.
+_Read = Callable[[Batches, bool], Iterator[np.ndarray]]
+
+
+class _Sink(NamedTuple):
+    """What becomes of records after a step: by default, packets for the next."""
+
+    send: Callable[[np.ndarray], pa.RecordBatch]
+    schema: str = PACKETS
 
 
 def _store(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -112,30 +121,33 @@ def _count_shards(level: Level, packets: DataFrame) -> DataFrame:
     return map_batches(dealt, work, f"{PACKETS}, tokens long, frequencies array<long>")
 
 
-def _weigh_contexts(level: Level, ngrams: DataFrame) -> DataFrame:
-    """The context table of an order, as packets. A context's sums come from all its shards."""
+def _context_sums(level: Level) -> _Sink:
+    """Sum counted n-grams by context: their counts, their discounts and their lower-order mass."""
+    fields = level.context_fields
+
+    def add_up(ngrams: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(changes(*(ngrams[name] for name in fields)))
+        terms = {
+            "total": ngrams["times"],
+            "spare": ngrams["times"] - level.summary.discounted(level.order, ngrams["times"]),
+            "lower": 10 ** level.lower_log_p(ngrams),
+        }
+        sums = {name: np.add.reduceat(term, starts) for name, term in terms.items()}
+        return pa.record_batch({name: ngrams[name][starts] for name in fields} | sums)
+
+    columns = ", ".join(f"{name} long" for name in fields)
+    return _Sink(add_up, f"{columns}, total long, spare double, lower double")
+
+
+def _weigh_contexts(level: Level, partial: DataFrame) -> DataFrame:
+    """The context table of an order, as packets, from the ``_context_sums`` of all shards."""
     fields, target = level.context_fields, replace(level, kind=context_kind(level.order))
-    columns = ", ".join(f"{name} long" for name in (*fields, "total"))
-
-    def add_up(batches: Batches) -> Batches:
-        for table in gathered((payload for (payload,) in arrivals(batches)), level.kind, 1):
-            starts = np.flatnonzero(changes(*(table[name] for name in fields)))
-            counts = table["times"]
-            terms = {
-                "total": counts,
-                "spare": counts - level.summary.discounted(level.order, counts),
-                "lower": 10 ** level.lower_log_p(table),
-            }
-            sums = {name: np.add.reduceat(term, starts) for name, term in terms.items()}
-            yield pa.record_batch({name: table[name][starts] for name in fields} | sums)
 
     def send(batches: Batches) -> Batches:
         for contexts in _as_records(batches, target.kind):
             spread = target.spread(contexts)
             yield target.send(contexts.repeat(spread), ranges(0, spread))
 
-    schema = f"{columns}, spare double, lower double"
-    partial = map_batches(ngrams.select("payload"), add_up, schema)
     # A context none of whose counts is discounted gets one further token for the unseen words.
     is_full = F.sum("spare") == 0
     total, spare = (F.sum(name) + is_full.cast("int") for name in ("total", "spare"))
@@ -232,7 +244,11 @@ class KatzModel:
                 sums = _by_document(records["doc_id"], [records[name] for name in _SUMS])
                 yield pa.record_batch({name: sums[name].copy() for name in ("doc_id", *_SUMS)})
 
-        packets = exchange.relay(self._evaluate(docs, tokens, summary.order, send_sums))
+        def read(batches: Batches, is_common: bool) -> Iterator[np.ndarray]:
+            for batch in bounded(batches):
+                yield top.common.value.ngrams(batch, top.order, is_common)
+
+        packets = exchange.relay(self._evaluate(docs, read, top.order, tokens, _Sink(send_sums)))
         dealt = packets.repartition("route").sortWithinPartitions("route")
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         partial = map_batches(dealt, add_up, schema)
@@ -256,36 +272,48 @@ class KatzModel:
 
     def _with_next_order(self, training: DataFrame) -> KatzModel:
         order = self.summary.order + 1
-        packets = self._evaluate(training, self.summary.tokens, order, self._level(order).send)
-        ngrams = _store(_count_shards(self._level(order), packets), self.folder, f"ngrams_{order}")
+        level = self._level(order)
+
+        def send(batches: Batches) -> Batches:
+            for batch in bounded(batches):
+                yield level.send(level.common.value.ngrams(batch, order))
+
+        def read(batches: Batches, is_common: bool) -> Iterator[np.ndarray]:
+            for table in gathered((payload for (payload,) in arrivals(batches)), level.kind, 1):
+                yield table.compress((table["w0"] >= 0) == is_common)
+
+        counted = _count_shards(level, map_batches(training, send, PACKETS))
+        ngrams = _store(counted, self.folder, f"ngrams_{order}")
         sums = ngrams.agg(*(F.sum(F.element_at("frequencies", count)) for count in LOW_COUNTS))
         frequencies = [*self.summary.frequencies, [value or 0 for value in sums.first()]]
         model = replace(self, summary=replace(self.summary, frequencies=frequencies))
-        _store(_weigh_contexts(model._level(order), ngrams), self.folder, f"contexts_{order}")
+
+        sink = _context_sums(model._level(order))
+        partial = self._evaluate(ngrams.select("payload"), read, order, self.summary.tokens, sink)
+        _store(_weigh_contexts(model._level(order), partial), self.folder, f"contexts_{order}")
         return model
 
     def _evaluate(
-        self, docs: DataFrame, tokens: int, record_order: int, finish: _Send
+        self, source: DataFrame, read: _Read, record_order: int, tokens: int, finish: _Sink
     ) -> DataFrame:
         """Take the n-grams of about so many tokens up through all orders, and on to ``finish``."""
         levels = [self._level(order + 1, record_order) for order in range(self.summary.order)]
-        senders, common = [*(level.send for level in levels), finish], self.common
+        sinks = [*(_Sink(level.send) for level in levels), finish]
 
-        def start(is_common: bool, send: _Send) -> DataFrame:
+        def start(is_common: bool, sink: _Sink) -> DataFrame:
             def work(batches: Batches) -> Batches:
-                for batch in bounded(batches):
-                    yield send(common.value.ngrams(batch, record_order, is_common))
+                return map(sink.send, read(batches, is_common))
 
-            return map_batches(docs, work, PACKETS)
+            return map_batches(source, work, sink.schema)
 
         # Common words skip the lowest order, whose answer for them is known everywhere.
-        rare = self._visit(levels[0], start(False, senders[0]), tokens, senders[1])
-        packets = start(True, senders[1]).union(rare)
-        for level, send in zip(levels[1:], senders[2:]):
-            packets = self._visit(level, packets, tokens, send)
-        return packets
+        rare = self._visit(levels[0], start(False, sinks[0]), tokens, sinks[1])
+        rows = start(True, sinks[1]).union(rare)
+        for level, sink in zip(levels[1:], sinks[2:]):
+            rows = self._visit(level, rows, tokens, sink)
+        return rows
 
-    def _visit(self, level: Level, packets: DataFrame, tokens: int, send: _Send) -> DataFrame:
+    def _visit(self, level: Level, packets: DataFrame, tokens: int, sink: _Sink) -> DataFrame:
         """Bring records to the shards of one order, apply these, and send the records on."""
         parts = {_NGRAMS: self._table(f"ngrams_{level.order}")}
         parts[_TOKENS] = level.exchange.relay(packets)
@@ -315,7 +343,7 @@ class KatzModel:
                         contexts = level.contexts(payloads)
                     else:
                         for records in gathered(payloads, level.kind, _RECORDS_AT_ONCE):
-                            yield send(level.apply(records, ngrams, contexts))
+                            yield sink.send(level.apply(records, ngrams, contexts))
 
         dealt = reduce(DataFrame.union, map(salted, parts)).repartition("route", "salt")
-        return map_batches(dealt.sortWithinPartitions("route", "salt", "holds"), work, PACKETS)
+        return map_batches(dealt.sortWithinPartitions("route", "salt", "holds"), work, sink.schema)

@@ -110,12 +110,13 @@ class CommonWords:
         found[order] = np.searchsorted(self.words, words[order])
         return np.where(self.words[found] == words, self.ranks[found], words)
 
-    def ngrams(self, batch: pa.RecordBatch, order: int, common: bool) -> np.ndarray:
-        """The n-grams of the common, or else the rare tokens, sorted and counted by ``doc_id``."""
+    def ngrams(self, batch: pa.RecordBatch, order: int, common: bool | None = None) -> np.ndarray:
+        """The n-grams of the common, the rare or all tokens, sorted and counted by ``doc_id``."""
         distinct, places, lengths = _tokens(batch["text"])
         codes, renumbered = np.unique(self.codes(distinct), return_inverse=True)
         tokens, starts = renumbered.astype(np.int32)[places], offsets_of(lengths)[:-1]
-        chosen = np.flatnonzero((tokens >= np.searchsorted(codes, 0)) == common)
+        is_common = tokens >= np.searchsorted(codes, 0)
+        chosen = np.arange(len(tokens)) if common is None else np.flatnonzero(is_common == common)
         owners = np.repeat(np.arange(len(batch), dtype=np.int32), lengths)[chosen]
         padded = np.insert(tokens, np.repeat(starts, order - 1), renumbered[-1])
         chosen += (owners + 1) * (order - 1)
