@@ -122,7 +122,7 @@ class BytePairCodec:
         return pa.concat_arrays([ordinary, special]).take(chosen)
 
     def _merge(self, fragments: pa.Array) -> pa.Array:
-        """Apply to all fragments at once, round by round, the first merge that each allows."""
+        """Apply to all fragments at once, step by step, the first merge that each allows."""
         data, offsets = flat(fragments)
         ids, alive, never = self._byte_ids[data], np.ones(len(data), bool), len(self._merged)
         places = np.arange(len(data))

@@ -50,10 +50,10 @@ def contracted(links: Iterable[Links], limit: int = 2**20) -> Batches:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Return ``id`` and ``component_id``, the least node it can reach, for all nodes but those.
+    """Return ``id`` and ``component_id``, the least node it can reach, unless that is itself.
 
-    Each round contracts the links within tasks of bounded size, hooks all parents of a node to its
-    least one, and lets every link jump to its parent's parent. Rounds grow with the logarithm of
+    Each pass contracts the links within tasks of bounded size, hooks all parents of a node to its
+    least one, and lets every link jump to its parent's parent. Passes grow with the logarithm of
     the longest chain, and each is checkpointed. A node with many children is never grouped by.
     """
     size = rows_per_task(links.sparkSession)

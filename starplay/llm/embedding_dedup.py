@@ -104,7 +104,7 @@ def _compare(members: pa.RecordBatch, probes: pa.RecordBatch, threshold: float)
         cosines = left[some] @ right.T / np.outer(left_norms[some], right_norms)
         probe, member = np.nonzero(cosines >= threshold)
         probe += some.start
-        # Two vectors with the same home meet there both ways round.
+        # Two vectors with the same home meet there twice, once as the probe each.
         once = is_guest[probe] | (left_ids[probe] > right_ids[member])
         probe, member = probe[once], member[once]
         np.add.at(left_links, probe, members["copies"].to_numpy()[member])

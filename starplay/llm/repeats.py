@@ -154,7 +154,7 @@ def _with_hot_anchors(segments: DataFrame, anchors: Anchors, hot_windows: float)
             columns = [hashes.astype(np.int64), stretches["windows"].copy(), _contents(stretches)]
             yield pa.record_batch(columns, ["hash", "windows", "content"])
 
-    # Each round halves what an anchor leaves of its window.
+    # Each widening halves what an anchor leaves of its window.
     for _ in range(anchors.depth.bit_length()):
         sampled = map_batches(sample, weigh, "hash long, windows int, content binary")
         # Equal stretches are combined before they travel, so they count once.
