@@ -118,12 +118,16 @@ class Level:
             spread = np.minimum(spread, 1 + 4 * counts // self.summary.tokens_per_shard)
         return spread
 
-    def send(self, records: np.ndarray, salts: np.ndarray | None = None) -> pa.RecordBatch:
-        """Pack records for their context's shards, among which the predicted word chooses."""
+    def shards(self, records: np.ndarray, salts: np.ndarray | None = None) -> np.ndarray:
+        """One of each context's shards, among which by default the predicted word chooses."""
         if salts is None:
             salts = records["w0"] % self.spread(records)
         first = (digest(records, self.context_fields) >> np.uint64(2)).view(np.int64)
-        records["bucket"] = (first + salts) % self.exchange.buckets
+        return (first + salts) % self.exchange.buckets
+
+    def send(self, records: np.ndarray, salts: np.ndarray | None = None) -> pa.RecordBatch:
+        """Pack records for their shards."""
+        records["bucket"] = self.shards(records, salts)
         return self.exchange.pack(records)
 
     def ngrams(self, payloads: Iterable[bytes] = ()) -> Lookup:

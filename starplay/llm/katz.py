@@ -10,7 +10,8 @@ the words never seen, whose number is estimated from those seen once and twice.
 Every word and n-gram of the training texts is kept. Each order is a table of shards, by context; a
 context too common for one shard is spread over several by the predicted word. No table is
 broadcast. Tokens travel instead, from the lowest order up, and each order applies the formula to
-the probability that they bring. Stored n-grams take the same way to normalise the weights.
+the probability that they bring. Stored n-grams take the same way to normalise the weights. A shard
+that too many tokens travel to is copied to further tasks, which share these among them.
 """
 
 from __future__ import annotations
@@ -61,7 +62,9 @@ _RECORDS_AT_ONCE = 2**19
 
 # A shard is copied to further tasks once it has to serve this many times a shard's tokens.
 _SHARDS_PER_TASK = 8
-_BYTES_PER_TOKEN = 6
+
+# Busy shards are found in a sample with about this many tokens for each task's worth.
+_SAMPLED_PER_TASK = 100_000
 
 # Terms are rounded to this, so that their sum is the same in whatever order they are added.
 _QUANTUM = 2.0**-34
@@ -224,9 +227,9 @@ class KatzModel:
         are ignored.
         """
         docs, summary = one_per_id(texts(docs)), self.summary
-        size, count = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-        tokens, top = count + (size or 0) // _BYTES_PER_TOKEN, self._level(summary.order)
-        tasks = math.ceil(tokens / (_SHARDS_PER_TASK * summary.tokens_per_shard))
+        loads, top = self._shard_loads(docs), self._level(summary.order)
+        tokens = loads[-1].agg(F.sum("tokens")).first()[0] or 0
+        tasks = math.ceil(tokens / self._tokens_per_task)
         exchange = Exchange(_SUM_KIND, max(tasks, self.spark.sparkContext.defaultParallelism))
         smoothed_total = summary.tokens + BASELINE_SMOOTHING * (summary.words + 1)
 
@@ -248,12 +251,39 @@ class KatzModel:
             for batch in bounded(batches):
                 yield top.common.value.ngrams(batch, top.order, is_common)
 
-        packets = exchange.relay(self._evaluate(docs, read, top.order, tokens, _Sink(send_sums)))
+        packets = exchange.relay(self._evaluate(docs, read, top.order, loads, _Sink(send_sums)))
         dealt = packets.repartition("route").sortWithinPartitions("route")
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         partial = map_batches(dealt, add_up, schema)
         return partial.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
+    @property
+    def _tokens_per_task(self) -> int:
+        return _SHARDS_PER_TASK * self.summary.tokens_per_shard
+
+    def _shard_loads(self, docs: DataFrame) -> list[DataFrame]:
+        """For each order, about how many ``tokens`` of these texts take each ``route``.
+
+        The training counts cannot tell, since a word that they lack may fill the texts.
+        """
+        levels = [self._level(order + 1) for order in range(self.summary.order)]
+        share = min(1.0, _SAMPLED_PER_TASK / self._tokens_per_task)
+
+        def weigh(batches: Batches) -> Batches:
+            for batch in bounded(batches):
+                records = levels[0].common.value.ngrams(batch, len(levels))
+                for level in levels:
+                    sent = records if level.order > 1 else records.compress(records["w0"] < 0)
+                    counts = np.bincount(level.shards(sent), sent["times"])
+                    routes = np.flatnonzero(counts)
+                    columns = [np.full(len(routes), level.order), routes, counts[routes] / share]
+                    yield pa.record_batch(columns, ["level", "route", "tokens"])
+
+        schema = "level long, route long, tokens double"
+        sampled = map_batches(docs.sample(share, seed=0), weigh, schema)
+        loads = checkpoint(sampled.groupBy("level", "route").agg(F.sum("tokens").alias("tokens")))
+        return [loads.where(F.col("level") == level.order) for level in levels]
+
     def _level(self, order: int, record_order: int | None = None) -> Level:
         return Level(self.summary, self.common, order, ngram_kind(record_order or order))
 
@@ -289,15 +319,16 @@ class KatzModel:
         model = replace(self, summary=replace(self.summary, frequencies=frequencies))
 
         sink = _context_sums(model._level(order))
-        partial = self._evaluate(ngrams.select("payload"), read, order, self.summary.tokens, sink)
+        loads = [self._table(f"ngrams_{lower}") for lower in range(1, order)]
+        partial = self._evaluate(ngrams.select("payload"), read, order, loads, sink)
         _store(_weigh_contexts(model._level(order), partial), self.folder, f"contexts_{order}")
         return model
 
     def _evaluate(
-        self, source: DataFrame, read: _Read, record_order: int, tokens: int, finish: _Sink
+        self, source: DataFrame, read: _Read, length: int, loads: list[DataFrame], finish: _Sink
     ) -> DataFrame:
-        """Take the n-grams of about so many tokens up through all orders, and on to ``finish``."""
-        levels = [self._level(order + 1, record_order) for order in range(self.summary.order)]
+        """Take n-grams of a ``length`` up through all orders, and on to ``finish``."""
+        levels = [self._level(order + 1, length) for order in range(self.summary.order)]
         sinks = [*(_Sink(level.send) for level in levels), finish]
 
         def start(is_common: bool, sink: _Sink) -> DataFrame:
@@ -307,23 +338,21 @@ class KatzModel:
             return map_batches(source, work, sink.schema)
 
         # Common words skip the lowest order, whose answer for them is known everywhere.
-        rare = self._visit(levels[0], start(False, sinks[0]), tokens, sinks[1])
+        rare = self._visit(levels[0], start(False, sinks[0]), loads[0], sinks[1])
         rows = start(True, sinks[1]).union(rare)
-        for level, sink in zip(levels[1:], sinks[2:]):
-            rows = self._visit(level, rows, tokens, sink)
+        for level, load, sink in zip(levels[1:], loads[1:], sinks[2:]):
+            rows = self._visit(level, rows, load, sink)
         return rows
 
-    def _visit(self, level: Level, packets: DataFrame, tokens: int, sink: _Sink) -> DataFrame:
+    def _visit(self, level: Level, packets: DataFrame, load: DataFrame, sink: _Sink) -> DataFrame:
         """Bring records to the shards of one order, apply these, and send the records on."""
         parts = {_NGRAMS: self._table(f"ngrams_{level.order}")}
         parts[_TOKENS] = level.exchange.relay(packets)
         if level.order > 1:
             parts[_CONTEXTS] = self._table(f"contexts_{level.order}")
 
-        # A shard gets about the same share of these tokens as it got in training.
-        served = _SHARDS_PER_TASK * self.summary.tokens_per_shard * max(self.summary.tokens, 1)
-        copies = F.ceil(F.sum("tokens") * (tokens / served)).alias("copies")
-        busy = checkpoint(parts[_NGRAMS].groupBy("route").agg(copies).where("copies > 1"))
+        copies = F.ceil(F.sum("tokens") / self._tokens_per_task).alias("copies")
+        busy = checkpoint(load.groupBy("route").agg(copies).where("copies > 1"))
 
         def salted(holds: int) -> DataFrame:
             marked = look_up(parts[holds], busy, "route", "left")

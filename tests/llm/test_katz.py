@@ -5,11 +5,15 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 
+from starplay.llm import katz
 from starplay.llm.backoff import good_turing
 from starplay.llm.katz import KatzModel
+from starplay.llm.ngrams import ngram_kind
+from starplay.llm.packets import decompress
 from tests.llm.samples import ODD_ROWS, by_id, documents, prose
 from tests.support import assert_rows, stored
 
@@ -89,6 +93,26 @@ def test_a_context_before_a_third_of_all_tokens_is_spread_over_shards(spark, tmp
     assert sum(sizes) == 6_000 and max(sizes) < 500
 
 
+def test_an_unknown_word_that_fills_the_scored_texts_is_shared_among_tasks(spark, monkeypatch):
+    # Spark would merge these tasks again, because they are so small.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    training = [prose(n, 100) for n in range(20)]
+    model = KatzModel.fit(documents(spark, enumerate(training)), tokens_per_shard=100)
+    steps = Mock(wraps=katz.map_batches)
+    monkeypatch.setattr(katz, "map_batches", steps)
+    rows, plain = [(n, f"unheard {prose(n, 1)}") for n in range(3_000)], PlainKatz(training, 2)
+    assert_rows(model.score(documents(spark, rows)), [plain.row(*row) for row in rows])
+
+    visits = [call.args[0] for call in steps.call_args_list if "holds" in call.args[0].columns]
+    assert len(visits) == 2
+    for visit in visits:
+        served = Counter()
+        for route, salt, _, payload in visit.where(visit.holds == katz._TOKENS).collect():
+            served[route, salt] += len(decompress(payload, ngram_kind(2)))
+        assert served.total() >= 3_000 and max(served.values()) < 2_500
+
+
 @pytest.mark.parametrize("texts", [[], ["a b"] * 10])
 def test_no_or_undiscounted_training_still_gives_every_text_a_score(spark, texts):
     model = KatzModel.fit(documents(spark, enumerate(texts)))
