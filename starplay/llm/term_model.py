@@ -23,9 +23,6 @@ from starplay.session import checkpoint
 # A term is a whole word (0), or the stem of so many first letters.
 TERM_KINDS = (0, 4, 5, 6, 7)
 
-# The most telling terms of the sample enter the fit, up to this many.
-MAX_TERMS = 50_000
-
 # The L1 and the L2 penalty. By the first, a term must explain half a label to get any weight.
 SPARSITY = 0.5
 SHRINKAGE = 0.1
@@ -82,7 +79,7 @@ class TermModel:
 
 
 def _telling_terms(sample: DataFrame) -> pa.Table:
-    """The terms with which high targets go together, the most significant first."""
+    """All terms of the sample with which high targets go together, the most significant first."""
 
     def tally(batches: Batches) -> Batches:
         for batch in bounded(batches):
@@ -109,7 +106,7 @@ def _telling_terms(sample: DataFrame) -> pa.Table:
     is_telling = (positives > 1.5) & (rate > min(3 * prior, (1 + prior) / 2))
     gains = tallies.groupBy("kind", "term").agg(F.when(is_telling, F.round(gain, 6)).alias("gain"))
     telling = gains.where(F.col("gain") > _LEAST_GAIN)
-    return telling.orderBy(F.desc("gain"), "kind", "term").limit(MAX_TERMS).toArrow()
+    return telling.orderBy(F.desc("gain"), "kind", "term").toArrow()
 
 
 @dataclass(frozen=True)

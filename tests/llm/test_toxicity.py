@@ -82,6 +82,17 @@ def test_labels_teach_stems_of_another_language_and_odd_rows_stay(large):
     assert 0 <= null == empty < 0.5
 
 
+def test_the_words_of_a_much_copied_toxic_text_crowd_out_no_rarer_abuse(spark):
+    rant = " ".join(f"zzzzzzz{number}" for number in range(52_000))
+    toxic = [f"{rant} {n}" for n in range(12)] + [f"{prose(-n, 30)} grumb grumb" for n in range(8)]
+    texts = toxic + [prose(n, 30) for n in range(10, 310)]
+    given = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    labels = table_of(spark, given, doc_id="bigint", toxic="int")
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels)
+    clean, abusive = scores(spark, model, [prose(999, 30), f"grumb {prose(999, 30)} grumb"])
+    assert clean < 0.5 < abusive
+
+
 def test_with_nothing_to_learn_from_nothing_is_toxic(spark):
     labels = table_of(spark, [], doc_id="bigint", toxic="int")
     model = ToxicityModel.fit(documents(spark, []), labels)
