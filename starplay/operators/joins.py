@@ -106,6 +106,15 @@ def with_key_in(
     return matching.select(*rows.columns)
 
 
+def thinned_by(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Keep the rows that match ``keys``, and as few others as is possible without a shuffle.
+
+    This is for bulky rows that shrink in a later step, after which the exact join is cheap.
+    """
+    near, wanted = within_range_of(rows, keys, column), keys.select(column)
+    return near.join(F.broadcast(wanted), column, "left_semi") if _fits_broadcast(wanted) else near
+
+
 def within_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Keep the rows that could match ``keys``, by a filter that reaches the Parquet scan."""
     lowest, highest = keys.agg(F.min(column), F.max(column)).first()

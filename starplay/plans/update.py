@@ -18,7 +18,7 @@ from starplay.functions.game_codes import code_date
 from starplay.functions.text import parse_date
 from starplay.operators.combine import union_all
 from starplay.operators.flatten import flatten_path
-from starplay.operators.joins import look_up, within_range_of
+from starplay.operators.joins import look_up, thinned_by, within_range_of
 from starplay.operators.ranking import top_per_group
 from starplay.plans.extract import GAME_EXTRACTS, PLAYER_LIST, SCHEDULE_LIST, TEAM_LIST
 from starplay.plans.incremental import PERIOD_DAYS, game_dates, in_period, merge_dimension
@@ -129,8 +129,9 @@ def newer_finished_games(
     offered = look_up(fetches.select("game_id", *FETCH_ORDER), entries, "game_id")
     wanted = checkpoint(offered.where(is_newer).select("doc_id", *GAME, "loaded"))
     wanted = wanted.withColumnRenamed("game_code", "scheduled_code")
-    read = look_up(within_range_of(fetches, wanted, "doc_id"), wanted, "doc_id")
-    finished = parse_games(read).where(is_finished())
+    parsed = parse_games(thinned_by(fetches, wanted, "doc_id")).where(is_finished())
+    finished = checkpoint(parsed.select(*_ENTRY, *FETCH_ORDER, "plays", "fault"))
+    finished = look_up(finished, wanted, "doc_id")
     marked = look_up(finished, superseded.withColumn("has_moved", F.lit(True)), _ENTRY, "left")
     of_game = marked.where((F.col("game_code") == F.col("scheduled_code")) | F.col("has_moved"))
     chosen = newest_readable(of_game.withColumn("game_code", F.col("scheduled_code")), "game_code")

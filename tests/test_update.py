@@ -81,3 +81,19 @@ def test_seasons_without_new_documents_are_not_read(spark, tmp_path, warehouse,
     plans = "".join(plan_of(call.args[0]) for call in stores.call_args_list)
     filters = re.findall(r"_docs\.parquet\]\n(.*)", plans)
     assert filters and all(re.match(r"PartitionFilters: .*>= 2019", line) for line in filters)
+
+
+def test_no_body_is_shuffled_however_many_games_are_due(large, tmp_path, warehouse, monkeypatch):
+    write_table(tmp_path, ROSTER_DOCS, [])
+    write_table(tmp_path, SCHEDULE_DOCS, [schedule(1, first=(1, 1), last=(3, 3))])
+    fetched = [plays(1, "first", 1, 4), plays(2, "unscheduled", 2, 5), plays(3, "last", 3, 6)]
+    write_table(tmp_path, PBP_DOCS, fetched)
+    stores = Mock(wraps=update.checkpoint)
+    monkeypatch.setattr(update, "checkpoint", stores)
+    # A scan with enough splits for all cores is not spread.
+    monkeypatch.setattr(update, "spread", lambda rows, key: rows)
+    loaded = update.update_from_documents(large, tmp_path, warehouse.root)
+    assert_rows(loaded, [game(1, 4), game(3, 6)])
+    plans = "".join(plan_of(call.args[0]) for call in stores.call_args_list)
+    shuffled = re.findall(r"\(\d+\) Exchange\n(.*)", plans)
+    assert shuffled and not any("body" in columns for columns in shuffled)
