@@ -1,24 +1,29 @@
 """Near-duplicate embeddings, by an exact range join over pivot cells.
 
 On the unit sphere, a cosine of at least ``t`` is a distance of at most ``r = sqrt(2 - 2t)``. Every
-vector belongs to the cell of its nearest pivot. If ``x`` has a partner in the cell of pivot ``p``,
-the triangle inequality gives ``d(x, p) <= d(x, home) + 2r``. So ``x`` is copied to just those
-cells, and only to the later ones, since a pair has to meet but once. Cells then join independently.
+vector belongs to the cell of its nearest pivot. The way between partners in two cells crosses their
+border, so by the triangle inequality the two distances from it add up to ``r`` at most. However the
+two cells divide ``r`` between them, one partner thus lies within its side's share, and only such
+vectors visit the other cell. Cells then join independently, each with its visitors.
+
+Small cells rule out more pairs, but a vector then visits more of them. So cells are shuffled in
+blocks, and a vector is copied only once to each block in which it visits any cell.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starplay.llm.arrays import offsets_of, portions
+from starplay.llm.arrays import flat, from_flat, offsets_of, portions
 from starplay.llm.batches import Batches, map_batches
-from starplay.llm.components import components, stars
+from starplay.llm.components import Links, components, contracted
 from starplay.llm.corpus import least_hashes, one_per_id
 from starplay.llm.tiles import join_cells
 from starplay.operators.joins import look_up
@@ -29,9 +34,14 @@ THRESHOLD = 0.93
 # Pivots go to every executor. With too few of them cells are larger, but no link is lost.
 MAX_PIVOTS = 8_192
 
-TILE_ROWS = 4_096
+# Each side of a tile has about this many vectors at most, and about this many of their components.
+TILE_ROWS = 16_384
+TILE_COMPONENTS = 2**21
 
 _PAIRS_AT_ONCE = 2**20
+_TRIAL_POINTS = 128
+
+_FOUND = ["id", "links", "parent"]
 
 # Covers the rounding of the distances in the triangle inequality.
 _SLACK = 1e-6
@@ -54,67 +64,121 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def cells_in_reach(
-    points: np.ndarray, pivots: np.ndarray, radius: float
+    points: np.ndarray, pivots: np.ndarray, radius: float, share: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's home cell, and a mask of the cells from there on that it must visit."""
-    distances = _distances(points, pivots)
-    home = distances.argmin(1)
-    nearest = distances.min(1, keepdims=True)
-    near = distances <= nearest + 2 * radius + _SLACK
-    # The way to a partner also crosses the plane halfway between the two pivots.
-    near &= distances**2 - nearest**2 <= 2 * radius * _distances(pivots[home], pivots) + _SLACK
-    return home, near & (np.arange(len(pivots)) >= home[:, None])
-
-
-def _place(distinct: DataFrame, threshold: float, pivots: int | None) -> DataFrame:
-    """Add ``home`` and ``cells``. A label gets its share of the pivots, or else is one cell."""
-    count = min(pivots or math.ceil(math.sqrt(distinct.count()) / 4), MAX_PIVOTS)
+    """Each unit vector's home cell, and a mask of the cells that it must visit, that one included.
+
+    Of two cells, the earlier takes ``share`` of the radius and the later the rest.
+    """
+    cosines = points @ pivots.T
+    home = cosines.argmax(1)
+    depths = radius * np.where(np.arange(len(pivots)) > home[:, None], share, 1 - share)
+    # The border is the plane halfway between two pivots.
+    margins = cosines.max(1, keepdims=True) - cosines
+    return home, margins <= depths * _distances(pivots[home], pivots) + _SLACK
+
+
+def best_share(pivots: np.ndarray, radius: float) -> float:
+    """Whether the whole radius on one side or half on each makes fewer visits, tried on pivots.
+
+    Halves pay once cells are so many that few vectors lie close to a given border.
+    """
+    trial, rest = np.split(pivots, [min(len(pivots) // 4, _TRIAL_POINTS)])
+    return min((1.0, 0.5), key=lambda share: cells_in_reach(trial, rest, radius, share)[1].sum())
+
+
+def _place(distinct: DataFrame, threshold: float, pivots: int | None, tile_rows: int) -> DataFrame:
+    """Add ``home``, its ``home_block``, the cells in ``reach`` as bits, and their ``blocks``.
+
+    A label gets its share of the pivots, or else is one cell.
+    """
+    total, radius = max(distinct.count(), 1), math.sqrt(2 - 2 * threshold)
+    count = min(pivots or math.isqrt(total), MAX_PIVOTS)
+    # Cells differ in size, so a block is planned to fill only three quarters of a tile.
+    block_cells = max(1, 3 * tile_rows * count // (4 * total))
     by_space = defaultdict(list)
     for row in least_hashes(distinct, F.col("digest")[0], count).collect():
         by_space[row.space, len(row.embedding)].append(row.embedding)
+    units = {space: _unit(pa.array(vectors)) for space, vectors in by_space.items()}
     shared = distinct.sparkSession.sparkContext.broadcast(
-        {space: _unit(pa.array(vectors)) for space, vectors in by_space.items()}
+        {space: (own, best_share(own, radius)) for space, own in units.items()}
     )
 
+    def place(part: pa.RecordBatch, own: np.ndarray, share: float) -> pa.RecordBatch:
+        home, visits = cells_in_reach(_unit(part["embedding"]), own, radius, share)
+        bits = np.packbits(visits, axis=1, bitorder="little")
+        blocks = np.logical_or.reduceat(visits, np.arange(0, len(own), block_cells), axis=1)
+        added = {
+            "home": home,
+            "home_block": home // block_cells,
+            "reach": from_flat(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1]),
+            "blocks": pa.ListArray.from_arrays(offsets_of(blocks.sum(1)), blocks.nonzero()[1]),
+        }
+        return pa.record_batch(dict(zip(part.column_names, part.columns)) | added)
+
     def work(batches: Batches) -> Batches:
         for batch in batches:
             spaces = batch.select(["space", "size"]).to_pandas().groupby(["space", "size"]).indices
             for space, rows in spaces.items():
-                own = shared.value.get(space, np.zeros((1, space[1])))
+                own, share = shared.value.get(space, (np.zeros((1, space[1])), 1.0))
                 for some in portions(np.full(len(rows), len(own)), _PAIRS_AT_ONCE):
-                    part = batch.take(rows[some])
-                    radius = math.sqrt(2 - 2 * threshold)
-                    home, visits = cells_in_reach(_unit(part["embedding"]), own, radius)
-                    cells = pa.ListArray.from_arrays(offsets_of(visits.sum(1)), visits.nonzero()[1])
-                    yield part.append_column("home", pa.array(home)).append_column("cells", cells)
+                    yield place(batch.take(rows[some]), own, share)
 
     rows = distinct.drop("digest")
-    schema = f"{rows.schema.toNullable().toDDL()}, home long, cells array<long>"
-    return map_batches(rows, work, schema)
+    added = "home long, home_block long, reach binary, blocks array<long>"
+    return map_batches(rows, work, f"{rows.schema.toNullable().toDDL()}, {added}")
+
+
+class _Side:
+    """The members or the probes of a tile, and the links that each has found there."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.ids, self.homes = rows["id"].to_numpy(), rows["home"].to_numpy()
+        self.copies, self.links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        self.vectors, self.norms = _matrix(rows["embedding"])
+        self.rough = (self.vectors / self.norms[:, None]).astype(np.float32)
+        self._reach = flat(rows["reach"])[0].reshape(len(rows), -1)
+
+    def visits(self, rows: np.ndarray | slice, cells: np.ndarray | int) -> np.ndarray:
+        return (self._reach[rows, cells // 8] >> cells % 8 & 1).astype(bool)
+
+
+def _close_pairs(probes: _Side, members: _Side, threshold: float) -> Iterator[Links]:
+    """The places of the visitors and the members of each cell that are close enough."""
+    # Single precision, which errs by less than this, screens out the visitors without a partner.
+    error = (probes.rough.shape[1] + 4) * 2.0**-23
+    for cell in np.unique(members.homes):
+        own = np.flatnonzero(members.homes == cell)
+        visitors = np.flatnonzero(probes.visits(slice(None), cell))
+        rough, vectors, norms = members.rough[own].T, members.vectors[own].T, members.norms[own]
+        for some in portions(np.full(len(visitors), len(own)), _PAIRS_AT_ONCE):
+            near = visitors[some]
+            near = near[(probes.rough[near] @ rough).max(1) >= threshold - error]
+            cosines = probes.vectors[near] @ vectors / np.outer(probes.norms[near], norms)
+            probe, member = np.nonzero(cosines >= threshold)
+            if len(probe):
+                yield near[probe], own[member]
+
+
+def _compare(members: _Side, probes: _Side, threshold: float) -> Batches:
+    """For each vector of a tile, its links there, and its parent in a forest that spans them."""
 
+    def counted_pairs() -> Iterator[Links]:
+        for probe, member in _close_pairs(probes, members, threshold):
+            # Two vectors that visit each other's home meet twice, once as the probe each.
+            is_mutual = members.visits(member, probes.homes[probe])
+            once = ~is_mutual | (probes.ids[probe] > members.ids[member])
+            probe, member = probe[once], member[once]
+            np.add.at(probes.links, probe, members.copies[member])
+            np.add.at(members.links, member, probes.copies[probe])
+            yield probes.ids[probe], members.ids[member]
 
-def _compare(members: pa.RecordBatch, probes: pa.RecordBatch, threshold: float) -> Batches:
-    """For each vector of a tile, its links there, and its parent in a forest that spans them."""
-    (right, right_norms), (left, left_norms) = (_matrix(s["embedding"]) for s in (members, probes))
-    right_ids, left_ids = members["id"].to_numpy(), probes["id"].to_numpy()
-    is_guest = probes["home"].to_numpy() != probes["cell"].to_numpy()
-    left_links, right_links = np.zeros(len(left), np.int64), np.zeros(len(right), np.int64)
-    nodes = parents = np.zeros(0, np.int64)
-    for some in portions(np.full(len(left), len(right)), _PAIRS_AT_ONCE):
-        cosines = left[some] @ right.T / np.outer(left_norms[some], right_norms)
-        probe, member = np.nonzero(cosines >= threshold)
-        probe += some.start
-        # Two vectors with the same home meet there twice, once as the probe each.
-        once = is_guest[probe] | (left_ids[probe] > right_ids[member])
-        probe, member = probe[once], member[once]
-        np.add.at(left_links, probe, members["copies"].to_numpy()[member])
-        np.add.at(right_links, member, probes["copies"].to_numpy()[probe])
-        pairs = np.append(nodes, left_ids[probe]), np.append(parents, right_ids[member])
-        nodes, parents = stars(*pairs)
-    ids, links = np.append(left_ids, right_ids), np.append(left_links, right_links)
-    linked = ids[links > 0]
-    yield pa.record_batch({"id": linked, "links": links[links > 0], "parent": linked})
-    yield pa.record_batch({"id": nodes, "links": np.zeros_like(nodes), "parent": parents})
+    for forest in contracted(counted_pairs()):
+        nodes, parents = forest.columns
+        yield pa.record_batch([nodes, np.zeros(len(nodes), np.int64), parents], _FOUND)
+    for side in (probes, members):
+        linked = side.links > 0
+        yield pa.record_batch([side.ids[linked], side.links[linked], side.ids[linked]], _FOUND)
 
 
 def near_duplicate_vectors(
@@ -131,7 +195,7 @@ def near_duplicate_vectors(
     each other. Rows without a ``vec_id`` are left out, and of rows that share one the greatest
     vector and label count. Other columns are ignored.
 
-    ``pivots`` is their number, by default a quarter of the square root of the number of vectors.
+    ``pivots`` is their number, by default the square root of the number of vectors.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold must be a cosine, from -1 to 1.")
@@ -155,14 +219,15 @@ def near_duplicate_vectors(
     def compare(batch: pa.RecordBatch, *bounds: np.ndarray) -> Batches:
         for start, middle, end in zip(*bounds):
             if start < middle < end:
-                yield from _compare(batch[start:middle], batch[middle:end], threshold)
+                yield from _compare(_Side(batch[start:middle]), _Side(batch[middle:end]), threshold)
 
-    placed = checkpoint(_place(distinct, threshold, pivots))
-    visit = F.posexplode(F.array_prepend("cells", F.col("home"))).alias("visit", "cell")
+    placed = checkpoint(_place(distinct, threshold, pivots, tile_rows))
+    visit = F.posexplode(F.array_prepend("blocks", F.col("home_block"))).alias("visit", "block")
     visits = placed.select("*", visit).withColumn("is_probe", F.col("visit") > 0)
-    schema = "id long, links long, parent long"
-    cell = ["space", "size", "cell"]
-    found = checkpoint(join_cells(visits.drop("cells", "visit"), cell, tile_rows, compare, schema))
+    visits = visits.drop("home_block", "blocks", "visit")
+    side = F.least(F.lit(tile_rows), F.ceil(TILE_COMPONENTS / F.col("size")))
+    schema = ", ".join(f"{name} long" for name in _FOUND)
+    found = checkpoint(join_cells(visits, ["space", "size", "block"], side, compare, schema))
     groups = components(found.where("id != parent").select(F.col("id").alias("node"), "parent"))
     facts = (
         distinct.select("id", "digest", (F.col("copies") - 1).alias("links"))

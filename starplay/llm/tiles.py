@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starplay.llm.batches import Batches, map_batches, whole_groups
@@ -18,13 +18,13 @@ Compare = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], Batches
 
 
 def join_cells(
-    rows: DataFrame, cell: list[str], tile_rows: int, compare: Compare, schema: str
+    rows: DataFrame, cell: list[str], tile_rows: int | Column, compare: Compare, schema: str
 ) -> DataFrame:
     """Let each probe meet each member of its cell exactly once, and return what ``compare`` yields.
 
     Beside the ``cell`` columns, rows have an ``id`` and ``is_probe``. The probes and the members of
     a large cell are each cut into slices of about ``tile_rows``, and every two slices form a tile
-    that any task can take. The rows are read twice.
+    that any task can take. That size may depend on the ``cell`` columns. The rows are read twice.
     """
     slices = rows.groupBy(*cell).agg(
         F.ceil(F.count_if("is_probe") / tile_rows).alias("probe_slices"),

@@ -13,9 +13,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from starplay.llm import pigeonhole, simhash
+from starplay.llm import embedding_dedup, pigeonhole, simhash
 from starplay.llm.components import components, contracted
-from starplay.llm.embedding_dedup import cells_in_reach, near_duplicate_vectors
+from starplay.llm.embedding_dedup import best_share, cells_in_reach, near_duplicate_vectors
 from starplay.llm.tiles import join_cells
 from starplay.session import ROWS_PER_TASK
 from tests.builders import table_of
@@ -138,6 +138,11 @@ def test_simhash_groups_are_those_of_all_pairs(large):
     assert_rows(kept.select("doc_id", "id"), [(doc_id, "extra") for doc_id in set(least.values())])
 
 
+def unit_vectors(count: int, size: int) -> np.ndarray:
+    points = np.random.default_rng(7).normal(size=(count, size))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def vectors(spark, rows):
     kinds = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
     table = pa.Table.from_pylist([dict(zip(kinds, row)) for row in rows], pa.schema(kinds))
@@ -145,8 +150,10 @@ def vectors(spark, rows):
     return spark.createDataFrame(table).repartition(3).withColumns(extra)
 
 
-@pytest.mark.parametrize("pivots", [None, 80])
-def test_vector_links_are_those_of_all_pairs(large, pivots):
+@pytest.mark.parametrize("pivots, share", [(None, None), (80, None), (80, 0.5)])
+def test_vector_links_are_those_of_all_pairs(large, monkeypatch, pivots, share):
+    if share:
+        monkeypatch.setattr(embedding_dedup, "best_share", lambda *_: share)
     rng = np.random.default_rng(6)
     points = np.vstack([rng.normal(size=(240, 4)), rng.normal(5, 0.1, (60, 4)), np.ones((60, 4))])
     labels, unit = np.arange(360) % 3, points / np.linalg.norm(points, axis=1, keepdims=True)
@@ -167,6 +174,21 @@ def test_only_vectors_near_a_border_are_copied():
     assert [np.flatnonzero(row).tolist() for row in visits] == [[0], [0, 1], [1], [2]]
 
 
+@pytest.mark.parametrize("share", [1.0, 0.5])
+def test_of_two_close_vectors_one_visits_the_home_of_the_other(share):
+    points = unit_vectors(2_000, 5)
+    home, visits = cells_in_reach(points, points[:200], 0.4, share)
+    one, other = np.nonzero(points @ points.T >= 1 - 0.4**2 / 2)
+    assert (home[one] != home[other]).sum() > 1_000 and visits.mean() < 0.2
+    assert (visits[one, home[other]] | visits[other, home[one]]).all()
+
+
+def test_many_pivots_rule_out_most_cells_even_of_evenly_spread_vectors():
+    points, radius = unit_vectors(2_200, 64), math.sqrt(2 - 2 * 0.93)
+    assert [best_share(points[:count], radius) for count in (1, 2_000)] == [1.0, 0.5]
+    assert cells_in_reach(points[2_000:], points[:2_000], radius, 0.5)[1].mean() < 0.15
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]] * 2
     alone = [(n, vector, 1) for n, vector in enumerate(unusable)]
