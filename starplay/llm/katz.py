@@ -98,6 +98,23 @@ def _by_document(doc_ids: np.ndarray, terms: list[np.ndarray]) -> np.ndarray:
     return records_of(_SUM_KIND, len(distinct.dictionary), doc_id=distinct.dictionary, **sums)
 
 
+def _document_sums(batches: Batches) -> Batches:
+    """Add up what the shards say of each document: in one row, unless a route has very many."""
+
+    def as_rows(sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({name: sums[name].copy() for name in ("doc_id", *_SUMS)})
+
+    for _, packets in groupby(arrivals(batches), key=lambda packet: packet[0]):
+        sums, payloads = np.zeros(0, _SUM_KIND), (payload for _, payload in packets)
+        for records in gathered(payloads, _SUM_KIND, _RECORDS_AT_ONCE):
+            if len(sums) > _RECORDS_AT_ONCE:
+                yield as_rows(sums)
+                sums = sums[:0]
+            records = joined([sums, records], _SUM_KIND)
+            sums = _by_document(records["doc_id"], [records[name] for name in _SUMS])
+        yield as_rows(sums)
+
+
 def _by_ngram(records: np.ndarray, order: int) -> np.ndarray:
     """Add up the records of equal n-grams, and sort them by context."""
     by_words = np.lexsort([records[name] for name in word_fields(order)])
@@ -241,12 +258,6 @@ class KatzModel:
             sums["bucket"] = digest(sums, ["doc_id"]) % np.uint64(exchange.buckets)
             return exchange.pack(sums.take(np.argsort(sums["doc_id"])))
 
-        def add_up(batches: Batches) -> Batches:
-            payloads = (payload for _, payload in arrivals(batches))
-            for records in gathered(payloads, _SUM_KIND, _RECORDS_AT_ONCE):
-                sums = _by_document(records["doc_id"], [records[name] for name in _SUMS])
-                yield pa.record_batch({name: sums[name].copy() for name in ("doc_id", *_SUMS)})
-
         def read(batches: Batches, is_common: bool) -> Iterator[np.ndarray]:
             for batch in bounded(batches):
                 yield top.common.value.ngrams(batch, top.order, is_common)
@@ -254,7 +265,7 @@ class KatzModel:
         packets = exchange.relay(self._evaluate(docs, read, top.order, loads, _Sink(send_sums)))
         dealt = packets.repartition("route").sortWithinPartitions("route")
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        partial = map_batches(dealt, add_up, schema)
+        partial = map_batches(dealt, _document_sums, schema)
         return partial.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
     @property
