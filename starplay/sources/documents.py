@@ -6,6 +6,7 @@ their columns and adds the parsed content. They work on streams as well as on ba
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
 from starplay.functions.text import empty_to_null, first_reason
 from starplay.operators.ranking import top_per_group
 from starplay.schemas import PLAY_COLUMNS
+from starplay.session import rows_per_task
 
 # The feed's JSON key behind each column.
 SCHEDULE_KEYS = {
@@ -89,6 +91,12 @@ GAME_END = "Game End"
 # Fetches of one address, from oldest to newest.
 FETCH_ORDER = ["fetched_at", "doc_id"]
 
+# The rough length of a basketball game. It decides only how many games share a task.
+PLAYS_PER_GAME = 500
+
+# Above this mean, dropping a game's outdated fetches early is worth a shuffle of its own.
+MANY_FETCHES_PER_GAME = 4
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -267,5 +275,19 @@ def newest_readable(documents: DataFrame, *address: str) -> DataFrame:
 
 
 def newest_with_plays(fetches: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Parse play documents and keep, for each game, the newest one that has a play."""
-    return newest(parse_games(fetches, play_type(columns)).where(has_plays()), "game_id")
+    """Parse play documents and keep, for each game, the newest one that has a play.
+
+    The games are counted first, and dealt by id to as many tasks as their plays need. Adaptive
+    execution would size the tasks by the compressed documents, whose plays take many times that
+    memory once they are unpacked and sorted.
+    """
+    spark = fetches.sparkSession
+    games_per_task = math.ceil(rows_per_task(spark) / PLAYS_PER_GAME)
+    fetched = fetches.groupBy("game_id").count()
+    games, mean, most = fetched.agg(F.count("*"), F.avg("count"), F.max("count")).first()
+    documents = parse_games(fetches, play_type(columns)).where(has_plays())
+    if games and (mean > MANY_FETCHES_PER_GAME or most > games_per_task):
+        # By the id alone, Spark could let this shuffle stand in for the next and merge its tasks.
+        documents = newest(documents, "game_id", "game_code")
+    tasks = max(math.ceil(games / games_per_task), spark.sparkContext.defaultParallelism)
+    return newest(documents.repartition(tasks, "game_id"), "game_id")

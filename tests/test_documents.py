@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from starplay.operators.flatten import flatten_path
 from starplay.plans.extract import PLAYER_LIST
 from starplay.schemas import PBP_DOCS, ROSTER_DOCS
-from starplay.sources.documents import newest_readable, parse_games, play_keys
+from starplay.session import ROWS_PER_TASK
+from starplay.sources.documents import newest_readable, newest_with_plays, parse_games, play_keys
 from tests.builders import fetch, frame, game_body, roster_body
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 PLAY = {"de": "Jump Ball"}
 SOUND = json.dumps(game_body([PLAY]))
@@ -62,6 +65,23 @@ def test_neither_a_failed_nor_a_late_older_fetch_hides_the_newest(spark):
     assert_rows(chosen.select("doc_id"), [(2,)])
 
 
+@pytest.mark.parametrize("counts", [[40] + [1] * 29, [6] * 30], ids=["one game", "every game"])
+def test_frequent_refetches_are_thinned_before_any_shuffle(spark, counts):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "5000")
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    fetches = [fetch(99, game_body([]), game_id="0")] + [
+        fetch(100 * game + n, game_body([PLAY], code=f"G{n % 2}"), game_id=str(game))
+        for game, count in enumerate(counts)
+        for n in range(count)
+    ]
+    chosen = newest_with_plays(frame(session, PBP_DOCS, fetches), ["description"])
+    plan = plan_of(chosen)
+    assert plan.index(", Partial") < plan.index(") Exchange") and "REPARTITION_BY_NUM" in plan
+    expected = [(str(game), 100 * game + count - 1) for game, count in enumerate(counts)]
+    assert_rows(chosen.select("game_id", "doc_id"), expected)
+
+
 def test_blank_player_text_becomes_the_word_null_and_absent_text_stays_null(spark):
     body = roster_body(
         {"lastName": "", "jersey": "00", "isActive": True, "draft": {"pickNum": "\xa0 "}},

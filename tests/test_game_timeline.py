@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import random
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
+from starplay.catalog import Job
 from starplay.models.ratings import PRIOR_MINUTES, adjusted_plus_minus
 from starplay.reports.lineups import find_spells, lineup_plus_minus, player_on_off
 from starplay.reports.possessions import possession_ratings
 from starplay.schemas import PBP_DOCS
+from starplay.session import ROWS_PER_TASK
 from tests.builders import THREE, TWO, fetch, frame, game_body, write_table
 from tests.scripted_games import ScriptedGame
 from tests.support import assert_rows
@@ -33,6 +37,31 @@ def data_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def many_games(spark, tmp_path_factory):
+    """A folder with several times more games than there are cores, and the number of games."""
+    count = len(GAMES) * max(spark.sparkContext.defaultParallelism, 10)
+    fetches = (fetch(n, GAMES[n % len(GAMES)].body, game_id=str(n)) for n in range(count))
+    folder = tmp_path_factory.mktemp("many")
+    write_table(folder, PBP_DOCS, fetches)
+    return folder, count
+
+
+def in_small_tasks(spark: SparkSession, job: Job, folder: str) -> tuple[list, int]:
+    """Run a job with room for one game per task; return its rows and the most tasks of a stage."""
+    session, context, group = spark.newSession(), spark.sparkContext, uuid.uuid4().hex
+    session.conf.set(ROWS_PER_TASK, "400")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = job(session, folder).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for run in runs for stage in run.stageIds)
+    return rows, max(stage.numTasks for stage in stages if stage)
+
+
 def lineup_totals() -> dict[tuple, Counter]:
     totals = defaultdict(Counter)
     for moment in MOMENTS:
@@ -121,3 +150,12 @@ def test_the_sample_games_give_believable_figures(spark, sample_dir):
     for team in possession_ratings(spark, sample_dir).where("minutes >= 48").collect():
         assert 80 < team.pace < 125
         assert abs(team.possessions - team.opponent_possessions) <= 5 * team.games
+
+
+def test_adjusted_plus_minus_takes_more_tasks_for_more_games(spark, many_games):
+    folder, games = many_games
+    rows, tasks = in_small_tasks(spark, adjusted_plus_minus, folder)
+    assert tasks >= games
+    usual = adjusted_plus_minus(spark, folder).select("player_id", "adjusted_per_48")
+    rated = {row.player_id: row.adjusted_per_48 for row in rows}
+    assert rated == pytest.approx(dict(usual.collect()))
