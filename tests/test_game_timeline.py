@@ -159,3 +159,15 @@ def test_adjusted_plus_minus_takes_more_tasks_for_more_games(spark, many_games):
     usual = adjusted_plus_minus(spark, folder).select("player_id", "adjusted_per_48")
     rated = {row.player_id: row.adjusted_per_48 for row in rows}
     assert rated == pytest.approx(dict(usual.collect()))
+
+
+def test_lineup_plus_minus_takes_more_tasks_for_more_games(spark, many_games):
+    folder, games = many_games
+    rows, tasks = in_small_tasks(spark, lineup_plus_minus, folder)
+    assert tasks >= games
+    copies = games // len(GAMES)
+    expected = [
+        (team, list(five), copies * t["seconds"] / 60, copies * (t["scored"] - t["allowed"]))
+        for (team, five), t in lineup_totals().items()
+    ]
+    assert_rows([(row.team_id, row.lineup, row.minutes, row.plus_minus) for row in rows], expected)
