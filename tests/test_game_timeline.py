@@ -171,3 +171,11 @@ def test_lineup_plus_minus_takes_more_tasks_for_more_games(spark, many_games):
         for (team, five), t in lineup_totals().items()
     ]
     assert_rows([(row.team_id, row.lineup, row.minutes, row.plus_minus) for row in rows], expected)
+
+
+@pytest.mark.parametrize("job", [player_on_off, possession_ratings])
+def test_season_figures_take_more_tasks_for_more_games(spark, many_games, job):
+    folder, games = many_games
+    rows, tasks = in_small_tasks(spark, job, folder)
+    assert tasks >= games
+    assert_rows(rows, job(spark, folder))
