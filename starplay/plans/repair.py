@@ -37,22 +37,26 @@ def greatest_common_divisor(numbers: Column) -> Column:
     return F.aggregate(numbers, F.array_min(numbers), of_two)
 
 
-def _copies(groups: DataFrame) -> DataFrame:
+def _copies(groups: DataFrame, *totals: Column) -> DataFrame:
     # Sizes that add up to n take fewer than sqrt(2n) different values, so the set stays small.
     return groups.groupBy(*GAME).agg(
         greatest_common_divisor(F.collect_set("count")).alias("copies"),
         F.sum("count").alias("rows_before"),
+        *totals,
     )
 
 
 def screen_games(plays: DataFrame) -> DataFrame:
-    """Each game's ``rows_before``, and as ``copies`` a multiple of how often it was loaded.
+    """Each game's ``rows_before``, ``last_pk_id``, and as ``copies`` a multiple of its loads.
 
     That number also divides the size of any union of groups of equal plays. Counting a few hash
     buckets per game therefore clears nearly all sound games, without shuffling their plays.
     """
     bucket = F.pmod(F.xxhash64(*PLAY_COLUMNS), F.lit(_SCREENING_BUCKETS))
-    return _copies(plays.groupBy(*GAME, bucket).count())
+    buckets = plays.groupBy(*GAME, bucket).agg(
+        F.count("*").alias("count"), F.max("pk_id").alias("pk_id")
+    )
+    return _copies(buckets, F.max("pk_id").alias("last_pk_id"))
 
 
 def find_surplus(plays: DataFrame) -> DataFrame:
@@ -67,6 +71,17 @@ def find_surplus(plays: DataFrame) -> DataFrame:
     return numbered.where(F.col("copy_no") > F.col("quota")).select("pk_id", *GAME, "play.*")
 
 
+def _report(before: DataFrame, repaired: DataFrame, days: list[str]) -> DataFrame:
+    """Count the games of the rewritten ``days`` anew; all other files are still those screened."""
+    after = in_partitions(PLAY_BY_PLAY, repaired, days).groupBy(*GAME)
+    after = after.agg(F.count("*").alias("rows_after"), F.max("pk_id").alias("last_pk_id"))
+    rewritten = in_partitions(PLAY_BY_PLAY, before, days).drop("last_pk_id").join(after, GAME)
+    untouched = before.dropna(subset=GAME).where(~F.col("game_date").cast("string").isin(days))
+    games = rewritten.unionByName(untouched.withColumn("rows_after", F.col("rows_before")))
+    copies = F.expr("rows_before div rows_after").alias("copies")
+    return games.select(*GAME, copies, "rows_before", "rows_after", "last_pk_id")
+
+
 def repair_fact(warehouse: Warehouse) -> DataFrame:
     """Move the surplus rows from the fact to ``removed_plays``, and report on every game."""
     stored = warehouse.read_for_update(PLAY_BY_PLAY)
@@ -79,10 +94,7 @@ def repair_fact(warehouse: Warehouse) -> DataFrame:
     touched = in_partitions(PLAY_BY_PLAY, stored, days)
     kept = look_up(touched, surplus.select("pk_id"), "pk_id", "left_anti")
     warehouse.rewrite(PLAY_BY_PLAY, kept, days)
-    after = warehouse.read(PLAY_BY_PLAY).groupBy(*GAME)
-    after = after.agg(F.count("*").alias("rows_after"), F.max("pk_id").alias("last_pk_id"))
-    copies = F.expr("rows_before div rows_after").alias("copies")
-    return before.join(after, GAME).select(*GAME, copies, "rows_before", "rows_after", "last_pk_id")
+    return _report(before, warehouse.read(PLAY_BY_PLAY), days)
 
 
 def remove_repeated_loads(

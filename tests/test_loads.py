@@ -215,6 +215,42 @@ def test_a_repair_keeps_what_it_removes_and_a_second_removes_nothing(spark, data
         assert_rows(warehouse.read(repair.REMOVED_PLAYS).select("pk_id"), [(6,), (7,), (8,)])
 
 
+def test_the_report_of_a_repair_rereads_only_the_rewritten_days(spark, data_dir, warehouse):
+    report = repair.remove_repeated_loads(spark, data_dir, warehouse.root)
+    for path in data_files(Path(warehouse.path(FACT))):
+        if path.parent.name != f"game_date={day(-5)}":
+            path.write_bytes(b"made unreadable for the test")
+    assert_as_stated(report, repair.remove_repeated_loads, data_dir)
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_a_repair_passes_over_games_without_code_or_date(spark, tmp_path, warehouse, copies):
+    plays = [play(game_code=None)] * 2 + [play(game_code=None, game_date=day(1))] * 2
+    plays += [play(game_date=None), play(game_code="bystander")]
+    plays += [play(None, player_id=None), play("")] * copies
+    write_table(tmp_path, FACT, keyed(plays))
+    assert_rows(
+        repair.remove_repeated_loads(spark, tmp_path, warehouse.root),
+        [("bystander", day(0), 1, 1, 1, 5), ("G1", day(0), copies, 2 * copies, 2, 7)],
+    )
+    assert_rows(warehouse.read(FACT).select("pk_id"), zip(range(8)))
+
+
+def test_a_repair_reports_what_is_stored_even_if_keys_repeat(spark, tmp_path, warehouse):
+    keys = {("doubled", 0): [1, 2], ("same day", 0): [0, 2], ("next day", 1): [2, 2]}
+    plays = [
+        play(text, pk_id=key, game_code=code, game_date=day(offset))
+        for (code, offset), pair in keys.items()
+        for key, text in zip(pair, [TWO, TWO if code == "doubled" else MISS])
+    ]
+    write_table(tmp_path, FACT, plays)
+    report = repair.remove_repeated_loads(spark, tmp_path, warehouse.root)
+    assert_rows(
+        report.select("game_code", "rows_after", "last_pk_id"),
+        warehouse.read(FACT).groupBy("game_code").agg(F.count("*"), F.max("pk_id")),
+    )
+
+
 def test_stand_ins_get_the_names_that_the_roster_would_give(spark, sample_dir, warehouse):
     write_table(warehouse.root, schemas.PLAYERS, [])
     added = realign.add_unlisted_players(spark, sample_dir, warehouse.root).count()
