@@ -65,6 +65,15 @@ class OrderedGroups:
         }
         return self._with_columns(totals, carry, sums)
 
+    def size(self, name: str) -> OrderedGroups:
+        """Add the number of rows in the whole group."""
+        whole = Window.unboundedPreceding, Window.unboundedFollowing
+        counts = self._per_block(F.count("*").alias("_rows"))
+        total = F.sum("_rows").over(self._across_blocks().rowsBetween(*whole))
+        carry = F.when(total > F.col("_rows"), total)
+        inside = F.count("*").over(self._inside_block().rowsBetween(*whole))
+        return self._with_columns(counts, carry, {name: F.coalesce("_carry", inside)})
+
     def previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the value of the group's row before this one; null on the first."""
         return self._neighbour(name, value, F.max_by(value, F.struct(*self.order)), 1)
@@ -105,7 +114,7 @@ class OrderedGroups:
     ) -> OrderedGroups:
         piece = F.struct(*self.keys, _BLOCK).alias("_piece")
         carried = per_block.select(piece, carry.alias("_carry")).where(F.col("_carry").isNotNull())
-        # Only one group can cross each border, so fewer rows are broadcast than there are blocks.
+        # Only one group can cross each border, so at most two rows per block are broadcast.
         joined = self.placed.select("*", piece).join(F.broadcast(carried), "_piece", "left")
         return replace(self, placed=joined.withColumns(columns).drop("_piece", "_carry"))
 

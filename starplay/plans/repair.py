@@ -61,14 +61,12 @@ def screen_games(plays: DataFrame) -> DataFrame:
 
 def find_surplus(plays: DataFrame) -> DataFrame:
     """The rows that repeated loads have added; of equal plays, the lowest keys are not surplus."""
-    group = [*GAME, "play"]
     rows = plays.select("pk_id", *GAME, F.struct(*PLAY_COLUMNS).alias("play"))
-    ordered = OrderedGroups.split(rows, group, ["pk_id"])
-    sizes = ordered.rows.groupBy(*group).count()
-    quotas = look_up(sizes, checkpoint(_copies(sizes)), GAME).where(F.col("copies") > 1)
-    quotas = quotas.select(*group, F.expr("count div copies").alias("quota"))
-    numbered = look_up(ordered.running_sums(copy_no=F.lit(1)).rows, checkpoint(quotas), group)
-    return numbered.where(F.col("copy_no") > F.col("quota")).select("pk_id", *GAME, "play.*")
+    ordered = OrderedGroups.split(rows, [*GAME, "play"], ["pk_id"])
+    numbered = checkpoint(ordered.running_sums(copy_no=F.lit(1)).size("count").rows)
+    games = checkpoint(_copies(numbered.where(F.col("copy_no") == 1)))
+    is_surplus = F.col("copy_no") > F.expr("count div copies")
+    return look_up(numbered, games, GAME).where(is_surplus).select("pk_id", *GAME, "play.*")
 
 
 def _report(before: DataFrame, repaired: DataFrame, days: list[str]) -> DataFrame:

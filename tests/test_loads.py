@@ -12,7 +12,7 @@ from starplay import schemas
 from starplay.cli import main
 from starplay.plans import clean_load, incremental, load, publish, realign, repair, summaries
 from starplay.sources.warehouse import Warehouse
-from tests.builders import MISS, THREE, TWO, day, keyed, play, write_table
+from tests.builders import MISS, THREE, TWO, day, frame, keyed, play, write_table
 from tests.support import (
     Stopped,
     assert_as_stated,
@@ -236,6 +236,15 @@ def test_a_repair_passes_over_games_without_code_or_date(spark, tmp_path, wareho
     assert_rows(warehouse.read(FACT).select("pk_id"), zip(range(8)))
 
 
+@pytest.mark.parametrize("session", ["spark", "large"])
+def test_the_lowest_keys_of_many_equal_plays_are_kept(request, session):
+    plays = ([play(None, locx=None, team_id=None)] * 20 + [play("")] * 2 + [play()]) * 3
+    plays += [play(game_code="sound")] * 30 + [play(MISS, game_code="sound")] * 7
+    plays += [play(game_code=None)] * 2
+    surplus = repair.find_surplus(frame(request.getfixturevalue(session), FACT, keyed(plays)))
+    assert_rows(surplus.select("pk_id"), zip(range(23, 69)))
+
+
 def test_a_repair_reports_what_is_stored_even_if_keys_repeat(spark, tmp_path, warehouse):
     keys = {("doubled", 0): [1, 2], ("same day", 0): [0, 2], ("next day", 1): [2, 2]}
     plays = [

@@ -42,6 +42,13 @@ def test_the_last_known_value_crosses_blocks_without_any(rows):
     assert_rows(result.rows, expected)
 
 
+@pytest.mark.parametrize("blocks", [1, 7, 40])
+def test_a_size_covers_all_blocks_of_a_group(rows, blocks):
+    result = OrderedGroups.split(rows, ["key"], ["position"], blocks).size("size")
+    expected = [(key, len(values)) for key, values in GROUPS.items() for _ in values]
+    assert_rows(result.rows.select("key", "size"), expected)
+
+
 @pytest.mark.parametrize("blocks", [1, 7, 40])
 def test_running_sums_and_neighbours(rows, blocks):
     sparse = F.nullif("value", F.lit(0))

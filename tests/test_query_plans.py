@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame
 
-from starplay.plans import extract
+from starplay.plans import extract, repair
 from starplay.reports import clutch, dashboard, leaders, lineups, overviews, possessions
-from starplay.schemas import CSV_OBJECTS, PBP_DOCS, SCHEDULE_DOCS, STAGING_PBP
-from starplay.session import shared_folder
+from starplay.schemas import CSV_OBJECTS, PBP_DOCS, PLAY_BY_PLAY, SCHEDULE_DOCS, STAGING_PBP
+from starplay.session import checkpoint, shared_folder
 from starplay.sources.csv_files import parse_records, records_of_objects
 from starplay.sources.documents import newest_readable, parse_games
 from starplay.sources.tables import read_table
@@ -27,6 +30,15 @@ def fact_scan(plan: str) -> str:
     return scan
 
 
+def exchanges(function: Callable[..., DataFrame], *tables: DataFrame) -> list[str]:
+    """The shuffles and broadcasts behind a function's result and its module's checkpoints."""
+    with patch(f"{function.__module__}.checkpoint", wraps=checkpoint) as kept:
+        result = function(*tables)
+    parts = [result, *(call.args[0] for call in kept.call_args_list)]
+    # A plan that has run lists its steps twice, so each part is planned afresh.
+    return [step for part in parts for step in steps(plan_of(part.select("*")), r"\w*Exchange")]
+
+
 @pytest.mark.parametrize("job", [dashboard.player_profile, dashboard.monthly_shooting_splits])
 def test_a_lookup_by_name_pushes_the_ids_into_the_scan(spark, sample_dir, job):
     scan = fact_scan(plan_of(job(spark, sample_dir)))
@@ -78,6 +90,11 @@ def test_windows_over_a_game_share_one_shuffle(spark, sample_dir, report, shuffl
     assert len(steps(plan, "Exchange")) == shuffles and len(steps(plan, "Scan")) == 1
 
 
+def test_suspect_plays_are_shuffled_once_and_never_broadcast(spark, sample_dir):
+    moves = exchanges(repair.find_surplus, read_table(spark, sample_dir, PLAY_BY_PLAY))
+    assert [step.split()[1] for step in moves if "play#" in step] == ["Exchange"]
+
+
 def test_unnamed_output_goes_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
