Link names with a single lookup in link_named_players

Symptom: The job shuffled more bytes than it read, because the names found in plays crossed the network several times.
Evidence: On 3,296,331 plays, 63 of 66 shuffled MB went to making the 711,393 mentions distinct, which still left 621,778, and to joining the answers back.
Fix: The players are grouped by game and last name, and each mention picks its candidates from that one row. As before, the lookup is broadcast only while it measures under the limit; beyond that, the mentions are shuffled once, with hot keys salted.
Effect: at 1 GB of input CPU 433 -> 303 s, shuffle 2.32 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.55 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 306 -> 155 MB; at 6 GB of input CPU 1622 -> 946 s, shuffle 13.91 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.34 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 445 -> 386 MB; with hot keys, at 1 GB of input CPU 522 -> 364 s, shuffle 2.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.56 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 155 MB.

@@ -74,31 +74,30 @@ def link_names(plays: DataFrame, players: DataFrame) -> DataFrame:
         )
         for role, pattern in _NAMES.items()
     )
-    # Plays that ask the same question share its answer.
-    question = F.struct(*GAME, "named_as", "role", "team_id", "player_id").alias("question")
-    mentions = plays.select("*", F.inline(F.array(*names))).where(F.col("named_as") != "")
-    mentions = checkpoint(mentions.select("pk_id", question))
+    mentions = plays.select("pk_id", *GAME, "team_id", "player_id", F.inline(F.array(*names)))
+    mentions = checkpoint(mentions.where(F.col("named_as") != ""))
 
     present = plays.where(is_known("player_id") & is_known("team_id"))
     present = present.select(*GAME, "player_id", "team_id").distinct()
     last_names = players.select("player_id", F.col("last_name").alias("named_as")).distinct()
-    bearers = look_up(present, last_names, "player_id").withColumnsRenamed(
-        {"player_id": "bearer_id", "team_id": "bearer_team_id"}
-    )
-    questions = mentions.select("question").distinct().select("question", "question.*")
-    on_right_side = (F.col("bearer_team_id") == F.col("team_id")) != (F.col("role") == "block")
-    answers = (
-        look_up(questions.where(is_known("team_id")), checkpoint(bearers), [*GAME, "named_as"])
-        .where(on_right_side & ~F.col("bearer_id").eqNullSafe(F.col("player_id")))
-        .groupBy("question")
-        .agg(F.count_distinct("bearer_id").alias("candidates"), F.min("bearer_id").alias("only"))
-    )
-    return look_up(mentions, checkpoint(answers), "question", "left").select(
+    # With one row for each name in a game, the join cannot multiply a mention.
+    name_in_game = [*GAME, "named_as"]
+    bearers = look_up(present, last_names, "player_id").groupBy(*name_in_game)
+    bearers = bearers.agg(F.collect_list(F.struct("player_id", "team_id")).alias("bearers"))
+
+    def is_candidate(bearer: Column) -> Column:
+        on_right_side = (bearer.team_id == F.col("team_id")) != (F.col("role") == "block")
+        is_another = ~bearer.player_id.eqNullSafe(F.col("player_id"))
+        return is_known("team_id") & on_right_side & is_another
+
+    ids = F.array_distinct(F.filter("bearers", is_candidate).player_id)
+    linked = look_up(mentions, checkpoint(bearers), name_in_game, "left").withColumn("ids", ids)
+    return linked.select(
         "pk_id",
-        "question.role",
-        "question.named_as",
-        F.zeroifnull("candidates").alias("candidates"),
-        F.when(F.col("candidates") == 1, F.col("only")).alias("linked_player_id"),
+        "role",
+        "named_as",
+        F.zeroifnull(F.array_size("ids")).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("ids")[0]).alias("linked_player_id"),
     )
 
 

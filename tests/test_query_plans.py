@@ -9,9 +9,16 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from starplay.plans import extract, repair
+from starplay.plans import derived, extract, repair
 from starplay.reports import clutch, dashboard, leaders, lineups, overviews, possessions
-from starplay.schemas import CSV_OBJECTS, PBP_DOCS, PLAY_BY_PLAY, SCHEDULE_DOCS, STAGING_PBP
+from starplay.schemas import (
+    CSV_OBJECTS,
+    PBP_DOCS,
+    PLAY_BY_PLAY,
+    PLAYERS,
+    SCHEDULE_DOCS,
+    STAGING_PBP,
+)
 from starplay.session import checkpoint, shared_folder
 from starplay.sources.csv_files import parse_records, records_of_objects
 from starplay.sources.documents import newest_readable, parse_games
@@ -95,6 +102,14 @@ def test_suspect_plays_are_shuffled_once_and_never_broadcast(spark, sample_dir):
     assert [step.split()[1] for step in moves if "play#" in step] == ["Exchange"]
 
 
+@pytest.mark.parametrize("session, expected", [("spark", []), ("large", ["Exchange"])])
+def test_the_names_in_plays_are_shuffled_at_most_once(request, sample_dir, session, expected):
+    session = request.getfixturevalue(session)
+    tables = (read_table(session, sample_dir, table) for table in (PLAY_BY_PLAY, PLAYERS))
+    moves = exchanges(derived.link_names, *tables)
+    assert [step.split()[1] for step in moves if re.search("(pk_id|role)#", step)] == expected
+
+
 def test_unnamed_output_goes_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -150,3 +150,32 @@ def test_a_name_is_sought_on_the_right_side_of_its_own_game(spark):
             (2, "substitute", "Oak", 0, None),
         ],
     )
+
+
+@pytest.mark.parametrize("session", ["spark", "large"])
+def test_names_are_linked_despite_missing_and_repeated_values(request, session):
+    session = request.getfixturevalue(session)
+    assist, block = "Assist: Elm (1 AST)", "Block: Elm (1 BLK)"
+    cases = [
+        (play(assist), [("assist", 1, "mate")]),
+        (play(f"{assist} {block}"), [("assist", 1, "mate"), ("block", 1, "rival")]),
+        (play(block, team_id="t2"), [("block", 2, None)]),
+        (play(assist, player_id="mate"), [("assist", 0, None)]),
+        (play(assist, player_id=None), [("assist", 1, "mate")]),
+        (play(block, team_id=None), [("block", 0, None)]),
+        (play(block, team_id="0"), [("block", 0, None)]),
+        (play(assist, game_code=None), [("assist", 0, None)]),
+        (play(assist, game_date=None), [("assist", 0, None)]),
+        *((play(text), []) for text in (None, "", "replaced by  ")),
+    ]
+    sides = [("mate", "t1"), ("rival", "t2"), ("rival", "t3"), ("0", "t1"), (None, "t1")]
+    sides += [("free", "0"), ("free", None)]
+    others = [play(player_id=who, team_id=team) for who, team in sides]
+    others += [play(player_id="mate", game_code=None), play(player_id="mate", game_date=None)]
+    plays = frame(session, PLAY_BY_PLAY, keyed([row for row, _ in cases] + others) * 2)
+    players = [ASH | {"player_id": who} for who, _ in sides]
+    players += [{"player_id": "mate", "last_name": name} for name in (None, "", "Oak")]
+    expected = [
+        (key, role, "Elm", *link) for key, (_, links) in enumerate(cases) for role, *link in links
+    ]
+    assert_rows(link_names(plays, frame(session, PLAYERS, players)), expected * 2)
