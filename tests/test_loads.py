@@ -217,6 +217,7 @@ def test_a_repair_keeps_what_it_removes_and_a_second_removes_nothing(spark, data
 
 def test_the_report_of_a_repair_rereads_only_the_rewritten_days(spark, data_dir, warehouse):
     report = repair.remove_repeated_loads(spark, data_dir, warehouse.root)
+    # The damage is made up for the test: any further read of the other days would fail.
     for path in data_files(Path(warehouse.path(FACT))):
         if path.parent.name != f"game_date={day(-5)}":
             path.write_bytes(b"made unreadable for the test")
